@@ -1,0 +1,55 @@
+"""Creating a warehouse, moving existing tables into it and keeping its files tidy."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starloom.operators.quality import gather
+from starloom.session import concurrently
+from starloom.sources.dataset import STORED_TABLES, Dataset
+from starloom.sources.warehouse import Draft, Release
+from starloom.tables import CORE_TABLES, Table
+
+
+def create_tables(draft: Draft) -> None:
+    """Create the tables and columns that are missing, such as the CRM columns of an old tenant dimension.
+
+    Nothing is rewritten or lost, so this is safe to repeat.
+    """
+    for table in CORE_TABLES:
+        draft.declare(table)
+
+
+def import_tables(draft: Draft, data: Dataset) -> None:
+    """Copy the stored tables of a dataset in, row for row."""
+    copies = [partial(draft.append, table, data[name]) for name, table in STORED_TABLES.items()]
+    concurrently(draft.spark, *copies)
+
+
+def compact(draft: Draft, table: Table) -> None:
+    """Rewrite a table that many appends have spread over many small folders."""
+    draft.replace(table, draft.read(table))
+
+
+def row_counts(release: Release) -> DataFrame:
+    """One row per table: ``layer``, ``table_name`` and ``row_count``."""
+    counts = []
+    for name in release.table_names():
+        layer, _, table = name.partition(".")
+        labels = [f"'{layer}' AS layer", f"'{table}' AS table_name"]
+        counts.append(release.read(name).selectExpr(*labels, "count(*) AS row_count"))
+    return gather(counts)
+
+
+def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the three layers, import the stored tables, repeat the creation as a redeploy would, and count rows."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.trial_warehouse()
+    with warehouse.changes() as draft:
+        create_tables(draft)
+        import_tables(draft, data)
+    with warehouse.changes() as draft:
+        create_tables(draft)
+    return row_counts(warehouse.latest())
