@@ -9,6 +9,10 @@ class IngestFailed(StarloomError):
     """A batch folder holds a malformed file, or nothing to load."""
 
 
+class NothingToLoad(StarloomError):
+    """There is no user snapshot, and so no batch date for a load."""
+
+
 class UnreadableValues(StarloomError):
     """A strict sync met keys or dates that cannot be parsed."""
 

@@ -34,7 +34,7 @@ def shard_of(columns: Iterable[str], shards: int) -> Column:
 
 def row_json(columns: Iterable[str]) -> Column:
     """The columns as one JSON object, with nulls present and microseconds kept."""
-    return F.to_json(F.struct(*columns), _LOSSLESS_JSON)
+    return F.to_json(F.expr(f"struct({', '.join(f'`{name}`' for name in columns)})"), _LOSSLESS_JSON)
 
 
 def parse_json_object(text: Column, schema: str) -> Column:

@@ -43,7 +43,8 @@ def naive_bayes_left_out(groups: DataFrame, traits: Sequence[str]) -> DataFrame:
     )
     for trait in traits:
         together = labelled.groupBy(trait, "candidate").agg(F.sum("members").alias("together"))
-        usual = groups.groupBy(trait).agg(F.sum("members").alias("usual")).withColumn("usual", F.col("usual") / everyone)
+        usual = groups.groupBy(trait).agg(F.sum("members").alias("usual"))
+        usual = usual.withColumn("usual", F.col("usual") / everyone)
         likelihood = f"(coalesce(together, 0) - own + {SMOOTHING} * usual) / (size - own + {SMOOTHING})"
         scored = (
             scored.join(together, [trait, "candidate"], "left")

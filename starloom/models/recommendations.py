@@ -79,4 +79,5 @@ def recommend(facts: DataFrame, versions: DataFrame, features: DataFrame, count:
 def recommend_features(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """Three features for each user to try next, learned from the facts before the cutoff."""
     data = Dataset(spark, data_dir)
-    return recommend(data["fact_usage"].where(f"used_at < TIMESTAMP_NTZ'{cutoff}'"), data["dim_user"], data["dim_feature"])
+    known = data["fact_usage"].where(f"used_at < TIMESTAMP_NTZ'{cutoff}'")
+    return recommend(known, data["dim_user"], data["dim_feature"])

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import Order, sortable_struct, total_order
-from starloom.operators.ranking import with_rank
 
 
 def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,20 +15,16 @@ def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
 
 
-def keep_best(rows: DataFrame, keys: Sequence[str], order: Order = (), count_as: str | None = None) -> DataFrame:
-    """The first row of each non-null key by ``order``, optionally with the number of rows that had the key.
+def keep_best(rows: DataFrame, keys: Sequence[str], order: Order = (), **over_copies: Column) -> DataFrame:
+    """The first row of each non-null key by ``order``, and any named aggregates over all rows of the key.
 
     This is an aggregation rather than a window: each task passes on one candidate per key, so a key with any
     number of copies costs the shuffle one row per task.
     """
-    measures = [F.min(sortable_struct(total_order(rows.columns, keys, order))).alias("_best")]
-    result = [f"`{name}`" if name in keys else f"_best.`{name}`" for name in rows.columns]
-    if count_as:
-        measures.append(F.count("*").alias(count_as))
-        result.append(f"`{count_as}`")
-    return with_keys(rows, keys).groupBy(*keys).agg(*measures).selectExpr(*result)
-
-
-def losing_copies(rows: DataFrame, keys: Sequence[str], order: Order = ()) -> DataFrame:
-    """The rows that lose to :func:`keep_best`, with their rank ``rn``, from 2."""
-    return with_rank(with_keys(rows, keys), keys, order, "rn").where("rn > 1")
+    best = F.min(sortable_struct(total_order(rows.columns, keys, order)))
+    return (
+        with_keys(rows, keys)
+        .groupBy(*keys)
+        .agg(best.alias("_best"), *[aggregate.alias(name) for name, aggregate in over_copies.items()])
+        .selectExpr(*[f"`{name}`" if name in keys else f"_best.`{name}`" for name in rows.columns], *over_copies)
+    )

@@ -78,13 +78,15 @@ def page_rank(
 
 def _iterate_ranks(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    steps = materialize(lookup(edges, totals, "source").selectExpr("source AS node", "target", "weight / total AS share"))
+    shares = lookup(edges, totals, "source").selectExpr("source AS node", "target", "weight / total AS share")
+    steps = materialize(shares)
     size = nodes.count()
     leading_on = totals.selectExpr("source AS node", "true AS leads_on")
     ranks = materialize(nodes.join(leading_on, "node", "left").withColumn("score", F.lit(1 / size)))
     state = {"followed": leading_on.count() / size, "change": 1.0}
     while state["change"] > tolerance:
-        arriving = lookup(steps, ranks, "node").groupBy("target").agg(F.expr("sum(score * share)")).toDF("node", "inflow")
+        flows = lookup(steps, ranks, "node").selectExpr("target AS node", "score * share AS flow")
+        arriving = flows.groupBy("node").agg(F.sum("flow").alias("inflow"))
         score = (1 - damping * state["followed"]) / size + damping * F.coalesce("inflow", F.lit(0.0))
         progress = Observation()
         ranks = materialize(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
+from starloom.session import looks_small
 from starloom.sources.scratch import temporarily_materialized
 from starloom.sources.warehouse import Draft
 from starloom.tables import Table
@@ -40,11 +41,13 @@ def upsert_rows(draft: Draft, table: Table, incoming: DataFrame, keys: Sequence[
     keys = list(keys)
     values = F.struct(*[name for name in table.columns if name not in keys])
     incoming = incoming.select(*table.columns)
-    # The semi-join comes first because a small batch can be broadcast to it, which spares the table a shuffle.
-    matches = draft.read(table).join(incoming.select(*keys), keys, "left_semi").select(*keys, values.alias("_stored"))
+    stored = draft.read(table)
+    if looks_small(incoming.select(*keys)) and not looks_small(stored):
+        # Unlike the outer join below, a semi-join can broadcast a small batch, which spares the table a shuffle.
+        stored = stored.join(incoming.select(*keys), keys, "left_semi")
     summary = Observation()
     compared = (
-        incoming.join(matches, keys, "left")
+        incoming.join(stored.select(*keys, values.alias("_stored")), keys, "left")
         .withColumn("_differs", ~values.eqNullSafe(F.col("_stored")))
         .observe(
             summary,
@@ -53,8 +56,9 @@ def upsert_rows(draft: Draft, table: Table, incoming: DataFrame, keys: Sequence[
             F.expr(f"collect_set(IF(_differs, `{table.partition}`, NULL)) AS gaining"),
         )
     )
-    with temporarily_materialized(compared.where("_differs").select(*table.columns)) as changes:
+    differing = compared.where("_differs").select(*table.columns, F.isnotnull("_stored").alias("_replaces"))
+    with temporarily_materialized(differing) as changes:
         found = summary.get
         if found["gaining"]:
-            swap_rows(draft, table, changes.select(*keys), found["losing"], changes)
+            swap_rows(draft, table, changes.where("_replaces").select(*keys), found["losing"], changes)
     return Merged(found["upserted"], frozenset([*found["losing"], *found["gaining"]]))

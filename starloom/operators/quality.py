@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import row_json
-from starloom.operators.dedup import losing_copies
 from starloom.operators.ordering import Order
+from starloom.operators.ranking import losing_copies
 
 
 @dataclass(frozen=True)

@@ -9,22 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.dedup import with_keys
 from starloom.operators.ordering import Order, sort_columns, sortable_struct, total_order
+from starloom.session import looks_small
 from starloom.sources.scratch import materialize
 
 MAX_GROUP_ROWS = 100_000
 
 
-def _split_oversized(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys with at most ``limit`` rows, and those of the other keys if there are any."""
-    oversized = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")).where(f"_rows > {limit}").drop("_rows")
+def _split_oversized(rows: DataFrame, sizes: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with a ``count`` of at most ``limit``, and those of the other keys if there are any."""
+    oversized = sizes.where(f"count > {limit}").drop("count")
     if oversized.isEmpty():
         return rows, None
     oversized = materialize(oversized)
-    return rows.join(oversized, list(keys), "left_anti"), rows.join(oversized, list(keys), "left_semi")
+    return rows.join(oversized, oversized.columns, "left_anti"), rows.join(oversized, oversized.columns, "left_semi")
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
@@ -37,7 +39,7 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return materialize(placed.withColumn("_slice", F.spark_partition_id()))
 
 
-def _rank_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, name: str, block: int) -> DataFrame:
+def _rank_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, block: int) -> DataFrame:
     # No range can separate identical rows, so they travel as one weighted row and are unfolded in blocks at the end.
     sliced = _sliced(rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies")), keys, order)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice")
@@ -52,35 +54,48 @@ def _rank_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, name: st
         .withColumn("_last", F.col("_before") + F.sum("_copies").over(so_far))
         .withColumn("_first", F.expr(f"explode(sequence(_last - _copies + 1, _last, {block}))"))
         .repartition(_shuffle_partitions(rows), *keys, "_first")
-        .withColumn(name, F.expr(f"explode(sequence(_first, least(_first + {block - 1}, _last)))"))
-        .select(*rows.columns, name)
+        .withColumn("rn", F.expr(f"explode(sequence(_first, least(_first + {block - 1}, _last)))"))
+        .select(*rows.columns, "rn")
     )
 
 
-def with_rank(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, max_group_rows: int = MAX_GROUP_ROWS
+def losing_copies(
+    rows: DataFrame, keys: Sequence[str], order: Order = (), max_group_rows: int | None = None
 ) -> DataFrame:
-    """Numbers the rows of each non-null key from 1 by ``order``; identical rows get different numbers."""
+    """Every row of a non-null key but the first by ``order``, with its rank ``rn``, from 2.
+
+    Identical rows get different ranks. Unless ``max_group_rows`` is given, a small input is not counted first.
+    """
+    rows = with_keys(rows, keys)
     order = total_order(rows.columns, keys, order)
-    ordinary, oversized = _split_oversized(rows, keys, max_group_rows)
-    window = Window.partitionBy(*keys).orderBy(*sort_columns(order))
-    ranked = ordinary.withColumn(name, F.row_number().over(window).cast("long"))
-    if oversized is None:
-        return ranked
-    return ranked.unionByName(_rank_in_slices(oversized, keys, order, name, max_group_rows))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_columns(order))).cast("long")
+    if max_group_rows is None and looks_small(rows):
+        return rows.withColumn("rn", rank).where("rn > 1")
+    limit = max_group_rows or MAX_GROUP_ROWS
+    repeated = materialize(rows.groupBy(*keys).count().where("count > 1"))
+    ordinary, oversized = _split_oversized(rows, repeated, limit)
+    ranked = ordinary.join(repeated, list(keys), "left_semi").select(*rows.columns, rank.alias("rn"))
+    if oversized is not None:
+        ranked = ranked.unionByName(_rank_in_slices(oversized, keys, order, limit))
+    return ranked.where("rn > 1")
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS
+    rows: DataFrame, sizes: DataFrame, order: Order, columns: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
-    """Adds the struct ``previous`` with ``columns`` of the preceding row of the same non-null key, or null."""
+    """Adds the struct ``previous`` with ``columns`` of the preceding row of the same key, or null.
+
+    ``sizes`` has the key columns and the ``count`` of each key's rows, or an upper bound of it. Callers can often get
+    that far more cheaply than by computing the rows twice.
+    """
+    keys = sizes.drop("count").columns
     order = total_order(columns, keys, order)
     values = F.struct(*columns)
 
-    def preceding(*group: str):
+    def preceding(*group: str) -> Column:
         return F.lag(values).over(Window.partitionBy(*group).orderBy(*sort_columns(order)))
 
-    ordinary, oversized = _split_oversized(rows, keys, max_group_rows)
+    ordinary, oversized = _split_oversized(rows, sizes, max_group_rows)
     linked = ordinary.withColumn("previous", preceding(*keys))
     if oversized is None:
         return linked

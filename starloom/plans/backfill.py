@@ -87,13 +87,15 @@ def _write_star_schema(draft: Draft, exports: Staged, batch_runs: Sequence[Run])
 
 def _check_rules(draft: Draft, exports: Staged, batch_runs: Sequence[Run]) -> None:
     days = array_of([run.batch_date for run in batch_runs], DATE)
+    sheets = exports.crm_sheet.withColumn("batch_date", F.explode(days))
     without_tenant = with_tenant_pending(exports.users, exports.tenants).where("tenant_pending")
     rejects = concurrently(
         draft.spark,
-        lambda: quarantine.account_rejects(exports.crm_sheet.withColumn("batch_date", F.explode(days)), exports.tenants),
+        lambda: quarantine.account_rejects(sheets, exports.tenants),
         lambda: quarantine.tenant_rejects(exports.tenants),
         lambda: quarantine.user_rejects(exports.users, without_tenant),
-        lambda: quarantine.usage_rejects(exports.usage, draft.read(tables.DIM_FEATURE)),
+        lambda: quarantine.usage_duplicates(exports.usage),
+        lambda: quarantine.usage_row_rejects(exports.usage, draft.read(tables.DIM_FEATURE)),
     )
     _write_rejects(draft, gather(rejects), batch_runs)
 
@@ -128,6 +130,5 @@ def backfill_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse from every exported batch, and return its facts."""
     data = Dataset(spark, data_dir)
     warehouse = data.trial_warehouse("dim_feature")
-    exports = Staged(data["tenant_exports"], data["user_exports"], data["crm_customers"], data["feature_usage"])
-    backfill(warehouse, exports)
+    backfill(warehouse, Staged.of_all_batches(data))
     return described_facts(warehouse.latest())

@@ -1,6 +1,6 @@
-"""Rehearsals of the two things that operators do under pressure: running a load twice, and restarting a broken one.
+"""Rehearsals of a load: what it would change, and what happens when it runs twice or breaks halfway.
 
-Both run on a temporary warehouse, so they can be tried on production data.
+All run on a temporary warehouse, so they can be tried on production data.
 """
 
 from __future__ import annotations
@@ -54,6 +54,29 @@ def run_outcome(before: Release, after: Release) -> DataFrame:
     )
 
 
+def preview_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tenants, user versions and facts the next load would insert, really alter, or leave as they are."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.trial_warehouse(*STAR_SCHEMA)
+    before = warehouse.latest()
+    newest_load(data).run(warehouse)
+    after = warehouse.latest()
+    counts = []
+    for table, key in ((DIM_TENANT, "tenant_sk"), (DIM_USER, "user_sk"), (FACT_USAGE, "usage_id")):
+        values = F.struct(*[name for name in table.columns if name not in (key, "updated_at")])
+        old = before.read(table).select(key, values.alias("old"))
+        compared = after.read(table).select(key, values.alias("new")).join(old, key, "left")
+        counts.append(
+            compared.selectExpr(
+                f"'{table.name}' AS table_name",
+                "count_if(old IS NULL) AS inserted",
+                "count_if(old <> new) AS altered",
+                "count_if(old = new) AS unchanged",
+            )
+        )
+    return gather(counts)
+
+
 def rerun_load_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the same staging on two days in a row. The second row shows that nothing was opened or doubled."""
     data = Dataset(spark, data_dir)

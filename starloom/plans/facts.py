@@ -10,12 +10,13 @@ from starloom.functions.text import parse_json_object
 from starloom.operators.dedup import keep_best
 from starloom.operators.intervals import point_in_time_join
 from starloom.operators.joins import lookup
-from starloom.operators.merge import Merged, upsert_rows
+from starloom.operators.merge import Merged, swap_rows, upsert_rows
 from starloom.operators.ordering import Newest
 from starloom.plans.runs import FACTS_UPSERTED, Run, record_rows_per_batch
 from starloom.plans.usage import USAGE_ORDER, Dimensions, newest_copies
 from starloom.session import concurrently
 from starloom.sources.dataset import Dataset
+from starloom.sources.literals import distinct_values
 from starloom.sources.scratch import materialize, temporarily_materialized
 from starloom.sources.warehouse import Draft
 from starloom.tables import DIM_USER, FACT_USAGE, REJECTED_ROWS, STAGING_USAGE, USAGE_FIELDS
@@ -33,17 +34,17 @@ def write_fact_batches(draft: Draft, usage: DataFrame, run: Run) -> DataFrame:
     Each batch overwrites whatever came before it, so only an event's last qualifying batch matters, and any number
     of batches takes one merge.
     """
-    with temporarily_materialized(Dimensions.of_release(draft).qualifying(usage)) as qualifying:
-        winners = keep_best(qualifying, ["usage_id"], [Newest("batch_date"), *USAGE_ORDER])
-        written, _ = concurrently(
-            draft.spark,
-            lambda: materialize(winners.select(*FACT_USAGE.columns, "batch_date")),
-            lambda: record_rows_per_batch(
-                draft, run, FACTS_UPSERTED, qualifying.select("batch_date", "usage_id").distinct()
-            ),
-        )
-    upsert_rows(draft, FACT_USAGE, written, ["usage_id"])
-    return written
+    qualifying = Dimensions.of_release(draft).qualifying(usage)
+    order = [Newest("batch_date"), *USAGE_ORDER]
+    winners = keep_best(qualifying, ["usage_id"], order, batches=F.collect_set("batch_date"))
+    written = materialize(winners.select(*FACT_USAGE.columns, "batch_date", "batches"))
+    upserts = written.selectExpr("explode(batches) AS batch_date")
+    concurrently(
+        draft.spark,
+        lambda: upsert_rows(draft, FACT_USAGE, written, ["usage_id"]),
+        lambda: record_rows_per_batch(draft, run, FACTS_UPSERTED, upserts),
+    )
+    return written.drop("batches")
 
 
 def miskeyed_facts(facts: DataFrame, versions: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def repair_user_keys(draft: Draft) -> DataFrame:
     """Point facts to the right user version where there is one, and return all of :func:`miskeyed_facts`."""
     miskeyed = materialize(miskeyed_facts(draft.read(FACT_USAGE), draft.read(DIM_USER)))
     repaired = miskeyed.where("outcome = 'rekeyed'").withColumn("user_sk", F.col("new_user_sk"))
-    upsert_rows(draft, FACT_USAGE, repaired, ["usage_id"])
+    swap_rows(draft, FACT_USAGE, repaired.select("usage_id"), distinct_values(repaired, "date_id"), repaired)
     return miskeyed
 
 

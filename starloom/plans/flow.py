@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import in_date_range
-from starloom.plans.features import write_catalogue
 from starloom.plans.gate import check_batch
 from starloom.plans.ingest import ingest_folder
 from starloom.plans.load import Load, Staged
@@ -57,12 +56,9 @@ def run_daily_flow(
         if finished and day <= finished:
             continue
         ingest_folder(warehouse, root, site, day)
-        if catalogue is not None:
-            with warehouse.changes() as draft:
-                write_catalogue(draft, catalogue)
         usage_since = None if lookback_days is None else day - dt.timedelta(days=lookback_days)
         staged = Staged.of_release(warehouse.latest(), site, usage_since)
-        Load(staged, day).run(warehouse)
+        Load(staged, day, catalogue).run(warehouse)
         if not _pass_gate(warehouse, site, day, staged):
             break
     in_range = in_date_range("batch_date", first, last or first)

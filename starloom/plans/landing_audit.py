@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.plans.ingest import deliveries_of, folder_run_id, inspected_files, manifests_of
+from starloom.plans.ingest import deliveries_of, folder_run_id, manifests_of, with_findings
 from starloom.plans.runs import Run, utc_now
 from starloom.sources.dataset import Dataset
 from starloom.sources.landing import manifest_objects, objects_in, with_route
@@ -74,7 +74,8 @@ def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every routed file against its schema without loading it, and say at which record it first breaks."""
-    files = inspected_files(deliveries_of(Dataset(spark, data_dir)))
+    deliveries = deliveries_of(Dataset(spark, data_dir))
+    files = with_findings(deliveries.files(), deliveries)
     return files.select("object_key", "records", "bad_records", "first_bad_record", "is_valid")
 
 

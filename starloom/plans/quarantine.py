@@ -115,13 +115,12 @@ def usage_row_rejects(usage: DataFrame, catalogue: DataFrame, null_durations: bo
     return USAGE.each_failure(with_catalogue_flag(_delivered(usage, USAGE), catalogue), rules)
 
 
-def usage_rejects(usage: DataFrame, catalogue: DataFrame, null_durations: bool = False) -> DataFrame:
-    """:func:`usage_row_rejects`, and every copy of an event but the newest, across all batches.
+def usage_duplicates(usage: DataFrame) -> DataFrame:
+    """Every copy of an event but the newest, across all batches.
 
     Copies are ranked whether valid or not. If the newest is invalid, an older one is logged here and still loads.
     """
-    duplicates = USAGE.duplicates(_delivered(usage, USAGE), DUPLICATE_USAGE, USAGE_ORDER)
-    return duplicates.union(usage_row_rejects(usage, catalogue, null_durations))
+    return USAGE.duplicates(_delivered(usage, USAGE), DUPLICATE_USAGE, USAGE_ORDER)
 
 
 def lookup_rejects(keyed: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
@@ -183,12 +182,14 @@ def quarantine_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all staged usage for faults of its own, and return what went to the quarantine."""
     data = Dataset(spark, data_dir)
-    records = _quarantine(data, usage_rejects(data["feature_usage"], data["dim_feature"]), tables.USAGE_FIELDS)
+    usage = data["feature_usage"]
+    rejects = usage_duplicates(usage).union(usage_row_rejects(usage, data["dim_feature"]))
+    records = _quarantine(data, rejects, tables.USAGE_FIELDS)
     return records.select(*records.drop("usage_id", "batch_date").columns, "batch_date")
 
 
 def diagnose_usage_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say why valid usage cannot load into the dimensions as they stand, with a calendar that ends at the last batch."""
+    """Say why valid usage cannot load into the stored dimensions and a calendar that ends at the last batch."""
     data = Dataset(spark, data_dir)
     usage = data["feature_usage"]
     first, last = usage.selectExpr("least(date(min(used_at)), max(batch_date))", "max(batch_date)").first()

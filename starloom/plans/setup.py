@@ -10,7 +10,7 @@ from starloom.operators.quality import gather
 from starloom.session import concurrently
 from starloom.sources.dataset import STORED_TABLES, Dataset
 from starloom.sources.warehouse import Draft, Release
-from starloom.tables import CORE_TABLES, Table
+from starloom.tables import CORE_TABLES
 
 
 def create_tables(draft: Draft) -> None:
@@ -28,18 +28,23 @@ def import_tables(draft: Draft, data: Dataset) -> None:
     concurrently(draft.spark, *copies)
 
 
-def compact(draft: Draft, table: Table) -> None:
-    """Rewrite a table that many appends have spread over many small folders."""
-    draft.replace(table, draft.read(table))
+def compact(draft: Draft, max_folders: int = 8) -> None:
+    """Rewrite each partition, or table without partitions, that appends have spread over too many folders."""
+    for table in draft.tables():
+        scattered = [partition for partition, folders in draft.folder_counts(table).items() if folders > max_folders]
+        if scattered and table.partition:
+            draft.append(table, draft.read(table, scattered), retiring=scattered)
+        elif scattered:
+            draft.replace(table, draft.read(table))
 
 
 def row_counts(release: Release) -> DataFrame:
     """One row per table: ``layer``, ``table_name`` and ``row_count``."""
     counts = []
-    for name in release.table_names():
-        layer, _, table = name.partition(".")
-        labels = [f"'{layer}' AS layer", f"'{table}' AS table_name"]
-        counts.append(release.read(name).selectExpr(*labels, "count(*) AS row_count"))
+    for table in release.tables():
+        layer, _, name = table.name.partition(".")
+        labels = [f"'{layer}' AS layer", f"'{name}' AS table_name"]
+        counts.append(release.read(table).selectExpr(*labels, "count(*) AS row_count"))
     return gather(counts)
 
 

@@ -1,7 +1,9 @@
 -- The records after each routed file's header. The text is cut into quoted sections, separators and what lies
 -- between; counting the separators before a token gives its record and field.
 WITH cut AS (
-    SELECT object_key, regexp_extract_all(content, '"(?:[^"]|"")*"?|\r\n|[,\r\n]|[^",\r\n]+') AS tokens
+    SELECT object_key,
+        regexp_extract_all(content, '"(?:[^"]|"")*"?|\r\n|[,\r\n]|[^",\r\n]+')
+            || CASE WHEN ends_with(content, e'\n') THEN [] ELSE [e'\n'] END AS tokens
     FROM ${routed_files}
 ),
 tokens AS (SELECT object_key, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS n FROM cut),

@@ -7,4 +7,6 @@ POSITIONAL JOIN (
         count(*) FILTER (stored_sk IS NULL) AS versions_opened
     FROM ${merge_user_versions_values}
 )
-POSITIONAL JOIN (SELECT count(*) AS facts, coalesce(sum(duration_sec), 0)::BIGINT AS total_duration_sec FROM ${load_warehouse})
+POSITIONAL JOIN (
+    SELECT count(*) AS facts, coalesce(sum(duration_sec), 0)::BIGINT AS total_duration_sec FROM ${load_warehouse}
+)

@@ -17,5 +17,5 @@ JOIN dim_user v ON v.user_id = e.user_id AND used_at::DATE BETWEEN valid_from AN
 WHERE e.usage_id IS NOT NULL AND e.feature_id <> '' AND duration_sec >= 0
     AND e.usage_id NOT IN (SELECT usage_id FROM fact_usage)
 QUALIFY row_number() OVER (
-    PARTITION BY e.usage_id ORDER BY used_at DESC, e.tenant_id, e.user_id, e.feature_id, duration_sec
+    PARTITION BY e.usage_id ORDER BY used_at DESC, e.tenant_id, e.user_id, e.feature_id, duration_sec, valid_from DESC
 ) = 1

@@ -1,5 +1,7 @@
 -- Everything but the keys of new tenants, which are free to choose.
-WITH listed AS (SELECT * FROM ${ranked_tenants} WHERE rn = 1 AND batch_date = (SELECT max(batch_date) FROM tenant_exports))
+WITH listed AS (
+    SELECT * FROM ${ranked_tenants} WHERE rn = 1 AND batch_date = (SELECT max(batch_date) FROM tenant_exports)
+)
 SELECT l.tenant_id, tenant_sk AS stored_sk, l.name, l.plan, l.region, l.created_at,
     a.customer_name, a.customer_type, a.country, a.industry, a.start_date AS contract_start_date, a.account_owner,
     CASE WHEN tenant_sk IS NULL THEN 'inserted' ELSE 'updated' END AS action

@@ -6,4 +6,5 @@ SELECT tenant_id, tenant_sk AS stored_sk, l.name, l.plan, l.region, l.created_at
     CASE WHEN tenant_sk IS NULL THEN 'inserted' ELSE 'updated' END AS action
 FROM listed l LEFT JOIN dim_tenant USING (tenant_id)
 UNION ALL
-SELECT tenant_id, tenant_sk, name, plan, region, created_at, NULL, 'kept' FROM dim_tenant ANTI JOIN listed USING (tenant_id)
+SELECT tenant_id, tenant_sk, name, plan, region, created_at, NULL, 'kept'
+FROM dim_tenant ANTI JOIN listed USING (tenant_id)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
@@ -60,14 +60,14 @@ class Dimensions:
         return self.attach_keys(usage.where(VALID)).where(RESOLVED)
 
 
-def newest_copies(usage: DataFrame, count_as: str | None = None) -> DataFrame:
+def newest_copies(usage: DataFrame, **over_copies: Column) -> DataFrame:
     """One row per event: the copy with the latest time."""
-    return keep_best(usage, ["usage_id"], USAGE_ORDER, count_as)
+    return keep_best(usage, ["usage_id"], USAGE_ORDER, **over_copies)
 
 
 def dedup_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest copy of each staged event, valid or not, and how many copies were delivered."""
-    return newest_copies(Dataset(spark, data_dir)["feature_usage"], count_as="copies")
+    return newest_copies(Dataset(spark, data_dir)["feature_usage"], copies=F.count("*"))
 
 
 def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import OutOfOrderChange
@@ -44,9 +44,10 @@ def user_members(snapshot: DataFrame) -> DataFrame:
     return normalised(keep_best(snapshot.select(*USER_FIELDS), ["user_id"], USER_ORDER))
 
 
-def winners_per_batch(snapshots: DataFrame, count_as: str | None = None) -> DataFrame:
+def winners_per_batch(snapshots: DataFrame, **over_copies: Column) -> DataFrame:
     """The winning copy of each user in each of several dated snapshots, unaltered."""
-    return keep_best(snapshots.select("batch_date", *USER_FIELDS), ["batch_date", "user_id"], USER_ORDER, count_as)
+    dated = snapshots.select("batch_date", *USER_FIELDS)
+    return keep_best(dated, ["user_id", "batch_date"], USER_ORDER, **over_copies)
 
 
 def tenants_after_upsert(dimension: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def write_user_history(draft: Draft, sightings: DataFrame) -> None:
 
 def dedup_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row that stands for each user in each snapshot, with its change hash and the number of its copies."""
-    winners = normalised(winners_per_batch(Dataset(spark, data_dir)["user_exports"], count_as="copies"))
+    winners = normalised(winners_per_batch(Dataset(spark, data_dir)["user_exports"], copies=F.count("*")))
     return winners.select("batch_date", *USER_FIELDS, "scd_hash", "copies")
 
 

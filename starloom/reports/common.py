@@ -18,7 +18,8 @@ def event_day() -> Column:
 
 def fact_totals(facts: DataFrame, *keys: str | Column) -> DataFrame:
     """``usage_events`` and ``total_duration_sec`` of the facts, per combination of the keys."""
-    return facts.groupBy(*keys).agg(F.count("*").alias("usage_events"), F.sum("duration_sec").alias("total_duration_sec"))
+    measures = [F.count("*").alias("usage_events"), F.sum("duration_sec").alias("total_duration_sec")]
+    return facts.groupBy(*keys).agg(*measures)
 
 
 def summed(*names: str) -> list[Column]:

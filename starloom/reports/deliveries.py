@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dedup import keep_best, with_keys
 from starloom.operators.frequent import heavy_values
+from starloom.operators.quality import gather
 from starloom.plans.tenants import first_exports
 from starloom.plans.users import normalised, winners_per_batch
 from starloom.reports.common import event_day
-from starloom.sources.dataset import Dataset
+from starloom.sources.dataset import STAGING_TABLES, Dataset
 from starloom.sources.literals import distinct_values, literal_rows
 from starloom.tables import DATE, TEXT, USAGE_FIELDS
 
@@ -93,3 +94,16 @@ def diff_user_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
             *[f"(before.{name} <> after.{name}) IS TRUE AS {name}_changed" for name in ("tenant", "email", "role")],
         )
     )
+
+
+def staging_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each batch brings to each staging table, and the days that its usage spans."""
+    data = Dataset(spark, data_dir)
+    counts = []
+    for name in ("tenant_exports", "user_exports", "feature_exports", "feature_usage"):
+        day = F.expr("date(used_at)" if name == "feature_usage" else "date(NULL)")
+        groups = data[name].groupBy(F.lit(STAGING_TABLES[name].name).alias("target_table"), "batch_date")
+        counts.append(
+            groups.agg(F.count("*").alias("row_count"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+        )
+    return gather(counts)

@@ -20,7 +20,9 @@ SESSION_GAP_SECONDS = 1800
 
 # 2^14 registers: at most about 8 KB per sketch, with a standard error under 1%.
 SKETCH_BITS = 14
-USER_SKETCHES = Table("mart.daily_user_sketch", dict(feature_sk=BIGINT, event_day=DATE, usage_events=BIGINT, users=BINARY))
+USER_SKETCHES = Table(
+    "mart.daily_user_sketch", dict(feature_sk=BIGINT, event_day=DATE, usage_events=BIGINT, users=BINARY)
+)
 
 # Ranks of the duration quantiles are off by at most one in this many.
 QUANTILE_ACCURACY = 2_000

@@ -59,10 +59,12 @@ def feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_moves(events: DataFrame) -> DataFrame:
+def feature_moves(facts: DataFrame, versions: DataFrame) -> DataFrame:
     """How often a user's next event within a session was in another feature, as weighted edges."""
+    events = with_user_id(facts.select("user_sk", "feature_sk", "used_at", "usage_id"), versions)
+    sizes = with_user_id(facts.groupBy("user_sk").count(), versions).groupBy("user_id").agg(*summed("count"))
     return (
-        with_previous(events, ["user_id"], ["used_at", "usage_id"], ["used_at", "feature_sk"])
+        with_previous(events, sizes, ["used_at", "usage_id"], ["used_at", "feature_sk"])
         .where(F.col("used_at") <= F.col("previous.used_at") + seconds(SESSION_GAP_SECONDS))
         .where("feature_sk <> previous.feature_sk")
         .groupBy(F.expr("previous.feature_sk AS source"), F.expr("feature_sk AS target"))
@@ -74,9 +76,8 @@ def feature_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of each feature in the graph of users' moves, which shows the hubs of the product."""
     data = Dataset(spark, data_dir)
     features = data["dim_feature"].selectExpr("feature_sk AS node", "feature_id")
-    facts = data["fact_usage"].select("user_sk", "feature_sk", "used_at", "usage_id")
-    events = with_user_id(facts.join(data["dim_feature"], "feature_sk", "left_semi"), data["dim_user"])
-    moves = materialize(feature_moves(events))
+    facts = data["fact_usage"].join(data["dim_feature"], "feature_sk", "left_semi")
+    moves = materialize(feature_moves(facts, data["dim_user"]))
     degrees = (
         moves.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, moves_in, moves_out)")
         .groupBy("node")

@@ -12,10 +12,28 @@ from starloom.operators.quality import gather
 from starloom.reports.common import event_day, fact_totals, with_position
 from starloom.sources.dataset import Dataset
 from starloom.sources.scratch import materialize
-from starloom.tables import USAGE_FIELDS
+from starloom.tables import FACT_USAGE, USAGE_FIELDS
 
 BASELINE_WEEKS = 4
 
+_REQUIRED = {
+    "dim_tenant": ["tenant_sk", "tenant_id", "updated_at"],
+    "dim_user": ["user_sk", "user_id", "role", "valid_from", "is_current", "scd_hash"],
+    "dim_feature": ["feature_sk", "feature_id", "name", "category"],
+    "fact_usage": list(FACT_USAGE.columns),
+    "etl_runs": ["run_id", "job_name", "batch_date", "started_at", "status"],
+    "rejected_rows": ["run_id", "source_table", "reject_reason", "reject_severity", "record_payload", "rejected_at"],
+}
+_UNIQUE_KEYS = [
+    ("dim_tenant", ["tenant_sk"]),
+    ("dim_tenant", ["tenant_id"]),
+    ("dim_user", ["user_sk"]),
+    ("dim_user", ["user_id", "valid_from"]),
+    ("dim_feature", ["feature_sk"]),
+    ("dim_feature", ["feature_id"]),
+    ("etl_runs", ["run_id"]),
+]
+
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load run, newest first, including those that failed or never finished."""
@@ -30,6 +48,20 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_position(counts, F.desc("records"), "reject_reason", "reject_severity")
 
 
+def rejects_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine records per batch, source and reason, found through the batch's runs. Shows when a fault began."""
+    data = Dataset(spark, data_dir)
+    kind = ["source_table", "reject_reason", "reject_severity"]
+    return (
+        data["rejected_rows"]
+        .groupBy("run_id", *kind)
+        .count()
+        .join(data["etl_runs"], "run_id")
+        .groupBy("batch_date", *kind)
+        .agg(F.count("*").alias("runs"), F.sum("count").alias("records"))
+    )
+
+
 def recurring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that several runs rejected for the same reason, and whether the last successful run still did."""
     data = Dataset(spark, data_dir)
@@ -102,6 +134,19 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the keys and required columns of the dimensions and logs, on which every lookup relies."""
+    data = Dataset(spark, data_dir)
+    checks = [check_not_null(data[name], f"{name} required", columns) for name, columns in _REQUIRED.items()]
+    checks += [check_unique(data[name], f"{name} unique {', '.join(key)}", key) for name, key in _UNIQUE_KEYS]
+    checks += [
+        check_unique(data["dim_user"].where("is_current"), "dim_user one current version", ["user_id"]),
+        check_foreign_key(data["dim_user"], "dim_user known tenant", data["dim_tenant"], "tenant_id"),
+        check_foreign_key(data["rejected_rows"], "rejected_rows known run", data["etl_runs"], "run_id"),
+    ]
+    return gather(checks)
+
+
 def check_user_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """User versions with inverted, overlapping or gapped intervals, or with current flags that don't add up."""
     problems = history_problems(Dataset(spark, data_dir)["dim_user"], "user_id")

@@ -1,5 +1,6 @@
 WITH checks (check_name, rows_checked, violations) AS (
-    SELECT 'fact_tenant_fk', count(*), count(*) FILTER (tenant_sk NOT IN (SELECT tenant_sk FROM dim_tenant)) FROM fact_usage
+    SELECT 'fact_tenant_fk', count(*), count(*) FILTER (tenant_sk NOT IN (SELECT tenant_sk FROM dim_tenant))
+    FROM fact_usage
     UNION ALL
     SELECT 'fact_user_fk', count(*), count(*) FILTER (user_sk NOT IN (SELECT user_sk FROM dim_user)) FROM fact_usage
     UNION ALL
@@ -10,7 +11,8 @@ WITH checks (check_name, rows_checked, violations) AS (
     UNION ALL
     SELECT 'fact_unique', count(*), count(usage_id) - count(DISTINCT usage_id) FROM fact_usage
     UNION ALL
-    SELECT 'usage_not_null', count(*), count(*) - count(usage_id || tenant_id || user_id || feature_id || used_at || duration_sec)
+    SELECT 'usage_not_null', count(*),
+        count(*) - count(usage_id || tenant_id || user_id || feature_id || used_at || duration_sec)
     FROM feature_usage
     UNION ALL
     SELECT 'usage_unique', count(*), count(usage_id) - count(DISTINCT usage_id) FROM feature_usage

@@ -2,7 +2,8 @@ WITH measured AS (
     SELECT *,
         coalesce(valid_to < valid_from, false) AS inverted,
         (SELECT max(coalesce(e.valid_to, 'infinity')) FROM dim_user e
-         WHERE e.user_id = v.user_id AND e.valid_from < v.valid_from AND coalesce(e.valid_to >= e.valid_from, true)) AS reach,
+         WHERE e.user_id = v.user_id AND e.valid_from < v.valid_from
+            AND coalesce(e.valid_to >= e.valid_from, true)) AS reach,
         (SELECT count(*) FROM dim_user c WHERE c.user_id = v.user_id AND c.is_current) AS open_versions,
         NOT EXISTS (FROM dim_user l WHERE l.user_id = v.user_id AND l.valid_from > v.valid_from) AS is_last
     FROM dim_user v

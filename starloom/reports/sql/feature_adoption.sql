@@ -1,4 +1,6 @@
-WITH chances AS (SELECT tenant_sk, plan, unnest((SELECT list(feature_sk) FROM dim_feature)) AS feature_sk FROM dim_tenant)
+WITH chances AS (
+    SELECT tenant_sk, plan, unnest((SELECT list(feature_sk) FROM dim_feature)) AS feature_sk FROM dim_tenant
+)
 SELECT feature_id, plan, count(DISTINCT tenant_sk) AS tenants,
     count(DISTINCT tenant_sk) FILTER (used_at >= coalesce(introduced_at, used_at)) AS adopters,
     adopters / tenants AS adoption,

@@ -8,14 +8,16 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+SMALL_BYTES = 8 * 2**20
 
 # The jobs give the same results under any settings; these make them faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -39,6 +41,11 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
             spark.conf.unset(key)
 
 
+def looks_small(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate, which costs no job, is at most a few megabytes. Never decides a result."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= SMALL_BYTES
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle.
 

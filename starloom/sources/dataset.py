@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import tables
+from starloom.errors import NothingToLoad
 from starloom.sources.warehouse import Warehouse
 from starloom.tables import DATE, TEXT, TIMESTAMP, Columns, Table, schema_of
 
@@ -30,14 +31,14 @@ COLUMNS: dict[str, Columns] = {
     **{name: table.columns for name, table in STORED_TABLES.items()},
 }
 
-_IN_WAREHOUSE: dict[str, Table] = {
+STAGING_TABLES: dict[str, Table] = {
     "tenant_exports": tables.STAGING_TENANT,
     "user_exports": tables.STAGING_USER,
     "feature_exports": tables.STAGING_FEATURE,
     "feature_usage": tables.STAGING_USAGE,
     "crm_customers": tables.STAGING_CUSTOMER,
-    **STORED_TABLES,
 }
+_IN_WAREHOUSE = STAGING_TABLES | STORED_TABLES
 
 
 def delivered_sheet(staged: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ class Dataset:
         self._release = release if release.number else None
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self._release is None:
+        if self._release is None or name not in _IN_WAREHOUSE:
             return self.spark.read.schema(schema_of(COLUMNS[name])).parquet(self.path(name))
         rows = self._release.read(_IN_WAREHOUSE[name])
         return delivered_sheet(rows) if name == "crm_customers" else rows.select(*COLUMNS[name])
@@ -78,7 +79,7 @@ class Dataset:
         """The batch date of the next load, which is that of the newest user snapshot."""
         day = self.latest_batch_date("user_exports")
         if day is None:
-            raise ValueError(f"{self.folder} has no user snapshot to load.")
+            raise NothingToLoad(f"{self.folder} has no user snapshot to load.")
         return day
 
     def batch(self, name: str, batch_date: dt.date | None) -> DataFrame:

@@ -10,10 +10,10 @@ refuse a damaged file nor say where the damage is. The same work is done here wi
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.parsing import unreadable
@@ -37,8 +37,19 @@ def records_of_texts(files: DataFrame) -> DataFrame:
     return files.select(*others, records).where("record_no > 0")
 
 
+def read_lines(spark: SparkSession, paths: Sequence[str], larger_than: int = 0) -> DataFrame:
+    """Each ``line`` of the files over a size, with its file's ``path`` and, to order it, ``split`` and ``position``."""
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    return lines.where(f"_metadata.file_size > {larger_than}").selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS position",
+        "value AS line",
+    )
+
+
 def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The ``path``, ``record_no`` and ``record`` of files too large for one task, from a text scan split at LF.
+    """The ``path``, ``record_no`` and ``record`` of files too large for one task, from :func:`read_lines`.
 
     Whether a line starts a record depends on the quotes before it, in every earlier split. So each split counts its
     record starts under both assumptions, that it begins outside quotes or inside, and a running total over one
@@ -46,13 +57,7 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     """
     so_far = Window.partitionBy("path", "split").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     counted = materialize(
-        lines.selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            "value AS line",
-            f"int({_has_open_quote('value')}) AS toggles",
-        )
+        lines.selectExpr("*", f"int({_has_open_quote('line')}) AS toggles")
         .withColumn("parity", (F.sum("toggles").over(so_far) - F.col("toggles")) % 2)
         .withColumns({f"starts_if_{start}": F.count_if(F.col("parity") == start).over(so_far) for start in (0, 1)})
     )
@@ -93,9 +98,10 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_fields(records: DataFrame, width: int) -> DataFrame:
-    """Splits ``record`` into the texts ``field_0`` and so on, and ``field_count``, which is -1 for an open quote."""
-    quoted_split = F.regexp_extract_all(F.expr("record || ','"), F.lit(_FIELD), 1)
-    raw = F.when(F.expr("""contains(record, '"')"""), quoted_split).otherwise(F.split("record", ","))
+    """Splits ``record`` into the texts ``field_0`` and so on, with a ``field_count``. An open quote leaves none."""
+    raw = F.when(F.expr("""NOT contains(record, '"')"""), F.split("record", ",")).when(
+        F.expr(f"NOT {_has_open_quote('record')}"), F.regexp_extract_all(F.expr("record || ','"), F.lit(_FIELD), 1)
+    )
 
     def text(index: int) -> str:
         field = f"get(_raw, {index})"
@@ -105,7 +111,7 @@ def with_fields(records: DataFrame, width: int) -> DataFrame:
     return records.withColumn("_raw", raw).selectExpr(
         *[name for name in records.columns if name != "record"],
         *[f"{text(index)} AS field_{index}" for index in range(width)],
-        f"IF({_has_open_quote('record')}, -1, size(_raw)) AS field_count",
+        "coalesce(array_size(_raw), 0) AS field_count",
     )
 
 

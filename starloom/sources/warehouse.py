@@ -13,23 +13,27 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.errors import WriteConflict
+from starloom.session import looks_small, with_defaults
 from starloom.sources.files import FileSystem
 from starloom.sources.literals import empty_rows
 from starloom.sources.scratch import scratch_folder
 from starloom.tables import Columns, Table, schema_of
 
+_FOLDERS_PER_LISTING_TASK = 32
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class _Contents:
     """What a release says about one table."""
 
@@ -39,7 +43,7 @@ class _Contents:
     adopted: str | None = None
     retired_from_adopted: Collection[str] = ()
 
-    @property
+    @cached_property
     def columns(self) -> Columns:
         return {field.name: field.dataType for field in StructType.fromJson(self.schema)}
 
@@ -48,6 +52,15 @@ def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _clustered(rows: DataFrame, partition: str) -> DataFrame:
+    """Brings each partition's rows together, so that it gets few and large files."""
+    if looks_small(rows):
+        # The cost then lies in creating the files, which a rebalance would leave to a single task.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition)
+    # A rebalance spreads an oversized partition over several tasks.
+    return rows.hint("rebalance", partition)
+
+
 class Release:
     """The warehouse as of one publication. Everything read through it is consistent, whatever is published later.
 
@@ -60,9 +73,19 @@ class Release:
         self.number = number
         self.marks: dict[str, int] = document.get("marks", {})
         self._tables = {name: _Contents(**entry) for name, entry in document.get("tables", {}).items()}
+        self._scans: dict[_Contents, DataFrame] = {}
 
-    def table_names(self) -> list[str]:
-        return list(self._tables)
+    def tables(self) -> list[Table]:
+        return [Table(name, contents.columns, contents.partition) for name, contents in self._tables.items()]
+
+    def folder_counts(self, table: Table) -> Counter[str | None]:
+        """How many writes each partition of a table is spread over; the key is None if it has no partitions."""
+        folders = self._tables[table.name].folders
+        return Counter(_partition_value(folder) if table.partition else None for folder in folders)
+
+    def folders(self) -> set[str]:
+        """The paths of all folders that this release reads, apart from adopted data."""
+        return {f"{self._location(name)}/{folder}" for name, table in self._tables.items() for folder in table.folders}
 
     def read(self, table: Table | str, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or those of some partitions only. A declared table that was never written is empty."""
@@ -70,14 +93,11 @@ class Release:
         if isinstance(table, Table) and name not in self._tables:
             return empty_rows(self.spark, table.columns)
         contents = self._tables[name]
-        wanted = None if partitions is None else {str(value) for value in partitions}
-        folders = [folder for folder in contents.folders if wanted is None or _partition_value(folder) in wanted]
-        parts = []
-        if folders:
-            parts.append(self._read_folders(name, contents, folders))
-        if contents.adopted:
-            parts.append(self._read_adopted(contents, wanted))
-        return reduce(DataFrame.union, parts) if parts else empty_rows(self.spark, contents.columns)
+        if partitions is not None:
+            return self._scan(name, contents, {str(value) for value in partitions})
+        if contents not in self._scans:
+            self._scans[contents] = self._scan(name, contents, None)
+        return self._scans[contents]
 
     def create_views(self) -> None:
         """Expose every table to Spark SQL as a temporary view; ``dw.dim_user`` becomes ``dw_dim_user``."""
@@ -87,10 +107,27 @@ class Release:
     def _location(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
+    def _scan(self, name: str, contents: _Contents, wanted: set[str] | None) -> DataFrame:
+        folders = [folder for folder in contents.folders if wanted is None or _partition_value(folder) in wanted]
+        parts = []
+        if folders:
+            parts.append(self._read_folders(name, contents, folders))
+        if contents.adopted:
+            parts.append(self._read_adopted(contents, wanted))
+        if not parts:
+            return empty_rows(self.spark, contents.columns)
+        return reduce(DataFrame.union, [part.to(schema_of(contents.columns)) for part in parts])
+
     def _read_folders(self, name: str, contents: _Contents, folders: list[str]) -> DataFrame:
         location = self._location(name)
         reader = self.spark.read.schema(schema_of(contents.columns)).option("basePath", location)
-        return reader.parquet(*[f"{location}/{folder}" for folder in folders]).select(*contents.columns)
+        listing = {}
+        if len(folders) > _FOLDERS_PER_LISTING_TASK:
+            # By default Spark would start a task for every single folder.
+            tasks = len(folders) // _FOLDERS_PER_LISTING_TASK + 1
+            listing["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(tasks)
+        with with_defaults(self.spark, listing):
+            return reader.parquet(*[f"{location}/{folder}" for folder in folders])
 
     def _read_adopted(self, contents: _Contents, wanted: set[str] | None) -> DataFrame:
         rows = self.spark.read.schema(schema_of(contents.columns)).parquet(contents.adopted)
@@ -102,9 +139,7 @@ class Release:
 
         if contents.retired_from_adopted:
             rows = rows.where(f"NOT {among(contents.retired_from_adopted)}")
-        if wanted is not None:
-            rows = rows.where(among(wanted))
-        return rows.select(*contents.columns)
+        return rows if wanted is None else rows.where(among(wanted))
 
 
 class Draft(Release):
@@ -162,8 +197,7 @@ class Draft(Release):
         path = f"{self._location(table.name)}/{folder}"
         rows = rows.selectExpr(*[f"CAST(`{name}` AS {kind.simpleString()})" for name, kind in table.columns.items()])
         if table.partition:
-            # Gives few, large files per partition, and spreads an oversized partition over several tasks.
-            rows = rows.hint("rebalance", table.partition)
+            rows = _clustered(rows, table.partition)
         tally = Observation()
         rows.observe(tally, F.expr("count(*) AS rows")).write.parquet(path, partitionBy=table.partition)
         count = tally.get["rows"]
@@ -188,7 +222,20 @@ class Warehouse:
 
     def latest(self) -> Release:
         """The newest release; its number is 0 if nothing was ever published."""
-        return Release(self.spark, self.root, *self._newest_document())
+        return self.release(self._newest_number())
+
+    def release(self, number: int) -> Release:
+        """The warehouse as it was at an earlier publication."""
+        return Release(self.spark, self.root, number, self._document(number))
+
+    def superseded_folders(self, keep: int) -> list[str]:
+        """The folders that none of the newest ``keep`` releases reads.
+
+        The library deletes no table data, since a reader may still be using it. This is for a retention job that does.
+        """
+        numbers = range(self._newest_number(), 0, -1)
+        needed = set().union(*(self.release(number).folders() for number in numbers[: max(keep, 1)]))
+        return sorted(set().union(*(self.release(number).folders() - needed for number in numbers[keep:])))
 
     def read(self, table: Table | str) -> DataFrame:
         """One table as last published. Use :meth:`latest` to read several consistently."""
@@ -197,14 +244,18 @@ class Warehouse:
     @contextmanager
     def changes(self) -> Iterator[Draft]:
         """A draft that is published when the ``with`` block ends without an error."""
-        number, document = self._newest_document()
-        draft = Draft(self.spark, self.root, number + 1, document)
+        number = self._newest_number()
+        draft = Draft(self.spark, self.root, number + 1, self._document(number))
         yield draft
-        if not self._files.create_text(f"{self.root}/_releases/{draft.number:010d}.json", json.dumps(draft.document())):
+        if not self._files.create_text(self._release_file(draft.number), json.dumps(draft.document())):
             raise WriteConflict(f"Another job published release {draft.number} of {self.root} first.")
 
-    def _newest_document(self) -> tuple[int, dict]:
+    def _release_file(self, number: int) -> str:
+        return f"{self.root}/_releases/{number:010d}.json"
+
+    def _newest_number(self) -> int:
         name = self._files.last_name(f"{self.root}/_releases/[0-9]*.json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads(self._files.read_text(f"{self.root}/_releases/{name}"))
+        return int(name.removesuffix(".json")) if name else 0
+
+    def _document(self, number: int) -> dict:
+        return json.loads(self._files.read_text(self._release_file(number))) if number else {}

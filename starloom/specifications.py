@@ -14,7 +14,8 @@ from string import Template
 def expand(statement: str, statements: Mapping[str, str]) -> str:
     """The statement with every ``${name}`` replaced by that statement, in parentheses."""
     template = Template(statement)
-    return template.substitute({name: f"(\n{expand(statements[name], statements)})" for name in template.get_identifiers()})
+    used = template.get_identifiers()
+    return template.substitute({name: f"(\n{expand(statements[name], statements)})" for name in used})
 
 
 def specifications() -> dict[str, str]:
