@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CANONICAL_UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"\d{2}:\d{2}:\d{2}"
 
@@ -30,7 +31,7 @@ def uuid_digits(text: Column) -> Column:
 def parse_uuid(text: Column) -> Column:
     """The canonical lower-case form of a UUID written in any case, with or without braces and hyphens."""
     digits = uuid_digits(text)
-    already_canonical = _if_whole_match(text, "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", text)
+    already_canonical = _if_whole_match(text, _CANONICAL_UUID, text)
     return already_canonical.otherwise(_if_whole_match(digits, "[0-9a-f]{32}", format_uuid(digits)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.errors import GateFailed
 from starloom.functions.dates import date_key, date_key_of
 from starloom.sources.dataset import Dataset
-from starloom.sources.literals import literal_rows
+from starloom.sources.literals import collect_small, literal_rows
 from starloom.sources.warehouse import Release
 from starloom.tables import DATE, DIM_TENANT, FACT_USAGE, REJECTED_ROWS, RUN_LOG
 
@@ -42,11 +42,13 @@ def gate_verdicts(
 
 
 def check_batch(release: Release, batch_date: dt.date) -> Row:
-    """The verdict on one batch, from that day's partition of the facts alone."""
+    """The verdict on one batch, from only that day's facts and its own runs' rejects."""
     batch = literal_rows(release.spark, [(batch_date,)], dict(batch_date=DATE))
     facts = release.read(FACT_USAGE, partitions=[date_key_of(batch_date)])
-    tenants, rejects, run_log = release.read(DIM_TENANT), release.read(REJECTED_ROWS), release.read(RUN_LOG)
-    return gate_verdicts(batch, tenants, facts, rejects, run_log).first()
+    runs = release.read(RUN_LOG).where(F.col("batch_date") == batch_date)
+    run_ids = [run.run_id for run in collect_small(runs, "runs of one batch")]
+    rejects = release.read(REJECTED_ROWS).where(F.col("run_id").isin(run_ids))
+    return gate_verdicts(batch, release.read(DIM_TENANT), facts, rejects, runs).first()
 
 
 def require_batch(release: Release, batch_date: dt.date) -> Row:

@@ -22,12 +22,25 @@ from starloom.sources.scratch import materialize
 # Field names in file order, each with its strict parser, or None for plain text.
 Layout = Mapping[str, Callable[[Column], Column] | None]
 
+_SPLIT = ["path", "split"]
 _RECORD = r'(?!\z)((?:[^"\r\n]++|"[^"]*+(?:"|\z)|\r(?!\n))*+)(?:\r?\n|\z)'
 _FIELD = r'\G((?:[^,"]++|"[^"]*+")*+),'
 
 
+def _occurrences(text: str, mark: str) -> str:
+    return f"IF(contains({text}, '{mark}'), octet_length({text}) - octet_length(replace({text}, '{mark}')), 0)"
+
+
 def _has_open_quote(text: str) -> str:
-    return f"""(octet_length({text}) - octet_length(replace({text}, '"'))) % 2 = 1"""
+    return _occurrences(text, '"') + " % 2 = 1"
+
+
+def physical_lines(text: str) -> Column:
+    """The lines of a SQL text expression. LF, CR and CRLF each end one, inside quotes too, and so does its end."""
+    line_ends = " + ".join(_occurrences(text, mark) for mark in (r"\n", r"\r"))
+    pairs = _occurrences(text, r"\r\n") + " div 2"
+    is_unfinished = rf"octet_length({text}) > 0 AND NOT endswith({text}, '\n') AND NOT endswith({text}, '\r')"
+    return F.expr(f"{line_ends} - {pairs} + int({is_unfinished})")
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:
@@ -41,60 +54,80 @@ def read_lines(spark: SparkSession, paths: Sequence[str], larger_than: int = 0)
     """Each ``line`` of the files over a size, with its file's ``path`` and, to order it, ``split`` and ``position``."""
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
     return lines.where(f"_metadata.file_size > {larger_than}").selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        "_metadata.file_path AS path",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS position",
         "value AS line",
     )
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The ``path``, ``record_no`` and ``record`` of files too large for one task, from :func:`read_lines`.
+def _split_summaries(lines: DataFrame) -> DataFrame:
+    """Per split: whether it ``opens_inside`` quotes, the records before it, and the file's ``unclosed`` record.
 
-    Whether a line starts a record depends on the quotes before it, in every earlier split. So each split counts its
-    record starts under both assumptions, that it begins outside quotes or inside, and a running total over one
-    summary row per split then tells which is true.
+    A split alone cannot know whether it opens inside quotes. But its few toggling lines tell how many records start
+    in it either way, and a running total over the splits of the file then tells which is true.
     """
-    so_far = Window.partitionBy("path", "split").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    counted = materialize(
-        lines.selectExpr("*", f"int({_has_open_quote('line')}) AS toggles")
-        .withColumn("parity", (F.sum("toggles").over(so_far) - F.col("toggles")) % 2)
-        .withColumns({f"starts_if_{start}": F.count_if(F.col("parity") == start).over(so_far) for start in (0, 1)})
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+    flips = (
+        lines.where("toggles")
+        .withColumns({"nth": F.row_number().over(in_split), "flips_back": F.lead("position").over(in_split)})
+        .where("nth % 2 = 1")
+        .groupBy(*_SPLIT)
+        .agg(
+            F.expr("sum(flips_back - position) AS flipped"),
+            F.expr("max(position) FILTER (WHERE flips_back IS NULL) AS stays_flipped_after"),
+        )
     )
-
-    earlier = Window.partitionBy("path").orderBy("split")
+    so_far = Window.partitionBy("path").orderBy("split")
     whole_file = Window.partitionBy("path")
-    splits = (
-        counted.groupBy("path", "split")
-        .agg(F.sum("toggles").alias("toggles"), F.max("starts_if_0").alias("if_0"), F.max("starts_if_1").alias("if_1"))
-        .withColumn("opens_inside", (F.sum("toggles").over(earlier) - F.col("toggles")) % 2)
-        .withColumn("starts", F.expr("IF(opens_inside = 0, if_0, if_1)"))
+    last_record = F.sum("starts").over(whole_file) - 1
+    return (
+        lines.groupBy(*_SPLIT)
+        .agg(F.min("position").alias("first"), F.max("position").alias("last"), F.bool_or("toggles").alias("toggled"))
+        .join(flips, _SPLIT, "left")
+        .withColumn("flipped", F.expr("coalesce(flipped, 0) + coalesce(last - stays_flipped_after, 0)"))
+        .withColumn("parity", F.expr("int(stays_flipped_after IS NOT NULL)"))
+        .withColumn("opens_inside", (F.sum("parity").over(so_far) - F.col("parity")) % 2)
+        .withColumn("starts", F.expr("IF(opens_inside = 1, flipped, last - first + 1 - flipped)"))
         .select(
-            "path",
-            "split",
+            *_SPLIT,
+            "first",
             "opens_inside",
-            (F.sum("starts").over(earlier) - F.col("starts")).alias("starts_before"),
-            F.when(F.sum("toggles").over(whole_file) % 2 == 1, F.sum("starts").over(whole_file) - 1).alias("unclosed"),
+            F.expr("toggled OR opens_inside = 1 AS is_tangled"),
+            (F.sum("starts").over(so_far) - F.col("starts")).alias("records_before"),
+            F.when(F.sum("parity").over(whole_file) % 2 == 1, last_record).alias("unclosed"),
         )
     )
-    numbered = counted.join(splits, ["path", "split"]).selectExpr(
-        "*",
-        "parity = opens_inside AS starts_record",
-        "starts_before + IF(opens_inside = 0, starts_if_0, starts_if_1) - 1 AS record_no",
-    )
 
-    one_line = numbered.where("starts_record AND toggles = 0").selectExpr("path", "record_no", "line AS record")
+
+def records_of_lines(lines: DataFrame, labels: Mapping[str, Column]) -> DataFrame:
+    """The ``record_no`` and ``record`` of files too large for one task, from :func:`read_lines`.
+
+    ``labels`` are further columns, computed from a file's ``path``. In most splits every line is a record, and those
+    are never shuffled. Only a split with a line break inside quotes has its lines sorted and joined up.
+    """
+    lines = materialize(lines.selectExpr("*", f"{_has_open_quote('line')} AS toggles"))
+    placed = lines.join(materialize(_split_summaries(lines).withColumns(dict(labels))), _SPLIT)
+    plain = placed.where("NOT is_tangled").selectExpr(*labels, "records_before + position - first", "line")
+
+    so_far = Window.partitionBy(*_SPLIT).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    quotes_before = F.col("opens_inside") + F.count_if("toggles").over(so_far) - F.expr("int(toggles)")
+    tangled = (
+        placed.where("is_tangled")
+        .withColumn("starts_record", quotes_before % 2 == 0)
+        .withColumn("record_no", F.col("records_before") + F.count_if("starts_record").over(so_far) - 1)
+    )
+    one_line = tangled.where("starts_record AND NOT toggles").select(*labels, "record_no", "line")
     # A quote that never closes swallows the rest of the file. Its first line alone shows that the record is bad.
     several_lines = (
-        numbered.where("IF(starts_record, toggles = 1, NOT record_no <=> unclosed)")
-        .groupBy("path", "record_no")
-        .agg(F.array_join(F.expr("sort_array(collect_list(struct(split, position, line))).line"), "\n").alias("record"))
-    )
-    return (
-        one_line.union(several_lines)
-        .where("record_no > 0")
-        .withColumn("record", F.expr(r"IF(endswith(record, '\r'), left(record, length(record) - 1), record)"))
+        tangled.where("IF(starts_record, toggles, NOT record_no <=> unclosed)")
+        .groupBy("path", *labels, "record_no")
+        .agg(F.array_join(F.expr("sort_array(collect_list(struct(split, position, line))).line"), "\n").alias("line"))
+        .select(*one_line.columns)
     )
+    without_line_end = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
+    records = one_line.union(several_lines).union(plain)
+    return records.where("record_no > 0").selectExpr(*labels, "record_no", without_line_end)
 
 
 def with_fields(records: DataFrame, width: int) -> DataFrame:

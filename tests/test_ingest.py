@@ -7,6 +7,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.errors import IngestFailed
 from starloom.plans.ingest import INGEST_RUNS, Ingest, deliveries_of, ingest_folder, restage
@@ -127,9 +128,9 @@ def test_splitting_a_file_between_tasks_finds_the_same_records(spark, tmp_path):
     files = {tmp_path / f"{n}.csv": "".join(chance.choices(pieces, k=chance.randint(1, 90))) for n in range(40)}
     for path, content in files.items():
         path.write_bytes(content.encode())
-    texts = literal_rows(spark, [(f"file:{path}", text) for path, text in files.items()], dict(path=TEXT, content=TEXT))
+    texts = literal_rows(spark, [(f"file:{path}", text) for path, text in files.items()], dict(file=TEXT, content=TEXT))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0"}):
-        split = records_of_lines(read_lines(spark, [str(tmp_path)]))
+        split = records_of_lines(read_lines(spark, [str(tmp_path)]), {"file": F.col("path")})
     assert rows_of(with_fields(split, 4)) == rows_of(with_fields(records_of_texts(texts), 4))
 
 
