@@ -25,7 +25,7 @@ from starloom.plans.load import Load, Staged
 from starloom.plans.runs import Run
 from starloom.session import build_session
 from starloom.sources.dataset import COLUMNS, Dataset
-from starloom.sources.landing import read_objects
+from starloom.sources.landing import ROUTES, VERBATIM_ROUTES, read_objects
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.facts import start_fact_upsert
 from starloom.streaming.hourly import start_hourly_usage
@@ -75,7 +75,7 @@ def _init(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load one site's CSV drop for one day into staging."""
-    return ingest_folder(warehouse, args.landing, args.site, args.batch_date)
+    return ingest_folder(warehouse, args.landing, args.site, args.batch_date, args.routes)
 
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -118,7 +118,9 @@ def _gate(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _flow(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Ingest, load and gate one batch or a range, resuming after the last that passed."""
     catalogue = _read_catalogue(warehouse.spark, args.catalogue)
-    log = run_daily_flow(warehouse, args.landing, args.site, args.first, args.last, catalogue, args.lookback_days)
+    log = run_daily_flow(
+        warehouse, args.landing, args.site, args.first, args.last, catalogue, args.lookback_days, args.routes
+    )
     if failed := log.where("NOT passed").first():
         raise GateFailed(f"The flow stopped at the gate: {failed}.")
     return log
@@ -182,6 +184,9 @@ _ARGUMENTS = {
     "usage-since": dict(_DAY, help="load only the usage delivered from this day on"),
     "lookback-days": dict(type=int, help="load only the usage delivered this many days back"),
     "null-durations": dict(action="store_true", help="quarantine usage without a duration"),
+    "verbatim-ids": dict(
+        dest="routes", action="store_const", const=VERBATIM_ROUTES, default=ROUTES, help="don't read ids as UUIDs"
+    ),
     "catalogue": dict(help="CSV file of feature_id, name, category and introduced_at"),
     "sheet": dict(help="CSV file of tenant_id and the six CRM attributes"),
     "strict": dict(action="store_true", help="fail on any unreadable key or date"),
@@ -194,14 +199,14 @@ _ARGUMENTS = {
 }
 _COMMANDS = {
     _init: "warehouse --import-from",
-    _ingest: "warehouse landing site batch_date",
+    _ingest: "warehouse landing site batch_date --verbatim-ids",
     _watch: "warehouse landing --every",
     _sync_crm: "warehouse sheet --strict",
     _seed_features: "warehouse catalogue",
     _calendar: "warehouse first last",
     _load: "warehouse batch_date --site --usage-since --null-durations",
     _gate: "warehouse batch_date",
-    _flow: "warehouse landing site first --last --catalogue --lookback-days",
+    _flow: "warehouse landing site first --last --catalogue --lookback-days --verbatim-ids",
     _backfill: "warehouse exports --first --last",
     _replay: "warehouse",
     _rekey: "warehouse",

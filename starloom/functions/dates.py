@@ -66,7 +66,7 @@ def seconds(count: int) -> Column:
 
 def time_slot(column: str, width_seconds: int) -> Column:
     """The number of the fixed-width slot in which a timestamp column falls."""
-    return F.expr(f"floor(CAST(`{column}` - {EPOCH} AS DECIMAL(20, 6)) / {width_seconds})")
+    return F.expr(f"(`{column}` - TIMESTAMP_NTZ'0001-01-01') div INTERVAL {width_seconds} SECONDS")
 
 
 def each_day(first: Column, last: Column) -> Column:

@@ -63,8 +63,9 @@ def recommend(facts: DataFrame, versions: DataFrame, features: DataFrame, count:
     totals = fact_totals(facts, "user_sk", "tenant_sk", "feature_sk").join(catalogue, "feature_sk")
     use = materialize(with_user_id(totals, versions).drop("feature_id", "total_duration_sec"))
 
-    colleagues = f"(shares[f.slot] + {EVERYONE_WEIGHT} * f.common_taste) / (colleagues + {EVERYONE_WEIGHT})"
-    score = f"round((own[f.slot] + {COLLEAGUE_WEIGHT} * {colleagues}) * f.appeal, 9)"
+    colleagues = f"(shares[f.slot] + {EVERYONE_WEIGHT}D * f.common_taste) / (colleagues + {EVERYONE_WEIGHT}D)"
+    # Cut to whole billionths, so that the order of summation cannot decide a tie.
+    score = f"bigint((own[f.slot] + {COLLEAGUE_WEIGHT} * {colleagues}) * f.appeal * 1e9)"
     untried = "filter(catalogue, f -> NOT array_contains(tried, f.feature_sk))"
     # The catalogue is ranked inside each user's row, so no row per user and feature is ever shuffled.
     ranked = f"sort_array(transform({untried}, f -> struct(-{score} AS rank, f.feature_id))).feature_id"

@@ -14,9 +14,11 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataF
     Returns ``column_name``, ``value``, ``rows`` and ``total_rows``. A first pass keeps a fixed number of counters per
     column and misses no heavy value. A second pass counts only those candidates, so rare values are never shuffled.
     """
-    # At most 2 / share candidates per column, whatever the size of the table.
+    # At most 2 / share candidates per column, whatever the size of the table. One task merges the counters of all
+    # partitions, so there is one partition per core rather than one per block of input.
     candidates = (
-        rows.freqItems(list(columns), share / 2)
+        rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+        .freqItems(list(columns), share / 2)
         .toDF(*columns)
         .unpivot([], list(columns), "column_name", "found")
         .select("column_name", F.explode("found").alias("value"))

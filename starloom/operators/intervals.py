@@ -24,7 +24,7 @@ def periods_in_force(versions: DataFrame, key: str, surrogate: str) -> DataFrame
     timeline = Window.partitionBy(key).orderBy("valid_from", surrogate)
     spans = (
         versions.selectExpr("*", "unix_date(valid_from) AS _from", f"coalesce(unix_date(valid_to), {ENDLESS}) AS _to")
-        .where("_from <= _to")
+        .where(f"`{key}` IS NOT NULL AND _from <= _to")
         .withColumn("_turn_ends", F.lead("_from", 1, ENDLESS + 1).over(timeline) - 1)
     )
     own_turns = spans.selectExpr(*versions.columns, "_from AS period_start", "least(_to, _turn_ends) AS period_end")

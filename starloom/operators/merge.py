@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.session import looks_small
+from starloom.session import estimated_bytes, looks_small
+from starloom.sources.literals import distinct_values
 from starloom.sources.scratch import temporarily_materialized
-from starloom.sources.warehouse import Draft
+from starloom.sources.warehouse import Draft, Release
 from starloom.tables import Table
 
+# Narrowing a table down before a join pays off once it is this many times the size of the batch.
+SIZE_RATIO = 8
+
 
 @dataclass(frozen=True)
 class Merged:
@@ -32,6 +36,32 @@ def swap_rows(draft: Draft, table: Table, outgoing: DataFrame, partitions: Colle
     draft.append(table, rows, retiring=partitions)
 
 
+def _dwarfs(stored: DataFrame, incoming: DataFrame) -> bool:
+    return not looks_small(stored) and estimated_bytes(stored) > SIZE_RATIO * estimated_bytes(incoming)
+
+
+def narrowed_to(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those stored rows that share a key with ``incoming``, as the right side of an outer or anti join.
+
+    Such a join cannot broadcast its left side, however small. A semi-join can, and spares the stored rows a shuffle.
+    """
+    return stored.join(incoming.select(*keys), list(keys), "left_semi") if _dwarfs(stored, incoming) else stored
+
+
+def possible_matches(release: Release, table: Table, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`narrowed_to` for a partitioned table in which a key may lie in any partition.
+
+    A table that dwarfs the batch is first probed with hashes of its keys alone, and only the partitions with a hit
+    are read in full.
+    """
+    stored = release.read(table)
+    if not _dwarfs(stored, incoming):
+        return stored
+    key_hash = F.xxhash64(*keys).alias("_hash")
+    hits = stored.select(key_hash, table.partition).join(incoming.select(key_hash), "_hash", "left_semi")
+    return narrowed_to(release.read(table, distinct_values(hits, table.partition)), incoming, keys)
+
+
 def upsert_rows(draft: Draft, table: Table, incoming: DataFrame, keys: Sequence[str]) -> Merged:
     """Insert or overwrite rows by key; ``incoming`` has one row per key.
 
@@ -41,10 +71,7 @@ def upsert_rows(draft: Draft, table: Table, incoming: DataFrame, keys: Sequence[
     keys = list(keys)
     values = F.struct(*[name for name in table.columns if name not in keys])
     incoming = incoming.select(*table.columns)
-    stored = draft.read(table)
-    if looks_small(incoming.select(*keys)) and not looks_small(stored):
-        # Unlike the outer join below, a semi-join can broadcast a small batch, which spares the table a shuffle.
-        stored = stored.join(incoming.select(*keys), keys, "left_semi")
+    stored = possible_matches(draft, table, incoming, keys)
     summary = Observation()
     compared = (
         incoming.join(stored.select(*keys, values.alias("_stored")), keys, "left")

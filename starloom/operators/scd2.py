@@ -55,20 +55,19 @@ class Versioning:
         """
         carried = ["scd_hash", *self.filled_once, *self.moved_forward]
         incoming = classified.select(self.key, F.struct(*carried).alias("_new"))
-        outdated = "is_current AND scd_hash <> _new.scd_hash"
-        confirmed = "is_current AND scd_hash = _new.scd_hash"
+        outdated = "scd_hash <> _new.scd_hash"
+        confirmed = "scd_hash = _new.scd_hash"
         updates = {
             "valid_to": f"IF({outdated}, date_sub(DATE'{day}', 1), valid_to)",
             "is_current": f"IF({outdated}, false, is_current)",
             **{name: f"IF({confirmed}, coalesce(`{name}`, _new.`{name}`), `{name}`)" for name in self.filled_once},
             **{name: f"IF({confirmed}, greatest(`{name}`, _new.`{name}`), `{name}`)" for name in self.moved_forward},
         }
-        stored = versions.join(incoming, self.key, "left").withColumns(
-            {name: F.expr(update) for name, update in updates.items()}
-        )
+        current = versions.where("is_current").join(incoming, self.key, "left")
+        updated = current.selectExpr(*[f"{updates.get(name, f'`{name}`')} AS `{name}`" for name in versions.columns])
         opened = assign_keys(classified.where("change <> 'unchanged'"), self.surrogate, [self.key], last_key)
         opened = opened.selectExpr("*", f"DATE'{day}' AS valid_from", "date(NULL) AS valid_to", "true AS is_current")
-        return stored.select(*versions.columns).union(opened.select(*versions.columns))
+        return versions.where("NOT is_current").union(updated).union(opened.select(*versions.columns))
 
     def history(self, sightings: DataFrame, day: str) -> DataFrame:
         """All versions at once, without surrogate keys, from hashed rows that are unique by key and ``day``.

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import seconds
+from starloom.functions.dates import seconds, time_slot
 
 
-def with_session_start(bursts: DataFrame, key: str, gap_seconds: int) -> DataFrame:
-    """Adds ``started_at`` to bursts of events, each of which lasts from ``first_at`` to ``last_at`` without a gap.
+def session_bursts(events: DataFrame, key: str, time: str, gap_seconds: int, /, **measures: Column) -> DataFrame:
+    """Aggregates events into bursts, each with its ``last_at``, the named measures and its session's ``started_at``.
 
-    A session ends where more than ``gap_seconds`` pass without an event. Events that share a time slot of that width
-    form a burst, so callers can aggregate by slot first. The window then holds a few rows per key and slot,
+    A session ends where more than ``gap_seconds`` pass without an event. No session can end within a time slot of that
+    width, so a slot's events form one burst before any window sees them. A key's window thus holds one row per slot,
     however many events a robot sends.
     """
-    timeline = Window.partitionBy(key).orderBy("first_at", "last_at")
-    busy_until = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("first_at") <= busy_until + seconds(gap_seconds)
-    openings = bursts.withColumn("_opens_at", F.when(continues, None).otherwise(F.col("first_at")))
-    return openings.withColumn("started_at", F.max("_opens_at").over(timeline)).drop("_opens_at")
+    bursts = events.groupBy(key, time_slot(time, gap_seconds).alias("_slot")).agg(
+        F.min(time).alias("_first_at"),
+        F.max(time).alias("last_at"),
+        *[measure.alias(name) for name, measure in measures.items()],
+    )
+    timeline = Window.partitionBy(key).orderBy("_slot")
+    continues = F.col("_first_at") <= F.lag("last_at").over(timeline) + seconds(gap_seconds)
+    openings = bursts.withColumn("_opens_at", F.when(continues, None).otherwise(F.col("_first_at")))
+    return openings.select(key, F.max("_opens_at").over(timeline).alias("started_at"), "last_at", *measures)

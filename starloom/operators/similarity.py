@@ -33,7 +33,9 @@ def within_one_edit(left: DataFrame, left_text: str, right: DataFrame, right_tex
 
 
 def co_occurrences(memberships: DataFrame, group: str, item: str) -> DataFrame:
-    """``item_a <= item_b`` and the number of ``groups`` that hold both; equal items give that item's own count.
+    """``item_a <= item_b`` and the number of ``groups`` that hold both.
+
+    Equal items give that item's own count, and two nulls the count of all groups.
 
     Meant for text items from a catalogue of limited size, which also limits each group's set. No pairs are generated
     per group: a task multiplies the incidence matrix of a batch of groups with its transpose, and emits the sums.
@@ -48,7 +50,9 @@ def co_occurrences(memberships: DataFrame, group: str, item: str) -> DataFrame:
             together = (incidence.T @ incidence).astype(np.int64)
             first, second = np.nonzero(np.triu(together))
             columns = [items.dictionary.take(first), items.dictionary.take(second), pa.array(together[first, second])]
-            yield pa.record_batch(columns, names=["one", "other", "groups"])
+            pairs = pa.record_batch(columns, names=["one", "other", "groups"])
+            yield pairs
+            yield pa.record_batch([[None], [None], [batch.num_rows]], schema=pairs.schema)
 
     return (
         memberships.groupBy(group)

@@ -10,7 +10,7 @@ from starloom.functions.text import parse_json_object
 from starloom.operators.dedup import keep_best
 from starloom.operators.intervals import point_in_time_join
 from starloom.operators.joins import lookup
-from starloom.operators.merge import Merged, swap_rows, upsert_rows
+from starloom.operators.merge import Merged, narrowed_to, swap_rows, upsert_rows
 from starloom.operators.ordering import Newest
 from starloom.plans.runs import FACTS_UPSERTED, Run, record_rows_per_batch
 from starloom.plans.usage import USAGE_ORDER, Dimensions, newest_copies
@@ -93,8 +93,7 @@ def recover_quarantined(draft: Draft) -> DataFrame:
     """Add and return the quarantined events whose lookups succeed by now and that have no fact yet."""
     qualifying = Dimensions.of_release(draft).qualifying(usage_with_failed_lookups(draft.read(REJECTED_ROWS)))
     with temporarily_materialized(newest_copies(qualifying).select(*FACT_USAGE.columns)) as candidates:
-        # Asking which facts are candidates lets the few candidates be broadcast; the reverse would shuffle the facts.
-        loaded = draft.read(FACT_USAGE).select("usage_id").join(candidates, "usage_id", "left_semi")
+        loaded = narrowed_to(draft.read(FACT_USAGE), candidates, ["usage_id"])
         recovered = materialize(candidates.join(loaded, "usage_id", "left_anti"))
     draft.append(FACT_USAGE, recovered)
     return recovered

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from starloom.plans.gate import check_batch
 from starloom.plans.ingest import ingest_folder
 from starloom.plans.load import Load, Staged
 from starloom.session import concurrently
-from starloom.sources.landing import delivered_days
+from starloom.sources.landing import ROUTES, Route, delivered_days
 from starloom.sources.literals import literal_rows
 from starloom.sources.warehouse import Warehouse
 from starloom.tables import BIGINT, BOOLEAN, DATE, DIM_USER, FACT_USAGE, TEXT, Table
@@ -40,6 +41,7 @@ def run_daily_flow(
     last: dt.date | None = None,
     catalogue: DataFrame | None = None,
     lookback_days: int | None = None,
+    routes: Sequence[Route] = ROUTES,
 ) -> DataFrame:
     """Take a site's drop for ``first``, or all its drops from ``first`` to ``last``, through the flow, oldest first.
 
@@ -55,7 +57,7 @@ def run_daily_flow(
     for day in days:
         if finished and day <= finished:
             continue
-        ingest_folder(warehouse, root, site, day)
+        ingest_folder(warehouse, root, site, day, routes)
         usage_since = None if lookback_days is None else day - dt.timedelta(days=lookback_days)
         staged = Staged.of_release(warehouse.latest(), site, usage_since)
         Load(staged, day, catalogue).run(warehouse)

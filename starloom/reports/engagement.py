@@ -7,8 +7,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import each_day, start_of_week, time_slot
-from starloom.operators.sessions import with_session_start
+from starloom.functions.dates import each_day, start_of_week
+from starloom.operators.sessions import session_bursts
 from starloom.reports.common import active_periods, event_day, fact_totals, summed, with_user_id
 from starloom.sources.dataset import Dataset
 from starloom.sources.scratch import materialize
@@ -70,24 +70,24 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions: stretches of events with no pause of more than 30 minutes."""
     data = Dataset(spark, data_dir)
-    bursts = (
-        data["fact_usage"]
-        .groupBy("user_sk", "feature_sk", time_slot("used_at", SESSION_GAP_SECONDS).alias("slot"))
-        .agg(
-            F.min("used_at").alias("first_at"),
-            F.max("used_at").alias("last_at"),
-            F.count("*").alias("usage_events"),
-            F.sum("duration_sec").alias("total_duration_sec"),
-        )
+    bursts = session_bursts(
+        with_user_id(data["fact_usage"], data["dim_user"]),
+        "user_id",
+        "used_at",
+        SESSION_GAP_SECONDS,
+        events=F.count("*"),
+        duration=F.sum("duration_sec"),
+        features=F.collect_set("feature_sk"),
     )
+    # A burst's set is no larger than the catalogue. Its totals are counted with the set's first member only.
     return (
-        with_session_start(with_user_id(bursts, data["dim_user"]), "user_id", SESSION_GAP_SECONDS)
+        bursts.selectExpr("*", "posexplode(features) AS (nth, feature_sk)")
         .groupBy("user_id", "started_at")
         .agg(
-            F.max("last_at").alias("ended_at"),
-            *summed("usage_events"),
-            F.count_distinct("feature_sk").alias("features"),
-            *summed("total_duration_sec"),
+            F.expr("max(last_at) AS ended_at"),
+            F.expr("sum(IF(nth = 0, events, 0)) AS usage_events"),
+            F.expr("count(DISTINCT feature_sk) AS features"),
+            F.expr("sum(IF(nth = 0, duration, 0)) AS total_duration_sec"),
         )
     )
 

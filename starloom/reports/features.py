@@ -45,10 +45,9 @@ def feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each two features with a common user, how much more often they share users than chance would have it."""
     data = Dataset(spark, data_dir)
     used = data["fact_usage"].select("user_sk", "feature_sk").distinct().join(data["dim_feature"], "feature_sk")
-    memberships = with_user_id(used, data["dim_user"])
-    counts = materialize(co_occurrences(memberships, "user_id", "feature_id"))
+    counts = materialize(co_occurrences(with_user_id(used, data["dim_user"]), "user_id", "feature_id"))
     own = counts.where("item_a = item_b").select("item_a", "groups")
-    everyone = memberships.agg(F.count_distinct("user_id")).scalar()
+    everyone = counts.where("item_a IS NULL").select("groups").scalar()
     return (
         counts.where("item_a < item_b")
         .toDF("feature_a", "feature_b", "users_both")

@@ -41,9 +41,13 @@ def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
             spark.conf.unset(key)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which costs no job. It only ever chooses between plans with the same result."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def looks_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate, which costs no job, is at most a few megabytes. Never decides a result."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= SMALL_BYTES
+    return estimated_bytes(rows) <= SMALL_BYTES
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

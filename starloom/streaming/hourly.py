@@ -6,58 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.dates import start_of_hour
-from starloom.operators.merge import swap_rows
+from starloom.functions.dates import date_key, start_of_hour
+from starloom.operators.merge import narrowed_to
 from starloom.plans.usage import VALID
-from starloom.session import with_defaults
+from starloom.session import concurrently
 from starloom.sources.dataset import Dataset
 from starloom.sources.literals import distinct_values
 from starloom.sources.scratch import temporarily_materialized
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.streaming.sink import export_stream, start_stream
-from starloom.tables import BIGINT, DATE, TEXT, TIMESTAMP, USAGE_FIELDS, Table
+from starloom.tables import BIGINT, INT, TEXT, TIMESTAMP, USAGE_FIELDS, Table
 
 HOURLY_USAGE = Table(
     "mart.hourly_usage",
-    dict(hour_start=TIMESTAMP, feature_id=TEXT, usage_events=BIGINT, total_duration_sec=BIGINT, month=DATE),
-    "month",
+    dict(hour_start=TIMESTAMP, feature_id=TEXT, usage_events=BIGINT, total_duration_sec=BIGINT, month_id=INT),
+    "month_id",
 )
-_GRAIN = ["hour_start", "feature_id"]
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# A copy may come any time after its original, so no watermark could ever let a state store forget a row. The rows
+# counted so far are therefore kept in a table, of which a micro-batch reads only the days that it has events for.
+COUNTED_USAGE = Table("state.counted_usage", dict(USAGE_FIELDS, date_id=INT), "date_id")
 
 
-def hourly_totals(usage: DataFrame) -> DataFrame:
-    """Events and seconds per hour and feature, counting a redelivered row once. Takes a stream or a table."""
-    return (
-        usage.where(VALID)
-        .select(*USAGE_FIELDS)
-        .dropDuplicates()
-        .withColumn("hour_start", start_of_hour("used_at"))
-        .groupBy(*_GRAIN)
-        .agg(F.count("*").alias("usage_events"), F.sum("duration_sec").alias("total_duration_sec"))
-    )
-
-
-def _store_totals(draft: Draft, updated: DataFrame) -> None:
-    with temporarily_materialized(updated.withColumn("month", F.trunc("hour_start", "month"))) as totals:
-        swap_rows(draft, HOURLY_USAGE, totals.select(*_GRAIN), distinct_values(totals, "month"), totals)
+def count_usage_batch(draft: Draft, usage: DataFrame) -> None:
+    """Add the valid rows that were never counted before to the totals of their hours."""
+    events = usage.where(VALID).select(*USAGE_FIELDS, date_key("used_at").alias("date_id"))
+    days = distinct_values(events, "date_id")
+    months = {day // 100 for day in days}
+    counted = narrowed_to(draft.read(COUNTED_USAGE, days), events.distinct(), events.columns)
+    with temporarily_materialized(events.distinct().join(counted, events.columns, "left_anti")) as fresh:
+        additions = fresh.withColumn("hour_start", start_of_hour("used_at")).selectExpr(
+            "hour_start", "feature_id", "1", "duration_sec", "date_id div 100"
+        )
+        totals = (
+            draft.read(HOURLY_USAGE, months)
+            .union(additions)
+            .groupBy("month_id", "hour_start", "feature_id")
+            .agg(F.sum("usage_events").alias("usage_events"), F.sum("total_duration_sec").alias("total_duration_sec"))
+        )
+        concurrently(
+            draft.spark,
+            lambda: draft.append(COUNTED_USAGE, fresh),
+            lambda: draft.append(HOURLY_USAGE, totals, retiring=months),
+        )
 
 
 def start_hourly_usage(warehouse: Warehouse, usage: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the table of hourly totals current.
-
-    Rows and their copies may come at any time, so there is no watermark and the state holds every distinct event.
-    It is spread evenly by the whole row, and kept in RocksDB rather than on the heap unless the session says otherwise.
-    """
-    with with_defaults(usage.sparkSession, _STATE_ON_DISK):
-        return start_stream(hourly_totals(usage), warehouse, "hourly_usage", _store_totals, every)
+    """Keep the table of hourly totals current. A redelivered row counts once, and a late one counts in its own hour."""
+    return start_stream(usage, warehouse, "hourly_usage", count_usage_batch, every)
 
 
 def stream_hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +61,4 @@ def stream_hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.trial_warehouse()
     start_hourly_usage(warehouse, export_stream(data, "feature_usage")).awaitTermination()
-    return warehouse.read(HOURLY_USAGE).drop("month")
+    return warehouse.read(HOURLY_USAGE).drop("month_id")

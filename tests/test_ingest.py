@@ -13,7 +13,16 @@ from starloom.errors import IngestFailed
 from starloom.plans.ingest import INGEST_RUNS, Ingest, deliveries_of, ingest_folder, restage
 from starloom.plans.landing_audit import archive_findings, write_ingest_manifests
 from starloom.sources.dataset import Dataset
-from starloom.sources.landing import FEATURES, ROUTES, TENANTS, USAGE, USERS, FolderDeliveries, read_objects
+from starloom.sources.landing import (
+    FEATURES,
+    ROUTES,
+    TENANTS,
+    USAGE,
+    USERS,
+    VERBATIM_ROUTES,
+    FolderDeliveries,
+    read_objects,
+)
 from starloom.sources.literals import literal_rows
 from starloom.sources.strict_csv import read_lines, records_of_lines, records_of_texts, with_fields
 from starloom.tables import TEXT
@@ -166,3 +175,9 @@ def test_repeating_an_ingest_of_all_sites_changes_no_staging(spark, warehouse, a
 def test_each_written_manifest_has_its_own_run_id(spark, awkward_dir):
     runs = rows_of(write_ingest_manifests(spark, awkward_dir), "run_id", "site", "batch_date")
     assert len({uuid.UUID(run_id) for run_id, *_ in runs}) == len({tuple(folder) for _, *folder in runs}) == len(runs)
+
+
+def test_ids_can_be_taken_verbatim(warehouse, root):
+    deliver(root, "a", day(1), TENANTS.path, "h\nTenant-7,,,,\n")
+    ingest_folder(warehouse, root, "a", day(1), VERBATIM_ROUTES)
+    assert rows_of(warehouse.read(TENANTS.table), "tenant_id") == bag([["Tenant-7"]])

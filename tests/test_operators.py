@@ -173,6 +173,7 @@ def test_co_occurrences_add_up_over_batches(spark):
     chance = random.Random(4)
     baskets = [chance.choices("abcdeé", k=chance.randint(1, 6)) for _ in range(200)]
     expected = Counter(p for basket in baskets for p in itertools.combinations_with_replacement(sorted(set(basket)), 2))
+    expected[None, None] = len(baskets)
     memberships = [(n, item) for n, basket in enumerate(baskets) for item in basket]
     rows = literal_rows(spark, memberships, dict(n=INT, item=TEXT))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):

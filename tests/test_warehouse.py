@@ -66,7 +66,11 @@ def test_created_tables_are_typed_and_open_to_sql(spark, warehouse):
         assert spark.table(table.name.replace(".", "_")).schema == table.schema
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(warehouse):
+@pytest.mark.parametrize("probed", [False, True])
+def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(warehouse, monkeypatch, probed):
+    if probed:
+        monkeypatch.setattr("starloom.session.SMALL_BYTES", 0)
+        monkeypatch.setattr("starloom.operators.merge.SIZE_RATIO", 0)
     with warehouse.changes() as draft:
         draft.append(EVENTS, rows(draft, EVENTS, *STORED))
     before = warehouse.latest().folders()
