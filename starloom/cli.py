@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 import starloom
 from starloom import tables
 from starloom.errors import GateFailed, StarloomError
-from starloom.plans import calendar, crm, facts, features, landing_audit, marts, setup
+from starloom.plans import calendar, crm, facts, features, landing_audit, maintenance, marts
 from starloom.plans.backfill import backfill
 from starloom.plans.flow import run_daily_flow
 from starloom.plans.gate import require_batch
@@ -67,10 +67,10 @@ def _read_catalogue(spark: SparkSession, path: str | None) -> DataFrame | None:
 def _init(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Create missing tables and columns, and optionally import stored tables."""
     with warehouse.changes() as draft:
-        setup.create_tables(draft)
+        maintenance.create_tables(draft)
         if args.import_from:
-            setup.import_tables(draft, Dataset(warehouse.spark, args.import_from))
-    return setup.row_counts(warehouse.latest())
+            maintenance.import_tables(draft, Dataset(warehouse.spark, args.import_from))
+    return maintenance.row_counts(warehouse.latest())
 
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -106,7 +106,8 @@ def _calendar(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load staging into the star schema."""
     staged = Staged.of_release(warehouse.latest(), args.site, args.usage_since)
-    run = Load(staged, args.batch_date, null_durations=args.null_durations).run(warehouse)
+    load = Load(staged, args.batch_date, replay=args.usage_since is not None, null_durations=args.null_durations)
+    run = load.run(warehouse)
     return warehouse.read(tables.AUDIT_CHECKS).where(F.col("run_id") == run.run_id)
 
 
@@ -135,7 +136,7 @@ def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _replay(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load quarantined usage whose tenant, feature or user has since arrived."""
     with warehouse.changes() as draft:
-        return facts.recover_quarantined(draft)
+        return facts.recover_quarantined(draft, draft.read(tables.REJECTED_ROWS))
 
 
 def _rekey(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -154,7 +155,7 @@ def _marts(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge the small folders that appends leave behind."""
     with warehouse.changes() as draft:
-        setup.compact(draft)
+        maintenance.compact(draft)
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -170,7 +171,11 @@ def _verify_archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a report, a model or a trial of a job on a warehouse or a folder of tables, changing neither."""
-    return dataset_queries()[args.name](spark, args.data)
+    query = dataset_queries()[args.name]
+    options = {name: value for name, value in dict(cutoff=args.cutoff, url=args.url).items() if value}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise StarloomError(f"{args.name} takes no --{unknown.pop()}.")
+    return query(spark, args.data, **options)
 
 
 _DAY = dict(type=dt.date.fromisoformat)
@@ -196,6 +201,8 @@ _ARGUMENTS = {
     "inbox": dict(help="folder in which the files arrive"),
     "every": dict(help="keep running and look this often, such as '1 minute'"),
     "data": dict(help="root of a warehouse, or a folder of NAME.parquet tables"),
+    "cutoff": dict(_DAY, help="for a model, the first day that it must not learn from"),
+    "url": dict(help="for a relational load, the JDBC URL"),
 }
 _COMMANDS = {
     _init: "warehouse --import-from",
@@ -214,7 +221,7 @@ _COMMANDS = {
     _compact: "warehouse",
     _stream: "warehouse stream inbox --every",
     _verify_archive: "landing",
-    _query: "data",
+    _query: "data --cutoff --url",
 }
 
 

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,8 +71,3 @@ class Source:
 
 def _any(conditions: Iterable[str]) -> str:
     return " OR ".join(f"({condition})" for condition in conditions)
-
-
-def gather(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several DataFrames with the same columns, repeats included."""
-    return reduce(DataFrame.unionByName, frames)

@@ -18,13 +18,13 @@ from starloom import tables
 from starloom.errors import WriteConflict
 from starloom.functions.dates import in_date_range
 from starloom.operators.dedup import with_keys
-from starloom.operators.quality import gather
+from starloom.operators.unions import union_all
 from starloom.plans import quarantine, runs
 from starloom.plans.calendar import cover_usage
 from starloom.plans.facts import write_facts
 from starloom.plans.load import Staged, described_facts
+from starloom.plans.maintenance import create_tables
 from starloom.plans.runs import Run
-from starloom.plans.setup import create_tables
 from starloom.plans.tenants import enriched, last_listed_members, write_tenants
 from starloom.plans.usage import RESOLVED, VALID, Dimensions
 from starloom.plans.users import accepted_sightings, with_tenant_pending, write_user_history
@@ -47,7 +47,7 @@ def backfill(
     in_range = in_date_range("batch_date", first, last)
     tenants, users, usage = (rows.where(in_range) for rows in (exports.tenants, exports.users, exports.usage))
     exports = Staged(tenants, users, exports.crm_sheet, usage.select(*tables.USAGE_FIELDS, "batch_date"))
-    days = distinct_values(gather(rows.select("batch_date") for rows in (tenants, users, usage)), "batch_date")
+    days = distinct_values(union_all(rows.select("batch_date") for rows in (tenants, users, usage)), "batch_date")
     batch_runs = [Run("backfill", day) for day in days]
     with runs.logged(warehouse, *batch_runs) as draft:
         create_tables(draft)
@@ -97,7 +97,7 @@ def _check_rules(draft: Draft, exports: Staged, batch_runs: Sequence[Run]) -> No
         lambda: quarantine.usage_duplicates(exports.usage),
         lambda: quarantine.usage_row_rejects(exports.usage, draft.read(tables.DIM_FEATURE)),
     )
-    _write_rejects(draft, gather(rejects), batch_runs)
+    _write_rejects(draft, union_all(rejects), batch_runs)
 
 
 def _write_rejects(draft: Draft, rejects: DataFrame, batch_runs: Sequence[Run]) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import StarloomError
-from starloom.operators.quality import gather
+from starloom.operators.unions import union_all
 from starloom.plans.load import STAR_SCHEMA, Load, newest_load
 from starloom.sources.dataset import Dataset
 from starloom.sources.warehouse import Draft, Release
@@ -73,7 +73,7 @@ def preview_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                 "count_if(old = new) AS unchanged",
             )
         )
-    return gather(counts)
+    return union_all(counts)
 
 
 def rerun_load_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def rerun_load_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
         attempt.run(warehouse)
         outcomes.append(run_outcome(before, warehouse.latest()).withColumn("run_number", F.lit(number)))
     figures = ["tenants", "user_versions", "current_versions", "versions_opened", "facts", "total_duration_sec"]
-    return gather(outcomes).select("run_number", "batch_date", *figures)
+    return union_all(outcomes).select("run_number", "batch_date", *figures)
 
 
 def restart_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,4 +101,4 @@ def restart_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
         with suppress(RehearsedFailure):
             attempt.run(warehouse)
         outcomes.append(run_outcome(before, warehouse.latest()).withColumn("attempt", F.lit(number)))
-    return gather(outcomes).select("attempt", "status", "tenants", "user_versions", "facts", "total_duration_sec")
+    return union_all(outcomes).select("attempt", "status", "tenants", "user_versions", "facts", "total_duration_sec")

@@ -89,9 +89,9 @@ def usage_with_failed_lookups(rejects: DataFrame) -> DataFrame:
     )
 
 
-def recover_quarantined(draft: Draft) -> DataFrame:
+def recover_quarantined(draft: Draft, rejects: DataFrame) -> DataFrame:
     """Add and return the quarantined events whose lookups succeed by now and that have no fact yet."""
-    qualifying = Dimensions.of_release(draft).qualifying(usage_with_failed_lookups(draft.read(REJECTED_ROWS)))
+    qualifying = Dimensions.of_release(draft).qualifying(usage_with_failed_lookups(rejects))
     with temporarily_materialized(newest_copies(qualifying).select(*FACT_USAGE.columns)) as candidates:
         loaded = narrowed_to(draft.read(FACT_USAGE), candidates, ["usage_id"])
         recovered = materialize(candidates.join(loaded, "usage_id", "left_anti"))
@@ -125,4 +125,4 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.trial_warehouse("dim_tenant", "dim_user", "dim_feature", "fact_usage", "rejected_rows")
     with warehouse.changes() as draft:
-        return recover_quarantined(draft)
+        return recover_quarantined(draft, draft.read(REJECTED_ROWS))

@@ -49,7 +49,7 @@ def run_daily_flow(
     Called again, it resumes after the last batch that passed. Returns the log rows of the batches in the range.
 
     ``catalogue`` is the curated feature list; without it the stored one stays. ``lookback_days`` limits each load to
-    the usage delivered that many days back, instead of all staged usage.
+    the usage delivered that many days back, plus a replay of the quarantine, instead of all staged usage.
     """
     of_site = F.col("site") == site
     days = [first] if last is None else [d for d in delivered_days(warehouse.spark, root, site) if first <= d <= last]
@@ -60,7 +60,7 @@ def run_daily_flow(
         ingest_folder(warehouse, root, site, day, routes)
         usage_since = None if lookback_days is None else day - dt.timedelta(days=lookback_days)
         staged = Staged.of_release(warehouse.latest(), site, usage_since)
-        Load(staged, day, catalogue).run(warehouse)
+        Load(staged, day, catalogue, replay=usage_since is not None).run(warehouse)
         if not _pass_gate(warehouse, site, day, staged):
             break
     in_range = in_date_range("batch_date", first, last or first)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.plans.ingest import deliveries_of, folder_run_id, manifests_of, with_findings
-from starloom.plans.runs import Run, utc_now
+from starloom.plans.runs import Run
 from starloom.sources.dataset import Dataset
 from starloom.sources.landing import manifest_objects, objects_in, with_route
 from starloom.sources.manifests import JOB_NAME, manifest_entries, with_run_fields
@@ -92,7 +92,7 @@ def write_ingest_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     documented = objects_in(data["landing_files"], "manifests").select("site", "batch_date").distinct()
     files = deliveries.files().join(documented, ["site", "batch_date"], "left_anti")
     folder = manifests_of(data.trial_warehouse())
-    folder.write(files.withColumn("run_id", folder_run_id(call)), deliveries.location, call.started_at, utc_now())
+    folder.write(files.withColumn("run_id", folder_run_id(call)), deliveries.location, call.started_at)
     return manifest_entries(with_run_fields(folder.documents())).selectExpr(
         "s3_key",
         "run_id",

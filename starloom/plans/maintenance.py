@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.quality import gather
+from starloom.operators.unions import union_all
 from starloom.session import concurrently
 from starloom.sources.dataset import STORED_TABLES, Dataset
 from starloom.sources.warehouse import Draft, Release
@@ -45,7 +45,7 @@ def row_counts(release: Release) -> DataFrame:
         layer, _, name = table.name.partition(".")
         labels = [f"'{layer}' AS layer", f"'{name}' AS table_name"]
         counts.append(release.read(table).selectExpr(*labels, "count(*) AS row_count"))
-    return gather(counts)
+    return union_all(counts)
 
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

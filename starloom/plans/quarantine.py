@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom import tables
 from starloom.operators.joins import orphans, with_match_flag
-from starloom.operators.quality import Rule, Source, gather
+from starloom.operators.quality import Rule, Source
+from starloom.operators.unions import union_all
 from starloom.plans.calendar import calendar_days
 from starloom.plans.crm import ACCOUNT_ORDER, with_tenant_key
 from starloom.plans.runs import Run
@@ -68,7 +69,7 @@ def account_rejects(sheet: DataFrame, tenant_snapshots: DataFrame) -> DataFrame:
     """CRM rows without a readable key, beyond a tenant's first, or for a tenant missing from the same batch."""
     accounts = with_tenant_key(_delivered(sheet, ACCOUNTS))
     listed = tenant_snapshots.selectExpr("tenant_id AS tenant_key", "batch_date")
-    return gather(
+    return union_all(
         [
             ACCOUNTS.reject(accounts.where("tenant_key IS NULL"), NULL_TENANT),
             ACCOUNTS.duplicates(accounts, DUPLICATE_ACCOUNT, ACCOUNT_ORDER, within=_DATED),
@@ -92,7 +93,7 @@ def users_without_tenant(snapshots: DataFrame, dimension: DataFrame, tenant_snap
 def user_rejects(snapshots: DataFrame, without_tenant: DataFrame) -> DataFrame:
     """Users without a key, the losing copies within each batch, and the keyed rows of ``without_tenant``."""
     users = _delivered(snapshots, USERS)
-    return gather(
+    return union_all(
         [
             USERS.reject(users.where("user_id IS NULL"), NULL_USER),
             USERS.duplicates(users, DUPLICATE_USER, USER_ORDER, within=_DATED),

@@ -1,16 +1,5 @@
-WITH payloads AS (
-    SELECT try_cast(record_payload AS JSON) AS p
-    FROM rejected_rows
-    WHERE source_table = 'staging.feature_usage' AND starts_with(reject_reason, 'FK_')
-),
-events AS (
-    SELECT p ->> 'usage_id' AS usage_id, p ->> 'tenant_id' AS tenant_id, p ->> 'user_id' AS user_id,
-        p ->> 'feature_id' AS feature_id, try_cast(p ->> 'used_at' AS TIMESTAMP) AS used_at,
-        try_cast(regexp_extract(p ->> 'duration_sec', '^[+-]?\d+$$') AS INT) AS duration_sec
-    FROM payloads
-)
 SELECT e.usage_id, tenant_sk, user_sk, feature_sk, strftime(used_at, '%Y%m%d')::INT AS date_id, used_at, duration_sec
-FROM events e
+FROM ${quarantined_usage} e
 JOIN dim_tenant t ON t.tenant_id = e.tenant_id
 JOIN dim_feature f ON f.feature_id = e.feature_id
 JOIN dim_user v ON v.user_id = e.user_id AND used_at::DATE BETWEEN valid_from AND coalesce(valid_to, 'infinity')

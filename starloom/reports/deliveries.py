@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dedup import keep_best, with_keys
 from starloom.operators.frequent import heavy_values
-from starloom.operators.quality import gather
+from starloom.operators.unions import union_all
 from starloom.plans.tenants import first_exports
 from starloom.plans.users import normalised, winners_per_batch
 from starloom.reports.common import event_day
@@ -106,4 +106,4 @@ def staging_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         counts.append(
             groups.agg(F.count("*").alias("row_count"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
         )
-    return gather(counts)
+    return union_all(counts)

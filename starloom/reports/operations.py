@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key, each_day
 from starloom.operators.constraints import check_foreign_key, check_not_null, check_rows, check_unique
 from starloom.operators.intervals import history_problems
-from starloom.operators.quality import gather
+from starloom.operators.unions import union_all
 from starloom.reports.common import event_day, fact_totals, with_position
 from starloom.sources.dataset import Dataset
 from starloom.sources.scratch import materialize
@@ -119,7 +119,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the keys and not-null rules that the facts and the staged rows are meant to obey."""
     data = Dataset(spark, data_dir)
     facts, usage = data["fact_usage"], data["feature_usage"]
-    return gather(
+    return union_all(
         [
             check_foreign_key(facts, "fact_tenant_fk", data["dim_tenant"], "tenant_sk"),
             check_foreign_key(facts, "fact_user_fk", data["dim_user"], "user_sk"),
@@ -144,7 +144,7 @@ def check_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         check_foreign_key(data["dim_user"], "dim_user known tenant", data["dim_tenant"], "tenant_id"),
         check_foreign_key(data["rejected_rows"], "rejected_rows known run", data["etl_runs"], "run_id"),
     ]
-    return gather(checks)
+    return union_all(checks)
 
 
 def check_user_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 SMALL_BYTES = 8 * 2**20
 
-# The jobs give the same results under any settings; these make them faster.
+# The jobs give the same results without these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Observed row counts arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.ui.enabled": "false",
 }
 

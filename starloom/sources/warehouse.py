@@ -31,6 +31,7 @@ from starloom.sources.scratch import scratch_folder
 from starloom.tables import Columns, Table, schema_of
 
 _FOLDERS_PER_LISTING_TASK = 32
+_TASKS_PER_SMALL_WRITE = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,7 +57,7 @@ def _clustered(rows: DataFrame, partition: str) -> DataFrame:
     """Brings each partition's rows together, so that it gets few and large files."""
     if looks_small(rows):
         # The cost then lies in creating the files, which a rebalance would leave to a single task.
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition)
+        return rows.repartition(_TASKS_PER_SMALL_WRITE, partition)
     # A rebalance spreads an oversized partition over several tasks.
     return rows.hint("rebalance", partition)
 

@@ -205,8 +205,8 @@ def test_rekeying_alters_only_the_user_keys_that_it_reports(data, stored):
 
 def test_a_replay_adds_its_facts_once_and_keeps_the_quarantine(data, stored):
     with stored.changes() as draft:
-        recovered = rows_of(recover_quarantined(draft))
-        assert recovered and recover_quarantined(draft).isEmpty()
+        recovered = rows_of(recover_quarantined(draft, draft.read(tables.REJECTED_ROWS)))
+        assert recovered and recover_quarantined(draft, draft.read(tables.REJECTED_ROWS)).isEmpty()
     assert rows_of(stored.read(tables.FACT_USAGE)) == rows_of(data["fact_usage"]) + recovered
     assert rows_of(stored.read(tables.REJECTED_ROWS)) == rows_of(data["rejected_rows"])
 

@@ -7,7 +7,7 @@ import pytest
 
 from starloom.errors import SizeLimitExceeded, WriteConflict
 from starloom.operators.merge import upsert_rows
-from starloom.plans.setup import compact, create_tables
+from starloom.plans.maintenance import compact, create_tables
 from starloom.sources.literals import collect_small, literal_rows
 from starloom.sources.scratch import shared_folder, temporarily_materialized
 from starloom.tables import BIGINT, CORE_TABLES, INT, TEXT, Table
