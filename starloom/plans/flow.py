@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import in_date_range
 from starloom.plans.gate import check_batch
-from starloom.plans.ingest import ingest_folder
+from starloom.plans.ingest import Prepared, prepare_folder
 from starloom.plans.load import Load, Staged
 from starloom.session import concurrently
 from starloom.sources.landing import ROUTES, Route, delivered_days
@@ -54,14 +56,23 @@ def run_daily_flow(
     of_site = F.col("site") == site
     days = [first] if last is None else [d for d in delivered_days(warehouse.spark, root, site) if first <= d <= last]
     finished = warehouse.read(FLOW_LOG).where(of_site & F.col("passed")).agg(F.max("batch_date")).first()[0]
-    for day in days:
-        if finished and day <= finished:
-            continue
-        ingest_folder(warehouse, root, site, day, routes)
+    days = [day for day in days if finished is None or day > finished]
+
+    def prepare(day: dt.date | None) -> Prepared | None:
+        return prepare_folder(warehouse, root, site, day, routes) if day else None
+
+    def load_and_gate(day: dt.date) -> bool:
         usage_since = None if lookback_days is None else day - dt.timedelta(days=lookback_days)
         staged = Staged.of_release(warehouse.latest(), site, usage_since)
         Load(staged, day, catalogue, replay=usage_since is not None).run(warehouse)
-        if not _pass_gate(warehouse, site, day, staged):
+        return _pass_gate(warehouse, site, day, staged)
+
+    drop = None
+    for day, next_day in zip_longest(days, days[1:]):
+        (drop or prepare(day)).commit_or_fail()
+        # The next drop is parsed while this one loads, but it reaches staging only once this one has passed.
+        passed, drop = concurrently(warehouse.spark, partial(load_and_gate, day), partial(prepare, next_day))
+        if not passed:
             break
     in_range = in_date_range("batch_date", first, last or first)
     return warehouse.read(FLOW_LOG).where(of_site & in_range).drop("site").orderBy("batch_date")

@@ -1,4 +1,8 @@
-"""The post-load gate. It runs after a load is published, so it raises the alarm and undoes nothing."""
+"""The post-load gate. It runs after a load is published, so it raises the alarm and undoes nothing.
+
+A batch fails if there are no tenants, or no facts dated on its day. Its rejects, found through the runs for that batch
+date, are reported and never fail it.
+"""
 
 from __future__ import annotations
 
@@ -9,46 +13,34 @@ from pyspark.sql import functions as F
 
 from starloom.errors import GateFailed
 from starloom.functions.dates import date_key, date_key_of
+from starloom.session import concurrently
 from starloom.sources.dataset import Dataset
 from starloom.sources.literals import collect_small, literal_rows
 from starloom.sources.warehouse import Release
-from starloom.tables import DATE, DIM_TENANT, FACT_USAGE, REJECTED_ROWS, RUN_LOG
+from starloom.tables import BIGINT, DATE, DIM_TENANT, FACT_USAGE, REJECTED_ROWS, RUN_LOG
 
+_COUNTS = dict(batch_date=DATE, tenants=BIGINT, usage_events=BIGINT, reject_records=BIGINT)
 
-def gate_verdicts(
-    batches: DataFrame, tenants: DataFrame, facts: DataFrame, rejects: DataFrame, run_log: DataFrame
-) -> DataFrame:
-    """One verdict per row of ``batches``. A batch fails without tenants or without facts dated on its day.
 
-    Its rejects, found through the runs for that batch date, are reported and never fail it.
-    """
-    events = facts.groupBy("date_id").agg(F.count("*").alias("usage_events"))
-    records = (
-        rejects.groupBy("run_id")
-        .count()
-        .join(run_log.select("run_id", "batch_date"), "run_id")
-        .groupBy("batch_date")
-        .agg(F.sum("count").alias("reject_records"))
-    )
-    return (
-        batches.withColumn("date_id", date_key("batch_date"))
-        .join(events, "date_id", "left")
-        .join(records, "batch_date", "left")
-        .fillna(0, ["usage_events", "reject_records"])
-        .select("batch_date", tenants.agg(F.count("*")).scalar().alias("tenants"), "usage_events", "reject_records")
-        .selectExpr("*", "CASE WHEN tenants = 0 THEN 'no_tenants' WHEN usage_events = 0 THEN 'no_facts' END AS failure")
-        .withColumn("passed", F.isnull("failure"))
-    )
+def _verdicts(counts: DataFrame) -> DataFrame:
+    failure = "CASE WHEN tenants = 0 THEN 'no_tenants' WHEN usage_events = 0 THEN 'no_facts' END"
+    return counts.selectExpr(*_COUNTS, f"{failure} AS failure", f"{failure} IS NULL AS passed")
 
 
 def check_batch(release: Release, batch_date: dt.date) -> Row:
     """The verdict on one batch, from only that day's facts and its own runs' rejects."""
-    batch = literal_rows(release.spark, [(batch_date,)], dict(batch_date=DATE))
-    facts = release.read(FACT_USAGE, partitions=[date_key_of(batch_date)])
-    runs = release.read(RUN_LOG).where(F.col("batch_date") == batch_date)
-    run_ids = [run.run_id for run in collect_small(runs, "runs of one batch")]
-    rejects = release.read(REJECTED_ROWS).where(F.col("run_id").isin(run_ids))
-    return gate_verdicts(batch, release.read(DIM_TENANT), facts, rejects, runs).first()
+
+    def count_rejects() -> int:
+        runs = collect_small(release.read(RUN_LOG).where(F.col("batch_date") == batch_date), "runs of one batch")
+        return release.read(REJECTED_ROWS).where(F.col("run_id").isin([run.run_id for run in runs])).count()
+
+    counts = concurrently(
+        release.spark,
+        lambda: release.read(DIM_TENANT).count(),
+        lambda: release.read(FACT_USAGE, partitions=[date_key_of(batch_date)]).count(),
+        count_rejects,
+    )
+    return _verdicts(literal_rows(release.spark, [(batch_date, *counts)], _COUNTS)).first()
 
 
 def require_batch(release: Release, batch_date: dt.date) -> Row:
@@ -62,5 +54,13 @@ def require_batch(release: Release, batch_date: dt.date) -> Row:
 def post_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on every batch date in the run log."""
     data = Dataset(spark, data_dir)
-    batches = data["etl_runs"].select("batch_date").distinct()
-    return gate_verdicts(batches, data["dim_tenant"], data["fact_usage"], data["rejected_rows"], data["etl_runs"])
+    events = data["fact_usage"].groupBy("date_id").agg(F.count("*").alias("usage_events"))
+    counts = (
+        data["etl_runs"]
+        .join(data["rejected_rows"].groupBy("run_id").count(), "run_id", "left")
+        .groupBy("batch_date")
+        .agg(F.sum("count").alias("reject_records"), date_key("batch_date").alias("date_id"))
+        .join(events, "date_id", "left")
+        .withColumn("tenants", data["dim_tenant"].agg(F.count("*")).scalar())
+    )
+    return _verdicts(counts.fillna(0))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.plans.ingest import deliveries_of, folder_run_id, manifests_of, with_findings
+from starloom.plans.ingest import deliveries_of, folder_run_id, manifests_of
 from starloom.plans.runs import Run
+from starloom.plans.triage import with_findings, with_manifest_check
 from starloom.sources.dataset import Dataset
 from starloom.sources.landing import manifest_objects, objects_in, with_route
 from starloom.sources.manifests import JOB_NAME, manifest_entries, with_run_fields
@@ -59,17 +60,8 @@ def route_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest's backlog: routed files that no manifest lists (``new``) or lists with this content (``changed``)."""
     deliveries = deliveries_of(Dataset(spark, data_dir))
-    listed = manifest_entries(deliveries.manifests()).selectExpr(
-        "s3_key AS object_key", "sha256 AS listed_sha256", "true AS listed"
-    )
-    return (
-        deliveries.files()
-        .join(listed.distinct(), "object_key", "left")
-        .groupBy("object_key", "sha256")
-        .agg(F.expr("bool_or(sha256 <=> listed_sha256) AS processed"), F.expr("bool_or(listed) AS listed"))
-        .where("NOT processed")
-        .selectExpr("object_key", "sha256", "IF(listed, 'changed', 'new') AS reason")
-    )
+    pending = with_manifest_check(deliveries.files(), deliveries.manifests()).where("NOT seen")
+    return pending.selectExpr("object_key", "sha256", "IF(recorded IS NULL, 'new', 'changed') AS reason")
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

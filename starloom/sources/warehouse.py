@@ -2,7 +2,7 @@
 
 This is the write-then-publish pattern. A job writes new folders beside the old ones and never alters a file. It
 then creates one small, numbered release file that lists the folders of every table. Readers go through the newest
-release, so a job that fails earlier leaves nothing visible. One writer at a time is assumed.
+release, so a job that fails earlier leaves nothing visible. Jobs may overlap if they write to different tables.
 
     ROOT/_releases/0000000007.json
     ROOT/dw/fact_feature_usage/write=w3f.../date_id=20260107/part-....parquet
@@ -32,6 +32,7 @@ from starloom.tables import Columns, Table, schema_of
 
 _FOLDERS_PER_LISTING_TASK = 32
 _TASKS_PER_SMALL_WRITE = 8
+_PUBLISHING = threading.Lock()
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,8 +73,8 @@ class Release:
         self.spark = spark
         self.root = root
         self.number = number
-        self.marks: dict[str, int] = document.get("marks", {})
-        self._tables = {name: _Contents(**entry) for name, entry in document.get("tables", {}).items()}
+        self.marks: dict[str, int] = dict(document["marks"])
+        self._tables = {name: _Contents(**entry) for name, entry in document["tables"].items()}
         self._scans: dict[_Contents, DataFrame] = {}
 
     def tables(self) -> list[Table]:
@@ -144,10 +145,11 @@ class Release:
 
 
 class Draft(Release):
-    """The next release while it is being written. It reads its own writes, and several threads may write to it."""
+    """Unpublished changes on top of a release. It reads its own writes, and several threads may write to it."""
 
     def __init__(self, spark: SparkSession, root: str, number: int, document: dict):
         super().__init__(spark, root, number, document)
+        self._base = document
         self._lock = threading.RLock()
 
     def declare(self, table: Table) -> None:
@@ -189,8 +191,17 @@ class Draft(Release):
             self._tables[table.name] = _Contents(self._tables[table.name].schema, table.partition, written)
         return count
 
-    def document(self) -> dict:
-        return {"marks": self.marks, "tables": {name: asdict(contents) for name, contents in self._tables.items()}}
+    def applied_to(self, newest: dict) -> dict:
+        """The newest release file's contents with this draft's changes, unless they touch what another job changed."""
+        own = {"marks": self.marks, "tables": {name: asdict(contents) for name, contents in self._tables.items()}}
+        merged = {}
+        for section, entries in own.items():
+            base = self._base[section]
+            changed = {name: entry for name, entry in entries.items() if entry != base.get(name)}
+            if contested := [name for name in changed if newest[section].get(name) != base.get(name)]:
+                raise WriteConflict(f"Another job changed {', '.join(contested)} in {self.root} first.")
+            merged[section] = newest[section] | changed
+        return merged
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
         self.declare(table)
@@ -242,14 +253,24 @@ class Warehouse:
         """One table as last published. Use :meth:`latest` to read several consistently."""
         return self.latest().read(table)
 
+    def draft(self) -> Draft:
+        number = self._newest_number()
+        return Draft(self.spark, self.root, number, self._document(number))
+
+    def publish(self, draft: Draft) -> None:
+        """Make the draft's changes visible, all at once."""
+        with _PUBLISHING:
+            number = self._newest_number()
+            text = json.dumps(draft.applied_to(self._document(number)))
+            if not self._files.create_text(self._release_file(number + 1), text):
+                raise WriteConflict(f"Another job published release {number + 1} of {self.root} at the same moment.")
+
     @contextmanager
     def changes(self) -> Iterator[Draft]:
         """A draft that is published when the ``with`` block ends without an error."""
-        number = self._newest_number()
-        draft = Draft(self.spark, self.root, number + 1, self._document(number))
+        draft = self.draft()
         yield draft
-        if not self._files.create_text(self._release_file(draft.number), json.dumps(draft.document())):
-            raise WriteConflict(f"Another job published release {draft.number} of {self.root} first.")
+        self.publish(draft)
 
     def _release_file(self, number: int) -> str:
         return f"{self.root}/_releases/{number:010d}.json"
@@ -259,4 +280,4 @@ class Warehouse:
         return int(name.removesuffix(".json")) if name else 0
 
     def _document(self, number: int) -> dict:
-        return json.loads(self._files.read_text(self._release_file(number))) if number else {}
+        return json.loads(self._files.read_text(self._release_file(number))) if number else {"marks": {}, "tables": {}}

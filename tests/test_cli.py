@@ -30,6 +30,7 @@ def test_the_flow_stops_at_a_failed_gate_and_resumes_there(spark, warehouse, tmp
     assert main(flow) == 1 and "stopped at the gate" in capsys.readouterr().err
     log = rows_of(warehouse.read(FLOW_LOG), "batch_date", "facts", "passed")
     assert log == bag([(day(1), 1, True), (day(2), 2, False)])
+    assert rows_of(warehouse.read(tables.STAGING_USER), "batch_date") == bag([[day(2)]])
     assert [main(["gate", warehouse.root, str(day(number))]) for number in (1, 2)] == [0, 1]
 
     drop(landing, 2, "admin", event_day=2)

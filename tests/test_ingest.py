@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.errors import IngestFailed
-from starloom.plans.ingest import INGEST_RUNS, Ingest, deliveries_of, ingest_folder, restage
+from starloom.plans.ingest import INGEST_RUNS, Ingest, deliveries_of, ingest_folder, prepare_folder, restage
 from starloom.plans.landing_audit import archive_findings, write_ingest_manifests
 from starloom.sources.dataset import Dataset
 from starloom.sources.landing import (
@@ -64,7 +64,7 @@ def test_values_survive_and_the_manifest_describes_the_files(warehouse, root):
 
 
 def test_a_snapshot_replaces_its_own_site_only_even_when_empty_and_never_a_newer_one(warehouse, root, monkeypatch):
-    monkeypatch.setattr("starloom.plans.ingest.SITE_SHARDS", 1)
+    monkeypatch.setattr("starloom.plans.triage.SITE_SHARDS", 1)
     for site, number, content in [("a", 1, tenants_csv("a1")), ("b", 2, tenants_csv("b2")), ("a", 2, "")]:
         deliver(root, site, day(number), TENANTS.path, content)
         ingest_folder(warehouse, root, site, day(number))
@@ -96,10 +96,9 @@ def test_a_folder_without_routed_files_fails(warehouse, root):
     assert rows_of(warehouse.read(INGEST_RUNS), "site", "status") == bag([("a", "failed")])
 
 
-def test_a_retry_replaces_unrecorded_rows_and_a_redelivery_adds_to_recorded_ones(spark, warehouse, root):
+def test_a_retry_replaces_unrecorded_rows_and_a_redelivery_adds_to_recorded_ones(warehouse, root):
     def crash_before_manifest():
-        ingest = Ingest(warehouse, FolderDeliveries(spark, root, [("a", day(1))]))
-        ingest.stage(ingest.statuses())
+        warehouse.publish(prepare_folder(warehouse, root, "a", day(1)).draft)
 
     def durations():
         return sorted(row.duration_sec for row in warehouse.read(USAGE.table).collect())
@@ -151,7 +150,9 @@ def test_large_files_and_folders_of_parts_load_once(spark, warehouse, root):
     def ingest(split_bytes):
         with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
             deliveries = FolderDeliveries(spark, root, [("a+b", day(1)), ("a+b", day(2))], whole_file_bytes=1000)
-            return Ingest(warehouse, deliveries).run().files
+            prepared = Ingest(warehouse, deliveries).prepare()
+            prepared.commit()
+            return prepared.files
 
     loaded = rows_of(ingest("3000"), "status", "rows_loaded", "rows_loaded_estimate")
     assert loaded == bag([("loaded", 101, 102), ("loaded", 50, 50)])
@@ -161,7 +162,11 @@ def test_large_files_and_folders_of_parts_load_once(spark, warehouse, root):
     assert rows_of(staged, "feature_id", "used_at").keys() == {("f1", at(1)), ("two\nlines", None)}
 
 
-@pytest.mark.parametrize("job", [lambda warehouse, deliveries: Ingest(warehouse, deliveries).run(), restage])
+def ingest_all(warehouse, deliveries):
+    Ingest(warehouse, deliveries).prepare().commit()
+
+
+@pytest.mark.parametrize("job", [ingest_all, restage])
 def test_repeating_an_ingest_of_all_sites_changes_no_staging(spark, warehouse, awkward_dir, job):
     def staging():
         job(warehouse, deliveries_of(Dataset(spark, awkward_dir)))

@@ -38,7 +38,17 @@ def test_a_failed_draft_shows_nothing_and_a_release_never_changes(warehouse):
     assert rows_of(warehouse.read("demo.notes")) == bag([["first!"]])
 
 
-def test_a_second_writer_is_refused(warehouse):
+def test_overlapping_writers_of_different_tables_both_publish(warehouse):
+    with warehouse.changes() as slow:
+        slow.append(NOTES, rows(slow, NOTES, ["slow"]))
+        with warehouse.changes() as fast:
+            fast.append(EVENTS, rows(fast, EVENTS, *STORED))
+            fast.marks["position"] = 3
+    assert (rows_of(warehouse.read(NOTES)), rows_of(warehouse.read(EVENTS))) == (bag([["slow"]]), bag(STORED))
+    assert warehouse.latest().marks == {"position": 3}
+
+
+def test_a_second_writer_of_the_same_table_is_refused(warehouse):
     with pytest.raises(WriteConflict), warehouse.changes() as slow:
         slow.append(NOTES, rows(slow, NOTES, ["slow"]))
         with warehouse.changes() as fast:
