@@ -12,12 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.reports.common import catalogue_array, fact_totals, summed, with_user_id
 from starloom.sources.dataset import Dataset
-from starloom.sources.literals import distinct_values, literal_rows
+from starloom.sources.literals import array_of, distinct_values
 from starloom.sources.scratch import materialize
-from starloom.tables import INT, TEXT
+from starloom.tables import TEXT
 
 DEFAULT_CUTOFF = dt.date(2025, 11, 17)
 RECOMMENDATIONS = 3
@@ -58,9 +58,9 @@ def _tastes(use: DataFrame, categories: int) -> DataFrame:
 def recommend(facts: DataFrame, versions: DataFrame, features: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """Up to ``count`` untried features for each user with facts, as ``position`` and ``feature_id``."""
     categories = distinct_values(features, "category")
-    slots = literal_rows(facts.sparkSession, enumerate(categories), dict(slot=INT, category=TEXT))
-    catalogue = features.join(slots, "category").select("feature_sk", "feature_id", "slot")
-    totals = fact_totals(facts, "user_sk", "tenant_sk", "feature_sk").join(catalogue, "feature_sk")
+    slot = F.array_position(array_of(categories, TEXT), F.col("category")) - 1
+    catalogue = features.select("feature_sk", "feature_id", slot.cast("int").alias("slot"))
+    totals = fact_totals(facts, "user_sk", "tenant_sk", "feature_sk").join(broadcast_if_small(catalogue), "feature_sk")
     use = materialize(with_user_id(totals, versions).drop("feature_id", "total_duration_sec"))
 
     colleagues = f"(shares[f.slot] + {EVERYONE_WEIGHT}D * f.common_taste) / (colleagues + {EVERYONE_WEIGHT}D)"

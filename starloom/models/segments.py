@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import broadcast_if_small
 from starloom.reports.common import fact_totals, summed
 from starloom.session import concurrently
 from starloom.sources.dataset import Dataset
@@ -30,7 +31,7 @@ def category_profiles(facts: DataFrame, tenants: DataFrame, features: DataFrame)
     top = F.get(array_of(categories, TEXT), F.expr("int(array_position(counts, array_max(counts))) - 1"))
     return (
         fact_totals(facts, "tenant_sk", "feature_sk")
-        .join(features.select("feature_sk", "category"), "feature_sk")
+        .join(broadcast_if_small(features.select("feature_sk", "category")), "feature_sk")
         .groupBy("tenant_sk")
         .agg(*summed("usage_events"), F.array(*counts).cast("array<bigint>").alias("counts"))
         .join(tenants, "tenant_sk")

@@ -1,7 +1,7 @@
 """Lookups from a large, possibly skewed table into a table with few rows per key.
 
-Nothing here forces a broadcast. Spark broadcasts the lookup side while it is under the session's size threshold and
-otherwise shuffles both sides, splitting the partitions of hot keys over several tasks.
+Spark broadcasts the lookup side while it is under the session's size threshold, and otherwise shuffles both sides and
+splits the partitions of hot keys over several tasks.
 """
 
 from __future__ import annotations
@@ -11,6 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import looks_small
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Marks a table with few keys for broadcast, after a check of its size; a larger one is left to be shuffled.
+
+    For joins that would shuffle a large table onto a handful of keys if automatic broadcasts were switched off.
+    """
+    return F.broadcast(table) if looks_small(table) else table
+
 
 def splittable(table: DataFrame, key: str) -> DataFrame:
     """The same rows, in a form that lets adaptive execution split a skewed join on ``key``.

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import shard_of
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small
+from starloom.sources.literals import collect_small, literal_rows
+from starloom.tables import BIGINT
 
 KEY_LANES = 4096
 
@@ -27,18 +29,23 @@ def assign_keys(
     ``KEY_LANES``-th key from ``i``. That leaves gaps, but needs no global sort, and the keys depend only on the set
     of members, so a retried task reproduces them.
 
-    ``generation`` names a column with few values, such as a batch date. Earlier generations then get smaller keys,
-    which adding a later generation doesn't change.
+    ``generation`` names a non-null column with few values, such as a batch date. Earlier generations then get smaller
+    keys, which adding a later generation doesn't change.
     """
-    lane = Window.partitionBy("_lane", *([generation] if generation else [])).orderBy(*identity)
-    numbered = members.withColumn("_lane", shard_of(identity, KEY_LANES)).withColumn(
-        "_number", (F.row_number().over(lane).cast("long") - 1) * KEY_LANES + F.col("_lane") + 1
-    )
-    if generation:
-        offsets = (
-            numbered.groupBy(generation)
-            .agg(F.max("_number").alias("_span"))
-            .withColumn("_offset", F.sum("_span").over(Window.orderBy(generation)) - F.col("_span"))
-        )
-        numbered = lookup(numbered, offsets, generation).withColumn("_number", F.expr("_number + _offset"))
-    return numbered.select(*members.columns, (F.col("_number") + after).alias(name))
+    laned = members.withColumn("_lane", shard_of(identity, KEY_LANES))
+    if generation is None:
+        placed = laned.withColumn("_after", F.lit(after))
+    else:
+        placed = laned.join(broadcast_if_small(_generation_starts(laned, generation, after)), generation)
+    turn = F.row_number().over(Window.partitionBy("_lane", "_after").orderBy(*identity)).cast("long") - 1
+    return placed.select(*members.columns, (turn * KEY_LANES + F.col("_lane") + F.col("_after") + 1).alias(name))
+
+
+def _generation_starts(laned: DataFrame, generation: str, after: int) -> DataFrame:
+    """Per generation, the key ``_after`` which its own begin: where the longest lanes of the earlier ones end."""
+    depths = laned.groupBy(generation, "_lane").count().groupBy(generation).agg(F.max("count"))
+    starts = []
+    for value, depth in sorted(collect_small(depths, "generations")):
+        starts.append((value, after))
+        after += depth * KEY_LANES
+    return literal_rows(laned.sparkSession, starts, {generation: laned.schema[generation].dataType, "_after": BIGINT})

@@ -15,17 +15,23 @@ from pyspark.sql import functions as F
 from starloom.operators.dedup import with_keys
 from starloom.operators.ordering import Order, sort_columns, sortable_struct, total_order
 from starloom.session import looks_small
+from starloom.sources.literals import literal_rows
 from starloom.sources.scratch import materialize
 
 MAX_GROUP_ROWS = 100_000
 
+# Only so many of the largest keys are sliced, which bounds their broadcast. Any other key holds less than one row in
+# this many, so the plain window spreads those well enough.
+MAX_SLICED_KEYS = 10_000
+
 
 def _split_oversized(rows: DataFrame, sizes: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys with a ``count`` of at most ``limit``, and those of the other keys if there are any."""
-    oversized = sizes.where(f"count > {limit}").drop("count")
-    if oversized.isEmpty():
+    """The rows of ordinary keys, and those of the keys with a ``count`` above ``limit`` if there are any."""
+    largest = sizes.where(f"count > {limit}").orderBy(F.desc("count")).drop("count")
+    found = largest.take(MAX_SLICED_KEYS)
+    if not found:
         return rows, None
-    oversized = materialize(oversized)
+    oversized = F.broadcast(literal_rows(rows.sparkSession, found, {key.name: key.dataType for key in largest.schema}))
     return rows.join(oversized, oversized.columns, "left_anti"), rows.join(oversized, oversized.columns, "left_semi")
 
 
@@ -34,7 +40,10 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Adds ``_slice``, which grows with the order. The cuts come from a sample, so they are fixed by writing."""
+    """Adds ``_slice``, which grows with the order. The cuts come from a sample, so they are fixed by writing.
+
+    Each cut divides at most one key, so a summary per key and slice has no more rows than keys and cuts together.
+    """
     placed = rows.repartitionByRange(_shuffle_partitions(rows), *keys, *sort_columns(order))
     return materialize(placed.withColumn("_slice", F.spark_partition_id()))
 
@@ -50,7 +59,7 @@ def _rank_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, block: i
     )
     so_far = Window.partitionBy(*keys, "_slice").orderBy(*sort_columns(order)).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.join(offsets, [*keys, "_slice"])
+        sliced.join(F.broadcast(offsets), [*keys, "_slice"])
         .withColumn("_last", F.col("_before") + F.sum("_copies").over(so_far))
         .withColumn("_first", F.expr(f"explode(sequence(_last - _copies + 1, _last, {block}))"))
         .repartition(_shuffle_partitions(rows), *keys, "_first")
@@ -106,7 +115,7 @@ def with_previous(
         .select(*keys, "_slice", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_handed"))
     )
     return linked.unionByName(
-        sliced.join(handovers, [*keys, "_slice"])
+        sliced.join(F.broadcast(handovers), [*keys, "_slice"])
         .withColumn("previous", F.coalesce(preceding(*keys, "_slice"), "_handed"))
         .drop("_slice", "_handed")
     )

@@ -18,6 +18,7 @@ from starloom import tables
 from starloom.errors import WriteConflict
 from starloom.functions.dates import in_date_range
 from starloom.operators.dedup import with_keys
+from starloom.operators.joins import broadcast_if_small
 from starloom.operators.unions import union_all
 from starloom.plans import quarantine, runs
 from starloom.plans.calendar import cover_usage
@@ -102,7 +103,8 @@ def _check_rules(draft: Draft, exports: Staged, batch_runs: Sequence[Run]) -> No
 
 def _write_rejects(draft: Draft, rejects: DataFrame, batch_runs: Sequence[Run]) -> None:
     pairs = [(run.batch_date, run.run_id) for run in batch_runs]
-    owned = rejects.join(literal_rows(draft.spark, pairs, dict(batch_date=DATE, run_id=TEXT)), "batch_date")
+    run_ids = literal_rows(draft.spark, pairs, dict(batch_date=DATE, run_id=TEXT))
+    owned = rejects.join(broadcast_if_small(run_ids), "batch_date")
     draft.append(tables.REJECTED_ROWS, quarantine.stamped(owned, F.col("run_id"), batch_runs[0].time))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup, without_orphans
+from starloom.operators.joins import broadcast_if_small, lookup, without_orphans
 from starloom.plans.crm import account_per_tenant
 from starloom.plans.usage import VALID, newest_copies
 from starloom.plans.users import user_members
@@ -24,7 +24,7 @@ def first_load_usage_by_customer_type(spark: SparkSession, data_dir: str) -> Dat
     users = without_orphans(user_members(data.batch("user_exports", day)), tenants, "tenant_id").select("user_id")
 
     usage = data["feature_usage"].where(VALID).where(F.col("used_at") >= F.lit(day).cast("timestamp_ntz"))
-    for members in (data["dim_feature"].select("feature_id"), tenants, users):
+    for members in (broadcast_if_small(data["dim_feature"].select("feature_id")), tenants, users):
         usage = lookup(usage, members, members.columns, "left_semi")
     # Only the winner's tenant matters, and ties in time go to the tenant before any other column.
     facts = newest_copies(usage.select("usage_id", "tenant_id", "used_at"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import tables
-from starloom.operators.joins import orphans, with_match_flag
+from starloom.operators.joins import broadcast_if_small, orphans, with_match_flag
 from starloom.operators.quality import Rule, Source
 from starloom.operators.unions import union_all
 from starloom.plans.calendar import calendar_days
@@ -104,7 +104,7 @@ def user_rejects(snapshots: DataFrame, without_tenant: DataFrame) -> DataFrame:
 
 def with_catalogue_flag(usage: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Adds ``in_catalogue``, which :data:`USAGE_ROW_RULES` need."""
-    return with_match_flag(usage, catalogue, "feature_id", "in_catalogue")
+    return with_match_flag(usage, broadcast_if_small(catalogue), "feature_id", "in_catalogue")
 
 
 def usage_row_rejects(usage: DataFrame, catalogue: DataFrame, null_durations: bool = False) -> DataFrame:
@@ -129,7 +129,8 @@ def lookup_rejects(keyed: DataFrame, calendar: DataFrame | None = None) -> DataF
     if calendar is None:
         dated = keyed.withColumn("date_exists", F.col("date_id"))
     else:
-        dated = keyed.join(calendar.selectExpr("date_id", "date_id AS date_exists"), "date_id", "left")
+        days = broadcast_if_small(calendar.selectExpr("date_id", "date_id AS date_exists"))
+        dated = keyed.join(days, "date_id", "left")
     return USAGE.first_failure(dated, _LOOKUP_RULES, details=[*_LOOKUPS])
 
 

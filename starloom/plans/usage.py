@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key
 from starloom.operators.dedup import keep_best
 from starloom.operators.intervals import point_in_time_join
+from starloom.operators.joins import broadcast_if_small
 from starloom.operators.ordering import Newest
 from starloom.sources.dataset import Dataset
 from starloom.sources.warehouse import Release
@@ -49,7 +50,8 @@ class Dimensions:
         """
         day = F.col("used_at").cast("date")
         with_tenant = usage.join(self.tenants.select("tenant_id", "tenant_sk"), "tenant_id", "left")
-        with_feature = with_tenant.join(self.features.select("feature_id", "feature_sk"), "feature_id", "left")
+        catalogue = broadcast_if_small(self.features.select("feature_id", "feature_sk"))
+        with_feature = with_tenant.join(catalogue, "feature_id", "left")
         versions = self.users.select("user_id", "user_sk", "valid_from", "valid_to")
         return point_in_time_join(with_feature, versions, "user_id", "user_sk", day).select(
             *usage.columns, "tenant_sk", "feature_sk", "user_sk", date_key(day).alias("date_id")

@@ -32,8 +32,11 @@ def with_user_id(rows: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def active_periods(facts: DataFrame, versions: DataFrame, period: Column) -> DataFrame:
-    """The distinct pairs of ``user_id`` and a period in which that user has a fact."""
-    return with_user_id(facts.select("user_sk", period).distinct(), versions).distinct()
+    """The distinct pairs of ``user_id`` and a period in which that user has a fact.
+
+    They come partitioned by user, so that a window over each user's periods needs no further shuffle.
+    """
+    return with_user_id(facts.select("user_sk", period).distinct(), versions).repartition("user_id").distinct()
 
 
 def catalogue_array(features: DataFrame) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.parsing import uuid_digits
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.operators.similarity import within_one_edit
 from starloom.reports.common import fact_totals, summed, with_position
 from starloom.sources.dataset import Dataset
@@ -85,7 +85,7 @@ def top_features_per_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     tenant = Window.partitionBy("tenant_sk")
     return (
         fact_totals(data["fact_usage"], "tenant_sk", "feature_sk")
-        .join(data["dim_feature"].select("feature_sk", "feature_id"), "feature_sk")
+        .join(broadcast_if_small(data["dim_feature"].select("feature_sk", "feature_id")), "feature_sk")
         .withColumn("event_share", F.col("usage_events") / F.sum("usage_events").over(tenant))
         .withColumn("position", F.row_number().over(tenant.orderBy(F.desc("usage_events"), "feature_id")))
         .where(F.col("position") <= TOP_FEATURES)

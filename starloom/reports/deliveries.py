@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dedup import keep_best, with_keys
 from starloom.operators.frequent import heavy_values
+from starloom.operators.joins import broadcast_if_small
 from starloom.operators.unions import union_all
 from starloom.plans.tenants import first_exports
 from starloom.plans.users import normalised, winners_per_batch
@@ -78,7 +79,8 @@ def late_arriving_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_user_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed between successive user snapshots. It shows removals, which the dimension never records."""
     snapshots = Dataset(spark, data_dir)["user_exports"]
-    steps = literal_rows(spark, pairwise(distinct_values(snapshots, "batch_date")), dict(earlier=DATE, batch_date=DATE))
+    days = distinct_values(snapshots, "batch_date")
+    steps = broadcast_if_small(literal_rows(spark, pairwise(days), dict(earlier=DATE, batch_date=DATE)))
     states = normalised(winners_per_batch(snapshots)).selectExpr(
         "batch_date", "user_id", "struct(coalesce(tenant_id, '') AS tenant, coalesce(email, '') AS email, role)"
     )

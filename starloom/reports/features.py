@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import seconds
 from starloom.operators.graph import page_rank
+from starloom.operators.joins import broadcast_if_small
 from starloom.operators.ranking import with_previous
 from starloom.operators.similarity import co_occurrences
 from starloom.reports.common import catalogue_array, summed, with_user_id
@@ -18,7 +19,7 @@ from starloom.sources.scratch import materialize
 def feature_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature and plan, the share of tenants that used it since its introduction, and the events before that."""
     data = Dataset(spark, data_dir)
-    tenants, features = data["dim_tenant"].select("tenant_sk", "plan"), data["dim_feature"]
+    tenants, features = data["dim_tenant"].select("tenant_sk", "plan"), broadcast_if_small(data["dim_feature"])
     use = (
         data["fact_usage"]
         .join(features, "feature_sk")
@@ -27,10 +28,11 @@ def feature_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(tenants, "tenant_sk")
         .selectExpr("feature_sk", "plan", "0 AS tenants", "int(events > early_events) AS adopters", "early_events")
     )
+    every_feature = catalogue_array(data["dim_feature"].select("feature_sk"))
     potential = (
         tenants.groupBy("plan")
         .agg(F.count("*").alias("tenants"))
-        .select(F.inline(catalogue_array(features.select("feature_sk"))), "plan", "tenants", F.lit(0), F.lit(0))
+        .select(F.inline(every_feature), "plan", "tenants", F.lit(0), F.lit(0))
     )
     return (
         use.union(potential)
@@ -44,7 +46,8 @@ def feature_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each two features with a common user, how much more often they share users than chance would have it."""
     data = Dataset(spark, data_dir)
-    used = data["fact_usage"].select("user_sk", "feature_sk").distinct().join(data["dim_feature"], "feature_sk")
+    catalogue = broadcast_if_small(data["dim_feature"])
+    used = data["fact_usage"].select("user_sk", "feature_sk").distinct().join(catalogue, "feature_sk")
     counts = materialize(co_occurrences(with_user_id(used, data["dim_user"]), "user_id", "feature_id"))
     own = counts.where("item_a = item_b").select("item_a", "groups")
     everyone = counts.where("item_a IS NULL").select("groups").scalar()
@@ -75,7 +78,7 @@ def feature_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of each feature in the graph of users' moves, which shows the hubs of the product."""
     data = Dataset(spark, data_dir)
     features = data["dim_feature"].selectExpr("feature_sk AS node", "feature_id")
-    facts = data["fact_usage"].join(data["dim_feature"], "feature_sk", "left_semi")
+    facts = data["fact_usage"].join(broadcast_if_small(data["dim_feature"]), "feature_sk", "left_semi")
     moves = materialize(feature_moves(facts, data["dim_user"]))
     degrees = (
         moves.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, moves_in, moves_out)")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.parsing import unreadable
+from starloom.operators.joins import broadcast_if_small
 from starloom.sources.scratch import materialize
 
 # Field names in file order, each with its strict parser, or None for plain text.
@@ -107,7 +108,8 @@ def records_of_lines(lines: DataFrame, labels: Mapping[str, Column]) -> DataFram
     are never shuffled. Only a split with a line break inside quotes has its lines sorted and joined up.
     """
     lines = materialize(lines.selectExpr("*", f"{_has_open_quote('line')} AS toggles"))
-    placed = lines.join(materialize(_split_summaries(lines).withColumns(dict(labels))), _SPLIT)
+    splits = materialize(_split_summaries(lines).withColumns(dict(labels)))
+    placed = lines.join(broadcast_if_small(splits), _SPLIT)
     plain = placed.where("NOT is_tangled").selectExpr(*labels, "records_before + position - first", "line")
 
     so_far = Window.partitionBy(*_SPLIT).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)

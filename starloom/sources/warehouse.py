@@ -140,7 +140,7 @@ class Release:
             return f"`{contents.partition}` IN ({listed})" if values else "false"
 
         if contents.retired_from_adopted:
-            rows = rows.where(f"NOT {among(contents.retired_from_adopted)}")
+            rows = rows.where(f"({among(contents.retired_from_adopted)}) IS NOT TRUE")
         return rows if wanted is None else rows.where(among(wanted))
 
 
@@ -205,6 +205,8 @@ class Draft(Release):
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
         self.declare(table)
+        if unknown := self._tables[table.name].columns.keys() - table.columns.keys():
+            raise WriteConflict(f"{table.name} has columns that this job would wipe: {', '.join(sorted(unknown))}.")
         folder = f"write=w{uuid.uuid4().hex}"
         path = f"{self._location(table.name)}/{folder}"
         rows = rows.selectExpr(*[f"CAST(`{name}` AS {kind.simpleString()})" for name, kind in table.columns.items()])

@@ -41,13 +41,18 @@ def split_joins(spark, rows):
         return executed_plan(totals).count("skew=true")
 
 
-def test_every_dimension_lookup_splits_a_hot_key(spark):
+@pytest.mark.parametrize(("small_bytes", "shuffled_lookups"), [(0, 3), (2**20, 2)])
+def test_dimension_lookups_split_hot_keys_and_only_a_small_catalogue_is_broadcast(
+    spark, monkeypatch, small_bytes, shuffled_lookups
+):
+    monkeypatch.setattr("starloom.session.SMALL_BYTES", small_bytes)
+
     def dimension(name):
         return spark.range(1000).selectExpr(f"id AS {name}_sk", f"string(id) AS {name}_id")
 
     users = dimension("user").selectExpr("*", "DATE'2026-01-01' AS valid_from", "date(NULL) AS valid_to")
     dimensions = Dimensions(dimension("tenant"), users, dimension("feature"))
-    assert split_joins(spark, dimensions.attach_keys(skewed_usage(spark))) == 3
+    assert split_joins(spark, dimensions.attach_keys(skewed_usage(spark))) == shuffled_lookups
 
 
 def test_a_lookup_into_an_aggregate_is_split_where_a_plain_join_is_not(spark):

@@ -56,7 +56,7 @@ def test_a_second_writer_of_the_same_table_is_refused(warehouse):
     assert rows_of(warehouse.read(NOTES)) == bag([["fast"]])
 
 
-def test_columns_can_be_added_but_not_retyped(warehouse):
+def test_columns_can_be_added_but_not_retyped_or_wiped(warehouse):
     wider = Table(NOTES.name, dict(note=TEXT, size=INT))
     with warehouse.changes() as draft:
         draft.append(NOTES, rows(draft, NOTES, ["old"]))
@@ -65,6 +65,8 @@ def test_columns_can_be_added_but_not_retyped(warehouse):
         draft.append(wider, rows(draft, wider, ["new", 1]))
         with pytest.raises(WriteConflict):
             draft.declare(Table(NOTES.name, dict(note=TEXT, size=BIGINT)))
+        with pytest.raises(WriteConflict, match="would wipe: size"):
+            draft.replace(NOTES, draft.read(NOTES))
     assert rows_of(warehouse.read(wider)) == bag([("old", None), ("new", 1)])
 
 
