@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import in_date_range
 from starloom.plans.gate import check_batch
-from starloom.plans.ingest import Prepared, prepare_folder
+from starloom.plans.ingest import Prepared, prepare_folders
 from starloom.plans.load import Load, Staged
 from starloom.session import concurrently
 from starloom.sources.landing import ROUTES, Route, delivered_days
@@ -59,7 +59,7 @@ def run_daily_flow(
     days = [day for day in days if finished is None or day > finished]
 
     def prepare(day: dt.date | None) -> Prepared | None:
-        return prepare_folder(warehouse, root, site, day, routes) if day else None
+        return prepare_folders(warehouse, root, [(site, day)], routes) if day else None
 
     def load_and_gate(day: dt.date) -> bool:
         usage_since = None if lookback_days is None else day - dt.timedelta(days=lookback_days)

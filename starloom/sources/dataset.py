@@ -61,7 +61,8 @@ class Dataset:
 
     def __getitem__(self, name: str) -> DataFrame:
         if self._release is None or name not in _IN_WAREHOUSE:
-            return self.spark.read.schema(schema_of(COLUMNS[name])).parquet(self.path(name))
+            schema = schema_of(COLUMNS[name])
+            return self.spark.read.schema(schema).parquet(self.path(name)).to(schema)
         rows = self._release.read(_IN_WAREHOUSE[name])
         return delivered_sheet(rows) if name == "crm_customers" else rows.select(*COLUMNS[name])
 

@@ -17,6 +17,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
+
     def qualified(self, path: str) -> str:
         """The path with its scheme and authority, as Spark's file sources report it."""
         return self._fs.makeQualified(self._path(path)).toString()

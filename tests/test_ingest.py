@@ -10,19 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.errors import IngestFailed
-from starloom.plans.ingest import INGEST_RUNS, Ingest, deliveries_of, ingest_folder, prepare_folder, restage
+from starloom.plans.ingest import INGEST_RUNS, Ingest, deliveries_of, ingest_folder, prepare_folders, restage
 from starloom.plans.landing_audit import archive_findings, write_ingest_manifests
 from starloom.sources.dataset import Dataset
-from starloom.sources.landing import (
-    FEATURES,
-    ROUTES,
-    TENANTS,
-    USAGE,
-    USERS,
-    VERBATIM_ROUTES,
-    FolderDeliveries,
-    read_objects,
-)
+from starloom.sources.deliveries import FolderDeliveries
+from starloom.sources.landing import FEATURES, ROUTES, TENANTS, USAGE, USERS, VERBATIM_ROUTES, read_objects
 from starloom.sources.literals import literal_rows
 from starloom.sources.strict_csv import read_lines, records_of_lines, records_of_texts, with_fields
 from starloom.tables import TEXT
@@ -98,7 +90,7 @@ def test_a_folder_without_routed_files_fails(warehouse, root):
 
 def test_a_retry_replaces_unrecorded_rows_and_a_redelivery_adds_to_recorded_ones(warehouse, root):
     def crash_before_manifest():
-        warehouse.publish(prepare_folder(warehouse, root, "a", day(1)).draft)
+        warehouse.publish(prepare_folders(warehouse, root, [("a", day(1))]).draft)
 
     def durations():
         return sorted(row.duration_sec for row in warehouse.read(USAGE.table).collect())
@@ -186,3 +178,12 @@ def test_ids_can_be_taken_verbatim(warehouse, root):
     deliver(root, "a", day(1), TENANTS.path, "h\nTenant-7,,,,\n")
     ingest_folder(warehouse, root, "a", day(1), VERBATIM_ROUTES)
     assert rows_of(warehouse.read(TENANTS.table), "tenant_id") == bag([["Tenant-7"]])
+
+
+def test_a_call_over_several_folders_loads_only_the_unfinished_ones(warehouse, root):
+    for number in (1, 2):
+        deliver(root, "a", day(number), USAGE.path, usage_csv(number))
+    ingest_folder(warehouse, root, "a", day(1))
+    report = prepare_folders(warehouse, root, [("a", day(1)), ("a", day(2))]).commit()
+    assert rows_of(report, "batch_date", "status") == bag([(day(1), "skipped"), (day(2), "loaded")])
+    assert rows_of(warehouse.read(USAGE.table), "duration_sec") == bag([[1], [2]]) and len(manifests(warehouse)) == 2

@@ -93,6 +93,16 @@ def test_a_batch_that_fails_after_writing_is_applied_once_on_restart(spark, ware
     assert rows_of(warehouse.read(copy)) == rows_of(data["tenant_exports"])
 
 
+def test_a_partitioned_folder_streams_in_several_batches_under_the_query_id(spark, warehouse, awkward_dir, tmp_path):
+    usage = Dataset(spark, awkward_dir)["feature_usage"]
+    data = Dataset(spark, str(tmp_path / "partitioned"))
+    usage.write.partitionBy("batch_date").parquet(data.path("feature_usage"))
+    query = start_usage_staging(warehouse, export_stream(data, "feature_usage", batch_bytes=1))
+    query.awaitTermination()
+    assert rows_of(warehouse.read(tables.STAGING_USAGE), *usage.columns) == rows_of(usage)
+    assert warehouse.latest().marks == {f"stream.usage_staging.{query.id}": 2}
+
+
 def test_the_landing_stream_ingests_new_folders_and_outlives_a_malformed_one(warehouse, tmp_path):
     root = str(tmp_path / "landing")
     # The last file's duration is damaged on purpose.
