@@ -6,6 +6,7 @@ import argparse
 import datetime as dt
 import importlib
 import inspect
+import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -145,11 +146,15 @@ def _rekey(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
         return facts.repair_user_keys(draft)
 
 
-def _marts(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Rebuild the wide usage table and the daily rollup."""
+def _rollup(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Recount the days of the per-tenant summary whose facts have changed."""
+    marts.refresh_rollup(warehouse)
+
+
+def _export_wide(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rebuild the wide usage table."""
     with warehouse.changes() as draft:
         marts.write_wide_usage(draft)
-        marts.write_rollup(draft)
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -217,7 +222,8 @@ _COMMANDS = {
     _backfill: "warehouse exports --first --last",
     _replay: "warehouse",
     _rekey: "warehouse",
-    _marts: "warehouse",
+    _rollup: "warehouse",
+    _export_wide: "warehouse",
     _compact: "warehouse",
     _stream: "warehouse stream inbox --every",
     _verify_archive: "landing",
@@ -242,6 +248,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = args.action(Warehouse(spark, args.warehouse) if "warehouse" in args else spark, args)

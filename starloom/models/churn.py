@@ -13,6 +13,7 @@ from starloom.reports.common import event_day, fact_totals, summed, with_user_id
 from starloom.sources.dataset import Dataset
 from starloom.sources.scratch import materialize
 
+# The first day that is held out. Pass today as the cutoff to predict instead of to evaluate.
 DEFAULT_CUTOFF = dt.date(2025, 11, 17)
 HISTORY_DAYS = 28
 OUTCOME_DAYS = 14

@@ -19,6 +19,7 @@ from starloom.sources.literals import array_of, distinct_values
 from starloom.sources.scratch import materialize
 from starloom.tables import TEXT
 
+# The first day that is held out. Pass today as the cutoff to predict instead of to evaluate.
 DEFAULT_CUTOFF = dt.date(2025, 11, 17)
 RECOMMENDATIONS = 3
 

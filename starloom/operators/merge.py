@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,14 +18,6 @@ from starloom.tables import Table
 SIZE_RATIO = 8
 
 
-@dataclass(frozen=True)
-class Merged:
-    """``upserted`` counts the incoming rows, whether or not they differed from the stored ones."""
-
-    upserted: int
-    changed_partitions: frozenset
-
-
 def swap_rows(draft: Draft, table: Table, outgoing: DataFrame, partitions: Collection, incoming: DataFrame) -> None:
     """Remove the rows that match ``outgoing`` in its columns, all of which lie in ``partitions``, and add others."""
     rows = incoming.select(*table.columns)
@@ -62,8 +53,8 @@ def possible_matches(release: Release, table: Table, incoming: DataFrame, keys:
     return narrowed_to(release.read(table, distinct_values(hits, table.partition)), incoming, keys)
 
 
-def upsert_rows(draft: Draft, table: Table, incoming: DataFrame, keys: Sequence[str]) -> Merged:
-    """Insert or overwrite rows by key; ``incoming`` has one row per key.
+def upsert_rows(draft: Draft, table: Table, incoming: DataFrame, keys: Sequence[str]) -> int:
+    """Insert or overwrite by key the ``incoming`` rows, one per key, and return their number.
 
     Keys are matched across all partitions, so a row that moves leaves no copy behind. Rows that are already stored
     as they arrive cause no write, new keys are appended, and a partition is rewritten only if it loses a row.
@@ -80,12 +71,12 @@ def upsert_rows(draft: Draft, table: Table, incoming: DataFrame, keys: Sequence[
             summary,
             F.expr("count(*) AS upserted"),
             F.expr(f"collect_set(IF(_differs, _stored.`{table.partition}`, NULL)) AS losing"),
-            F.expr(f"collect_set(IF(_differs, `{table.partition}`, NULL)) AS gaining"),
+            F.expr("count_if(_differs) AS differing"),
         )
     )
     differing = compared.where("_differs").select(*table.columns, F.isnotnull("_stored").alias("_replaces"))
     with temporarily_materialized(differing) as changes:
         found = summary.get
-        if found["gaining"]:
+        if found["differing"]:
             swap_rows(draft, table, changes.where("_replaces").select(*keys), found["losing"], changes)
-    return Merged(found["upserted"], frozenset([*found["losing"], *found["gaining"]]))
+    return found["upserted"]

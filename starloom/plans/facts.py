@@ -10,7 +10,7 @@ from starloom.functions.text import parse_json_object
 from starloom.operators.dedup import keep_best
 from starloom.operators.intervals import point_in_time_join
 from starloom.operators.joins import lookup
-from starloom.operators.merge import Merged, narrowed_to, swap_rows, upsert_rows
+from starloom.operators.merge import narrowed_to, swap_rows, upsert_rows
 from starloom.operators.ordering import Newest
 from starloom.plans.runs import FACTS_UPSERTED, Run, record_rows_per_batch
 from starloom.plans.usage import USAGE_ORDER, Dimensions, newest_copies
@@ -22,8 +22,8 @@ from starloom.sources.warehouse import Draft
 from starloom.tables import DIM_USER, FACT_USAGE, REJECTED_ROWS, STAGING_USAGE, USAGE_FIELDS
 
 
-def write_facts(draft: Draft, qualifying: DataFrame) -> Merged:
-    """Upsert the newest of each event's qualifying rows. It replaces a stored fact even if that one is newer."""
+def write_facts(draft: Draft, qualifying: DataFrame) -> int:
+    """Upsert each event's newest qualifying row, even over a newer stored fact. Returns the number of events."""
     needed = qualifying.select(*{**USAGE_FIELDS, **FACT_USAGE.columns})
     return upsert_rows(draft, FACT_USAGE, newest_copies(needed), ["usage_id"])
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from starloom.plans.facts import write_facts
 from starloom.plans.load import STAR_SCHEMA
 from starloom.plans.usage import Dimensions
 from starloom.sources.dataset import Dataset
-from starloom.sources.warehouse import Draft
+from starloom.sources.warehouse import Draft, Warehouse
 from starloom.tables import BIGINT, BOOLEAN, FACT_USAGE, INT, TEXT, TIMESTAMP, Table
 
 WIDE_USAGE = Table(
@@ -58,23 +56,24 @@ def write_wide_usage(draft: Draft) -> int:
     return draft.replace(WIDE_USAGE, wide)
 
 
-def write_rollup(draft: Draft, days: Collection[int] | None = None) -> None:
-    """Summarise the facts per day and tenant: all of them, or only the given days, leaving the others' files alone."""
-    totals = (
-        draft.read(FACT_USAGE, days)
-        .groupBy("date_id", "tenant_sk")
-        .agg(F.count("*").alias("usage_events"), F.sum("duration_sec").alias("total_duration_sec"))
-    )
-    if days is None:
-        draft.replace(DAILY_ROLLUP, totals)
-    elif days:
-        draft.append(DAILY_ROLLUP, totals, retiring=days)
-
+def refresh_rollup(warehouse: Warehouse) -> None:
+    """Bring the summary per day and tenant up to date, whichever jobs have changed the facts.
 
-def merge_with_rollup(draft: Draft, usage: DataFrame) -> None:
-    """Merge usage into the facts and recount the days that gained or lost one. Recounting makes repeats harmless."""
-    merged = write_facts(draft, Dimensions.of_release(draft).qualifying(usage))
-    write_rollup(draft, merged.changed_partitions)
+    Only the days whose facts were written since the last refresh are recounted, and the others keep their files.
+    """
+    with warehouse.changes() as draft:
+        last_refresh = warehouse.release(draft.marks.get(DAILY_ROLLUP.name, 0))
+        days = draft.partitions_changed_since(last_refresh, FACT_USAGE)
+        totals = (
+            draft.read(FACT_USAGE, days)
+            .groupBy("date_id", "tenant_sk")
+            .agg(F.count("*").alias("usage_events"), F.sum("duration_sec").alias("total_duration_sec"))
+        )
+        if days is None:
+            draft.replace(DAILY_ROLLUP, totals)
+        elif days:
+            draft.append(DAILY_ROLLUP, totals, retiring=days)
+        draft.marks[DAILY_ROLLUP.name] = draft.number
 
 
 def export_wide_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +88,9 @@ def refresh_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stored facts, merge the staged usage, and return the summary beside its earlier counts."""
     data = Dataset(spark, data_dir)
     warehouse = data.trial_warehouse(*STAR_SCHEMA)
-    with warehouse.changes() as draft:
-        write_rollup(draft)
+    refresh_rollup(warehouse)
     before = warehouse.read(DAILY_ROLLUP).selectExpr("date_id", "tenant_sk", "usage_events AS events_before")
     with warehouse.changes() as draft:
-        merge_with_rollup(draft, data["feature_usage"])
+        write_facts(draft, Dimensions.of_release(draft).qualifying(data["feature_usage"]))
+    refresh_rollup(warehouse)
     return warehouse.read(DAILY_ROLLUP).join(before, ["date_id", "tenant_sk"], "left").fillna(0, ["events_before"])

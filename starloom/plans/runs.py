@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
@@ -15,6 +16,8 @@ from starloom.sources.literals import collect_small, literal_rows
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.tables import AUDIT_CHECKS, RUN_LOG
 
+_log = logging.getLogger(__name__)
+
 
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.UTC).replace(tzinfo=None)
@@ -56,9 +59,11 @@ ROWS_REJECTED = Metric("dq_summary", "dq.rejected_rows", "rows_rejected", must_b
 Reading = tuple[Run, Metric, int]
 
 
-def record_metrics(draft: Draft, readings: Iterable[Reading]) -> None:
+def record_metrics(draft: Draft, readings: Sequence[Reading]) -> None:
     """Append readings to the audit table. One that doesn't pass is recorded and stops nothing."""
     now = utc_now()
+    for run, metric, value in readings:
+        _log.info("Batch %s: %s %s = %d", run.batch_date, metric.object_name, metric.metric_name, value)
     rows = [
         (
             run.run_id,

@@ -89,6 +89,14 @@ class Release:
         """The paths of all folders that this release reads, apart from adopted data."""
         return {f"{self._location(name)}/{folder}" for name, table in self._tables.items() for folder in table.folders}
 
+    def partitions_changed_since(self, earlier: Release, table: Table) -> set[str] | None:
+        """The partitions of a table that were written after an earlier release, or None if that may be all of them."""
+        now, then = self._tables.get(table.name), earlier._tables.get(table.name)
+        if now is None or then is None or now.adopted != then.adopted:
+            return None
+        written = {_partition_value(folder) for folder in set(now.folders) ^ set(then.folders)}
+        return written | (set(now.retired_from_adopted) - set(then.retired_from_adopted))
+
     def read(self, table: Table | str, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or those of some partitions only. A declared table that was never written is empty."""
         name = table if isinstance(table, str) else table.name

@@ -39,7 +39,7 @@ def test_the_flow_stops_at_a_failed_gate_and_resumes_there(spark, warehouse, tmp
     assert log == bag([(day(1), 1, 1, True), (day(2), 3, 3, True), (day(4), 1, 4, True)])
     assert rows_of(warehouse.read(tables.RUN_LOG), "batch_date") == bag([day(n)] for n in (1, 2, 2, 4))
 
-    for command in ("replay", "rekey", "marts", "compact"):
+    for command in ("replay", "rekey", "rollup", "export-wide", "compact"):
         assert main([command, warehouse.root]) == 0
     assert main(["query", "usage_by_customer_type", warehouse.root, "--output", report]) == 0
     assert spark.read.parquet(report).collect() == [("midsize", 4, 1)]

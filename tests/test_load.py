@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import tables
 from starloom.errors import GateFailed, OutOfOrderChange, UnreadableValues, WriteConflict
@@ -16,7 +17,7 @@ from starloom.plans.facts import recover_quarantined, repair_user_keys, write_fa
 from starloom.plans.features import seed_feature_dimension, write_catalogue
 from starloom.plans.gate import require_batch
 from starloom.plans.load import STAR_SCHEMA, Load, Staged, described_facts, newest_load
-from starloom.plans.marts import DAILY_ROLLUP, WIDE_USAGE, merge_with_rollup, write_rollup, write_wide_usage
+from starloom.plans.marts import DAILY_ROLLUP, WIDE_USAGE, refresh_rollup, write_wide_usage
 from starloom.plans.runs import Run, logged
 from starloom.plans.tenants import upsert_enriched_tenants, upsert_tenants
 from starloom.plans.usage import Dimensions
@@ -183,11 +184,11 @@ def test_payloads_hold_the_whole_row_and_what_the_rule_found(spark):
 def test_merging_all_batches_at_once_equals_merging_them_in_turn(data, stored):
     in_turn, upserted = data.trial_warehouse(*STAR_SCHEMA), {}
     for number in (40, 41, 44, 44):
+        before = in_turn.latest()
         with in_turn.changes() as draft:
             batch = data.batch("feature_usage", day(number))
-            merged = write_facts(draft, Dimensions.of_release(draft).qualifying(batch))
-        upserted[day(number)] = merged.upserted
-    assert not merged.changed_partitions
+            upserted[day(number)] = write_facts(draft, Dimensions.of_release(draft).qualifying(batch))
+    assert in_turn.latest().partitions_changed_since(before, tables.FACT_USAGE) == set()
     with stored.changes() as draft:
         write_fact_batches(draft, data["feature_usage"], Run("demo"))
     assert rows_of(stored.read(tables.FACT_USAGE)) == rows_of(in_turn.read(tables.FACT_USAGE))
@@ -213,16 +214,18 @@ def test_a_replay_adds_its_facts_once_and_keeps_the_quarantine(data, stored):
 
 def test_the_rollup_follows_the_facts_and_leaves_other_days_alone(data, stored):
     corrections = data["feature_usage"].where(f"usage_id IN {tuple(uid(f'e{n}') for n in range(450, 456))}")
+
+    def refreshed_files():
+        refresh_rollup(stored)
+        return set(stored.read(DAILY_ROLLUP).inputFiles())
+
+    before = refreshed_files()
     with stored.changes() as draft:
-        write_rollup(draft)
-        files_before = set(draft.read(DAILY_ROLLUP).inputFiles())
-        merge_with_rollup(draft, corrections)
-        refreshed = draft.read(DAILY_ROLLUP)
-        assert files_before & set(refreshed.inputFiles()) and files_before - set(refreshed.inputFiles())
-        merge_with_rollup(draft, corrections)
-        assert set(draft.read(DAILY_ROLLUP).inputFiles()) == set(refreshed.inputFiles())
-        write_rollup(draft)
-        assert rows_of(draft.read(DAILY_ROLLUP)) == rows_of(refreshed)
+        write_facts(draft, Dimensions.of_release(draft).qualifying(corrections))
+    after = refreshed_files()
+    assert before & after and before - after and refreshed_files() == after
+    recounted = stored.read(tables.FACT_USAGE).groupBy("date_id", "tenant_sk").agg(F.count("*"), F.sum("duration_sec"))
+    assert rows_of(stored.read(DAILY_ROLLUP)) == rows_of(recounted)
 
 
 def test_the_wide_table_is_replaced_and_filed_by_day(data, stored):

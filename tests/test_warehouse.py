@@ -88,16 +88,16 @@ def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(warehouse, monke
     before = warehouse.latest().folders()
     incoming = [("a", 9, "moved"), ("c", 2, "x"), ("e", 3, "new")]
     with warehouse.changes() as draft:
-        merged = upsert_rows(draft, EVENTS, rows(draft, EVENTS, *incoming), ["key"])
+        assert upsert_rows(draft, EVENTS, rows(draft, EVENTS, *incoming), ["key"]) == 3
     after = warehouse.latest().folders()
-    assert (merged.upserted, merged.changed_partitions) == (3, {1, 3, 9})
+    assert warehouse.latest().partitions_changed_since(warehouse.release(1), EVENTS) == {"1", "3", "9"}
     assert rows_of(warehouse.read(EVENTS)) == bag([*incoming, ("b", 1, None), ("d", 3, "x")])
     assert [Path(folder).name for folder in before - after] == ["day=1"]
     assert warehouse.superseded_folders(keep=1) == sorted(before - after) and not warehouse.superseded_folders(keep=2)
 
     with warehouse.changes() as draft:
         repeated = rows(draft, EVENTS, *incoming, ("b", 1, None))
-        assert not upsert_rows(draft, EVENTS, repeated, ["key"]).changed_partitions
+        assert upsert_rows(draft, EVENTS, repeated, ["key"]) == 4
     assert warehouse.latest().folders() == after
 
 
@@ -113,6 +113,10 @@ def test_adopted_data_is_superseded_without_being_touched(spark, warehouse, tmp_
     assert rows_of(warehouse.latest().read(EVENTS, [1, 3]), "key") == bag("bd")
     assert rows_of(spark.read.parquet(source)) == bag(STORED)
 
+    with warehouse.changes() as draft:
+        upsert_rows(draft, EVENTS, rows(draft, EVENTS, ("d", 4, "leaves day 3 empty")), ["key"])
+        assert draft.partitions_changed_since(warehouse.latest(), EVENTS) == {"3", "4"}
+
 
 def test_compaction_merges_scattered_partitions_only(warehouse):
     with warehouse.changes() as draft:
