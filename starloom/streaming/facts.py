@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.merge import upsert_rows
+from starloom.operators.merge import possible_matches, upsert_rows
 from starloom.plans.load import STAR_SCHEMA
 from starloom.plans.quarantine import lookup_rejects, usage_row_rejects, write_rejects
 from starloom.plans.runs import Run
@@ -20,12 +20,12 @@ from starloom.tables import FACT_USAGE, USAGE_FIELDS, Table
 
 # Every streamed row that was its event's best when it came. The facts cannot serve as this memory: they lack the
 # business keys that break ties, and don't say whether they predate the stream.
-STREAMED_WINNERS = Table("state.streamed_usage", dict(USAGE_FIELDS, **FACT_USAGE.columns))
+STREAMED_WINNERS = Table("state.streamed_usage", dict(USAGE_FIELDS, **FACT_USAGE.columns), "date_id")
 
 
 def _merge_winners(draft: Draft, qualifying: DataFrame) -> None:
     arrivals = qualifying.select(*STREAMED_WINNERS.columns)
-    rivals = draft.read(STREAMED_WINNERS).join(arrivals.select("usage_id").distinct(), "usage_id", "left_semi")
+    rivals = possible_matches(draft, STREAMED_WINNERS, arrivals.select("usage_id").distinct(), ["usage_id"])
     contest = rivals.withColumn("is_new", F.lit(False)).unionByName(arrivals.withColumn("is_new", F.lit(True)))
     with temporarily_materialized(newest_copies(contest).where("is_new")) as winners:
         concurrently(

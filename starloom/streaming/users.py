@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.text import shard_of
@@ -10,7 +11,6 @@ from starloom.operators.merge import swap_rows
 from starloom.plans.users import USER_VERSIONS, normalised, winners_per_batch
 from starloom.session import concurrently
 from starloom.sources.dataset import Dataset
-from starloom.sources.literals import distinct_values
 from starloom.sources.scratch import temporarily_materialized
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.streaming.sink import export_stream, start_stream
@@ -19,7 +19,7 @@ from starloom.tables import BOOLEAN, DATE, INT, TEXT, USER_FIELDS, Table
 USER_SHARDS = 32
 
 # Each micro-batch's best row per user and snapshot. A late row can split or join versions, so all must be kept.
-USER_SIGHTINGS = Table("state.user_sighting", dict(batch_date=DATE, **USER_FIELDS, shard=INT), "shard")
+USER_SIGHTINGS = Table("state.user_sighting", dict(batch_date=DATE, **USER_FIELDS), "batch_date")
 USER_HISTORY = Table(
     "mart.user_history",
     dict(
@@ -38,13 +38,25 @@ USER_HISTORY = Table(
 
 
 def revise_history(draft: Draft, snapshot_rows: DataFrame) -> None:
-    """Derive the versions of the users in these rows anew, reading and rewriting only their shards."""
+    """Derive the versions of the users in these rows anew, from the earliest snapshot among the rows on.
+
+    What came before that snapshot is fully described by the versions that started then. So only a late row makes the
+    job look back, and only as far as its own date.
+    """
     shard = shard_of(["user_id"], USER_SHARDS)
-    with temporarily_materialized(winners_per_batch(snapshot_rows).withColumn("shard", shard)) as arrivals:
-        shards = distinct_values(arrivals, "shard")
+    with temporarily_materialized(winners_per_batch(snapshot_rows)) as arrivals:
+        since, shards = arrivals.select(F.min("batch_date"), F.collect_set(shard)).first()
         touched = arrivals.select("user_id").distinct()
-        earlier = draft.read(USER_SIGHTINGS, shards).join(touched, "user_id", "left_semi")
-        versions = USER_VERSIONS.history(normalised(winners_per_batch(arrivals.unionByName(earlier))), "batch_date")
+        is_affected = F.col("batch_date") >= since
+        rivals = draft.read(USER_SIGHTINGS).where(is_affected).join(touched, "user_id", "left_semi")
+        settled = (
+            draft.read(USER_HISTORY, shards)
+            .selectExpr("user_id", "valid_from AS batch_date", *USER_VERSIONS.tracked, "scd_hash")
+            .where(~is_affected)
+            .join(touched, "user_id", "left_semi")
+        )
+        recent = normalised(winners_per_batch(arrivals.unionByName(rivals)))
+        versions = USER_VERSIONS.history(recent.unionByName(settled, allowMissingColumns=True), "batch_date")
         concurrently(
             draft.spark,
             lambda: swap_rows(draft, USER_HISTORY, touched, shards, versions.withColumn("shard", shard)),

@@ -18,7 +18,7 @@ from starloom.streaming.hourly import HOURLY_USAGE, start_hourly_usage
 from starloom.streaming.quality import USAGE_QUALITY, start_usage_quality
 from starloom.streaming.sink import arriving_files, export_stream, start_stream
 from starloom.streaming.staging import start_landing_ingest, start_usage_staging
-from starloom.streaming.users import USER_HISTORY, start_user_history
+from starloom.streaming.users import USER_HISTORY, revise_history, start_user_history
 from starloom.tables import Table
 from tests.helpers import assert_same_rows, bag, day, deliver, rows_of, run_sql
 
@@ -78,6 +78,19 @@ def test_user_history_is_revised_by_late_rows(streamed):
     streamed(start_user_history, "user_exports", USER_HISTORY, STATEMENTS["stream_user_versions"])
 
 
+@pytest.mark.parametrize("arrival", [(40, 41, 44, 44), (40, 44, 41, 41), (44, 41, 40, 44)])
+def test_user_history_is_the_same_whichever_snapshot_comes_late_or_in_pieces(spark, warehouse, awkward_dir, arrival):
+    data = Dataset(spark, awkward_dir)
+    for position, number in enumerate(arrival):
+        rows = data.batch("user_exports", day(number))
+        if number == arrival[-1]:
+            rows = rows.where(f"(xxhash64(email, role) < 0) = {position == 3}")
+        with warehouse.changes() as draft:
+            revise_history(draft, rows)
+    columns, expected = run_sql(awkward_dir, STATEMENTS["stream_user_versions"])
+    assert_same_rows(warehouse.read(USER_HISTORY).select(*columns).collect(), expected)
+
+
 def test_a_batch_that_fails_after_writing_is_applied_once_on_restart(spark, warehouse, awkward_dir):
     data = Dataset(spark, awkward_dir)
     copy = Table("demo.copy", COLUMNS["tenant_exports"])
