@@ -22,23 +22,27 @@ def periods_in_force(versions: DataFrame, key: str, surrogate: str) -> DataFrame
     overlapped version is cut where the next one starts, and resumes if it outlasts the versions after it.
     """
     timeline = Window.partitionBy(key).orderBy("valid_from", surrogate)
+    next_start = F.lead("_from", 1, ENDLESS + 1).over(timeline)
     spans = (
         versions.selectExpr("*", "unix_date(valid_from) AS _from", f"coalesce(unix_date(valid_to), {ENDLESS}) AS _to")
         .where(f"`{key}` IS NOT NULL AND _from <= _to")
-        .withColumn("_turn_ends", F.lead("_from", 1, ENDLESS + 1).over(timeline) - 1)
+        .withColumns({"_turn_ends": next_start - 1, "_era": F.count_if(F.isnull("valid_to")).over(timeline)})
     )
     own_turns = spans.selectExpr(*versions.columns, "_from AS period_start", "least(_to, _turn_ends) AS period_end")
 
-    # Only overlapped versions and the unfilled ends of turns meet in this join; sound histories have neither.
-    vacancies = spans.where("_to < _turn_ends").selectExpr(key, "_to + 1 AS _vacant_from", "_turn_ends AS _vacant_to")
+    # Only overlapped versions and the unfilled ends of turns meet in this join; sound histories have neither. An open
+    # version hides all earlier ones for good, so it starts a new era, and they meet only within an era.
+    vacancies = spans.where("_to < _turn_ends").selectExpr(
+        key, "_era", "_to + 1 AS _vacant_from", "_turn_ends AS _vacant_to"
+    )
     later_claims = (
-        Window.partitionBy(key, "_vacant_from")
+        Window.partitionBy(key, "_era", "_vacant_from")
         .orderBy(F.desc("valid_from"), F.desc(surrogate))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     resumed = (
         spans.where("_to > _turn_ends")
-        .join(vacancies, key)
+        .join(vacancies, [key, "_era"])
         .where("_from < _vacant_from AND _to >= _vacant_from")
         .withColumn("_claimed_to", F.max("_to").over(later_claims))
         .selectExpr(

@@ -134,6 +134,13 @@ def test_splitting_a_file_between_tasks_finds_the_same_records(spark, tmp_path):
     assert rows_of(with_fields(split, 4)) == rows_of(with_fields(records_of_texts(texts), 4))
 
 
+def test_a_field_of_megabytes_is_read_whole(spark):
+    value = 'a "quoted", line\r\n' * 200_000
+    content = 'header\n1,"' + value.replace('"', '""') + '"\n'
+    records = records_of_texts(literal_rows(spark, [(content,)], dict(content=TEXT)))
+    assert with_fields(records, 2).collect() == [(1, "1", value, 2)]
+
+
 def test_large_files_and_folders_of_parts_load_once(spark, warehouse, root):
     deliver(root, "a+b", day(1), USAGE.path, usage_csv(*range(100)) + ',,,"two\nlines",,100')
     deliver(root, "a+b", day(2), f"{USAGE.path}/part-0.csv", usage_csv(*range(101, 150)))

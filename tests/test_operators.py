@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.operators.dedup import keep_best
 from starloom.operators.frequent import heavy_values
 from starloom.operators.graph import connected_components, page_rank
-from starloom.operators.intervals import history_problems, point_in_time_join
+from starloom.operators.intervals import history_problems, periods_in_force, point_in_time_join
 from starloom.operators.keys import assign_keys
 from starloom.operators.ordering import Newest
 from starloom.operators.ranking import losing_copies, with_previous
@@ -92,6 +92,18 @@ def test_point_in_time_join_on_every_history_of_four_versions(spark):
     assert_same_rows(found.select("key", "on_day", "sk").collect(), expected)
 
 
+def test_thousands_of_versions_that_were_never_closed_resume_in_turn(spark):
+    versions = spark.range(40_000).selectExpr(
+        "'robot' AS key",
+        "id AS sk",
+        "date_add(DATE'2000-01-01', int(2 * id)) AS valid_from",
+        "IF(id % 2 = 1, valid_from, NULL) AS valid_to",
+    )
+    periods = sorted(periods_in_force(versions, "key", "sk").select("period_start", "period_end", "sk").collect())
+    assert [period.sk for period in periods] == [sk + step for sk in range(0, 40_000, 2) for step in (0, 1, 0)]
+    assert all(earlier.period_end + 1 == later.period_start for earlier, later in itertools.pairwise(periods))
+
+
 def test_keys_are_distinct_repeatable_and_ordered_by_generation(spark):
     members = spark.range(30_000).selectExpr("string(id) AS name", "int(id div 12000) AS wave")
 
