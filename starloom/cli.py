@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import starloom
-from starloom import tables
+from starloom import models, plans, reports, streaming, tables
 from starloom.errors import GateFailed, StarloomError
 from starloom.plans import calendar, crm, facts, features, landing_audit, maintenance, marts
 from starloom.plans.backfill import backfill
@@ -46,10 +46,10 @@ _STREAMS = {
 
 
 def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of ``(spark, data_dir)`` in the library, by name."""
+    """Every function of ``(spark, data_dir)`` in the warehouse's packages, by name."""
     found = {}
-    for module in pkgutil.walk_packages(starloom.__path__, "starloom."):
-        if module.name.count(".") == 2:
+    for package in (plans, reports, models, streaming):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                     found[name] = function
