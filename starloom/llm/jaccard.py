@@ -38,6 +38,9 @@ _SETS = (
     "tokens array<bigint>, prefixes array<array<int>>"
 )
 
+# Lists of up to so many ids are broadcast to pick their rows from a wide table. Longer ones are shuffled with it.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -86,11 +89,13 @@ class JaccardJoin:
         """The different sets that may have links, under their representatives' ids, and who has which set."""
         texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), raw_text().alias("text"))
         isolated = store(self._isolated(texts)).rows
-        with store(texts.join(isolated, "id", "left_anti").mapInArrow(self.similarity.whole_sets, _SETS)) as remaining:
+        unsettled = texts.join(_broadcast_if_few(isolated.select("id")), "id", "left_anti")
+        with store(unsettled.mapInArrow(self.similarity.whole_sets, _SETS)) as remaining:
             filled = remaining.where("size > 0")
             first = filled.groupBy("digest").agg(F.min("id").alias("representative"))
             grouped = store(lookup(remaining, first, "digest").select("id", "size", "representative")).rows
-            distinct = store(filled.drop("digest").join(grouped.where("id = representative"), "id", "left_semi"))
+            representatives = _broadcast_if_few(grouped.where("id = representative").select("id"))
+            distinct = store(filled.drop("digest").join(representatives, "id", "left_semi"))
         membership = grouped.unionByName(isolated, allowMissingColumns=True).selectExpr(
             "id AS doc_id", "size AS n_shingles", "coalesce(representative, id) AS representative"
         )
@@ -122,9 +127,11 @@ class JaccardJoin:
         """
         if not spanning:
             return members.withColumn("core", F.lit(False))
-        crowded = members.where("chunks > 1").select("block", "id", "pivot")
-        pivots = sets.selectExpr("id AS pivot", "tokens AS pivot_tokens", "prefixes AS pivot_prefixes")
-        pairs = lookup(crowded.join(sets, "id"), pivots.join(crowded.select("pivot").distinct(), "pivot"), "pivot")
+        crowded = store(members.where("chunks > 1").select("block", "id", "pivot")).rows
+        pivots = sets.join(_broadcast_if_few(crowded.where("id = pivot")), "id").selectExpr(
+            "block", "tokens AS pivot_tokens", "prefixes AS pivot_prefixes"
+        )
+        pairs = lookup(sets.join(_broadcast_if_few(crowded), "id"), pivots, "block")
         percent = self.similarity.percent
         linked = pairs.where(
             "NOT array_contains(zip_with(prefixes, pivot_prefixes, (a, b) -> arrays_overlap(a, b)), false) AND "
@@ -152,6 +159,10 @@ class JaccardJoin:
         )
 
 
+def _broadcast_if_few(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def _rarest_prefixes(sets: DataFrame) -> DataFrame:
     """``id, size, token``: the rarest tokens of each lead, as many as it takes to include one of every partner's."""
     postings = sets.selectExpr("id", "size", "lead_shared", "explode(slice(tokens, 1, INT(lead_length))) AS token")

@@ -52,7 +52,8 @@ def corpus():
 @pytest.mark.parametrize(
     "similarity, chunk", [(Similarity(3, 90), 256), (Similarity(5, 80), 7), (Similarity(2, 50, 1), 9)]
 )
-def test_components_equal_brute_force(spark, corpus, similarity, chunk):
+def test_components_equal_brute_force(spark, corpus, monkeypatch, similarity, chunk):
+    monkeypatch.setattr("starloom.llm.jaccard.MAX_BROADCAST_IDS", chunk)
     sets, _, component = brute_force(corpus, similarity)
     found = by_id(JaccardJoin(similarity, chunk_sets=chunk).components(documents(spark, corpus)))
     assert sorted(found.values()) == [(i, len(sets[i]), component[i]) for i in range(len(corpus))]
