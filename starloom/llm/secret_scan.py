@@ -129,7 +129,7 @@ class SecretLedger:
         self.update(versions)
         key, found = unused_name(versions, "blob"), unused_name(versions, "found")
         known = splittable(self._secrets_by_blob().toDF(key, found), key)
-        joined = versions.join(known, _blob() == F.col(key), "left")
+        joined = versions.withColumn(key, _blob()).join(known, key, "left")
         return joined.withColumn(output, F.coalesce(found, F.array().cast(_SECRETS))).drop(key, found)
 
     def redact(self, versions: DataFrame, mask: str = "[SECRET]") -> DataFrame:
