@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dedup import with_keys
 from starloom.operators.ordering import Order, sort_columns, sortable_struct, total_order
-from starloom.session import looks_small
 from starloom.sources.literals import literal_rows
 from starloom.sources.scratch import materialize
 
@@ -73,13 +72,12 @@ def losing_copies(
 ) -> DataFrame:
     """Every row of a non-null key but the first by ``order``, with its rank ``rn``, from 2.
 
-    Identical rows get different ranks. Unless ``max_group_rows`` is given, a small input is not counted first.
+    Identical rows get different ranks. The keys are always counted first: a retry storm compresses to almost nothing,
+    so the size of the input says nothing about its largest key.
     """
     rows = with_keys(rows, keys)
     order = total_order(rows.columns, keys, order)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_columns(order))).cast("long")
-    if max_group_rows is None and looks_small(rows):
-        return rows.withColumn("rn", rank).where("rn > 1")
     limit = max_group_rows or MAX_GROUP_ROWS
     repeated = materialize(rows.groupBy(*keys).count().where("count > 1"))
     ordinary, oversized = _split_oversized(rows, repeated, limit)
