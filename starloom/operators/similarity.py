@@ -9,16 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup
 
-def _signatures(texts: DataFrame, column: str) -> DataFrame:
-    """Hashes of each distinct text with one character deleted, and of the text itself."""
-    return (
-        texts.select(column)
-        .distinct()
-        .withColumn("_cut", F.expr(f"explode(sequence(1, length(`{column}`) + 1))"))
-        .select(column, F.xxhash64(F.overlay(column, F.lit(""), "_cut", 1)).alias("_signature"))
-        .distinct()
-    )
+
+def _signatures(texts: DataFrame, column: str, name: str) -> DataFrame:
+    """Hashes of each text with one character deleted, and of the text itself, beside the text's digest ``name``."""
+    cuts = texts.withColumn("_cut", F.expr(f"explode(sequence(1, length(`{column}`) + 1))"))
+    return cuts.select(name, F.xxhash64(F.overlay(column, F.lit(""), "_cut", 1)).alias("_signature")).distinct()
+
+
+def _digested(texts: DataFrame, column: str, name: str) -> DataFrame:
+    return texts.select(column).dropna().distinct().withColumn(name, F.unhex(F.sha2(column, 256)))
 
 
 def within_one_edit(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
@@ -26,9 +27,12 @@ def within_one_edit(left: DataFrame, left_text: str, right: DataFrame, right_tex
 
     Two such texts always become equal when at most one character is deleted from each. So a text meets only those
     that share one of its deletions, and the join grows with the number of near matches rather than of all pairs.
+    Only hashes are shuffled for that, and the texts are joined back to the pairs that remain.
     """
-    candidates = _signatures(left, left_text).join(_signatures(right, right_text), "_signature")
-    pairs = candidates.select(left_text, right_text).distinct()
+    left, right = _digested(left, left_text, "_left"), _digested(right, right_text, "_right")
+    candidates = _signatures(left, left_text, "_left").join(_signatures(right, right_text, "_right"), "_signature")
+    matched = lookup(lookup(candidates.select("_left", "_right").distinct(), left, "_left"), right, "_right")
+    pairs = matched.select(left_text, right_text)
     return pairs.withColumn("distance", F.levenshtein(left_text, right_text, 1)).where("distance >= 0")
 
 
