@@ -18,9 +18,6 @@ DEFAULT_CUTOFF = dt.date(2025, 11, 17)
 HISTORY_DAYS = 28
 OUTCOME_DAYS = 14
 
-# The model learns from cutoffs this many days back, whose outcomes were all known by the real cutoff.
-TRAINING_SHIFTS = (OUTCOME_DAYS, OUTCOME_DAYS + 7, OUTCOME_DAYS + 14)
-
 _SIGNALS = (
     "ln(recent_events)",
     "ln(active_days)",
@@ -33,18 +30,19 @@ _SIGNALS = (
 )
 
 
-def user_situations(facts: DataFrame, versions: DataFrame, cutoff: dt.date) -> DataFrame:
+def user_situations(facts: DataFrame, versions: DataFrame, cutoff: dt.date, training_cutoffs: int) -> DataFrame:
     """Each user's recent activity as seen ``shift`` days before the cutoff, and whether they then ``left``.
 
     Only facts before the cutoff are read, so ``left`` means nothing at shift 0.
     """
-    earliest = cutoff - dt.timedelta(days=max(TRAINING_SHIFTS) + HISTORY_DAYS)
+    shifts = [0, *range(OUTCOME_DAYS, OUTCOME_DAYS + 7 * training_cutoffs, 7)]
+    earliest = cutoff - dt.timedelta(days=max(shifts) + HISTORY_DAYS)
     known = facts.where(f"used_at >= TIMESTAMP_NTZ'{earliest}' AND used_at < TIMESTAMP_NTZ'{cutoff}'")
     daily = with_user_id(fact_totals(known, "user_sk", event_day()), versions)
     return (
         daily.groupBy("user_id", "event_day")
         .agg(*summed("usage_events"))
-        .withColumn("shift", F.explode(F.lit([0, *TRAINING_SHIFTS])))
+        .withColumn("shift", F.explode(F.lit(shifts)))
         .withColumn("age", F.expr(f"datediff(DATE'{cutoff}', event_day) - shift"))
         .where(f"age > {-OUTCOME_DAYS} AND age <= {HISTORY_DAYS}")
         .groupBy("user_id", "shift")
@@ -73,11 +71,17 @@ def fit_churn_score(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-(margin + model.intercept)))
 
 
-def predict_user_churn(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
-    """Score each recently active user's risk of a fortnight's silence from the cutoff on, beside what happened."""
+def predict_user_churn(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF, training_cutoffs: int = 3
+) -> DataFrame:
+    """Score each recently active user's risk of a fortnight's silence from the cutoff on, beside what happened.
+
+    ``training_cutoffs`` bounds the labelled examples: each user gives one for each of so many earlier cutoffs, a week
+    apart, whose outcomes were known by the real one.
+    """
     data = Dataset(spark, data_dir)
     facts, versions = data["fact_usage"], data["dim_user"]
-    situations = materialize(user_situations(facts, versions, cutoff))
+    situations = materialize(user_situations(facts, versions, cutoff, training_cutoffs))
     score = fit_churn_score(situations.where("shift > 0"))
     end = cutoff + dt.timedelta(days=OUTCOME_DAYS)
     afterwards = facts.where(f"used_at >= TIMESTAMP_NTZ'{cutoff}' AND used_at < TIMESTAMP_NTZ'{end}'")

@@ -7,6 +7,7 @@ feature contributes only its recent share of that total.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,19 +15,21 @@ from pyspark.sql import functions as F
 
 from starloom.reports.common import event_day, fact_totals
 from starloom.sources.dataset import Dataset
+from starloom.sources.literals import collect_small
 from starloom.sources.scratch import materialize
 
 # The first day that is held out. Pass today as the cutoff to predict instead of to evaluate.
 DEFAULT_CUTOFF = dt.date(2025, 11, 24)
-TREND_WEEKS = 8
-SHARE_HALF_LIFE_DAYS = 14
+
+# All history counts, but a day counts half as much as one that is this much more recent.
+HALF_LIFE_DAYS = 14
 
 
 def next_week_totals(daily: np.ndarray) -> np.ndarray:
     """The next seven daily totals after some whole weeks of them, oldest first.
 
-    The trend is the median slope between the logarithms of the weekly totals, so one week with an outage or a
-    storm of events doesn't bend it.
+    The trend is a weighted median of the slopes between the logarithms of the weekly totals, so one week with an
+    outage or a storm of events doesn't bend it.
     """
     weeks = daily.reshape(-1, 7)
     (active,) = np.nonzero(weeks.sum(axis=1))
@@ -35,7 +38,10 @@ def next_week_totals(daily: np.ndarray) -> np.ndarray:
     levels = np.log(weeks.sum(axis=1)[active])
     earlier, later = np.triu_indices(active.size, 1)
     slopes = (levels[later] - levels[earlier]) / (active[later] - active[earlier])
-    growth = np.median(slopes) if active.size > 3 else 0.0
+    recency = 0.5 ** (7 * (active[-1] - active) / HALF_LIFE_DAYS)
+    # A slope is the surer, the further apart its two weeks are.
+    trust = np.sqrt(recency[earlier] * recency[later]) * (active[later] - active[earlier])
+    growth = np.quantile(slopes, 0.5, weights=trust, method="inverted_cdf") if active.size > 3 and trust.any() else 0.0
     level = np.median((levels + growth * (len(weeks) - active))[-3:])
     return np.exp(level) * weeks.sum(axis=0) / weeks.sum()
 
@@ -49,13 +55,11 @@ def forecast_feature_usage(spark: SparkSession, data_dir: str, cutoff: dt.date =
             "feature_sk", "event_day", "usage_events", f"datediff(DATE'{cutoff}', event_day) AS age"
         )
     )
-    ages = range(7 * TREND_WEEKS, 0, -1)
-    history = daily.where(f"age BETWEEN 1 AND {len(ages)}").withColumn(
-        "weight", F.expr(f"usage_events * pow(0.5, age / {SHARE_HALF_LIFE_DAYS})")
-    )
-    by_age = dict(history.groupBy("age").agg(F.sum("usage_events")).collect())
-    totals = np.array([by_age.get(age, 0) for age in ages], dtype=float)
-    total_weight = totals @ 0.5 ** (np.array(ages) / SHARE_HALF_LIFE_DAYS)
+    history = daily.where("age > 0").withColumn("weight", F.expr(f"usage_events * pow(0.5, age / {HALF_LIFE_DAYS})"))
+    by_age = dict(collect_small(history.groupBy("age").agg(F.sum("usage_events")), "days"))
+    ages = np.arange(7 * math.ceil(max(by_age, default=1) / 7), 0, -1)
+    totals = np.array([by_age.get(age, 0) for age in ages.tolist()], dtype=float)
+    total_weight = totals @ 0.5 ** (ages / HALF_LIFE_DAYS)
     per_weight = (next_week_totals(totals) / (total_weight or 1.0)).tolist()
     return (
         data["dim_feature"]
