@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.text import shard_of
 from starloom.operators.merge import swap_rows
 from starloom.plans.users import USER_VERSIONS, normalised, winners_per_batch
 from starloom.session import concurrently
 from starloom.sources.dataset import Dataset
+from starloom.sources.literals import distinct_values
 from starloom.sources.scratch import temporarily_materialized
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.streaming.sink import export_stream, start_stream
-from starloom.tables import BOOLEAN, DATE, INT, TEXT, USER_FIELDS, Table
-
-USER_SHARDS = 32
+from starloom.tables import BOOLEAN, DATE, TEXT, USER_FIELDS, Table
 
 # Each micro-batch's best row per user and snapshot. A late row can split or join versions, so all must be kept.
 USER_SIGHTINGS = Table("state.user_sighting", dict(batch_date=DATE, **USER_FIELDS), "batch_date")
@@ -31,9 +29,8 @@ USER_HISTORY = Table(
         valid_to=DATE,
         is_current=BOOLEAN,
         scd_hash=TEXT,
-        shard=INT,
     ),
-    "shard",
+    "valid_from",
 )
 
 
@@ -43,27 +40,32 @@ def revise_history(draft: Draft, snapshot_rows: DataFrame) -> None:
     What came before that snapshot is fully described by the versions that started then. So only a late row makes the
     job look back, and only as far as its own date.
     """
-    shard = shard_of(["user_id"], USER_SHARDS)
     with temporarily_materialized(winners_per_batch(snapshot_rows)) as arrivals:
-        since, shards = arrivals.select(F.min("batch_date"), F.collect_set(shard)).first()
+        since = arrivals.select(F.min("batch_date")).first()[0]
         touched = arrivals.select("user_id").distinct()
-        is_affected = F.col("batch_date") >= since
-        rivals = draft.read(USER_SIGHTINGS).where(is_affected).join(touched, "user_id", "left_semi")
-        settled = (
-            draft.read(USER_HISTORY, shards)
-            .selectExpr("user_id", "valid_from AS batch_date", *USER_VERSIONS.tracked, "scd_hash")
-            .where(~is_affected)
-            .join(touched, "user_id", "left_semi")
+        rivals = draft.read(USER_SIGHTINGS).where(F.col("batch_date") >= since).join(touched, "user_id", "left_semi")
+        stored = draft.read(USER_HISTORY).join(touched, "user_id", "left_semi")
+        settled = stored.where(F.col("valid_from") < since).selectExpr(
+            "user_id", "valid_from AS batch_date", *USER_VERSIONS.tracked, "scd_hash"
         )
         recent = normalised(winners_per_batch(arrivals.unionByName(rivals)))
         versions = USER_VERSIONS.history(recent.unionByName(settled, allowMissingColumns=True), "batch_date")
         concurrently(
             draft.spark,
-            lambda: swap_rows(draft, USER_HISTORY, touched, shards, versions.withColumn("shard", shard)),
+            lambda: _write_differences(draft, stored, versions.select(*USER_HISTORY.columns)),
             lambda: draft.append(USER_SIGHTINGS, arrivals),
         )
 
 
+def _write_differences(draft: Draft, stored: DataFrame, derived: DataFrame) -> None:
+    """New versions are appended, and a start day is rewritten only if one of its versions has changed or gone."""
+    signed = derived.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
+    balance = signed.groupBy(*USER_HISTORY.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+    with temporarily_materialized(balance) as changes:
+        gone = changes.where("sign < 0").select("user_id", "valid_from")
+        swap_rows(draft, USER_HISTORY, gone, distinct_values(gone, "valid_from"), changes.where("sign > 0"))
+
+
 def start_user_history(warehouse: Warehouse, snapshot_rows: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep user history current from a stream of dated snapshot rows."""
     return start_stream(snapshot_rows, warehouse, "user_history", revise_history, every)
@@ -74,4 +76,4 @@ def stream_user_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.trial_warehouse()
     start_user_history(warehouse, export_stream(data, "user_exports")).awaitTermination()
-    return warehouse.read(USER_HISTORY).drop("shard")
+    return warehouse.read(USER_HISTORY)
