@@ -10,23 +10,29 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import starloom
 from starloom import models, plans, reports, streaming, tables
-from starloom.errors import GateFailed, StarloomError
+from starloom.errors import GateFailed, IngestFailed, StarloomError
 from starloom.plans import calendar, crm, facts, features, landing_audit, maintenance, marts
 from starloom.plans.backfill import backfill
 from starloom.plans.flow import run_daily_flow
 from starloom.plans.gate import require_batch
 from starloom.plans.ingest import ingest_folder
 from starloom.plans.load import Load, Staged
+from starloom.plans.repair import repair_history
+from starloom.plans.restore import restore_staging
 from starloom.plans.runs import Run
 from starloom.session import build_session
 from starloom.sources.dataset import COLUMNS, Dataset
-from starloom.sources.landing import ROUTES, VERBATIM_ROUTES, read_objects
+from starloom.sources.landing import ROUTES, VERBATIM_ROUTES, layout_of
+from starloom.sources.scratch import materialize
+from starloom.sources.stores import FileStore, read_csv_file
+from starloom.sources.strict_csv import is_malformed, typed_values, with_fields
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.facts import start_fact_upsert
 from starloom.streaming.hourly import start_hourly_usage
@@ -57,8 +63,14 @@ def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _read_sheet(spark: SparkSession, path: str, columns: tables.Columns) -> DataFrame:
-    reader = spark.read.schema(tables.schema_of(columns))
-    return reader.csv(path, header=True, escape='"', multiLine=True, mode="FAILFAST")
+    """A CSV file under the rules of the ingest, with its ids taken as they come."""
+    layout = layout_of(columns, uuids=())
+    with ExitStack() as scratch:
+        fields = with_fields(read_csv_file(spark, path, scratch), len(columns))
+        rows = materialize(fields.select(*typed_values(layout), "record_no", is_malformed(layout).alias("is_bad")))
+    if (first_bad := rows.where("is_bad").agg(F.min("record_no")).first()[0]) is not None:
+        raise IngestFailed(f"{path} is malformed at record {first_bad}.")
+    return rows.select(*columns)
 
 
 def _read_catalogue(spark: SparkSession, path: str | None) -> DataFrame | None:
@@ -106,8 +118,8 @@ def _calendar(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load staging into the star schema."""
-    staged = Staged.of_release(warehouse.latest(), args.site, args.usage_since)
-    load = Load(staged, args.batch_date, replay=args.usage_since is not None, null_durations=args.null_durations)
+    staged = Staged.of_release(warehouse.latest(), args.site)
+    load = Load(staged, args.batch_date, incremental=args.incremental, null_durations=args.null_durations)
     run = load.run(warehouse)
     return warehouse.read(tables.AUDIT_CHECKS).where(F.col("run_id") == run.run_id)
 
@@ -121,7 +133,7 @@ def _flow(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Ingest, load and gate one batch or a range, resuming after the last that passed."""
     catalogue = _read_catalogue(warehouse.spark, args.catalogue)
     log = run_daily_flow(
-        warehouse, args.landing, args.site, args.first, args.last, catalogue, args.lookback_days, args.routes
+        warehouse, args.landing, args.site, args.first, args.last, catalogue, args.incremental, args.routes
     )
     if failed := log.where("NOT passed").first():
         raise GateFailed(f"The flow stopped at the gate: {failed}.")
@@ -152,15 +164,18 @@ def _rollup(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _export_wide(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Rebuild the wide usage table."""
-    with warehouse.changes() as draft:
-        marts.write_wide_usage(draft)
+    """Export the wide usage table as plain Parquet, and print its folder."""
+    print(marts.write_wide_usage(warehouse.latest()))
 
 
-def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Merge the small folders that appends leave behind."""
-    with warehouse.changes() as draft:
-        maintenance.compact(draft)
+def _repair_history(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rewrite inverted, overlapping and wrongly flagged user versions, and move their facts."""
+    repair_history(warehouse)
+
+
+def _restore(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Rebuild staging from a landing area's manifests and the files that still match them."""
+    return restore_staging(warehouse, FileStore(warehouse.spark, args.landing))
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -171,7 +186,7 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _verify_archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check a landing area's archive against its manifests."""
-    return landing_audit.archive_findings(read_objects(spark, args.landing))
+    return landing_audit.archive_findings(FileStore(spark, args.landing))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -191,8 +206,7 @@ _ARGUMENTS = {
     "batch_date": dict(_DAY, help="the batch's day, as yyyy-mm-dd"),
     "first": dict(_DAY, help="first day of the range"),
     "last": dict(_DAY, help="last day of the range"),
-    "usage-since": dict(_DAY, help="load only the usage delivered from this day on"),
-    "lookback-days": dict(type=int, help="load only the usage delivered this many days back"),
+    "incremental": dict(action="store_true", help="read only new deliveries of usage and the rows still waiting"),
     "null-durations": dict(action="store_true", help="quarantine usage without a duration"),
     "verbatim-ids": dict(
         dest="routes", action="store_const", const=VERBATIM_ROUTES, default=ROUTES, help="don't read ids as UUIDs"
@@ -205,7 +219,7 @@ _ARGUMENTS = {
     "stream": dict(choices=list(_STREAMS)),
     "inbox": dict(help="folder in which the files arrive"),
     "every": dict(help="keep running and look this often, such as '1 minute'"),
-    "data": dict(help="root of a warehouse, or a folder of NAME.parquet tables"),
+    "data": dict(help="root of a warehouse or of a landing area, or a folder of NAME.parquet tables"),
     "cutoff": dict(_DAY, help="for a model, the first day that it must not learn from"),
     "url": dict(help="for a relational load, the JDBC URL"),
 }
@@ -216,15 +230,16 @@ _COMMANDS = {
     _sync_crm: "warehouse sheet --strict",
     _seed_features: "warehouse catalogue",
     _calendar: "warehouse first last",
-    _load: "warehouse batch_date --site --usage-since --null-durations",
+    _load: "warehouse batch_date --site --incremental --null-durations",
     _gate: "warehouse batch_date",
-    _flow: "warehouse landing site first --last --catalogue --lookback-days --verbatim-ids",
+    _flow: "warehouse landing site first --last --catalogue --incremental --verbatim-ids",
     _backfill: "warehouse exports --first --last",
     _replay: "warehouse",
     _rekey: "warehouse",
     _rollup: "warehouse",
     _export_wide: "warehouse",
-    _compact: "warehouse",
+    _repair_history: "warehouse",
+    _restore: "warehouse landing",
     _stream: "warehouse stream inbox --every",
     _verify_archive: "landing",
     _query: "data --cutoff --url",

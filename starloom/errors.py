@@ -21,6 +21,10 @@ class OutOfOrderChange(StarloomError):
     """A change is dated on or before the start of the version that it would close."""
 
 
+class ConstraintViolation(StarloomError):
+    """Rows that a load has written break a key or lack a required value."""
+
+
 class GateFailed(StarloomError):
     """A loaded batch did not pass the post-load checks."""
 

@@ -18,7 +18,6 @@ from starloom import tables
 from starloom.errors import WriteConflict
 from starloom.functions.dates import in_date_range
 from starloom.operators.dedup import with_keys
-from starloom.operators.joins import broadcast_if_small
 from starloom.operators.unions import union_all
 from starloom.plans import quarantine, runs
 from starloom.plans.calendar import cover_usage
@@ -31,10 +30,9 @@ from starloom.plans.usage import RESOLVED, VALID, Dimensions
 from starloom.plans.users import accepted_sightings, with_tenant_pending, write_user_history
 from starloom.session import concurrently
 from starloom.sources.dataset import Dataset
-from starloom.sources.literals import array_of, distinct_values, literal_rows
+from starloom.sources.literals import distinct_values
 from starloom.sources.scratch import temporarily_materialized
 from starloom.sources.warehouse import Draft, Warehouse
-from starloom.tables import DATE, TEXT
 
 
 def backfill(
@@ -81,31 +79,23 @@ def _write_star_schema(draft: Draft, exports: Staged, batch_runs: Sequence[Run])
         concurrently(
             draft.spark,
             lambda: write_facts(draft, qualifying),
-            lambda: _write_rejects(draft, quarantine.lookup_rejects(keyed), batch_runs),
+            lambda: quarantine.write_batch_rejects(draft, quarantine.lookup_rejects(keyed), batch_runs),
             lambda: _audit(draft, batch_runs, {runs.FACTS_UPSERTED: events}),
         )
 
 
 def _check_rules(draft: Draft, exports: Staged, batch_runs: Sequence[Run]) -> None:
-    days = array_of([run.batch_date for run in batch_runs], DATE)
-    sheets = exports.crm_sheet.withColumn("batch_date", F.explode(days))
+    days = [run.batch_date for run in batch_runs]
     without_tenant = with_tenant_pending(exports.users, exports.tenants).where("tenant_pending")
     rejects = concurrently(
         draft.spark,
-        lambda: quarantine.account_rejects(sheets, exports.tenants),
+        lambda: quarantine.daily_account_rejects(exports.crm_sheet, exports.tenants, days),
         lambda: quarantine.tenant_rejects(exports.tenants),
         lambda: quarantine.user_rejects(exports.users, without_tenant),
         lambda: quarantine.usage_duplicates(exports.usage),
         lambda: quarantine.usage_row_rejects(exports.usage, draft.read(tables.DIM_FEATURE)),
     )
-    _write_rejects(draft, union_all(rejects), batch_runs)
-
-
-def _write_rejects(draft: Draft, rejects: DataFrame, batch_runs: Sequence[Run]) -> None:
-    pairs = [(run.batch_date, run.run_id) for run in batch_runs]
-    run_ids = literal_rows(draft.spark, pairs, dict(batch_date=DATE, run_id=TEXT))
-    owned = rejects.join(broadcast_if_small(run_ids), "batch_date")
-    draft.append(tables.REJECTED_ROWS, quarantine.stamped(owned, F.col("run_id"), batch_runs[0].time))
+    quarantine.write_batch_rejects(draft, union_all(rejects), batch_runs)
 
 
 def _staging_measures(exports: Staged) -> dict[runs.Metric, DataFrame]:

@@ -15,8 +15,9 @@ from starloom.errors import StarloomError
 from starloom.operators.unions import union_all
 from starloom.plans.load import STAR_SCHEMA, Load, newest_load
 from starloom.sources.dataset import Dataset
+from starloom.sources.run_log import run_log
 from starloom.sources.warehouse import Draft, Release
-from starloom.tables import DIM_TENANT, DIM_USER, FACT_USAGE, RUN_LOG
+from starloom.tables import DIM_TENANT, DIM_USER, FACT_USAGE
 
 
 class RehearsedFailure(StarloomError):
@@ -26,7 +27,7 @@ class RehearsedFailure(StarloomError):
 class InterruptedLoad(Load):
     """A load that breaks at the worst moment: its dimensions are written and its facts are not."""
 
-    def keyed_usage(self, draft: Draft) -> DataFrame:
+    def keyed_usage(self, draft: Draft, usage: DataFrame) -> DataFrame:
         raise RehearsedFailure("The load was stopped on purpose before its facts were written.")
 
 
@@ -35,11 +36,12 @@ def _figure(rows: DataFrame, aggregate: str) -> Column:
 
 
 def run_outcome(before: Release, after: Release) -> DataFrame:
-    """The run logged between two releases, with what a reader of the later one sees."""
+    """The last run, which led from one release to the other, with what a reader then sees."""
     versions, facts = after.read(DIM_USER), after.read(FACT_USAGE)
     return (
-        after.read(RUN_LOG)
-        .join(before.read(RUN_LOG), "run_id", "left_anti")
+        run_log(after)
+        .orderBy(F.desc("started_at"))
+        .limit(1)
         .withColumns(
             {
                 "tenants": _figure(after.read(DIM_TENANT), "count(*)"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +13,9 @@ from starloom.functions.text import parse_json_object
 from starloom.operators.dedup import keep_best
 from starloom.operators.intervals import point_in_time_join
 from starloom.operators.joins import lookup
-from starloom.operators.merge import narrowed_to, swap_rows, upsert_rows
+from starloom.operators.merge import narrowed_to, possible_matches, swap_rows, upsert_rows
 from starloom.operators.ordering import Newest
+from starloom.plans.calendar import cover_usage
 from starloom.plans.runs import FACTS_UPSERTED, Run, record_rows_per_batch
 from starloom.plans.usage import USAGE_ORDER, Dimensions, newest_copies
 from starloom.session import concurrently
@@ -19,13 +23,34 @@ from starloom.sources.dataset import Dataset
 from starloom.sources.literals import distinct_values
 from starloom.sources.scratch import materialize, temporarily_materialized
 from starloom.sources.warehouse import Draft
-from starloom.tables import DIM_USER, FACT_USAGE, REJECTED_ROWS, STAGING_USAGE, USAGE_FIELDS
+from starloom.tables import DIM_USER, FACT_USAGE, REJECTED_ROWS, STAGING_USAGE, USAGE_FIELDS, Table
+
+
+def fact_rows(qualifying: DataFrame) -> DataFrame:
+    """Each event's newest qualifying row as a fact."""
+    return newest_copies(qualifying.select(*{**USAGE_FIELDS, **FACT_USAGE.columns})).select(*FACT_USAGE.columns)
 
 
 def write_facts(draft: Draft, qualifying: DataFrame) -> int:
     """Upsert each event's newest qualifying row, even over a newer stored fact. Returns the number of events."""
-    needed = qualifying.select(*{**USAGE_FIELDS, **FACT_USAGE.columns})
-    return upsert_rows(draft, FACT_USAGE, newest_copies(needed), ["usage_id"])
+    return upsert_rows(draft, FACT_USAGE, fact_rows(qualifying), ["usage_id"])
+
+
+@contextmanager
+def record_breakers(draft: Draft, qualifying: DataFrame, memory: Table) -> Iterator[DataFrame]:
+    """As facts, the rows that beat or equal all copies of their event which a job has met so far.
+
+    ``memory`` holds the usage fields and the ``date_id`` of each event's best copy, and is brought up to date. The
+    facts cannot serve for that: they lack the business keys that break ties, and don't say who wrote them.
+    """
+    arrivals = qualifying.select(*{**USAGE_FIELDS, **FACT_USAGE.columns}, F.lit(False).alias("is_old"))
+    rivals = possible_matches(draft, memory, arrivals.select("usage_id").distinct(), ["usage_id"])
+    contest = rivals.withColumn("is_old", F.lit(True)).unionByName(arrivals, allowMissingColumns=True)
+    best = newest_copies(contest, beaten_day=F.expr("max(IF(is_old, date_id, NULL))"))
+    with temporarily_materialized(best.where("NOT is_old")) as winners:
+        beaten = winners.where("beaten_day IS NOT NULL")
+        swap_rows(draft, memory, beaten.select("usage_id"), distinct_values(beaten, "beaten_day"), winners)
+        yield winners.select(*FACT_USAGE.columns)
 
 
 def write_fact_batches(draft: Draft, usage: DataFrame, run: Run) -> DataFrame:
@@ -43,17 +68,19 @@ def write_fact_batches(draft: Draft, usage: DataFrame, run: Run) -> DataFrame:
         draft.spark,
         lambda: upsert_rows(draft, FACT_USAGE, written, ["usage_id"]),
         lambda: record_rows_per_batch(draft, run, FACTS_UPSERTED, upserts),
+        lambda: cover_usage(draft, written),
     )
     return written.drop("batches")
 
 
-def miskeyed_facts(facts: DataFrame, versions: DataFrame) -> DataFrame:
+def miskeyed_facts(facts: DataFrame, versions: DataFrame, owners: DataFrame) -> DataFrame:
     """The facts that don't point to their user's version of their day, with ``new_user_sk`` and an ``outcome``.
 
-    The verdict depends only on the stored key and the day, so it is reached once per such pair.
+    ``owners`` says to which user a stored key belongs. The verdict depends only on that key and the day, so it is
+    reached once per such pair.
     """
     dated = facts.withColumn("day", F.col("used_at").cast("date"))
-    pointers = dated.select("user_sk", "day").distinct().join(versions.select("user_sk", "user_id"), "user_sk", "left")
+    pointers = dated.select("user_sk", "day").distinct().join(owners.select("user_sk", "user_id"), "user_sk", "left")
     targets = versions.selectExpr("user_id", "user_sk AS new_user_sk", "valid_from", "valid_to")
     wrong = (
         point_in_time_join(pointers, targets, "user_id", "new_user_sk", F.col("day"))
@@ -70,9 +97,13 @@ def miskeyed_facts(facts: DataFrame, versions: DataFrame) -> DataFrame:
     return lookup(dated, wrong, ["user_sk", "day"], "inner").drop("day")
 
 
-def repair_user_keys(draft: Draft) -> DataFrame:
-    """Point facts to the right user version where there is one, and return all of :func:`miskeyed_facts`."""
-    miskeyed = materialize(miskeyed_facts(draft.read(FACT_USAGE), draft.read(DIM_USER)))
+def repair_user_keys(draft: Draft, owners: DataFrame | None = None) -> DataFrame:
+    """Point facts to the right user version where there is one, and return all of :func:`miskeyed_facts`.
+
+    If the dimension has just been rewritten, ``owners`` is the one that the facts still point to.
+    """
+    versions = draft.read(DIM_USER)
+    miskeyed = materialize(miskeyed_facts(draft.read(FACT_USAGE), versions, versions if owners is None else owners))
     repaired = miskeyed.where("outcome = 'rekeyed'").withColumn("user_sk", F.col("new_user_sk"))
     swap_rows(draft, FACT_USAGE, repaired.select("usage_id"), distinct_values(repaired, "date_id"), repaired)
     return miskeyed
@@ -96,6 +127,7 @@ def recover_quarantined(draft: Draft, rejects: DataFrame) -> DataFrame:
         loaded = narrowed_to(draft.read(FACT_USAGE), candidates, ["usage_id"])
         recovered = materialize(candidates.join(loaded, "usage_id", "left_anti"))
     draft.append(FACT_USAGE, recovered)
+    cover_usage(draft, recovered)
     return recovered
 
 

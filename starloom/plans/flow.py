@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import partial
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import in_date_range
+from starloom.plans.drift import quarantine_drift
 from starloom.plans.gate import check_batch
-from starloom.plans.ingest import Prepared, prepare_folders
+from starloom.plans.ingest import ingest_folder
 from starloom.plans.load import Load, Staged
 from starloom.session import concurrently
-from starloom.sources.landing import ROUTES, Route, delivered_days
-from starloom.sources.literals import literal_rows
+from starloom.sources.landing import FEATURES, ROUTES, Route, delivered_days
+from starloom.sources.literals import distinct_values, literal_rows
 from starloom.sources.warehouse import Warehouse
 from starloom.tables import BIGINT, BOOLEAN, DATE, DIM_USER, FACT_USAGE, TEXT, Table
 
@@ -42,37 +41,29 @@ def run_daily_flow(
     first: dt.date,
     last: dt.date | None = None,
     catalogue: DataFrame | None = None,
-    lookback_days: int | None = None,
+    incremental: bool = False,
     routes: Sequence[Route] = ROUTES,
 ) -> DataFrame:
     """Take a site's drop for ``first``, or all its drops from ``first`` to ``last``, through the flow, oldest first.
 
     The flow stops at the first error, which it raises, or at the first batch that fails the gate, which stays loaded.
-    Called again, it resumes after the last batch that passed. Returns the log rows of the batches in the range.
+    Called again, it takes every drop that has not passed. One that arrives after later ones have passed adds its usage,
+    while their newer snapshots stay. Returns the log rows of the batches in the range.
 
-    ``catalogue`` is the curated feature list; without it the stored one stays. ``lookback_days`` limits each load to
-    the usage delivered that many days back, plus a replay of the quarantine, instead of all staged usage.
+    ``catalogue`` is the curated feature list; without it the stored one stays. Where a drop's features depart from it,
+    that is quarantined. ``incremental`` is as for :class:`starloom.plans.load.Load`.
     """
     of_site = F.col("site") == site
     days = [first] if last is None else [d for d in delivered_days(warehouse.spark, root, site) if first <= d <= last]
-    finished = warehouse.read(FLOW_LOG).where(of_site & F.col("passed")).agg(F.max("batch_date")).first()[0]
-    days = [day for day in days if finished is None or day > finished]
-
-    def prepare(day: dt.date | None) -> Prepared | None:
-        return prepare_folders(warehouse, root, [(site, day)], routes) if day else None
-
-    def load_and_gate(day: dt.date) -> bool:
-        usage_since = None if lookback_days is None else day - dt.timedelta(days=lookback_days)
-        staged = Staged.of_release(warehouse.latest(), site, usage_since)
-        Load(staged, day, catalogue, replay=usage_since is not None).run(warehouse)
-        return _pass_gate(warehouse, site, day, staged)
-
-    drop = None
-    for day, next_day in zip_longest(days, days[1:]):
-        (drop or prepare(day)).commit_or_fail()
-        # The next drop is parsed while this one loads, but it reaches staging only once this one has passed.
-        passed, drop = concurrently(warehouse.spark, partial(load_and_gate, day), partial(prepare, next_day))
-        if not passed:
+    passed = set(distinct_values(warehouse.read(FLOW_LOG).where(of_site & F.col("passed")), "batch_date"))
+    for day in sorted(set(days) - passed):
+        files = ingest_folder(warehouse, root, site, day, routes)
+        staged = Staged.of_release(warehouse.latest(), site)
+        Load(staged, max([day, *passed]), catalogue, incremental).run(warehouse)
+        if day > max(passed, default=dt.date.min) and files.where(F.col("object_key").endswith(FEATURES.path)).count():
+            exported = warehouse.read(FEATURES.table).where(of_site & (F.col("batch_date") == day))
+            quarantine_drift(warehouse, exported, [day])
+        if not _pass_gate(warehouse, site, day, staged):
             break
     in_range = in_date_range("batch_date", first, last or first)
     return warehouse.read(FLOW_LOG).where(of_site & in_range).drop("site").orderBy("batch_date")

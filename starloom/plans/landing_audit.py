@@ -2,43 +2,41 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.plans.ingest import deliveries_of, folder_run_id, manifests_of
+from starloom.plans.ingest import deliveries_of, folder_run_id, own_landing
 from starloom.plans.runs import Run
-from starloom.plans.triage import with_findings, with_manifest_check
+from starloom.plans.triage import parsed_records, with_findings, with_manifest_check
 from starloom.sources.dataset import Dataset
-from starloom.sources.landing import manifest_objects, objects_in, with_route
-from starloom.sources.manifests import JOB_NAME, manifest_entries, with_run_fields
+from starloom.sources.landing import objects_in
+from starloom.sources.manifests import JOB_NAME, manifest_entries, read_manifests, with_run_fields, write_manifests
+from starloom.sources.scratch import materialize
+from starloom.sources.stores import Store
 
 
-def routed_csv_files(objects: DataFrame) -> DataFrame:
-    """Every incoming CSV file with its route, if any, and the number of routed files in its folder."""
-    csv_files = objects_in(objects, "incoming").where(F.col("relative_path").rlike(r"(?i)\.csv\z"))
-    files = with_route(csv_files)
-    folders = files.groupBy("site", "batch_date").agg(F.count("target_table").alias("folder_routed"))
-    sized = files.withColumn("size_bytes", F.octet_length("content").cast("long"))
-    return lookup(sized, folders, ["site", "batch_date"]).select(
-        "object_key", "site", "batch_date", "relative_path", "target_table", "load_mode", "size_bytes", "folder_routed"
+def recorded_files(landing: Store) -> DataFrame:
+    """Every entry of every readable manifest, with the key of its archived ``copy``."""
+    dated = read_manifests(landing).selectExpr("*", "get_json_object(content, '$.finished_at') AS finished_at")
+    return manifest_entries(dated).selectExpr(
+        "object_key AS manifest_key",
+        *["site", "batch_date", "finished_at", "position", "relative_path", "s3_key", "sha256"],
+        "site || '/archive/batch_date=' || string(batch_date) || '/run_id=' || run_id || '/' || relative_path AS copy",
     )
 
 
-def archive_findings(objects: DataFrame) -> DataFrame:
+def archive_findings(landing: Store) -> DataFrame:
     """Every manifest entry with the ``status`` of its archived copy: ok, damaged, not_moved or lost."""
-    entries = manifest_entries(manifest_objects(objects)).selectExpr(
-        "object_key AS manifest_key",
-        "position",
-        "relative_path",
-        "s3_key",
-        "sha256",
-        "site || '/archive/batch_date=' || string(batch_date) || '/run_id=' || run_id || '/' || relative_path AS copy",
-    )
-    archived = objects_in(objects, "archive").selectExpr("object_key AS copy", "sha2(content, 256) AS copy_sha256")
-    present = objects.selectExpr("object_key AS s3_key", "true AS still_there")
+    with ExitStack() as scratch:
+        measures = landing.objects(F.col("object_key").contains("/archive/"), scratch).measures
+        archived = materialize(measures.selectExpr("object_key AS copy", "sha256 AS copy_sha256"))
+    present = landing.listing().selectExpr("object_key AS s3_key", "true AS still_there")
     return (
-        entries.join(archived, "copy", "left")
+        recorded_files(landing)
+        .join(archived, "copy", "left")
         .join(present, "s3_key", "left")
         .selectExpr(
             "manifest_key",
@@ -54,26 +52,35 @@ def archive_findings(objects: DataFrame) -> DataFrame:
 
 def route_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each delivered CSV file would go, which exposes misnamed files and folders with nothing to load."""
-    return routed_csv_files(Dataset(spark, data_dir)["landing_files"])
+    files = deliveries_of(Dataset(spark, data_dir)).csv_files()
+    folders = files.groupBy("site", "batch_date").agg(F.count("target_table").alias("folder_routed"))
+    return lookup(files, folders, ["site", "batch_date"]).select(
+        "object_key", "site", "batch_date", "relative_path", "target_table", "load_mode", "size_bytes", "folder_routed"
+    )
 
 
 def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest's backlog: routed files that no manifest lists (``new``) or lists with this content (``changed``)."""
     deliveries = deliveries_of(Dataset(spark, data_dir))
-    pending = with_manifest_check(deliveries.files(), deliveries.manifests()).where("NOT seen")
+    with ExitStack() as scratch:
+        files, _ = deliveries.routed(scratch)
+        pending = materialize(with_manifest_check(files, deliveries.manifests()).where("NOT seen"))
     return pending.selectExpr("object_key", "sha256", "IF(recorded IS NULL, 'new', 'changed') AS reason")
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every routed file against its schema without loading it, and say at which record it first breaks."""
     deliveries = deliveries_of(Dataset(spark, data_dir))
-    files = with_findings(deliveries.files(), deliveries)
-    return files.select("object_key", "records", "bad_records", "first_bad_record", "is_valid")
+    with ExitStack() as scratch:
+        routed, objects = deliveries.routed(scratch)
+        files = routed.select("object_key", "relative_path")
+        checked = materialize(with_findings(files, parsed_records(objects, files, deliveries.routes)))
+    return checked.selectExpr("object_key", "records", "bad_records", "first_bad_record", "bad_records = 0 AS is_valid")
 
 
 def verify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every file which a manifest lists can still be had, unaltered, from the archive."""
-    return archive_findings(Dataset(spark, data_dir)["landing_files"])
+    return archive_findings(Dataset(spark, data_dir).landing())
 
 
 def write_ingest_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +88,13 @@ def write_ingest_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     deliveries = deliveries_of(data)
     call = Run(JOB_NAME)
-    documented = objects_in(data["landing_files"], "manifests").select("site", "batch_date").distinct()
-    files = deliveries.files().join(documented, ["site", "batch_date"], "left_anti")
-    folder = manifests_of(data.trial_warehouse())
-    folder.write(files.withColumn("run_id", folder_run_id(call)), deliveries.location, call.started_at)
-    return manifest_entries(with_run_fields(folder.documents())).selectExpr(
+    documented = objects_in(deliveries.store.listing(), "manifests").select("site", "batch_date").distinct()
+    target = own_landing(data.trial_warehouse())
+    with ExitStack() as scratch:
+        files, _ = deliveries.routed(scratch)
+        new = files.join(documented, ["site", "batch_date"], "left_anti").withColumn("run_id", folder_run_id(call))
+        write_manifests(target, new, deliveries.store.location, call.started_at)
+    return manifest_entries(with_run_fields(read_manifests(target).select("content"))).selectExpr(
         "s3_key",
         "run_id",
         "substring_index(s3_key, '/', 1) AS site",

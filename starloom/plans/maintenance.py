@@ -1,4 +1,4 @@
-"""Creating a warehouse, moving existing tables into it and keeping its files tidy."""
+"""Creating a warehouse and moving existing tables into it."""
 
 from __future__ import annotations
 
@@ -28,16 +28,6 @@ def import_tables(draft: Draft, data: Dataset) -> None:
     concurrently(draft.spark, *copies)
 
 
-def compact(draft: Draft, max_folders: int = 8) -> None:
-    """Rewrite each partition, or table without partitions, that appends have spread over too many folders."""
-    for table in draft.tables():
-        scattered = [partition for partition, folders in draft.folder_counts(table).items() if folders > max_folders]
-        if scattered and table.partition:
-            draft.append(table, draft.read(table, scattered), retiring=scattered)
-        elif scattered:
-            draft.replace(table, draft.read(table))
-
-
 def row_counts(release: Release) -> DataFrame:
     """One row per table: ``layer``, ``table_name`` and ``row_count``."""
     counts = []

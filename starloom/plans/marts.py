@@ -2,37 +2,37 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import is_weekend, iso_year
 from starloom.plans.facts import write_facts
 from starloom.plans.load import STAR_SCHEMA
+from starloom.plans.progress import take_changed_partitions
 from starloom.plans.usage import Dimensions
 from starloom.sources.dataset import Dataset
-from starloom.sources.warehouse import Draft, Warehouse
-from starloom.tables import BIGINT, BOOLEAN, FACT_USAGE, INT, TEXT, TIMESTAMP, Table
+from starloom.sources.files import FileSystem
+from starloom.sources.warehouse import Release, Warehouse, clustered
+from starloom.tables import BIGINT, BOOLEAN, FACT_USAGE, INT, TEXT, TIMESTAMP, Table, schema_of
 
-WIDE_USAGE = Table(
-    "mart.wide_usage",
-    dict(
-        usage_id=TEXT,
-        date_id=INT,
-        used_at=TIMESTAMP,
-        duration_sec=INT,
-        tenant_id=TEXT,
-        plan=TEXT,
-        region=TEXT,
-        customer_type=TEXT,
-        user_id=TEXT,
-        role=TEXT,
-        feature_id=TEXT,
-        category=TEXT,
-        iso_year=INT,
-        iso_week=INT,
-        is_weekend=BOOLEAN,
-    ),
-    "date_id",
+WIDE_USAGE = dict(
+    usage_id=TEXT,
+    date_id=INT,
+    used_at=TIMESTAMP,
+    duration_sec=INT,
+    tenant_id=TEXT,
+    plan=TEXT,
+    region=TEXT,
+    customer_type=TEXT,
+    user_id=TEXT,
+    role=TEXT,
+    feature_id=TEXT,
+    category=TEXT,
+    iso_year=INT,
+    iso_week=INT,
+    is_weekend=BOOLEAN,
 )
 DAILY_ROLLUP = Table(
     "mart.tenant_daily_usage",
@@ -41,19 +41,29 @@ DAILY_ROLLUP = Table(
 )
 
 
-def write_wide_usage(draft: Draft) -> int:
-    """Replace the wide table: one row per fact, with null attributes where a key points nowhere."""
-    dimensions = Dimensions.of_release(draft)
+def write_wide_usage(release: Release) -> str:
+    """Export one row per fact, with null attributes where a key points nowhere, and return the folder.
+
+    That is always ``exports/wide_usage`` in the warehouse: plain Parquet in ``date_id=`` folders, for any reader. A new
+    export takes its place only when it is complete, and the one before is kept beside it under another name.
+    """
+    dimensions = Dimensions.of_release(release)
     tenants = dimensions.tenants.select("tenant_sk", "tenant_id", "plan", "region", "customer_type")
     day = F.col("used_at").cast("date")
     wide = (
-        draft.read(FACT_USAGE)
+        release.read(FACT_USAGE)
         .join(dimensions.users.select("user_sk", "user_id", "role"), "user_sk", "left")
         .join(tenants, "tenant_sk", "left")
         .join(dimensions.features.select("feature_sk", "feature_id", "category"), "feature_sk", "left")
         .withColumns({"iso_year": iso_year(day), "iso_week": F.weekofyear(day), "is_weekend": is_weekend(day)})
     )
-    return draft.replace(WIDE_USAGE, wide)
+    target, aside = f"{release.root}/exports/wide_usage", f"{release.root}/exports/_wide_usage-{uuid.uuid4().hex}"
+    clustered(wide.select(*WIDE_USAGE), "date_id").write.parquet(f"{aside}.new", partitionBy="date_id")
+    storage = FileSystem(release.spark, target)
+    if storage.exists(target):
+        storage.rename(target, f"{aside}.old")
+    storage.rename(f"{aside}.new", target)
+    return target
 
 
 def refresh_rollup(warehouse: Warehouse) -> None:
@@ -62,8 +72,7 @@ def refresh_rollup(warehouse: Warehouse) -> None:
     Only the days whose facts were written since the last refresh are recounted, and the others keep their files.
     """
     with warehouse.changes() as draft:
-        last_refresh = warehouse.release(draft.marks.get(DAILY_ROLLUP.name, 0))
-        days = draft.partitions_changed_since(last_refresh, FACT_USAGE)
+        days = take_changed_partitions(draft, FACT_USAGE, DAILY_ROLLUP.name)
         totals = (
             draft.read(FACT_USAGE, days)
             .groupBy("date_id", "tenant_sk")
@@ -73,15 +82,12 @@ def refresh_rollup(warehouse: Warehouse) -> None:
             draft.replace(DAILY_ROLLUP, totals)
         elif days:
             draft.append(DAILY_ROLLUP, totals, retiring=days)
-        draft.marks[DAILY_ROLLUP.name] = draft.number
 
 
 def export_wide_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the facts with their tenant, user, feature and calendar attributes, filed by day."""
     warehouse = Dataset(spark, data_dir).trial_warehouse(*STAR_SCHEMA)
-    with warehouse.changes() as draft:
-        write_wide_usage(draft)
-    return warehouse.read(WIDE_USAGE)
+    return spark.read.schema(schema_of(WIDE_USAGE)).parquet(write_wide_usage(warehouse.latest())).select(*WIDE_USAGE)
 
 
 def refresh_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,17 @@ The rules take rows with a ``batch_date``, which each record keeps as ``delivere
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import tables
-from starloom.operators.joins import broadcast_if_small, orphans, with_match_flag
+from starloom.operators.joins import broadcast_if_small, lookup, orphans, with_match_flag
 from starloom.operators.quality import Rule, Source
+from starloom.operators.ranking import losing_copies
 from starloom.operators.unions import union_all
 from starloom.plans.calendar import calendar_days
 from starloom.plans.crm import ACCOUNT_ORDER, with_tenant_key
@@ -19,7 +24,7 @@ from starloom.plans.tenants import TENANT_ORDER
 from starloom.plans.usage import COMPLETE, USAGE_ORDER, VALID, Dimensions
 from starloom.plans.users import USER_ORDER
 from starloom.sources.dataset import Dataset
-from starloom.sources.literals import empty_rows
+from starloom.sources.literals import array_of, empty_rows, literal_rows
 from starloom.sources.warehouse import Draft
 from starloom.tables import BIGINT, DIM_DATE, INT, REJECTED_ROWS, Columns, schema_of
 
@@ -78,6 +83,23 @@ def account_rejects(sheet: DataFrame, tenant_snapshots: DataFrame) -> DataFrame:
     )
 
 
+def daily_account_rejects(sheet: DataFrame, tenant_snapshots: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """:func:`account_rejects` of one sheet for each of many days. It is ranked once; only offenders are repeated."""
+    every_day, undated = array_of(days, tables.DATE), replace(ACCOUNTS, carried=["days"])
+    accounts = with_tenant_key(sheet.select(*tables.CRM_FIELDS))
+    listings = tenant_snapshots.groupBy("tenant_id").agg(F.collect_set("batch_date")).toDF("tenant_key", "listed")
+    absences = lookup(accounts.where("tenant_key IS NOT NULL"), listings, "tenant_key").withColumn(
+        "days", F.array_except(every_day, F.coalesce("listed", F.array()))
+    )
+    losers = losing_copies(accounts, ["tenant_key"], ACCOUNT_ORDER)
+    records = [
+        undated.reject(accounts.where("tenant_key IS NULL").withColumn("days", every_day), NULL_TENANT),
+        undated.reject(losers.withColumn("days", every_day), DUPLICATE_ACCOUNT, ["rn"]),
+        undated.reject(absences.where("size(days) > 0"), ORPHAN_ACCOUNT),
+    ]
+    return union_all(records).withColumn("batch_date", F.explode("days")).drop("days")
+
+
 def tenant_rejects(snapshots: DataFrame) -> DataFrame:
     """Tenants without a key, and the losing copies within each batch."""
     tenants = _delivered(snapshots, TENANTS)
@@ -143,6 +165,14 @@ def write_rejects(draft: Draft, rejects: DataFrame, run: Run) -> int:
     return draft.append(REJECTED_ROWS, stamped(rejects, F.lit(run.run_id), run.time))
 
 
+def write_batch_rejects(draft: Draft, rejects: DataFrame, batch_runs: Sequence[Run]) -> int:
+    """:func:`write_rejects` for several runs at once, each of which owns the records of its batch date."""
+    owners = [(run.batch_date, run.run_id, run.started_at) for run in batch_runs]
+    runs = literal_rows(draft.spark, owners, dict(batch_date=tables.DATE, run_id=tables.TEXT, time=tables.TIMESTAMP))
+    owned = rejects.join(broadcast_if_small(runs), "batch_date")
+    return draft.append(REJECTED_ROWS, stamped(owned, F.col("run_id"), F.col("time")))
+
+
 def unpacked(records: DataFrame, fields: Columns) -> DataFrame:
     """Quarantine records with their ``batch_date``, and with ``rn`` and ``fields`` from the payload as columns."""
     payload = F.from_json("record_payload", schema_of(dict(rn=BIGINT, **fields)))

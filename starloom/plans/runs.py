@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.sources.literals import collect_small, literal_rows
+from starloom.sources.run_log import append_statuses
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.tables import AUDIT_CHECKS, RUN_LOG
 
@@ -90,12 +91,10 @@ def record_rows_per_batch(draft: Draft, run: Run, metric: Metric, rows: DataFram
     record_metrics(draft, [(replace(run, batch_date=day), metric, count) for day, count in counts.items()])
 
 
-def _log_status(draft: Draft, runs: Sequence[Run], status: str, comment: str | None = None) -> None:
+def _statuses(warehouse: Warehouse, runs: Sequence[Run], status: str, comment: str | None = None) -> DataFrame:
     finished_at = None if status == "running" else utc_now()
     rows = [(run.run_id, run.job_name, run.batch_date, run.started_at, finished_at, status, comment) for run in runs]
-    others = draft.read(RUN_LOG).where(~F.col("run_id").isin([run.run_id for run in runs]))
-    # The log has one row per run, so it is kept as a single file.
-    draft.replace(RUN_LOG, others.unionByName(literal_rows(draft.spark, rows, RUN_LOG.columns)).coalesce(1))
+    return literal_rows(warehouse.spark, rows, RUN_LOG.columns).coalesce(1)
 
 
 @contextmanager
@@ -105,13 +104,14 @@ def logged(warehouse: Warehouse, *runs: Run) -> Iterator[Draft]:
     ``success`` is published in the same release as the work. After an error the work is never published, the log
     gets ``failed`` with the message, and the error goes on to the caller.
     """
-    with warehouse.changes() as draft:
-        _log_status(draft, runs, "running")
+    append_statuses(warehouse, _statuses(warehouse, runs, "running"))
     try:
         with warehouse.changes() as draft:
             yield draft
-            _log_status(draft, runs, "success")
+            if draft.has_changes():
+                draft.append(RUN_LOG, _statuses(warehouse, runs, "success"))
+            else:
+                append_statuses(warehouse, _statuses(warehouse, runs, "success"))
     except Exception as error:
-        with warehouse.changes() as draft:
-            _log_status(draft, runs, "failed", f"{type(error).__name__}: {error}")
+        append_statuses(warehouse, _statuses(warehouse, runs, "failed", f"{type(error).__name__}: {error}"))
         raise

@@ -1,6 +1,6 @@
 WITH files AS (
     SELECT *, object_key IN (SELECT object_key FROM ${unprocessed_files}) AS pending
-    FROM ${routed_files} JOIN ${validate_csv_files} USING (object_key)
+    FROM ${routed_files} JOIN ${checked_files} USING (object_key)
 ),
 judged AS (
     SELECT *, min(relative_path) FILTER (pending AND NOT is_valid) OVER (PARTITION BY site, batch_date) AS breaks_at

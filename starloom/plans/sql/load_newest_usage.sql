@@ -1,19 +1,3 @@
-WITH candidates AS (
-    SELECT * EXCLUDE (batch_date), false AS replayed FROM feature_usage WHERE batch_date >= ${load_day}
-    UNION ALL
-    SELECT *, true FROM ${quarantined_usage} ANTI JOIN fact_usage USING (usage_id)
-),
-loaded AS (
-    SELECT usage_id, strftime(used_at, '%Y%m%d')::INT AS date_id, duration_sec
-    FROM candidates e
-    JOIN ${merge_user_versions_values} v
-        ON v.user_id = e.user_id AND used_at::DATE BETWEEN valid_from AND coalesce(valid_to, 'infinity')
-    WHERE usage_id IS NOT NULL AND duration_sec >= 0 AND e.tenant_id IN ${tenants_after_load}
-        AND feature_id <> '' AND feature_id IN (SELECT feature_id FROM dim_feature)
-    QUALIFY row_number() OVER (
-        PARTITION BY usage_id ORDER BY replayed, used_at DESC, e.tenant_id, e.user_id, feature_id, duration_sec
-    ) = 1
-)
 SELECT date_id, count(*) AS usage_events, sum(duration_sec)::BIGINT AS total_duration_sec
-FROM (FROM loaded UNION ALL SELECT usage_id, date_id, duration_sec FROM fact_usage ANTI JOIN loaded USING (usage_id))
+FROM ${load_warehouse}
 GROUP BY ALL

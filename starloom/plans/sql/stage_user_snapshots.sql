@@ -1,5 +1,5 @@
 WITH newest AS (
-    SELECT * FROM ${routed_files} JOIN ${validate_csv_files} USING (object_key)
+    SELECT * FROM ${routed_files} JOIN ${checked_files} USING (object_key)
     WHERE is_valid AND target_table = 'staging.user'
     QUALIFY batch_date = max(batch_date) OVER (PARTITION BY site)
 )

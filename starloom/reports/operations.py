@@ -9,31 +9,14 @@ from starloom.functions.dates import date_key, each_day
 from starloom.operators.constraints import check_foreign_key, check_not_null, check_rows, check_unique
 from starloom.operators.intervals import history_problems
 from starloom.operators.unions import union_all
+from starloom.plans.constraints import CONSTRAINTS
 from starloom.reports.common import event_day, fact_totals, with_position
-from starloom.sources.dataset import Dataset
+from starloom.sources.dataset import STORED_TABLES, Dataset
 from starloom.sources.scratch import materialize
-from starloom.tables import FACT_USAGE, USAGE_FIELDS
+from starloom.tables import AUDIT_CHECKS, DIM_DATE, USAGE_FIELDS
 
 BASELINE_WEEKS = 4
 
-_REQUIRED = {
-    "dim_tenant": ["tenant_sk", "tenant_id", "updated_at"],
-    "dim_user": ["user_sk", "user_id", "role", "valid_from", "is_current", "scd_hash"],
-    "dim_feature": ["feature_sk", "feature_id", "name", "category"],
-    "fact_usage": list(FACT_USAGE.columns),
-    "etl_runs": ["run_id", "job_name", "batch_date", "started_at", "status"],
-    "rejected_rows": ["run_id", "source_table", "reject_reason", "reject_severity", "record_payload", "rejected_at"],
-}
-_UNIQUE_KEYS = [
-    ("dim_tenant", ["tenant_sk"]),
-    ("dim_tenant", ["tenant_id"]),
-    ("dim_user", ["user_sk"]),
-    ("dim_user", ["user_id", "valid_from"]),
-    ("dim_feature", ["feature_sk"]),
-    ("dim_feature", ["feature_id"]),
-    ("etl_runs", ["run_id"]),
-]
-
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load run, newest first, including those that failed or never finished."""
@@ -135,15 +118,26 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the keys and required columns of the dimensions and logs, on which every lookup relies."""
+    """Violations of the keys and required columns of the dimensions and logs, on which every lookup relies.
+
+    A live warehouse also has its calendar and its audit table checked, and that every fact has its day.
+    """
     data = Dataset(spark, data_dir)
-    checks = [check_not_null(data[name], f"{name} required", columns) for name, columns in _REQUIRED.items()]
-    checks += [check_unique(data[name], f"{name} unique {', '.join(key)}", key) for name, key in _UNIQUE_KEYS]
-    checks += [
+    stored = {name: (table, data[name]) for name, table in STORED_TABLES.items()}
+    checks = [
         check_unique(data["dim_user"].where("is_current"), "dim_user one current version", ["user_id"]),
         check_foreign_key(data["dim_user"], "dim_user known tenant", data["dim_tenant"], "tenant_id"),
         check_foreign_key(data["rejected_rows"], "rejected_rows known run", data["etl_runs"], "run_id"),
     ]
+    if data.release:
+        calendar, audit = data.release.read(DIM_DATE), data.release.read(AUDIT_CHECKS)
+        stored |= {"dim_date": (DIM_DATE, calendar), "audit_checks": (AUDIT_CHECKS, audit)}
+        checks.append(check_foreign_key(data["fact_usage"], "fact_usage known day", calendar, "date_id"))
+        checks.append(check_foreign_key(audit, "audit_checks known run", data["etl_runs"], "run_id"))
+    for name, (table, rows) in stored.items():
+        constraints = CONSTRAINTS[table]
+        checks.append(check_not_null(rows, f"{name} required", constraints.required))
+        checks += [check_unique(rows, f"{name} unique {', '.join(key)}", key) for key in constraints.unique.values()]
     return union_all(checks)
 
 

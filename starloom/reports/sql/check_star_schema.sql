@@ -22,6 +22,7 @@ WITH checks (check_name, rows_checked, sound_rows) AS (
     FROM dim_user
     UNION ALL SELECT 'dim_feature unique feature_sk', count(*), count(DISTINCT feature_sk) FROM dim_feature
     UNION ALL SELECT 'dim_feature unique feature_id', count(*), count(DISTINCT feature_id) FROM dim_feature
+    UNION ALL SELECT 'fact_usage unique usage_id', count(*), count(DISTINCT usage_id) FROM fact_usage
     UNION ALL SELECT 'etl_runs unique run_id', count(*), count(DISTINCT run_id) FROM etl_runs
     UNION ALL SELECT 'dim_user one current version', count(*), count(DISTINCT user_id) FROM dim_user WHERE is_current
     UNION ALL

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom import tables
 from starloom.errors import NothingToLoad
+from starloom.sources.files import FileSystem
+from starloom.sources.run_log import run_log
+from starloom.sources.stores import FileStore, Store, TableStore
 from starloom.sources.warehouse import Warehouse
 from starloom.tables import DATE, TEXT, TIMESTAMP, Columns, Table, schema_of
 
@@ -57,18 +60,24 @@ class Dataset:
         self.spark = spark
         self.folder = str(data_dir).rstrip("/")
         release = Warehouse(spark, self.folder).latest()
-        self._release = release if release.number else None
+        self.release = release if release.number else None
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self._release is None or name not in _IN_WAREHOUSE:
+        if self.release is None or name not in _IN_WAREHOUSE:
             schema = schema_of(COLUMNS[name])
             return self.spark.read.schema(schema).parquet(self.path(name)).to(schema)
-        rows = self._release.read(_IN_WAREHOUSE[name])
+        rows = run_log(self.release) if name == "etl_runs" else self.release.read(_IN_WAREHOUSE[name])
         return delivered_sheet(rows) if name == "crm_customers" else rows.select(*COLUMNS[name])
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def landing(self) -> Store:
+        """The table ``landing_files``; without one, the folder is itself taken for the root of a landing area."""
+        if FileSystem(self.spark, self.folder).exists(self.path("landing_files")):
+            return TableStore(self["landing_files"], self.path("landing_files"))
+        return FileStore(self.spark, self.folder)
+
     def batch_range(self, name: str) -> tuple[dt.date | None, dt.date | None]:
         """The first and the last batch date of an export."""
         return tuple(self[name].selectExpr("min(batch_date)", "max(batch_date)").first())
@@ -91,8 +100,8 @@ class Dataset:
         warehouse = Warehouse.temporary(self.spark)
         with warehouse.changes() as draft:
             for name in names:
-                if self._release is None:
+                if self.release is None:
                     draft.adopt(STORED_TABLES[name], self.path(name))
                 else:
-                    draft.append(STORED_TABLES[name], self[name])
+                    draft.borrow(STORED_TABLES[name], self.release)
         return warehouse

@@ -31,6 +31,15 @@ class FileSystem:
         """The last path components of everything that matches a glob, sorted."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._path(pattern)) or ()]
 
+    def children(self, folder: str) -> list[str]:
+        """The names of everything in a folder; none if it is missing."""
+        found = self._fs.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return [status.getPath().getName() for status in found]
+
+    def rename(self, path: str, target: str) -> None:
+        if not self._fs.rename(self._path(path), self._path(target)):
+            raise OSError(f"Cannot rename {path} to {target}.")
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest of :meth:`names`, without fetching the others."""
         matches = self._fs.globStatus(self._path(pattern))
@@ -43,16 +52,16 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> bool:
-        """Make a small file appear whole or not at all. Returns false, and leaves it alone, if it already exists."""
+    def create_text(self, path: str, text: str) -> None:
+        """Make a small new file appear whole or not at all."""
         folder, _, name = path.rpartition("/")
-        pending = self._path(f"{folder}/_{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(pending, False)
+        pending = f"{folder}/_{name}.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(pending), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(path) and self._fs.rename(pending, self._path(path))
+        self.rename(pending, path)
 
     def new_folder(self, parent: str, prefix: str) -> OwnFolder:
         """Create a uniquely named folder that is removed when the application ends, if not before."""

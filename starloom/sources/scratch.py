@@ -33,18 +33,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return FileSystem(spark, parent).new_folder(parent, f"starloom-{purpose}")
 
 
-def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     A Parquet copy also tells Spark the true size, so that it broadcasts the result only if that is small, and
     lets each reader skip the columns it doesn't need.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+    path = (folder or scratch_folder(rows.sparkSession, "rows")).path
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -52,6 +49,6 @@ def temporarily_materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for rows that are needed only inside a ``with`` block."""
     folder = scratch_folder(rows.sparkSession, "rows")
     try:
-        yield _write_and_read(rows, folder)
+        yield materialize(rows, folder)
     finally:
         folder.remove()

@@ -10,20 +10,20 @@ refuse a damaged file nor say where the damage is. The same work is done here wi
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.parsing import unreadable
-from starloom.operators.joins import broadcast_if_small
-from starloom.sources.scratch import materialize
 
 # Field names in file order, each with its strict parser, or None for plain text.
 Layout = Mapping[str, Callable[[Column], Column] | None]
 
-_SPLIT = ["path", "split"]
+# A longer record is malformed. It is taken for the work of stray quotes, and is never held in memory.
+MAX_RECORD_BYTES = 128 * 2**20
+
 _RECORD = r'(?!\z)((?:[^"\r\n]++|"[^"]*+(?:"|\z)|\r(?!\n))*+)(?:\r?\n|\z)'
 _FIELD = r'\G((?:[^,"]++|"[^"]*+")*+),'
 
@@ -44,98 +44,28 @@ def physical_lines(text: str) -> Column:
     return F.expr(f"{line_ends} - {pairs} + int({is_unfinished})")
 
 
-def records_of_texts(files: DataFrame) -> DataFrame:
-    """Replaces each file's ``content`` by its records, as ``record_no``, from 1 after the header, and ``record``."""
-    others = [name for name in files.columns if name != "content"]
-    records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("record_no", "record")
-    return files.select(*others, records).where("record_no > 0")
-
-
-def read_lines(spark: SparkSession, paths: Sequence[str], larger_than: int = 0) -> DataFrame:
-    """Each ``line`` of the files over a size, with its file's ``path`` and, to order it, ``split`` and ``position``."""
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    return lines.where(f"_metadata.file_size > {larger_than}").selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS position",
-        "value AS line",
-    )
-
-
-def _split_summaries(lines: DataFrame) -> DataFrame:
-    """Per split: whether it ``opens_inside`` quotes, the records before it, and the file's ``unclosed`` record.
+def _is_broken(record: str) -> str:
+    return f"(octet_length({record}) > {MAX_RECORD_BYTES} OR {_has_open_quote(record)})"
 
-    A split alone cannot know whether it opens inside quotes. But its few toggling lines tell how many records start
-    in it either way, and a running total over the splits of the file then tells which is true.
-    """
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
-    flips = (
-        lines.where("toggles")
-        .withColumns({"nth": F.row_number().over(in_split), "flips_back": F.lead("position").over(in_split)})
-        .where("nth % 2 = 1")
-        .groupBy(*_SPLIT)
-        .agg(
-            F.expr("sum(flips_back - position) AS flipped"),
-            F.expr("max(position) FILTER (WHERE flips_back IS NULL) AS stays_flipped_after"),
-        )
-    )
-    so_far = Window.partitionBy("path").orderBy("split")
-    whole_file = Window.partitionBy("path")
-    last_record = F.sum("starts").over(whole_file) - 1
-    return (
-        lines.groupBy(*_SPLIT)
-        .agg(F.min("position").alias("first"), F.max("position").alias("last"), F.bool_or("toggles").alias("toggled"))
-        .join(flips, _SPLIT, "left")
-        .withColumn("flipped", F.expr("coalesce(flipped, 0) + coalesce(last - stays_flipped_after, 0)"))
-        .withColumn("parity", F.expr("int(stays_flipped_after IS NOT NULL)"))
-        .withColumn("opens_inside", (F.sum("parity").over(so_far) - F.col("parity")) % 2)
-        .withColumn("starts", F.expr("IF(opens_inside = 1, flipped, last - first + 1 - flipped)"))
-        .select(
-            *_SPLIT,
-            "first",
-            "opens_inside",
-            F.expr("toggled OR opens_inside = 1 AS is_tangled"),
-            (F.sum("starts").over(so_far) - F.col("starts")).alias("records_before"),
-            F.when(F.sum("parity").over(whole_file) % 2 == 1, last_record).alias("unclosed"),
-        )
-    )
 
+def records_of_texts(files: DataFrame, first_record: str = "0") -> DataFrame:
+    """Replaces each ``content`` by its records, as ``record_no``, from 1 after the header, and ``record``.
 
-def records_of_lines(lines: DataFrame, labels: Mapping[str, Column]) -> DataFrame:
-    """The ``record_no`` and ``record`` of files too large for one task, from :func:`read_lines`.
-
-    ``labels`` are further columns, computed from a file's ``path``. In most splits every line is a record, and those
-    are never shuffled. Only a split with a line break inside quotes has its lines sorted and joined up.
+    For blocks of a file, ``first_record`` names the column with the number of each one's first record. A header is
+    kept, as record 0, only if it is broken and has thus swallowed the file.
     """
-    lines = materialize(lines.selectExpr("*", f"{_has_open_quote('line')} AS toggles"))
-    splits = materialize(_split_summaries(lines).withColumns(dict(labels)))
-    placed = lines.join(broadcast_if_small(splits), _SPLIT)
-    plain = placed.where("NOT is_tangled").selectExpr(*labels, "records_before + position - first", "line")
-
-    so_far = Window.partitionBy(*_SPLIT).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    quotes_before = F.col("opens_inside") + F.count_if("toggles").over(so_far) - F.expr("int(toggles)")
-    tangled = (
-        placed.where("is_tangled")
-        .withColumn("starts_record", quotes_before % 2 == 0)
-        .withColumn("record_no", F.col("records_before") + F.count_if("starts_record").over(so_far) - 1)
-    )
-    one_line = tangled.where("starts_record AND NOT toggles").select(*labels, "record_no", "line")
-    # A quote that never closes swallows the rest of the file. Its first line alone shows that the record is bad.
-    several_lines = (
-        tangled.where("IF(starts_record, toggles, NOT record_no <=> unclosed)")
-        .groupBy("path", *labels, "record_no")
-        .agg(F.array_join(F.expr("sort_array(collect_list(struct(split, position, line))).line"), "\n").alias("line"))
-        .select(*one_line.columns)
-    )
-    without_line_end = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
-    records = one_line.union(several_lines).union(plain)
-    return records.where("record_no > 0").selectExpr(*labels, "record_no", without_line_end)
+    others = [name for name in files.columns if name not in ("content", first_record)]
+    records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 1)).alias("_index", "record")
+    numbered = files.select("*", records).selectExpr(*others, f"bigint({first_record} + _index) AS record_no", "record")
+    return numbered.where(f"record_no > 0 OR {_is_broken('record')}")
 
 
 def with_fields(records: DataFrame, width: int) -> DataFrame:
-    """Splits ``record`` into the texts ``field_0`` and so on, with a ``field_count``. An open quote leaves none."""
-    raw = F.when(F.expr("""NOT contains(record, '"')"""), F.split("record", ",")).when(
-        F.expr(f"NOT {_has_open_quote('record')}"), F.regexp_extract_all(F.expr("record || ','"), F.lit(_FIELD), 1)
+    """Splits ``record`` into the texts ``field_0`` and so on, with a ``field_count``. A broken record has none."""
+    raw = (
+        F.when(F.expr(_is_broken("record")), None)
+        .when(F.expr("""NOT contains(record, '"')"""), F.split("record", ","))
+        .otherwise(F.regexp_extract_all(F.expr("record || ','"), F.lit(_FIELD), 1))
     )
 
     def text(index: int) -> str:
@@ -157,7 +87,7 @@ def typed_values(layout: Layout) -> list[Column]:
 
 
 def is_malformed(layout: Layout) -> Column:
-    """True for a record with an open quote, the wrong number of fields or a value that is not of its type."""
+    """True for a broken record, one with the wrong number of fields, or one with a value that is not of its type."""
     fields = [(F.col(f"field_{index}"), parse) for index, parse in enumerate(layout.values()) if parse]
     wrong_width = F.expr(f"field_count <> {len(layout)}")
     return reduce(operator.or_, [unreadable(text, parse(text)) for text, parse in fields], wrong_width)

@@ -2,7 +2,7 @@
 
 This is the write-then-publish pattern. A job writes new folders beside the old ones and never alters a file. It
 then creates one small, numbered release file that lists the folders of every table. Readers go through the newest
-release, so a job that fails earlier leaves nothing visible. Jobs may overlap if they write to different tables.
+release, so a job that fails earlier leaves nothing visible. A warehouse has one writer at a time.
 
     ROOT/_releases/0000000007.json
     ROOT/dw/fact_feature_usage/write=w3f.../date_id=20260107/part-....parquet
@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -32,7 +32,9 @@ from starloom.tables import Columns, Table, schema_of
 
 _FOLDERS_PER_LISTING_TASK = 32
 _TASKS_PER_SMALL_WRITE = 8
-_PUBLISHING = threading.Lock()
+
+# By root, the draft of the job in this application that began writing first.
+_WRITERS: dict[str, Draft] = {}
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,7 +56,7 @@ def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _clustered(rows: DataFrame, partition: str) -> DataFrame:
+def clustered(rows: DataFrame, partition: str) -> DataFrame:
     """Brings each partition's rows together, so that it gets few and large files."""
     if looks_small(rows):
         # The cost then lies in creating the files, which a rebalance would leave to a single task.
@@ -80,22 +82,13 @@ class Release:
     def tables(self) -> list[Table]:
         return [Table(name, contents.columns, contents.partition) for name, contents in self._tables.items()]
 
-    def folder_counts(self, table: Table) -> Counter[str | None]:
-        """How many writes each partition of a table is spread over; the key is None if it has no partitions."""
-        folders = self._tables[table.name].folders
-        return Counter(_partition_value(folder) if table.partition else None for folder in folders)
-
-    def folders(self) -> set[str]:
-        """The paths of all folders that this release reads, apart from adopted data."""
-        return {f"{self._location(name)}/{folder}" for name, table in self._tables.items() for folder in table.folders}
-
-    def partitions_changed_since(self, earlier: Release, table: Table) -> set[str] | None:
-        """The partitions of a table that were written after an earlier release, or None if that may be all of them."""
-        now, then = self._tables.get(table.name), earlier._tables.get(table.name)
-        if now is None or then is None or now.adopted != then.adopted:
-            return None
-        written = {_partition_value(folder) for folder in set(now.folders) ^ set(then.folders)}
-        return written | (set(now.retired_from_adopted) - set(then.retired_from_adopted))
+    def parts(self, table: Table) -> dict[str, str | None]:
+        """Names for what a table consists of, each with the partition that it concerns, or None for all."""
+        contents = self._tables.get(table.name, _Contents({}, None))
+        parts = {folder: _partition_value(folder) if table.partition else None for folder in contents.folders}
+        if contents.adopted:
+            parts |= {contents.adopted: None} | {f"without {value}": value for value in contents.retired_from_adopted}
+        return parts
 
     def read(self, table: Table | str, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or those of some partitions only. A declared table that was never written is empty."""
@@ -118,18 +111,19 @@ class Release:
         return f"{self.root}/{name.replace('.', '/')}"
 
     def _scan(self, name: str, contents: _Contents, wanted: set[str] | None) -> DataFrame:
-        folders = [folder for folder in contents.folders if wanted is None or _partition_value(folder) in wanted]
-        parts = []
-        if folders:
-            parts.append(self._read_folders(name, contents, folders))
+        by_location = defaultdict(list)
+        for folder in contents.folders:
+            if wanted is None or _partition_value(folder) in wanted:
+                lender, mark, rest = folder.rpartition("write=")
+                by_location[lender.rstrip("/") or self._location(name)].append(mark + rest)
+        parts = [self._read_folders(location, contents, folders) for location, folders in by_location.items()]
         if contents.adopted:
             parts.append(self._read_adopted(contents, wanted))
         if not parts:
             return empty_rows(self.spark, contents.columns)
         return reduce(DataFrame.union, [part.to(schema_of(contents.columns)) for part in parts])
 
-    def _read_folders(self, name: str, contents: _Contents, folders: list[str]) -> DataFrame:
-        location = self._location(name)
+    def _read_folders(self, location: str, contents: _Contents, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schema_of(contents.columns)).option("basePath", location)
         listing = {}
         if len(folders) > _FOLDERS_PER_LISTING_TASK:
@@ -181,6 +175,13 @@ class Draft(Release):
                 raise WriteConflict(f"{table.name} already has contents.")
             self._tables[table.name] = replace(contents, adopted=path)
 
+    def borrow(self, table: Table, lender: Release) -> None:
+        """:meth:`adopt` for a table of another warehouse."""
+        if contents := lender._tables.get(table.name):
+            location = lender._location(table.name)
+            folders = [f"{location}/{name}" if name.startswith("write=") else name for name in contents.folders]
+            self._tables[table.name] = replace(contents, folders=folders)
+
     def append(self, table: Table, rows: DataFrame, retiring: Collection = ()) -> int:
         """Add rows, after dropping the present contents of the ``retiring`` partitions. Returns the rows written."""
         written, count = self._write(table, rows)
@@ -199,17 +200,18 @@ class Draft(Release):
             self._tables[table.name] = _Contents(self._tables[table.name].schema, table.partition, written)
         return count
 
-    def applied_to(self, newest: dict) -> dict:
-        """The newest release file's contents with this draft's changes, unless they touch what another job changed."""
-        own = {"marks": self.marks, "tables": {name: asdict(contents) for name, contents in self._tables.items()}}
-        merged = {}
-        for section, entries in own.items():
-            base = self._base[section]
-            changed = {name: entry for name, entry in entries.items() if entry != base.get(name)}
-            if contested := [name for name in changed if newest[section].get(name) != base.get(name)]:
-                raise WriteConflict(f"Another job changed {', '.join(contested)} in {self.root} first.")
-            merged[section] = newest[section] | changed
-        return merged
+    def written(self, table: Table) -> DataFrame:
+        """The rows in the folders that this draft has added to a table."""
+        earlier = set(self._base["tables"].get(table.name, {}).get("folders", ()))
+        added = [folder for folder in self._tables[table.name].folders if folder not in earlier]
+        return self._scan(table.name, replace(self._tables[table.name], folders=added, adopted=None), None)
+
+    def document(self) -> dict:
+        """The contents of the release file that would publish this draft."""
+        return {"marks": self.marks, "tables": {name: asdict(contents) for name, contents in self._tables.items()}}
+
+    def has_changes(self) -> bool:
+        return self.document() != self._base
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
         self.declare(table)
@@ -219,7 +221,7 @@ class Draft(Release):
         path = f"{self._location(table.name)}/{folder}"
         rows = rows.selectExpr(*[f"CAST(`{name}` AS {kind.simpleString()})" for name, kind in table.columns.items()])
         if table.partition:
-            rows = _clustered(rows, table.partition)
+            rows = clustered(rows, table.partition)
         tally = Observation()
         rows.observe(tally, F.expr("count(*) AS rows")).write.parquet(path, partitionBy=table.partition)
         count = tally.get["rows"]
@@ -244,21 +246,9 @@ class Warehouse:
 
     def latest(self) -> Release:
         """The newest release; its number is 0 if nothing was ever published."""
-        return self.release(self._newest_number())
-
-    def release(self, number: int) -> Release:
-        """The warehouse as it was at an earlier publication."""
+        number = self._newest_number()
         return Release(self.spark, self.root, number, self._document(number))
 
-    def superseded_folders(self, keep: int) -> list[str]:
-        """The folders that none of the newest ``keep`` releases reads.
-
-        The library deletes no table data, since a reader may still be using it. This is for a retention job that does.
-        """
-        numbers = range(self._newest_number(), 0, -1)
-        needed = set().union(*(self.release(number).folders() for number in numbers[: max(keep, 1)]))
-        return sorted(set().union(*(self.release(number).folders() - needed for number in numbers[keep:])))
-
     def read(self, table: Table | str) -> DataFrame:
         """One table as last published. Use :meth:`latest` to read several consistently."""
         return self.latest().read(table)
@@ -268,19 +258,24 @@ class Warehouse:
         return Draft(self.spark, self.root, number, self._document(number))
 
     def publish(self, draft: Draft) -> None:
-        """Make the draft's changes visible, all at once."""
-        with _PUBLISHING:
-            number = self._newest_number()
-            text = json.dumps(draft.applied_to(self._document(number)))
-            if not self._files.create_text(self._release_file(number + 1), text):
-                raise WriteConflict(f"Another job published release {number + 1} of {self.root} at the same moment.")
+        """Make the draft's changes visible, all at once. A job that overlaps an earlier writer is refused."""
+        if not draft.has_changes():
+            return
+        if _WRITERS.get(self.root, draft) is not draft or self._newest_number() != draft.number:
+            raise WriteConflict(f"Another job is writing to {self.root}, or has done so since this one began.")
+        self._files.create_text(self._release_file(draft.number + 1), json.dumps(draft.document()))
 
     @contextmanager
     def changes(self) -> Iterator[Draft]:
         """A draft that is published when the ``with`` block ends without an error."""
         draft = self.draft()
-        yield draft
-        self.publish(draft)
+        is_first = _WRITERS.setdefault(self.root, draft) is draft
+        try:
+            yield draft
+            self.publish(draft)
+        finally:
+            if is_first:
+                del _WRITERS[self.root]
 
     def _release_file(self, number: int) -> str:
         return f"{self.root}/_releases/{number:010d}.json"

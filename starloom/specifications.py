@@ -18,7 +18,11 @@ def expand(statement: str, statements: Mapping[str, str]) -> str:
     return template.substitute({name: f"(\n{expand(statements[name], statements)})" for name in used})
 
 
+def templates() -> dict[str, str]:
+    return {path.stem: path.read_text() for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+
+
 def specifications() -> dict[str, str]:
     """Every statement, ready to run over views that are named like a dataset's tables."""
-    statements = {path.stem: path.read_text() for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    statements = templates()
     return {name: expand(statement, statements) for name, statement in statements.items()}

@@ -3,40 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.merge import possible_matches, upsert_rows
+from starloom.operators.merge import upsert_rows
+from starloom.plans.calendar import cover_usage
+from starloom.plans.facts import record_breakers
 from starloom.plans.load import STAR_SCHEMA
 from starloom.plans.quarantine import lookup_rejects, usage_row_rejects, write_rejects
 from starloom.plans.runs import Run
-from starloom.plans.usage import RESOLVED, VALID, Dimensions, newest_copies
+from starloom.plans.usage import RESOLVED, VALID, Dimensions
 from starloom.session import concurrently
 from starloom.sources.dataset import Dataset
 from starloom.sources.scratch import temporarily_materialized
 from starloom.sources.warehouse import Draft, Warehouse
 from starloom.streaming.sink import export_stream, start_stream
-from starloom.tables import FACT_USAGE, USAGE_FIELDS, Table
+from starloom.tables import FACT_USAGE, INT, USAGE_FIELDS, Table
 
-# Every streamed row that was its event's best when it came. The facts cannot serve as this memory: they lack the
-# business keys that break ties, and don't say whether they predate the stream.
-STREAMED_WINNERS = Table("state.streamed_usage", dict(USAGE_FIELDS, **FACT_USAGE.columns), "date_id")
+STREAMED_WINNERS = Table("state.streamed_event", dict(USAGE_FIELDS, date_id=INT), "date_id")
 
 
 def _merge_winners(draft: Draft, qualifying: DataFrame) -> None:
-    arrivals = qualifying.select(*STREAMED_WINNERS.columns)
-    rivals = possible_matches(draft, STREAMED_WINNERS, arrivals.select("usage_id").distinct(), ["usage_id"])
-    contest = rivals.withColumn("is_new", F.lit(False)).unionByName(arrivals.withColumn("is_new", F.lit(True)))
-    with temporarily_materialized(newest_copies(contest).where("is_new")) as winners:
+    with record_breakers(draft, qualifying, STREAMED_WINNERS) as winners:
         concurrently(
             draft.spark,
             lambda: upsert_rows(draft, FACT_USAGE, winners, ["usage_id"]),
-            lambda: draft.append(STREAMED_WINNERS, winners),
+            lambda: cover_usage(draft, winners),
         )
 
 
 def merge_usage_batch(draft: Draft, usage: DataFrame) -> None:
-    """Upsert the rows that beat all streamed copies of their event, and quarantine those that cannot load."""
+    """Upsert each event's best streamed copy, and quarantine the rows that cannot load."""
     dimensions = Dimensions.of_release(draft)
     faulty = usage_row_rejects(usage.where(f"NOT ({VALID})"), dimensions.features, null_durations=True)
     with temporarily_materialized(dimensions.attach_keys(usage.where(VALID))) as keyed:

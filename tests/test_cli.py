@@ -34,17 +34,39 @@ def test_the_flow_stops_at_a_failed_gate_and_resumes_there(spark, warehouse, tmp
     assert [main(["gate", warehouse.root, str(day(number))]) for number in (1, 2)] == [0, 1]
 
     drop(landing, 2, "admin", event_day=2)
-    assert main([*flow, "--lookback-days", "1"]) == 0
+    assert main([*flow, "--incremental"]) == 0
     log = rows_of(warehouse.read(FLOW_LOG), "batch_date", "staged_usage", "facts", "passed")
-    assert log == bag([(day(1), 1, 1, True), (day(2), 3, 3, True), (day(4), 1, 4, True)])
+    assert log == bag([(day(1), 1, 1, True), (day(2), 3, 3, True), (day(4), 4, 4, True)])
     assert rows_of(warehouse.read(tables.RUN_LOG), "batch_date") == bag([day(n)] for n in (1, 2, 2, 4))
 
-    for command in ("replay", "rekey", "rollup", "export-wide", "compact"):
+    drop(landing, 3, "outdated", event_day=3)
+    assert main([*flow, "--incremental"]) == 0
+    assert rows_of(warehouse.read(tables.DIM_USER), "role") == bag([["viewer"], ["admin"]])
+
+    for command in ("replay", "rekey", "rollup", "export-wide", "repair-history"):
         assert main([command, warehouse.root]) == 0
     assert main(["query", "usage_by_customer_type", warehouse.root, "--output", report]) == 0
-    assert spark.read.parquet(report).collect() == [("midsize", 4, 1)]
+    assert spark.read.parquet(report).collect() == [("midsize", 5, 1)]
 
 
 def test_a_missing_drop_fails_the_flow_before_any_load(warehouse, tmp_path, capsys):
     assert main(["flow", warehouse.root, str(tmp_path / "landing"), "eu", str(day(1))]) == 1
     assert "no routed files" in capsys.readouterr().err and warehouse.read(tables.RUN_LOG).isEmpty()
+
+
+def test_drift_is_quarantined_by_the_flow_and_stops_nothing(warehouse, tmp_path):
+    landing, catalogue = str(tmp_path / "landing"), tmp_path / "features.csv"
+    catalogue.write_text("h\nf1,Boards,Planning,\n")
+    drop(landing, 1, "viewer", event_day=1)
+    deliver(landing, "eu", day(1), "full/features.csv", "h\nf1,Renamed,Planning,\n")
+    assert main(["flow", warehouse.root, landing, "eu", str(day(1)), "--catalogue", str(catalogue)]) == 0
+    payload = '{"feature_id":"f1","name":"Renamed","category":"Planning","introduced_at":null}'
+    logged = rows_of(warehouse.read(tables.REJECTED_ROWS), "reject_reason", "record_payload")
+    assert logged == bag([("FEATURE_CHANGED", payload)])
+
+
+def test_the_crm_sheet_keeps_empty_text_apart_from_null(warehouse, tmp_path):
+    sheet = tmp_path / "crm.csv"
+    sheet.write_text(f'h\n{TENANT},"",,,,"",\n')
+    assert [main(["sync-crm", warehouse.root, str(sheet), *flag]) for flag in (["--strict"], [])] == [1, 0]
+    assert rows_of(warehouse.read(tables.STAGING_CUSTOMER), "customer_name", "country") == bag([("", None)])

@@ -6,7 +6,7 @@ from starloom.cli import dataset_queries
 from starloom.errors import NothingToLoad
 from tests.helpers import write_dataset
 
-FIXED_ROWS = dict(bootstrap_warehouse=13, check_constraints=9, check_star_schema=16, enrichment_coverage=1)
+FIXED_ROWS = dict(bootstrap_warehouse=13, check_constraints=9, check_star_schema=17, enrichment_coverage=1)
 
 
 def test_every_query_gives_no_rows_or_says_that_there_is_nothing_to_load(spark, tmp_path):

@@ -4,21 +4,24 @@ import hashlib
 import json
 import random
 import uuid
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.errors import IngestFailed
+from starloom.plans import ingest, landing_audit, triage
 from starloom.plans.ingest import INGEST_RUNS, Ingest, deliveries_of, ingest_folder, prepare_folders, restage
 from starloom.plans.landing_audit import archive_findings, write_ingest_manifests
+from starloom.plans.restore import restore_staging
 from starloom.sources.dataset import Dataset
-from starloom.sources.deliveries import FolderDeliveries
-from starloom.sources.landing import FEATURES, ROUTES, TENANTS, USAGE, USERS, VERBATIM_ROUTES, read_objects
+from starloom.sources.landing import FEATURES, ROUTES, TENANTS, USAGE, USERS, VERBATIM_ROUTES
 from starloom.sources.literals import literal_rows
-from starloom.sources.strict_csv import read_lines, records_of_lines, records_of_texts, with_fields
+from starloom.sources.stores import FileStore, TableStore
+from starloom.sources.strict_csv import records_of_texts, with_fields
 from starloom.tables import TEXT
-from tests.helpers import at, bag, day, deliver, rows_of, settings, uid
+from tests.helpers import at, bag, day, deliver, rows_of, uid
 
 
 def usage_csv(*durations):
@@ -29,8 +32,26 @@ def tenants_csv(*names):
     return "header\r\n" + "".join(f"{uid('t').upper()},{name},,,\r\n" for name in names)
 
 
-def manifests(warehouse):
-    return [json.loads(path.read_text()) for path in sorted(Path(warehouse.root).glob("manifests/*/*/*/part-*"))]
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def manifests(root):
+    return [json.loads(path.read_text()) for path in sorted(Path(root).glob("*/manifests/batch_date=*/run_id=*.json"))]
+
+
+def record(root, number, files, run="run", archived=None):
+    """Write a manifest of site ``a`` for contents by path, and put ``archived`` contents into that run's archive."""
+    entries = [
+        dict(s3_key=f"a/incoming/batch_date={day(number)}/{path}", relative_path=path, sha256=sha256(content))
+        for path, content in files.items()
+    ]
+    objects = {f"a/manifests/batch_date={day(number)}/run_id={run}.json": json.dumps(dict(files=entries), indent=2)}
+    for path, content in (archived or {}).items():
+        objects[f"a/archive/batch_date={day(number)}/run_id={run}/{path}"] = content
+    for key, content in objects.items():
+        Path(root, key).parent.mkdir(parents=True, exist_ok=True)
+        Path(root, key).write_bytes(content.encode())
 
 
 @pytest.fixture
@@ -45,8 +66,10 @@ def test_values_survive_and_the_manifest_describes_the_files(warehouse, root):
     assert rows_of(ingest_folder(warehouse, root, "site 1", day(1)), "status", "rows_loaded") == bag([("loaded", 4)])
     staged = rows_of(warehouse.read(TENANTS.table), "tenant_id", "name")
     assert staged == bag((uid("t"), name) for name in [None, "", ' a "b", \\', "x\r\n\ny"])
+    ignored = warehouse.read(ingest.INGESTED_FILES).where("status = 'ignored'").collect()
+    assert [Path(file.object_key).name for file in ignored] == ["support_tickets.csv"]
 
-    (manifest,) = manifests(warehouse)
+    (manifest,) = manifests(root)
     (entry,) = manifest["files"]
     assert (manifest["status"], manifest["incoming_prefix"]) == ("success", "site 1/incoming/batch_date=2026-03-01/")
     assert manifest["started_at"] <= manifest["finished_at"] and uuid.UUID(manifest["run_id"]).version
@@ -72,12 +95,12 @@ def test_a_malformed_file_fails_its_folder_until_it_is_corrected(warehouse, root
     with pytest.raises(IngestFailed, match="full/users.csv is malformed at record 2"):
         ingest_folder(warehouse, root, "a", day(1))
     assert [warehouse.read(route.table).count() for route in ROUTES] == [1, 0, 0, 0]
-    assert not manifests(warehouse)
+    assert not manifests(root)
 
     deliver(root, "a", day(1), USERS.path, "h\n,,,,,\n")
     ingest_folder(warehouse, root, "a", day(1))
     assert [warehouse.read(route.table).count() for route in ROUTES] == [1, 0, 1, 1]
-    assert [len(manifest["files"]) for manifest in manifests(warehouse)] == [3]
+    assert [len(manifest["files"]) for manifest in manifests(root)] == [3]
     assert rows_of(warehouse.read(INGEST_RUNS), "status") == bag([["failed"], ["success"]])
 
 
@@ -104,34 +127,79 @@ def test_a_retry_replaces_unrecorded_rows_and_a_redelivery_adds_to_recorded_ones
     crash_before_manifest()
     deliver(root, "a", day(1), USAGE.path, usage_csv(3))
     ingest_folder(warehouse, root, "a", day(1))
-    assert durations() == [1, 1, 3] and len(manifests(warehouse)) == 2
+    assert durations() == [1, 1, 3] and len(manifests(root)) == 2
 
 
-def test_manifests_in_the_landing_area_are_honoured_and_audited(spark, warehouse, root):
-    content = usage_csv(1)
+def test_a_recorded_file_of_40_mb_is_skipped_without_being_parsed(warehouse, root, monkeypatch):
+    parsed, parse = [], triage.parsed_records
+    monkeypatch.setattr(triage, "parsed_records", lambda *args: parsed.append(parse(*args).count()) or parse(*args))
+    content = usage_csv(1) + usage_csv(2).removeprefix("header\n") * 650_000
     deliver(root, "a", day(1), USAGE.path, content)
-    entry = dict(
-        s3_key=f"a/incoming/batch_date={day(1)}/{USAGE.path}",
-        relative_path=USAGE.path,
-        sha256=hashlib.sha256(content.encode()).hexdigest(),
-    )
-    manifest = Path(root, f"a/manifests/batch_date={day(1)}/run_id={uid('run')}.json")
-    manifest.parent.mkdir(parents=True)
-    manifest.write_text(json.dumps(dict(files=[entry]), indent=2))
-    assert rows_of(ingest_folder(warehouse, root, "a", day(1)), "status") == bag([["skipped"]])
-    assert rows_of(archive_findings(read_objects(spark, root)), "status") == bag([["not_moved"]])
-
-
-def test_splitting_a_file_between_tasks_finds_the_same_records(spark, tmp_path):
+    record(root, 1, {USAGE.path: content})
+    assert rows_of(ingest_folder(warehouse, root, "a", day(1)), "status") == bag([["skipped"]]) and parsed == [0]
+
+
+def test_the_audits_read_a_real_landing_area_with_its_empty_files_and_our_own_manifests(spark, warehouse, root):
+    listed = {USERS.path: "", TENANTS.path: "h", FEATURES.path: "h"}
+    record(root, 1, listed, archived={USERS.path: "", TENANTS.path: "x"})
+    deliver(root, "a", day(2), USAGE.path, usage_csv(1))
+    ingest_folder(warehouse, root, "a", day(2))
+    deliver(root, "a", day(3), USERS.path, "")
+    expected = {USERS.path: "ok", TENANTS.path: "damaged", FEATURES.path: "lost", USAGE.path: "not_moved"}
+    assert rows_of(archive_findings(FileStore(spark, root)), "relative_path", "status") == bag(expected.items())
+    assert rows_of(landing_audit.unprocessed_files(spark, root), "sha256", "reason") == bag([(sha256(""), "new")])
+    assert rows_of(landing_audit.validate_csv_files(spark, root), "records") == bag([[0], [1]])
+    assert rows_of(landing_audit.route_batch_files(spark, root), "size_bytes") == bag([[0], [len(usage_csv(1))]])
+
+
+@pytest.mark.parametrize("longest_record", [10_000, 60])
+def test_files_in_tiny_blocks_read_like_whole_texts(spark, tmp_path, monkeypatch, longest_record):
+    monkeypatch.setattr("starloom.sources.stores.BLOCK_BYTES", 23)
+    monkeypatch.setattr("starloom.sources.stores._BLOCKS_PER_TASK", 200)
+    monkeypatch.setattr("starloom.sources.strict_csv.MAX_RECORD_BYTES", longest_record)
     chance = random.Random(5)
-    pieces = ["a", "é", ",", '"', '""', "\n", "\r\n", "b\rc", "x" * 40]
-    files = {tmp_path / f"{n}.csv": "".join(chance.choices(pieces, k=chance.randint(1, 90))) for n in range(40)}
-    for path, content in files.items():
-        path.write_bytes(content.encode())
-    texts = literal_rows(spark, [(f"file:{path}", text) for path, text in files.items()], dict(file=TEXT, content=TEXT))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0"}):
-        split = records_of_lines(read_lines(spark, [str(tmp_path)]), {"file": F.col("path")})
-    assert rows_of(with_fields(split, 4)) == rows_of(with_fields(records_of_texts(texts), 4))
+    pieces = ["a", "é", ",", '"', '""', "\n", "\r\n", "\r", "x" * 40]
+    texts = ["", "h\n,,,1\r", *("".join(chance.choices(pieces, k=chance.randint(1, 90))) for _ in range(60))]
+    table = literal_rows(spark, [(f"s/{n}", text) for n, text in enumerate(texts)], dict(object_key=TEXT, content=TEXT))
+    store = FileStore(spark, str(tmp_path))
+    store.write(table)
+    with ExitStack() as scratch:
+        files, cells = (each.objects(F.lit(True), scratch) for each in (store, TableStore(table, "table")))
+        assert rows_of(files.measures) == rows_of(cells.measures)
+        in_blocks, whole = (each.records(table.select("object_key")) for each in (files, cells))
+        assert rows_of(with_fields(in_blocks, 4)) == rows_of(with_fields(whole, 4))
+        assert in_blocks.selectExpr("max(octet_length(record))").first()[0] <= longest_record + 2
+
+
+def test_an_open_quote_in_the_header_leaves_the_earlier_snapshot(warehouse, root):
+    deliver(root, "a", day(1), TENANTS.path, tenants_csv("first"))
+    deliver(root, "a", day(2), TENANTS.path, '"' + tenants_csv("second"))
+    ingest_folder(warehouse, root, "a", day(1))
+    with pytest.raises(IngestFailed, match="broken header"):
+        ingest_folder(warehouse, root, "a", day(2))
+    assert rows_of(warehouse.read(TENANTS.table), "name") == bag([["first"]])
+
+
+def test_staging_is_restored_from_what_still_matches_and_the_ingest_carries_on(spark, warehouse, root):
+    first = {TENANTS.path: tenants_csv("old"), USAGE.path: usage_csv(1, 1), USERS.path: "h\nbad"}
+    record(root, 1, first, archived=first)
+    record(root, 1, {USAGE.path: first[USAGE.path]}, run="twice", archived=first)
+    record(root, 2, {TENANTS.path: tenants_csv("lost"), USAGE.path: usage_csv(2)}, archived={TENANTS.path: "x"})
+    deliver(root, "a", day(2), USAGE.path, usage_csv(2))
+    for _ in range(2):
+        report = restore_staging(warehouse, FileStore(spark, root)).orderBy("manifest_key", "position")
+        assert report.select("source", "status", "rows_staged").collect() == [
+            ("archive", "restored", 1),
+            ("archive", "superseded", 0),
+            ("archive", "invalid", 0),
+            ("archive", "restored", 2),
+            (None, "unrecoverable", 0),
+            ("incoming", "restored", 1),
+        ]
+    deliver(root, "a", day(3), TENANTS.path, tenants_csv("new"))
+    ingest_folder(warehouse, root, "a", day(3))
+    assert rows_of(warehouse.read(TENANTS.table), "name") == bag([["new"]])
+    assert rows_of(warehouse.read(USAGE.table), "duration_sec") == bag([[1], [1], [2]])
 
 
 def test_a_field_of_megabytes_is_read_whole(spark):
@@ -141,21 +209,24 @@ def test_a_field_of_megabytes_is_read_whole(spark):
     assert with_fields(records, 2).collect() == [(1, "1", value, 2)]
 
 
-def test_large_files_and_folders_of_parts_load_once(spark, warehouse, root):
-    deliver(root, "a+b", day(1), USAGE.path, usage_csv(*range(100)) + ',,,"two\nlines",,100')
-    deliver(root, "a+b", day(2), f"{USAGE.path}/part-0.csv", usage_csv(*range(101, 150)))
-    deliver(root, "a+b", day(2), f"{USAGE.path}/part-1.csv", usage_csv(150))
+def test_large_files_and_folders_of_parts_load_once_with_true_checksums(warehouse, root, monkeypatch):
+    large = usage_csv(*range(100)) + ',,,"two\nlines",,100'
+    parts = {"part-0.csv": usage_csv(*range(101, 150)), "part-1.csv": usage_csv(150)}
+    deliver(root, "a+b", day(1), USAGE.path, large)
+    for name, content in (parts | {"_SUCCESS": ""}).items():
+        deliver(root, "a+b", day(2), f"{USAGE.path}/{name}", content)
 
-    def ingest(split_bytes):
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-            deliveries = FolderDeliveries(spark, root, [("a+b", day(1)), ("a+b", day(2))], whole_file_bytes=1000)
-            prepared = Ingest(warehouse, deliveries).prepare()
-            prepared.commit()
-            return prepared.files
+    def ingest_in_blocks(size):
+        monkeypatch.setattr("starloom.sources.stores.BLOCK_BYTES", size)
+        prepared = prepare_folders(warehouse, root, [("a+b", day(1)), ("a+b", day(2))])
+        prepared.commit()
+        return prepared.files
 
-    loaded = rows_of(ingest("3000"), "status", "rows_loaded", "rows_loaded_estimate")
+    loaded = rows_of(ingest_in_blocks(300), "status", "rows_loaded", "rows_loaded_estimate")
     assert loaded == bag([("loaded", 101, 102), ("loaded", 50, 50)])
-    assert rows_of(ingest("1m"), "status") == bag([["skipped"]] * 2)
+    checksums = [sha256(large), sha256("".join(sorted(map(sha256, parts.values()))))]
+    assert [manifest["files"][0]["sha256"] for manifest in manifests(root)] == checksums
+    assert rows_of(ingest_in_blocks(2**20), "status") == bag([["skipped"]] * 2)
     staged = warehouse.read(USAGE.table)
     assert rows_of(staged, "duration_sec") == bag([n] for n in range(151))
     assert rows_of(staged, "feature_id", "used_at").keys() == {("f1", at(1)), ("two\nlines", None)}
@@ -170,7 +241,7 @@ def test_repeating_an_ingest_of_all_sites_changes_no_staging(spark, warehouse, a
     def staging():
         job(warehouse, deliveries_of(Dataset(spark, awkward_dir)))
         tables = [rows_of(warehouse.read(route.table), "site", "batch_date", *route.fields) for route in ROUTES]
-        return tables, manifests(warehouse)
+        return tables, manifests(f"{warehouse.root}/landing")
 
     first = staging()
     assert all(first[0]) and staging() == first
@@ -193,4 +264,4 @@ def test_a_call_over_several_folders_loads_only_the_unfinished_ones(warehouse, r
     ingest_folder(warehouse, root, "a", day(1))
     report = prepare_folders(warehouse, root, [("a", day(1)), ("a", day(2))]).commit()
     assert rows_of(report, "batch_date", "status") == bag([(day(1), "skipped"), (day(2), "loaded")])
-    assert rows_of(warehouse.read(USAGE.table), "duration_sec") == bag([[1], [2]]) and len(manifests(warehouse)) == 2
+    assert rows_of(warehouse.read(USAGE.table), "duration_sec") == bag([[1], [2]]) and len(manifests(root)) == 2

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import tables
-from starloom.errors import GateFailed, OutOfOrderChange, UnreadableValues, WriteConflict
+from starloom.errors import ConstraintViolation, GateFailed, OutOfOrderChange, UnreadableValues, WriteConflict
+from starloom.operators.intervals import history_problems, point_in_time_join
 from starloom.plans import quarantine
 from starloom.plans.backfill import backfill
 from starloom.plans.calendar import extend_calendar
@@ -17,12 +18,15 @@ from starloom.plans.facts import recover_quarantined, repair_user_keys, write_fa
 from starloom.plans.features import seed_feature_dimension, write_catalogue
 from starloom.plans.gate import require_batch
 from starloom.plans.load import STAR_SCHEMA, Load, Staged, described_facts, newest_load
-from starloom.plans.marts import DAILY_ROLLUP, WIDE_USAGE, refresh_rollup, write_wide_usage
+from starloom.plans.marts import DAILY_ROLLUP, refresh_rollup, write_wide_usage
+from starloom.plans.repair import repair_history
 from starloom.plans.runs import Run, logged
 from starloom.plans.tenants import upsert_enriched_tenants, upsert_tenants
 from starloom.plans.usage import Dimensions
 from starloom.plans.users import merge_user_versions, write_user_versions
+from starloom.reports.operations import check_star_schema
 from starloom.sources.dataset import Dataset
+from starloom.sources.run_log import run_log
 from tests.helpers import at, bag, day, frame, rows_of, uid
 
 
@@ -47,7 +51,7 @@ def test_a_failed_load_leaves_only_its_log_entry_and_a_rerun_changes_no_business
     before = business_data(warehouse)
     with pytest.raises(RehearsedFailure):
         InterruptedLoad(load.staged, load.batch_date).run(warehouse)
-    (failed,) = warehouse.read(tables.RUN_LOG).collect()
+    (failed,) = run_log(warehouse.latest()).collect()
     assert failed.status == "failed" and "on purpose" in failed.comment and failed.finished_at > failed.started_at
     assert business_data(warehouse) == before
     assert warehouse.read(tables.REJECTED_ROWS).isEmpty() and warehouse.read(tables.AUDIT_CHECKS).isEmpty()
@@ -68,8 +72,8 @@ def test_a_failed_load_leaves_only_its_log_entry_and_a_rerun_changes_no_business
 
 def test_a_run_is_visible_as_running_and_an_empty_warehouse_fails_the_gate(warehouse):
     with logged(warehouse, Run("demo", day(1))):
-        assert rows_of(warehouse.read(tables.RUN_LOG), "status", "finished_at") == bag([("running", None)])
-    assert rows_of(warehouse.read(tables.RUN_LOG), "status") == bag([["success"]])
+        assert rows_of(run_log(warehouse.latest()), "status", "finished_at") == bag([("running", None)])
+    assert rows_of(run_log(warehouse.latest()), "status") == bag([["success"]])
     with pytest.raises(GateFailed, match="no_tenants"):
         require_batch(warehouse.latest(), day(1))
 
@@ -188,7 +192,7 @@ def test_merging_all_batches_at_once_equals_merging_them_in_turn(data, stored):
         with in_turn.changes() as draft:
             batch = data.batch("feature_usage", day(number))
             upserted[day(number)] = write_facts(draft, Dimensions.of_release(draft).qualifying(batch))
-    assert in_turn.latest().partitions_changed_since(before, tables.FACT_USAGE) == set()
+    assert in_turn.latest().parts(tables.FACT_USAGE) == before.parts(tables.FACT_USAGE)
     with stored.changes() as draft:
         write_fact_batches(draft, data["feature_usage"], Run("demo"))
     assert rows_of(stored.read(tables.FACT_USAGE)) == rows_of(in_turn.read(tables.FACT_USAGE))
@@ -209,6 +213,7 @@ def test_a_replay_adds_its_facts_once_and_keeps_the_quarantine(data, stored):
         recovered = rows_of(recover_quarantined(draft, draft.read(tables.REJECTED_ROWS)))
         assert recovered and recover_quarantined(draft, draft.read(tables.REJECTED_ROWS)).isEmpty()
     assert rows_of(stored.read(tables.FACT_USAGE)) == rows_of(data["fact_usage"]) + recovered
+    assert {(date_id,) for *_, date_id, _, _ in recovered} <= rows_of(stored.read(tables.DIM_DATE), "date_id").keys()
     assert rows_of(stored.read(tables.REJECTED_ROWS)) == rows_of(data["rejected_rows"])
 
 
@@ -228,9 +233,65 @@ def test_the_rollup_follows_the_facts_and_leaves_other_days_alone(data, stored):
     assert rows_of(stored.read(DAILY_ROLLUP)) == rows_of(recounted)
 
 
-def test_the_wide_table_is_replaced_and_filed_by_day(data, stored):
-    for _ in range(2):
-        with stored.changes() as draft:
-            write_wide_usage(draft)
-    wide = stored.read(WIDE_USAGE)
+def test_the_wide_table_is_replaced_and_filed_by_day_for_any_reader(spark, data, stored):
+    (folder,) = {write_wide_usage(stored.latest()) for _ in range(2)}
+    wide = spark.read.parquet(folder)
     assert wide.count() == data["fact_usage"].count() and all("/date_id=" in path for path in wide.inputFiles())
+
+
+def test_overlapping_runs_do_not_fail_each_other(warehouse):
+    with logged(warehouse, Run("first", day(1))) as draft:
+        extend_calendar(draft, day(1), day(2))
+        with logged(warehouse, Run("second", day(1))):
+            pass
+    assert rows_of(run_log(warehouse.latest()), "status") == bag([["success"]] * 2)
+
+
+def test_incremental_loads_skip_old_deliveries_and_end_where_full_loads_end(data):
+    full, incremental = data.trial_warehouse("dim_feature"), data.trial_warehouse("dim_feature")
+    # The usage of day 41 comes after that of day 44.
+    for date, delivered in [(day(40), [day(40), day(44)]), (day(41), [day(41)]), (day(44), [])]:
+        usage = data["feature_usage"].where(F.col("batch_date").isin(delivered))
+        for warehouse in (full, incremental):
+            with warehouse.changes() as draft:
+                draft.append(tables.STAGING_USAGE, usage.selectExpr("*", "NULL AS site", "NULL AS run_id"))
+            staged = replace(Staged.of_dataset(data, date), usage=warehouse.read(tables.STAGING_USAGE))
+            run = Load(staged, date, incremental=warehouse is incremental).run(warehouse)
+        read = incremental.read(tables.AUDIT_CHECKS).where("object_name = 'staging.feature_usage'")
+        assert read.where(F.col("run_id") == run.run_id).first().metric_value == usage.count()
+        assert rows_of(described_facts(incremental.latest())) == rows_of(described_facts(full.latest()))
+
+
+def test_a_load_that_breaks_a_constraint_publishes_nothing_and_the_audit_sees_missing_days(spark, data, stored):
+    class WithoutCalendar(Load):
+        def write_calendar(self, draft, first, last):
+            super().write_calendar(draft, first, first)
+
+    load, before = newest_load(data), business_data(stored)
+    with pytest.raises(ConstraintViolation):
+        WithoutCalendar(load.staged, load.batch_date).run(stored)
+    (refused,) = run_log(stored.latest()).collect()
+    assert refused.status == "failed" and "fact_feature_usage.date_fk" in refused.comment
+    assert business_data(stored) == before and stored.read(tables.AUDIT_CHECKS).isEmpty()
+    violations = dict(check_star_schema(spark, stored.root).select("check_name", "violations").collect())
+    assert violations["fact_usage known day"] == data["fact_usage"].count()
+    assert violations["dim_date unique date"] == violations["audit_checks known run"] == 0
+
+
+def test_a_repair_keeps_every_answer_and_every_fact_and_a_second_changes_nothing(spark, data, stored):
+    days = data["dim_user"].select("user_id", F.explode(F.lit([day(n) for n in range(-5, 60)])).alias("day"))
+
+    def answers(versions):
+        found = point_in_time_join(days, versions, "user_id", "user_sk", F.col("day"))
+        return rows_of(found, *days.columns, "scd_hash")
+
+    repaired = repair_history(stored)
+    versions, once = stored.read(tables.DIM_USER), business_data(stored)
+    assert answers(versions) == answers(data["dim_user"])
+    assert history_problems(versions, "user_id").where("problem NOT IN ('gap', 'no_current')").isEmpty()
+    new_keys = [row.user_sk for row in repaired.where("user_sk <> stored_sk").collect()]
+    old_keys = {row.user_sk for name in ("dim_user", "fact_usage") for row in data[name].collect()}
+    assert new_keys and len(set(new_keys) - old_keys) == len(new_keys)
+    assert rows_of(stored.read(tables.FACT_USAGE).drop("user_sk")) == rows_of(data["fact_usage"].drop("user_sk"))
+    repair_history(stored)
+    assert business_data(stored) == once

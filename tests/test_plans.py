@@ -5,14 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import ranking
 from starloom.operators.joins import lookup
+from starloom.operators.similarity import within_one_edit
 from starloom.plans.first_load import first_load_usage_by_customer_type
+from starloom.plans.quarantine import daily_account_rejects
 from starloom.plans.usage import Dimensions, dedup_usage
 from starloom.plans.users import detect_user_changes
 from starloom.reports.customers import usage_by_customer_type
 from starloom.reports.operations import run_history, usage_by_day
 from starloom.reports.users import user_history
-from tests.helpers import executed_plan, settings
+from tests.helpers import day, executed_plan, frame, settings, uid
 
 # Makes kilobytes behave like gigabytes: nothing can be broadcast, and a small partition already counts as skewed.
 AS_IF_LARGE = {
@@ -85,3 +88,37 @@ def test_scans_read_only_the_columns_and_batches_needed(spark, awkward_dir):
 def test_reports_come_sorted(spark, awkward_dir, report, order):
     rows = report(spark, awkward_dir).collect()
     assert len(rows) > 1 and rows == sorted(rows, key=order)
+
+
+def shuffled(result, metric):
+    """The sum of a metric over all shuffles of a result that has been collected."""
+
+    def total(node):
+        if node.nodeName() == "AdaptiveSparkPlan" or node.nodeName().endswith("QueryStage"):
+            return total(node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(index)) for index in range(node.children().size()))
+
+    return total(result._jdf.queryExecution().executedPlan())
+
+
+def test_millions_of_identical_rows_in_a_tiny_file_are_ranked_in_slices(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("'event' AS key", "1 AS value").write.parquet(str(tmp_path / "storm"))
+    ranks = ranking.losing_copies(spark.read.parquet(str(tmp_path / "storm")), ["key"])
+    per_task = ranks.select(F.spark_partition_id().alias("task"), "rn").groupBy("task").agg(F.count("*"), F.sum("rn"))
+    _, rows, sums = zip(*per_task.collect(), strict=True)
+    assert (sum(rows), sum(sums)) == (2_999_999, sum(range(2, 3_000_001))) and max(rows) < 1_500_000
+
+
+def test_a_long_name_is_not_shuffled_with_each_of_its_deletions(spark):
+    name = "".join(uid(number) for number in range(280))
+    left, right = (frame(spark, "dim_tenant", dict(name=text, plan=text)) for text in (name, name[1:]))
+    pairs = within_one_edit(left, "name", right, "plan")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert pairs.collect() == [(name, name[1:], 1)] and 0 < shuffled(pairs, "dataSize") < 5_000_000
+
+
+def test_a_backfill_shuffles_the_crm_sheet_once_however_many_days_it_covers(spark):
+    sheet = frame(spark, "crm_customers", *[dict(tenant_id=uid(number % 90)) for number in range(100)])
+    rejects = daily_account_rejects(sheet, frame(spark, "tenant_exports"), [day(number) for number in range(50)])
+    assert len(rejects.collect()) == 50 * 110 and shuffled(rejects, "shuffleRecordsWritten") <= 200

@@ -11,16 +11,17 @@ from starloom import tables
 from starloom.plans.ingest import INGEST_RUNS
 from starloom.plans.load import STAR_SCHEMA
 from starloom.sources.dataset import COLUMNS, Dataset
-from starloom.sources.landing import USAGE
+from starloom.sources.landing import USAGE, USERS
+from starloom.sources.scratch import shared_folder
 from starloom.specifications import specifications
-from starloom.streaming.facts import start_fact_upsert
+from starloom.streaming.facts import STREAMED_WINNERS, start_fact_upsert
 from starloom.streaming.hourly import HOURLY_USAGE, start_hourly_usage
 from starloom.streaming.quality import USAGE_QUALITY, start_usage_quality
 from starloom.streaming.sink import arriving_files, export_stream, start_stream
 from starloom.streaming.staging import start_landing_ingest, start_usage_staging
 from starloom.streaming.users import USER_HISTORY, revise_history, start_user_history
 from starloom.tables import Table
-from tests.helpers import assert_same_rows, bag, day, deliver, rows_of, run_sql
+from tests.helpers import assert_same_rows, bag, day, deliver, frame, rows_of, run_sql
 
 STATEMENTS = specifications()
 
@@ -56,6 +57,9 @@ def test_staging_gets_every_row_once(streamed):
 
 def test_facts_end_as_the_newest_copies_and_the_rest_is_quarantined(streamed, awkward_dir):
     warehouse = streamed(start_fact_upsert, "feature_usage", tables.FACT_USAGE, STATEMENTS["stream_fact_upsert"])
+    remembered = warehouse.read(STREAMED_WINNERS)
+    assert max(rows_of(remembered, "usage_id").values()) == 1
+    assert remembered.join(warehouse.read(tables.DIM_DATE), "date_id", "left_anti").isEmpty()
     _, fates = run_sql(awkward_dir, STATEMENTS["reconcile_usage"])
     rejects = warehouse.read(tables.REJECTED_ROWS)
     fates_by_reason = {"INVALID": {"invalid"}, "FK_": {"unknown_tenant", "unknown_feature", "no_user_version"}}
@@ -126,3 +130,26 @@ def test_the_landing_stream_ingests_new_folders_and_outlives_a_malformed_one(war
         start_landing_ingest(warehouse, root).awaitTermination()
     assert rows_of(warehouse.read(USAGE.table), "site", "duration_sec") == bag([("a", 1), ("b", 2), ("a", 3)])
     assert rows_of(warehouse.read(INGEST_RUNS), "status") == {("success",): 3, ("failed",): 1}
+
+
+def test_the_landing_stream_takes_empty_and_later_files_and_keeps_no_scratch(spark, warehouse, tmp_path):
+    root, scratch = str(tmp_path / "landing"), Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    for number, route, content, users in [(1, USERS, "h\n,,,,,", 1), (2, USERS, "", 0), (2, USAGE, "h\n,,,,,1", 0)]:
+        deliver(root, "a %", day(number), route.path, content)
+        start_landing_ingest(warehouse, root).awaitTermination()
+        assert warehouse.read(USERS.table).count() == users
+    assert warehouse.read(USAGE.table).count() == 1 and warehouse.read(INGEST_RUNS).count() == 3
+    assert set(scratch.iterdir()) == before
+
+
+def test_user_history_rewrites_only_the_days_whose_versions_change(spark, warehouse):
+    def revise(number, **roles):
+        rows = [dict(user_id=user, role=role, batch_date=day(number)) for user, role in roles.items()]
+        with warehouse.changes() as draft:
+            revise_history(draft, frame(spark, "user_exports", *rows))
+            return rows_of(draft.written(USER_HISTORY), "user_id", "valid_from")
+
+    revise(1, a="viewer")
+    assert revise(2, a="viewer", b="viewer") == bag([("b", day(2))])
+    assert revise(3, a="viewer", b="admin") == bag([("b", day(2)), ("b", day(3))])

@@ -7,9 +7,11 @@ import pytest
 
 from starloom.errors import SizeLimitExceeded, WriteConflict
 from starloom.operators.merge import upsert_rows
-from starloom.plans.maintenance import compact, create_tables
+from starloom.plans.maintenance import create_tables
+from starloom.plans.progress import take_changed_partitions
 from starloom.sources.literals import collect_small, literal_rows
 from starloom.sources.scratch import shared_folder, temporarily_materialized
+from starloom.sources.warehouse import Warehouse
 from starloom.tables import BIGINT, CORE_TABLES, INT, TEXT, Table
 from tests.helpers import bag, rows_of
 
@@ -34,26 +36,20 @@ def test_a_failed_draft_shows_nothing_and_a_release_never_changes(warehouse):
     assert warehouse.read(EVENTS).isEmpty()
     with warehouse.changes() as draft:
         draft.replace(NOTES, draft.read(NOTES).selectExpr("note || '!' AS note"))
-    assert rows_of(first.read(NOTES)) == rows_of(warehouse.release(1).read(NOTES)) == bag([["first"]])
+    assert rows_of(first.read(NOTES)) == bag([["first"]])
     assert rows_of(warehouse.read("demo.notes")) == bag([["first!"]])
 
 
-def test_overlapping_writers_of_different_tables_both_publish(warehouse):
-    with warehouse.changes() as slow:
-        slow.append(NOTES, rows(slow, NOTES, ["slow"]))
-        with warehouse.changes() as fast:
-            fast.append(EVENTS, rows(fast, EVENTS, *STORED))
-            fast.marks["position"] = 3
-    assert (rows_of(warehouse.read(NOTES)), rows_of(warehouse.read(EVENTS))) == (bag([["slow"]]), bag(STORED))
-    assert warehouse.latest().marks == {"position": 3}
-
-
-def test_a_second_writer_of_the_same_table_is_refused(warehouse):
-    with pytest.raises(WriteConflict), warehouse.changes() as slow:
-        slow.append(NOTES, rows(slow, NOTES, ["slow"]))
-        with warehouse.changes() as fast:
-            fast.append(NOTES, rows(fast, NOTES, ["fast"]))
-    assert rows_of(warehouse.read(NOTES)) == bag([["fast"]])
+def test_a_second_writer_is_refused_and_cannot_fail_the_first(warehouse):
+    outdated = warehouse.draft()
+    with warehouse.changes() as first:
+        first.append(NOTES, rows(first, NOTES, ["first"]))
+        with pytest.raises(WriteConflict), warehouse.changes() as second:
+            second.append(NOTES, rows(second, NOTES, ["second"]))
+    outdated.marks["position"] = 3
+    with pytest.raises(WriteConflict):
+        warehouse.publish(outdated)
+    assert rows_of(warehouse.read(NOTES)) == bag([["first"]])
 
 
 def test_columns_can_be_added_but_not_retyped_or_wiped(warehouse):
@@ -85,20 +81,20 @@ def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(warehouse, monke
         monkeypatch.setattr("starloom.operators.merge.SIZE_RATIO", 0)
     with warehouse.changes() as draft:
         draft.append(EVENTS, rows(draft, EVENTS, *STORED))
-    before = warehouse.latest().folders()
+        take_changed_partitions(draft, EVENTS, "demo")
+    before = set(warehouse.latest().parts(EVENTS))
     incoming = [("a", 9, "moved"), ("c", 2, "x"), ("e", 3, "new")]
     with warehouse.changes() as draft:
         assert upsert_rows(draft, EVENTS, rows(draft, EVENTS, *incoming), ["key"]) == 3
-    after = warehouse.latest().folders()
-    assert warehouse.latest().partitions_changed_since(warehouse.release(1), EVENTS) == {"1", "3", "9"}
+    after = set(warehouse.latest().parts(EVENTS))
+    assert take_changed_partitions(warehouse.draft(), EVENTS, "demo") == {"1", "3", "9"}
     assert rows_of(warehouse.read(EVENTS)) == bag([*incoming, ("b", 1, None), ("d", 3, "x")])
     assert [Path(folder).name for folder in before - after] == ["day=1"]
-    assert warehouse.superseded_folders(keep=1) == sorted(before - after) and not warehouse.superseded_folders(keep=2)
 
     with warehouse.changes() as draft:
         repeated = rows(draft, EVENTS, *incoming, ("b", 1, None))
         assert upsert_rows(draft, EVENTS, repeated, ["key"]) == 4
-    assert warehouse.latest().folders() == after
+    assert set(warehouse.latest().parts(EVENTS)) == after
 
 
 def test_adopted_data_is_superseded_without_being_touched(spark, warehouse, tmp_path):
@@ -114,21 +110,21 @@ def test_adopted_data_is_superseded_without_being_touched(spark, warehouse, tmp_
     assert rows_of(spark.read.parquet(source)) == bag(STORED)
 
     with warehouse.changes() as draft:
+        assert take_changed_partitions(draft, EVENTS, "demo") is None
         upsert_rows(draft, EVENTS, rows(draft, EVENTS, ("d", 4, "leaves day 3 empty")), ["key"])
-        assert draft.partitions_changed_since(warehouse.latest(), EVENTS) == {"3", "4"}
+        assert take_changed_partitions(draft, EVENTS, "demo") == {"3", "4"}
 
 
-def test_compaction_merges_scattered_partitions_only(warehouse):
+def test_a_borrowed_table_is_read_in_place_and_changed_only_for_the_borrower(spark, warehouse):
     with warehouse.changes() as draft:
-        for row in STORED:
-            draft.append(EVENTS, rows(draft, EVENTS, row))
-            draft.append(NOTES, rows(draft, NOTES, row[:1]))
-        before = draft.folders()
-        compact(draft, max_folders=1)
-    release = warehouse.latest()
-    assert sorted(Path(folder).name for folder in before & release.folders()) == ["day=2", "day=3"]
-    assert len(release.folders()) == 4
-    assert (rows_of(release.read(EVENTS)), rows_of(release.read(NOTES))) == (bag(STORED), bag("abcd"))
+        draft.append(EVENTS, rows(draft, EVENTS, *STORED))
+    trial = Warehouse.temporary(spark)
+    with trial.changes() as draft:
+        draft.borrow(EVENTS, warehouse.latest())
+        assert set(draft.read(EVENTS).inputFiles()) == set(warehouse.read(EVENTS).inputFiles())
+        upsert_rows(draft, EVENTS, rows(draft, EVENTS, ("a", 2, "y")), ["key"])
+    assert rows_of(trial.read(EVENTS)) == bag([("a", 2, "y"), *STORED[1:]])
+    assert rows_of(warehouse.read(EVENTS)) == bag(STORED)
 
 
 def test_temporary_rows_live_in_the_shared_folder_and_go_away(spark):
