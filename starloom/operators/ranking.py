@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.dedup import with_keys
@@ -79,8 +79,10 @@ def losing_copies(
     order = total_order(rows.columns, keys, order)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_columns(order))).cast("long")
     limit = max_group_rows or MAX_GROUP_ROWS
-    repeated = materialize(rows.groupBy(*keys).count().where("count > 1"))
-    ordinary, oversized = _split_oversized(rows, repeated, limit)
+    sizes = Observation()
+    counted = rows.groupBy(*keys).count().observe(sizes, F.expr("coalesce(max(count), 0) AS largest"))
+    repeated = materialize(counted.where("count > 1"))
+    ordinary, oversized = _split_oversized(rows, repeated, limit) if sizes.get["largest"] > limit else (rows, None)
     ranked = ordinary.join(repeated, list(keys), "left_semi").select(*rows.columns, rank.alias("rn"))
     if oversized is not None:
         ranked = ranked.unionByName(_rank_in_slices(oversized, keys, order, limit))
