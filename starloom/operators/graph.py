@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.sources.literals import literal_rows
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import Iteration, materialize
 from starloom.tables import DOUBLE
 
 MAX_DENSE_NODES = 1_000
@@ -43,9 +43,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbourhood is gathered in one task.
     """
     oriented = _edges(edges.where("source <> target"), "greatest(source, target)", "least(source, target)")
-    edges = materialize(oriented.distinct())
+    passes = Iteration()
+    edges = passes.advance(oriented.distinct())
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.advance(_small_star(_large_star(edges)))
     return edges.toDF("node", "component")
 
 
@@ -82,14 +83,15 @@ def _iterate_ranks(nodes: DataFrame, edges: DataFrame, damping: float, tolerance
     steps = materialize(shares)
     size = nodes.count()
     leading_on = totals.selectExpr("source AS node", "true AS leads_on")
-    ranks = materialize(nodes.join(leading_on, "node", "left").withColumn("score", F.lit(1 / size)))
+    passes = Iteration()
+    ranks = passes.advance(nodes.join(leading_on, "node", "left").withColumn("score", F.lit(1 / size)))
     state = {"followed": leading_on.count() / size, "change": 1.0}
     while state["change"] > tolerance:
         flows = lookup(steps, ranks, "node").selectExpr("target AS node", "score * share AS flow")
         arriving = flows.groupBy("node").agg(F.sum("flow").alias("inflow"))
         score = (1 - damping * state["followed"]) / size + damping * F.coalesce("inflow", F.lit(0.0))
         progress = Observation()
-        ranks = materialize(
+        ranks = passes.advance(
             ranks.join(arriving, "node", "left")
             .withColumns({"before": F.col("score"), "score": score})
             .observe(

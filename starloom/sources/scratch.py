@@ -52,3 +52,17 @@ def temporarily_materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield materialize(rows, folder)
     finally:
         folder.remove()
+
+
+class Iteration:
+    """:func:`materialize` for the successive states of a loop, of which only the last is kept."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        outdated, self._folder = self._folder, scratch_folder(rows.sparkSession, "rows")
+        state = materialize(rows, self._folder)
+        if outdated:
+            outdated.remove()
+        return state
