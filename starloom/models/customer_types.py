@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import lookup
 from starloom.reports.common import fact_totals
 from starloom.sources.dataset import Dataset
-from starloom.sources.literals import array_of, collect_small
+from starloom.sources.literals import array_of
 from starloom.sources.scratch import materialize
 
 # Each trait is text with few values; a missing attribute is a value of its own.
@@ -25,15 +25,17 @@ _TRAITS = {
 SMOOTHING = 10
 
 
-def naive_bayes_left_out(groups: DataFrame, traits: Sequence[str]) -> DataFrame:
+def naive_bayes_left_out(groups: DataFrame, traits: Sequence[str], max_labels: int = 100) -> DataFrame:
     """Predicts a label for each group of ``members`` that agree in their traits and ``label``, which may be empty.
 
     Naive Bayes is nothing but counts, so taking one from the counts of a member's own label gives exactly the model
     trained without that member's label. Every member is thus predicted out of sample, with no refitting.
+    Labels are free text, so only the ``max_labels`` commonest are classes that can be predicted.
     """
     labelled = groups.where("label <> ''").withColumnRenamed("label", "candidate")
     sizes = labelled.groupBy("candidate").agg(F.sum("members").alias("size"))
-    candidates = array_of([row.asDict() for row in collect_small(sizes, "labels")], sizes.schema)
+    commonest = sizes.orderBy(F.desc("size"), "candidate").take(max_labels)
+    candidates = array_of([row.asDict() for row in commonest], sizes.schema)
     everyone = groups.agg(F.sum("members")).scalar()
     scored = (
         groups.select(*traits, "label", F.inline(candidates))

@@ -13,6 +13,7 @@ from starloom.operators.intervals import point_in_time_join
 from starloom.operators.joins import broadcast_if_small
 from starloom.operators.ordering import Newest
 from starloom.sources.dataset import Dataset
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Release
 from starloom.tables import DIM_FEATURE, DIM_TENANT, DIM_USER
 
@@ -95,7 +96,7 @@ def reconcile_usage(spark: SparkSession, data_dir: str) -> DataFrame:
                  ELSE 'negative_duration' END AS fate""",
         "1 AS weight",
     )
-    keyed = Dimensions.of_dataset(data).attach_keys(usage.where(VALID))
+    keyed = materialize(Dimensions.of_dataset(data).attach_keys(usage.where(VALID)))
     # Every resolved row starts out as superseded, and each event's winner then moves one row over to loaded.
     looked_up = keyed.selectExpr(
         "batch_date",
