@@ -123,22 +123,19 @@ class JaccardJoin:
         """Marks the ``core`` of each block that needs several tiles: the members that link to its pivot.
 
         These are connected already and need no comparison with each other, so a huge group of near copies costs time
-        in proportion to its size.
+        in proportion to its size. The ``pivot`` is the member nearest to a random one, since what is nearest to a copy
+        is usually the original.
         """
         if not spanning:
             return members.withColumn("core", F.lit(False))
         crowded = store(members.where("chunks > 1").select("block", "id", "pivot")).rows
-        pivots = sets.join(_broadcast_if_few(crowded.where("id = pivot")), "id").selectExpr(
-            "block", "tokens AS pivot_tokens", "prefixes AS pivot_prefixes"
-        )
-        pairs = lookup(sets.join(_broadcast_if_few(crowded), "id"), pivots, "block")
+        closeness = F.expr("struct(id <> pivot, common / united, id)")
+        nearest = _beside_pivots(crowded, sets).groupBy("block").agg(F.max_by("id", closeness).alias("pivot"))
+        centred = store(lookup(crowded.drop("pivot"), nearest, "block")).rows
         percent = self.similarity.percent
-        linked = pairs.where(
-            "NOT array_contains(zip_with(prefixes, pivot_prefixes, (a, b) -> arrays_overlap(a, b)), false) AND "
-            f"{100 + percent}L * size(array_intersect(tokens, pivot_tokens)) >= {percent} * (size + size(pivot_tokens))"
-        )
-        cores = linked.selectExpr("block", "id", "true AS core")
-        return members.join(cores, ["block", "id"], "left").fillna(False, "core")
+        linked = _beside_pivots(centred, sets).where(f"candidate AND 100 * common >= {percent} * united")
+        cores = linked.selectExpr("block", "id", "pivot", "true AS core")
+        return members.drop("pivot").join(cores, ["block", "id"], "left").fillna(False, "core")
 
     def _chunks(self, included: Column) -> Column:
         """An aggregate: into how many chunks the included members of a block must be cut."""
@@ -163,6 +160,20 @@ def _broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
+def _beside_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Adds to ``block, id, pivot`` whether the two are a ``candidate``, and their ``common`` and ``united`` sizes."""
+    pivots = sets.join(_broadcast_if_few(members.where("id = pivot")), "id").selectExpr(
+        "block", "tokens AS pivot_tokens", "prefixes AS pivot_prefixes"
+    )
+    pairs = lookup(sets.join(_broadcast_if_few(members), "id"), pivots, "block")
+    return pairs.withColumn("common", F.expr("BIGINT(size(array_intersect(tokens, pivot_tokens)))")).selectExpr(
+        *members.columns,
+        "NOT array_contains(zip_with(prefixes, pivot_prefixes, (a, b) -> arrays_overlap(a, b)), false) AS candidate",
+        "common",
+        "size + size(pivot_tokens) - common AS united",
+    )
+
+
 def _rarest_prefixes(sets: DataFrame) -> DataFrame:
     """``id, size, token``: the rarest tokens of each lead, as many as it takes to include one of every partner's."""
     postings = sets.selectExpr("id", "size", "lead_shared", "explode(slice(tokens, 1, INT(lead_length))) AS token")

@@ -67,10 +67,12 @@ def test_every_link_between_different_sets_comes_once(spark, corpus):
     assert sorted(map(tuple, links.collect())) == sorted((i, j) for i, j in expected if (first[i], first[j]) == (i, j))
 
 
-def test_a_tight_group_is_joined_without_comparing_its_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("edits", [1, 6])
+def test_copies_of_one_original_are_joined_without_comparing_their_pairs(spark, monkeypatch, edits):
     tiled, tiles = [], JaccardJoin._tiles
     monkeypatch.setattr(JaccardJoin, "_tiles", lambda *args: tiled.append(tiles(*args).count()) or tiles(*args))
-    group = [edited(prose(300, 0), 1, seed) for seed in range(1500)]
+    # With six edits each, the copies link to their original but not to each other.
+    group = [edited(prose(300, 0), edits * (seed != 700), seed) for seed in range(1500)]
     found = JaccardJoin(chunk_sets=16).components(documents(spark, group))
     assert found.groupBy("component_id").count().collect() == [(0, 1500)]
     assert tiled[0] < 1500
