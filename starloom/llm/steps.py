@@ -47,18 +47,38 @@ def store(rows: DataFrame) -> Stored:
     return Stored(spark.read.schema(rows.schema).parquet(folder.path), folder)
 
 
-def store_sorted(rows: DataFrame, key: str, buckets: int) -> Stored:
-    """:func:`store` in buckets that are sorted by ``key``. Two such tables join on it without a shuffle."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "sorted")
-    name = f"starloom_sorted_{uuid.uuid4().hex}"
-    writer = rows.write.format("parquet").options(path=folder.path, **_PARQUET_OPTIONS)
-    with with_defaults(spark, _STEP_SETTINGS):
+def write_sorted(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Write the rows to a new folder, in buckets that are sorted by ``key``. Such tables join without a shuffle."""
+    name = _table_name()
+    writer = rows.write.format("parquet").options(path=path, **_PARQUET_OPTIONS)
+    with with_defaults(rows.sparkSession, _STEP_SETTINGS):
         writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
-    # The DataFrame remembers the buckets, and dropping an external table leaves its files.
-    stored = Stored(spark.table(name), folder)
+    return _unlisted(rows.sparkSession, name)
+
+
+def read_sorted(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
+    """What :func:`write_sorted` wrote, also in another application."""
+    name, location = _table_name(), path.replace("\\", "\\\\").replace("'", "\\'")
+    layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
+    return _unlisted(spark, name)
+
+
+def _table_name() -> str:
+    return f"starloom_sorted_{uuid.uuid4().hex}"
+
+
+def _unlisted(spark: SparkSession, name: str) -> DataFrame:
+    """The DataFrame remembers the buckets, and dropping an external table leaves its files."""
+    rows = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
-    return stored
+    return rows
+
+
+def store_sorted(rows: DataFrame, key: str, buckets: int) -> Stored:
+    """:func:`store` in the buckets of :func:`write_sorted`."""
+    folder = scratch_folder(rows.sparkSession, "sorted")
+    return Stored(write_sorted(rows, folder.path, key, buckets), folder)
 
 
 def in_steps[Part](rows: DataFrame, step: Callable[[DataFrame, Part], DataFrame], parts: Sequence[Part]) -> DataFrame:

@@ -11,19 +11,25 @@ whose heads tie have their surroundings fetched and sorted further.
 
 from __future__ import annotations
 
+import json
+import uuid
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import one_row_per_id, raw_text
-from starloom.llm.steps import Stored, store, store_sorted
+from starloom.llm.steps import Stored, append_step, read_sorted, store, store_sorted, write_sorted
 from starloom.llm.suffix_arrays import Sampling, cut_spans
 from starloom.operators.joins import lookup
 from starloom.operators.unions import union_all
+from starloom.sources.files import FileSystem
 
 _SUFFIXES = "head binary, id bigint, start bigint, lead int, size int, periodic bigint"
+_PLACE_TYPE = "struct<id: bigint, start: bigint, lead: int, size: int, periodic: bigint>"
+_LEVEL = f"head binary, place {_PLACE_TYPE}"
+_TIES = f"tie bigint, place {_PLACE_TYPE}"
 _CUT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 _PLACE = "struct(id, start, lead, size, periodic)"
 _DIGEST = "substring(unhex(sha2(stretch, 256)), 1, 16) AS digest"
@@ -31,9 +37,17 @@ _LEVEL_RATIO = 1.5
 _SPLIT_FAN = 8
 
 
+@dataclass(frozen=True)
+class _Saved:
+    """Rows in a subfolder of a saved index."""
+
+    rows: DataFrame
+    name: str
+
+
 @dataclass(frozen=True)
 class _Level:
-    table: Stored
+    table: Stored | _Saved
     size: int
 
 
@@ -42,7 +56,8 @@ class SuffixIndex:
 
     Levels are ordered by the first ``depth`` bytes of their suffixes, in ``buckets`` files each (by default as many as
     shuffle partitions). A tie of more than ``crowd`` different stretches is split. None of these three alters a result.
-    The index lives in scratch folders, which the end of a ``with`` block removes.
+    The index lives in scratch folders, which the end of a ``with`` block removes. To carry it from one run to the next,
+    see :meth:`open` and :meth:`save`.
     """
 
     def __init__(self, length: int = 400, depth: int = 48, buckets: int | None = None, crowd: int = 2048):
@@ -51,14 +66,74 @@ class SuffixIndex:
         self._crowd = crowd
         self._levels: list[_Level] = []
         self._texts: list[DataFrame] = []
-        self._ties: list[Stored] = []
+        self._ties: list[Stored | _Saved] = []
+        self._path: str | None = None
+
+    @classmethod
+    def open(cls, path: str, indexed: DataFrame, **options) -> SuffixIndex:
+        """The index as last saved at ``path``, or an empty one. ``indexed`` has the documents of its batches so far.
+
+        It keeps the length, depth and buckets that it was built with, and refuses options that differ from them.
+        """
+        spark = indexed.sparkSession
+        files = FileSystem(spark, path)
+        path = files.qualified(path)
+        last = max((name for name in files.children(path) if name.startswith("batches-")), default=None)
+        saved = json.loads(files.read_text(f"{path}/{last}")) if last else {"options": {}, "levels": [], "ties": []}
+        if any(options.get(name, value) != value for name, value in saved["options"].items()):
+            raise ValueError(f"The index at {path} was built with {saved['options']}.")
+        index = cls(**options | saved["options"])
+        index._path, index._texts = path, [_texts(indexed)]
+        index._ties = [_Saved(spark.read.schema(_TIES).parquet(f"{path}/{name}"), name) for name in saved["ties"]]
+        for name, size in saved["levels"]:
+            rows = read_sorted(spark, f"{path}/{name}", _LEVEL, "head", index._buckets)
+            index._levels.append(_Level(_Saved(rows, name), size))
+        return index
+
+    def save(self) -> None:
+        """Write the levels and ties that the index's folder lacks, and then one small file that lists all of them.
+
+        A run that stops earlier leaves the index as it was. One run may write at a time. Folders that the newest list
+        leaves out are no longer needed, but are not removed.
+        """
+        if self._path is None:
+            raise ValueError("Only an index that comes from SuffixIndex.open can be saved.")
+        if all(isinstance(table, _Saved) for table in self._ties):
+            return
+        levels, ties = list(map(self._saved_level, self._levels)), list(map(self._saved_ties, self._ties))
+        listing = {
+            "options": asdict(self._sampling) | {"buckets": self._buckets},
+            "levels": [(level.table.name, level.size) for level in levels],
+            "ties": [table.name for table in ties],
+        }
+        files = FileSystem(ties[0].rows.sparkSession, self._path)
+        files.create_text(f"{self._path}/batches-{len(ties):010d}.json", json.dumps(listing))
+        _release(*self._ties, *(level.table for level in self._levels))
+        self._levels, self._ties = levels, ties
+
+    def _saved_level(self, level: _Level) -> _Level:
+        if isinstance(level.table, _Saved):
+            return level
+        name = f"level-{uuid.uuid4().hex}"
+        rows = write_sorted(level.table.rows.select("head", "place"), f"{self._path}/{name}", "head", self._buckets)
+        return _Level(_Saved(rows, name), level.size)
+
+    def _saved_ties(self, table: Stored | _Saved) -> _Saved:
+        if isinstance(table, _Saved):
+            return table
+        name = f"ties-{uuid.uuid4().hex}"
+        append_step(table.rows, f"{self._path}/{name}")
+        return _Saved(table.rows.sparkSession.read.schema(_TIES).parquet(f"{self._path}/{name}"), name)
 
     def __enter__(self) -> SuffixIndex:
         return self
 
     def __exit__(self, *_) -> None:
-        for stored in [*self._ties, *(level.table for level in self._levels)]:
-            stored.folder.remove()
+        _release(*self._ties, *(level.table for level in self._levels))
+
+    @property
+    def batches(self) -> int:
+        return len(self._ties)
 
     @property
     def level_sizes(self) -> list[int]:
@@ -110,8 +185,7 @@ class SuffixIndex:
             older, newer = self._levels[-2:]
             merged = _merge_join(newer, older, "full").selectExpr("head", "coalesce(old, new) AS place")
             self._levels[-2:] = [self._level(merged)]
-            older.table.folder.remove()
-            newer.table.folder.remove()
+            _release(older.table, newer.table)
 
     def _stretches(self, ties: DataFrame) -> DataFrame:
         wanted = ties.groupBy("place.id").agg(F.collect_set(F.struct("tie", "place")).alias("wanted"))
@@ -136,6 +210,12 @@ class SuffixIndex:
         return union_all([*settled, stretches])
 
 
+def _release(*tables: Stored | _Saved) -> None:
+    for table in tables:
+        if isinstance(table, Stored):
+            table.folder.remove()
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("id"), raw_text().alias("text"))
 
@@ -180,7 +260,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, batches: int = 4, **index
     with SuffixIndex(length, **index_options) as index:
         for number in range(batches):
             index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == number))
-        repeats = index.repeats()
+        return cut_ranges(docs, index.repeats())
+
+
+def cut_ranges(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The result of :func:`remove_repeats` for documents with unique ids and the :meth:`SuffixIndex.repeats`."""
     spans = repeats.groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
     )

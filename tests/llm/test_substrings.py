@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from starloom.llm import substrings
-from starloom.llm.substrings import SuffixIndex, remove_repeats
+from starloom.llm.substrings import SuffixIndex, cut_ranges, remove_repeats
 from starloom.llm.suffix_arrays import Sampling
 from tests.helpers import executed_plan
 from tests.llm.texts import by_id, documents, edited, prose, with_clashes
@@ -71,6 +71,34 @@ def test_levels_merge_geometrically_without_shuffles_and_new_batches_reach_old_d
         assert sorted(spans.select("doc_id", "min(start)", "max(end)").collect()) == [(0, 0, size), (4, 0, size)]
 
 
+def test_a_saved_index_goes_on_in_later_runs_and_forgets_one_that_stopped(spark, tmp_path):
+    texts = [prose(2000, 0), prose(2000, 1)]
+    texts += [f"{texts[0][500:800]} {prose(40, 2)} {texts[1][:150]}", f"{texts[0][600:900]}{'z' * 300}"]
+    docs, folder = documents(spark, texts), tmp_path / "it's an index"
+
+    def opened(number, **options):
+        return SuffixIndex.open(str(folder), docs.where(f"doc_id < {number}"), **options)
+
+    for number in range(3):
+        with opened(number, length=100, buckets=2) as index:
+            index.add(docs.where(f"doc_id = {number}"))
+            index.save()
+    before = set(folder.rglob("*"))
+    with opened(3) as stopped:
+        stopped.save()
+        stopped.add(documents(spark, [texts[1]], doc_id=[3]))
+    assert set(folder.rglob("*")) == before
+
+    with opened(3) as index:
+        assert index.batches == 3 and "Exchange" not in executed_plan(substrings._merge_join(*index._levels, "full"))
+        index.add(docs.where("doc_id = 3"))
+        index.save()
+        assert_exact(cut_ranges(docs, index.repeats()), texts, 100)
+    assert before < set(folder.rglob("*")) and len(set(folder.glob("level-*")) - before) == 1
+    with pytest.raises(ValueError, match="was built with"):
+        opened(4, length=400)
+
+
 def test_a_long_periodic_text_has_few_suffixes():
     batch = pa.record_batch({"id": [1, 2], "text": [b"a" * 1_000_000, b"word " * 200_000]})
     assert sum(rows.num_rows for rows in Sampling(400, 48).suffixes([batch])) < 50
