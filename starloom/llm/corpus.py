@@ -14,8 +14,12 @@ from starloom.llm.arrays import slices
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

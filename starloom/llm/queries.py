@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import host_rules, secret_scan
-from starloom.llm.corpus import HELD_OUT, raw_text, read_table, training_labels
+from starloom.llm.corpus import HELD_OUT, raw_text, read_table, table_path, training_labels
 from starloom.llm.decontamination import mark_matches
 from starloom.llm.jaccard import JaccardJoin
 from starloom.llm.pieces import PieceTokenizer
@@ -95,7 +95,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 16 shards of equal row counts, with the size and checksum of what arrived there."""
     return (
         Sharding(shards=16)
-        .assign(_documents(spark, data_dir).select("doc_id", "text"))
+        .assign_table(spark, table_path(data_dir, "documents"), ["doc_id", "text"])
         .select(
             "doc_id",
             (F.length(raw_text()).cast("bigint") + 1).alias("size"),

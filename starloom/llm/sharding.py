@@ -5,8 +5,9 @@ the numbers of rows that go from each partition to each segment follow a multiva
 matrix is drawn first. Every partition then permutes its rows and deals them out by its line of the matrix, and every
 segment permutes what it receives.
 
-Partitions are defined by a hash of the rows, and all draws by the seed. The result therefore doesn't depend on how the
-input is laid out, and a task that is run again sends the same rows to the same places.
+The partitions of a stored table are runs of its rows where they lie, so each row moves once. Computed rows have no fixed
+place, and are first gathered into partitions by a hash. Neither kind depends on how Spark splits its input, and all
+draws follow from the seed, so a task that is run again sends the same rows to the same places.
 """
 
 from __future__ import annotations
@@ -14,13 +15,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.sources.literals import collect_small, literal_rows
+from starloom.tables import BIGINT, TEXT
+
 MAX_PARTITIONS = 2**20
+MAX_FILES = 2**21
 
 
 def draw_without_replacement(random: np.random.Generator, urn: np.ndarray, count: int) -> np.ndarray:
@@ -66,31 +73,49 @@ class CommunicationMatrix:
                 found[partitions == partition] = np.searchsorted(bounds, ranks[partitions == partition])
             yield pa.array(found)
 
+    def permuted_segments(self, batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        """:meth:`segments` for ranks that are not random yet. Tasks that share a partition permute it alike."""
+
+        @lru_cache(maxsize=2)
+        def permutation(partition: int) -> np.ndarray:
+            return np.random.default_rng([self.seed, partition]).permutation(self.partition_rows[partition]) + 1
+
+        def permuted(partitions: pa.Array, ranks: pa.Array) -> tuple[pa.Array, pa.Array]:
+            owners, places = partitions.to_numpy(), ranks.to_numpy() - 1
+            for partition in np.unique(owners).tolist():
+                places[owners == partition] = permutation(partition)[places[owners == partition]]
+            return partitions, pa.array(places)
+
+        yield from self.segments(permuted(*batch) for batch in batches)
+
 
 @dataclass(frozen=True)
 class Sharding:
     """Deals rows into ``shards`` shards whose row counts are at most one apart; the first ones get the odd rows.
 
-    ``keys`` are the columns that tell rows apart. The work is spread over ``partitions`` partitions and as many
-    segments, by default the session's shuffle partitions, however few shards there are.
+    The work is spread over ``partitions`` segments, by default the session's shuffle partitions, however few shards
+    there are. Computed rows start in as many partitions, by the ``keys`` that tell them apart. A stored table starts in
+    runs of ``run_rows``, which bounds the permutation that a task holds.
     """
 
     shards: int
     seed: int = 0
     keys: Sequence[str] = ("doc_id", "text")
     partitions: int | None = None
+    run_rows: int = 2**20
 
     def __post_init__(self):
         if not 1 <= self.shards <= MAX_PARTITIONS or self.seed < 0:
             raise ValueError(f"Expected 1 to {MAX_PARTITIONS} shards and a seed that is not negative.")
+        if self.run_rows < 1:
+            raise ValueError("run_rows must be positive.")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Every row with its ``shard`` and its ``slot`` there, gapless from 0. Columns of those names are replaced.
 
         Nulls are keys like any other. Rows with equal keys all get places of their own, in no set order among them.
         """
-        wanted = self.partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(wanted, MAX_PARTITIONS)
+        partitions = self._partitions(rows.sparkSession)
         packed = rows.drop("shard", "slot").select(
             F.struct("*").alias("row"),
             F.pmod(F.xxhash64(F.lit(self.seed), *self.keys), F.lit(partitions)).alias("partition"),
@@ -99,14 +124,42 @@ class Sharding:
         partition_rows = np.zeros(partitions, dtype=np.int64)
         counted = packed.groupBy("partition").count().toArrow()
         partition_rows[counted["partition"].to_numpy()] = counted["count"].to_numpy()
+        ranked = packed.withColumn("rank", F.row_number().over(Window.partitionBy("partition").orderBy("order")))
+        return self._exchange(ranked, partition_rows, permute=False)
 
+    def assign_table(self, spark: SparkSession, path: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """:meth:`assign` for some ``columns`` of a Parquet table, with a single shuffle.
+
+        A row is known by its position in the files, taken in the order of their paths. Its contents play no part, so
+        nulls and any number of copies spread like all other rows. A table of over ``MAX_FILES`` files is refused.
+        """
+        table = spark.read.parquet(path)
+        place = table.metadataColumn("_metadata")
+        names = [name.replace("`", "``") for name in table.select(*columns).drop("shard", "slot").columns]
+        packed = table.select(
+            F.struct(*(f"`{name}`" for name in names)).alias("row"),
+            place["file_path"].alias("file"),
+            place["row_index"].alias("index"),
+        )
+        sizes = dict(sorted(collect_small(packed.groupBy("file").count(), "files", MAX_FILES)))
+        *firsts, total = accumulate(sizes.values(), initial=0)
+        files = literal_rows(spark, zip(sizes, firsts, strict=True), dict(file=TEXT, first=BIGINT))
+        ranked = packed.join(F.broadcast(files), "file").selectExpr(
+            "row", f"(first + index) DIV {self.run_rows} AS partition", f"(first + index) % {self.run_rows} + 1 AS rank"
+        )
+        return self._exchange(ranked, np.diff(np.arange(0, total, self.run_rows), append=total), permute=True)
+
+    def _partitions(self, spark: SparkSession) -> int:
+        return min(self.partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PARTITIONS)
+
+    def _exchange(self, ranked: DataFrame, partition_rows: np.ndarray, permute: bool) -> DataFrame:
+        """Deals out each ``row`` by its ``partition`` and its ``rank`` there, from 1, and permutes what arrives."""
         # Segment k belongs to shard k mod shards, and the first ``extra`` segments hold one row more.
-        segments = self.shards * math.ceil(partitions / self.shards)
+        segments = self.shards * math.ceil(self._partitions(ranked.sparkSession) / self.shards)
         size, extra = divmod(int(partition_rows.sum()), segments)
         matrix = CommunicationMatrix(partition_rows, size + (np.arange(segments) < extra), self.seed)
-        route = F.arrow_udf(matrix.segments, "bigint")
+        route = F.arrow_udf(matrix.permuted_segments if permute else matrix.segments, "bigint")
 
-        ranked = packed.withColumn("rank", F.row_number().over(Window.partitionBy("partition").orderBy("order")))
         routed = ranked.withColumn("segment", route("partition", "rank"))
         again = Window.partitionBy("segment").orderBy(
             F.xxhash64(F.lit(self.seed), "partition", "rank"), "partition", "rank"
@@ -118,5 +171,10 @@ class Sharding:
         return routed.select("row.*", F.expr(f"INT({shard}) AS shard"), slot.alias("slot"))
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write new folders ``shard=N`` of Parquet files, each of which is in the order of its slots."""
-        self.assign(rows).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+        """:meth:`assign` the rows, and :func:`write_shards`."""
+        write_shards(self.assign(rows), path)
+
+
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Write new folders ``shard=N`` of Parquet files, each of which is in the order of its slots."""
+    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

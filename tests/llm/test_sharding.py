@@ -1,12 +1,15 @@
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.sharding import CommunicationMatrix, Sharding, draw_without_replacement
-from tests.helpers import executed_plan
+from tests.helpers import executed_plan, settings
 from tests.llm.texts import documents, with_clashes
 
 
@@ -53,3 +56,40 @@ def test_odd_rows_are_written_whole(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert sorted(written.select("shard", "slot", "row").collect()) == [(n // 2, n % 2, "extra") for n in range(6)]
     assert written.agg(F.sum(F.length("text"))).first()[0] == 3_000_002
+
+
+def test_a_stored_table_moves_once_and_ends_alike_however_it_is_split(spark, tmp_path):
+    table = pa.table({"doc_id": range(1003), "text": ["copy"] * 1003})
+    for name, step in (("whole", 1003), ("parts", 90)):
+        (tmp_path / name).mkdir()
+        for first in range(0, 1003, step):
+            pq.write_table(table[first : first + step], tmp_path / name / f"{first:04d}.parquet", row_group_size=40)
+    sharding = Sharding(shards=5, partitions=12, run_rows=64)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        whole, parts = (sharding.assign_table(spark, str(tmp_path / name)) for name in ("whole", "parts"))
+        rows = sorted(whole.collect())
+    assert rows == sorted(parts.collect()) and [row.doc_id for row in rows] == list(range(1003))
+    places = [(shard, slot) for shard in range(5) for slot in range(200 + (shard < 3))]
+    assert sorted((row.shard, row.slot) for row in rows) == places
+    assert executed_plan(parts).partition("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+    # Neighbours meet in a shard one time in five, and the slot says nothing about the old position.
+    assert 150 < sum(a.shard == b.shard for a, b in pairwise(rows)) < 250
+    assert abs(np.corrcoef(range(1003), [row.slot for row in rows])[0, 1]) < 0.1
+
+
+def test_every_way_to_deal_out_stored_rows_is_equally_likely():
+    rows = pa.array([0, 0, 0, 1, 1]), pa.array([1, 2, 3, 1, 2])
+    matrices = (CommunicationMatrix(np.array([3, 2]), np.array([3, 2]), seed) for seed in range(3000))
+    deals = Counter(tuple(next(matrix.permuted_segments([rows])).to_pylist()) for matrix in matrices)
+    assert len(deals) == 10 and all(240 < count < 360 for count in deals.values())
+
+
+def test_odd_and_empty_stored_tables(spark, tmp_path):
+    texts = [None, "", "same", "same", "long " * 200_000]
+    docs = with_clashes(documents(spark, texts, doc_id=[None, 1, 2, 2, 3]), "_metadata", "file", "index", "shard")
+    docs.write.parquet(str(tmp_path / "odd"))
+    docs.limit(0).write.parquet(str(tmp_path / "empty"))
+    found = Sharding(shards=8).assign_table(spark, str(tmp_path / "odd"))
+    assert sorted(found.select("shard", "slot").collect()) == [(shard, 0) for shard in range(5)]
+    assert Counter(found.drop("shard", "slot").collect()) == Counter(docs.drop("shard").collect())
+    assert Sharding(shards=8).assign_table(spark, str(tmp_path / "empty")).collect() == []
