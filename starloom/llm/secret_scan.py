@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import let, unused_name, whole_text
-from starloom.llm.steps import append_step
+from starloom.llm.sieve import sifted
+from starloom.llm.steps import append_step, store
 from starloom.operators.joins import splittable
 from starloom.sources.files import FileSystem
 from starloom.sources.scratch import scratch_folder
@@ -107,15 +108,31 @@ class SecretLedger:
 
     def entries(self) -> DataFrame:
         """One row per blob and scan: ``blob``, the ``rules`` that were applied, and their ``findings``."""
-        paths = [self._path] if FileSystem(self._spark, self._path).exists(self._path) else []
-        return self._spark.read.schema(_LEDGER).parquet(*paths)
+        return self._spark.read.schema(_LEDGER).parquet(*([self._path] if self._is_written() else []))
 
     def update(self, versions: DataFrame) -> None:
-        """Apply to each distinct ``text`` the rules that it has not met. Copies collapse before they are shuffled."""
-        blobs = versions.select(_blob().alias("blob"), whole_text().alias("text")).dropDuplicates(["blob"])
+        """Apply to each distinct ``text`` the rules that it has not met. Copies collapse before they are shuffled.
+
+        Only hashes are compared with the ledger, so the texts that it knows stay, all but a few, where they are read.
+        """
+        blobs = versions.select(_blob().alias("blob"), whole_text().alias("text"))
+        if self._is_written():
+            with store(self._missing_rules(blobs.select("blob").distinct())) as due:
+                self._record(sifted(blobs, due, "blob").dropDuplicates(["blob"]).join(due, "blob"))
+        else:
+            self._record(blobs.dropDuplicates(["blob"]).withColumn("rules", self._versions))
+
+    def _is_written(self) -> bool:
+        files = FileSystem(self._spark, self._path)
+        return files.exists(self._path) and files.total_bytes(self._path) > 0
+
+    def _missing_rules(self, blobs: DataFrame) -> DataFrame:
         met = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("met"))
         missing = F.array_except(self._versions, F.coalesce("met", F.array()))
-        due = blobs.join(met, "blob", "left").select("blob", "text", missing.alias("rules")).where("size(rules) > 0")
+        return blobs.join(met, "blob", "left").select("blob", missing.alias("rules")).where("size(rules) > 0")
+
+    def _record(self, due: DataFrame) -> None:
+        """Add to the ledger what the ``rules`` of each ``blob`` find in its ``text``."""
         found = [F.when(F.array_contains("rules", rule.version), rule.findings(F.col("text"))) for rule in self._rules]
         findings = F.flatten(F.array_compact(F.array(*found)))
         append_step(due.select("blob", "rules", findings.alias("findings")), self._path)
