@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+# Buckets for each value that could be heavy. At most one bucket in this many is then full enough to hold one.
+_SPARSENESS = 32
+
 
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The non-null values of text columns that occur in at least ``share`` of the rows, with their exact counts.
 
-    Returns ``column_name``, ``value``, ``rows`` and ``total_rows``. A first pass keeps a fixed number of counters per
-    column and misses no heavy value. A second pass counts only those candidates, so rare values are never shuffled.
+    Returns ``column_name``, ``value``, ``rows`` and ``total_rows``. A first pass counts a fixed number of hash buckets
+    per column, and a heavy value lies in a bucket at least as heavy. A second pass counts only the values of those
+    buckets, so few rare ones are shuffled. Neither pass narrows the scan or ends in a single task.
     """
-    # At most 2 / share candidates per column, whatever the size of the table. One task merges the counters of all
-    # partitions, so there is one partition per core rather than one per block of input.
-    candidates = (
-        rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-        .freqItems(list(columns), share / 2)
-        .toDF(*columns)
-        .unpivot([], list(columns), "column_name", "found")
-        .select("column_name", F.explode("found").alias("value"))
-    )
-    return (
-        rows.unpivot([], list(columns), "column_name", "value")
-        .join(F.broadcast(candidates), ["column_name", "value"], "left_semi")
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("total_rows", rows.agg(F.count("*")).scalar())
-        .where(f"rows >= total_rows * CAST('{share}' AS DECIMAL(12, 11))")
-    )
+
+    def heavy(groups: GroupedData) -> DataFrame:
+        counted = groups.agg(F.count("*").alias("rows")).withColumn("total_rows", rows.agg(F.count("*")).scalar())
+        return counted.where(f"rows >= total_rows * CAST('{share}' AS DECIMAL(12, 11))")
+
+    values = rows.unpivot([], list(columns), "column_name", "value").where("value IS NOT NULL")
+    hashed = values.withColumn("bucket", F.pmod(F.xxhash64("value"), F.lit(math.ceil(_SPARSENESS / share))))
+    # At most 1 / share buckets per column, whatever the size of the table.
+    full = heavy(hashed.groupBy("column_name", "bucket")).select("column_name", "bucket")
+    return heavy(hashed.join(F.broadcast(full), full.columns, "left_semi").groupBy("column_name", "value"))

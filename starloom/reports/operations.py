@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, each_day
-from starloom.operators.constraints import check_foreign_key, check_not_null, check_rows, check_unique
+from starloom.operators.constraints import any_null, check_foreign_key, check_foreign_keys, check_not_null, check_unique
 from starloom.operators.intervals import history_problems
 from starloom.operators.unions import union_all
 from starloom.plans.constraints import CONSTRAINTS
@@ -101,16 +101,13 @@ def usage_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the keys and not-null rules that the facts and the staged rows are meant to obey."""
     data = Dataset(spark, data_dir)
-    facts, usage = data["fact_usage"], data["feature_usage"]
+    facts = data["fact_usage"].withColumn("day_code", date_key("used_at"))
+    parents = {f"fact_{name}_fk": (data[f"dim_{name}"], f"{name}_sk") for name in ("tenant", "user", "feature")}
     return union_all(
         [
-            check_foreign_key(facts, "fact_tenant_fk", data["dim_tenant"], "tenant_sk"),
-            check_foreign_key(facts, "fact_user_fk", data["dim_user"], "user_sk"),
-            check_foreign_key(facts, "fact_feature_fk", data["dim_feature"], "feature_sk"),
-            check_rows(facts.withColumn("day_code", date_key("used_at")), "fact_date_code", "date_id <> day_code"),
-            check_unique(facts, "fact_unique", ["usage_id"]),
-            check_not_null(usage, "usage_not_null", USAGE_FIELDS),
-            check_unique(usage, "usage_unique", ["usage_id"]),
+            check_foreign_keys(facts, parents),
+            check_unique(facts, "fact_unique", ["usage_id"], fact_date_code="date_id <> day_code"),
+            check_unique(data["feature_usage"], "usage_unique", ["usage_id"], usage_not_null=any_null(USAGE_FIELDS)),
             check_unique(data["tenant_exports"], "tenant_unique", ["batch_date", "tenant_id"]),
             check_unique(data["user_exports"], "user_unique", ["batch_date", "user_id"]),
         ]

@@ -13,7 +13,8 @@ from starloom.plans.quarantine import daily_account_rejects
 from starloom.plans.usage import Dimensions, dedup_usage
 from starloom.plans.users import detect_user_changes
 from starloom.reports.customers import usage_by_customer_type
-from starloom.reports.operations import run_history, usage_by_day
+from starloom.reports.deliveries import approx_heavy_keys
+from starloom.reports.operations import check_constraints, run_history, usage_by_day
 from starloom.reports.users import user_history
 from tests.helpers import day, executed_plan, frame, settings, uid
 
@@ -122,3 +123,13 @@ def test_a_backfill_shuffles_the_crm_sheet_once_however_many_days_it_covers(spar
     sheet = frame(spark, "crm_customers", *[dict(tenant_id=uid(number % 90)) for number in range(100)])
     rejects = daily_account_rejects(sheet, frame(spark, "tenant_exports"), [day(number) for number in range(50)])
     assert len(rejects.collect()) == 50 * 110 and shuffled(rejects, "shuffleRecordsWritten") <= 200
+
+
+def test_constraint_checks_share_their_scans(spark, sample_dirs):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(check_constraints(spark, sample_dirs["sf0.001"])))
+    # The facts twice, for different columns, and once each the staged usage, three dimensions and two snapshots.
+    assert len(scans) == 8
+
+
+def test_the_search_for_heavy_keys_keeps_the_tasks_of_its_scan(spark, sample_dirs):
+    assert "Coalesce" not in executed_plan(approx_heavy_keys(spark, sample_dirs["sf0.001"]))
