@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.corpus import one_row_per_id, raw_text
 from starloom.llm.set_overlap import TILE_KEY, Similarity
+from starloom.llm.sieve import sifted
 from starloom.llm.steps import store
 from starloom.operators.graph import connected_components
 from starloom.operators.joins import lookup
@@ -89,7 +90,7 @@ class JaccardJoin:
         """The different sets that may have links, under their representatives' ids, and who has which set."""
         texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), raw_text().alias("text"))
         isolated = store(self._isolated(texts)).rows
-        unsettled = texts.join(_broadcast_if_few(isolated.select("id")), "id", "left_anti")
+        unsettled = _other_texts(texts, isolated.select("id"))
         with store(unsettled.mapInArrow(self.similarity.whole_sets, _SETS)) as remaining:
             filled = remaining.where("size > 0")
             first = filled.groupBy("digest").agg(F.min("id").alias("representative"))
@@ -160,6 +161,14 @@ def _broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
+def _other_texts(texts: DataFrame, settled: DataFrame) -> DataFrame:
+    """The texts whose ``id`` is not settled. Most are, and those are sifted out where their ids cannot be broadcast."""
+    if settled.count() <= MAX_BROADCAST_IDS:
+        return texts.join(F.broadcast(settled), "id", "left_anti")
+    wanted = store(texts.select("id").join(settled, "id", "left_anti")).rows
+    return sifted(texts, wanted, "id").join(wanted, "id", "left_semi")
+
+
 def _beside_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Adds to ``block, id, pivot`` whether the two are a ``candidate``, and their ``common`` and ``united`` sizes."""
     pivots = sets.join(_broadcast_if_few(members.where("id = pivot")), "id").selectExpr(
