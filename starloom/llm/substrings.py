@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import one_row_per_id, raw_text
+from starloom.llm.sieve import sifted
 from starloom.llm.steps import Stored, append_step, read_sorted, store, store_sorted, write_sorted
 from starloom.llm.suffix_arrays import Sampling, cut_spans
 from starloom.operators.joins import lookup
@@ -159,15 +160,16 @@ class SuffixIndex:
         """``doc_id, start, end``: byte ranges, which may overlap, that together cover exactly the repeated strings.
 
         With ``since``, the work is limited to the heads that tied in that batch, counted from 0, or a later one. The
-        ranges then include all that those batches added, in old and new documents.
+        ranges then include all that those batches added, in old and new documents, and few other texts are shuffled.
         """
-        ties = union_all([stored.rows for stored in self._ties])
+        ties, texts = union_all([stored.rows for stored in self._ties]), union_all(self._texts)
         if since:
             recent = union_all([stored.rows for stored in self._ties[since:]])
             ties = lookup(ties, recent.select("tie").distinct(), "tie", "left_semi")
+            texts = sifted(texts, ties.select("place.id"), "id")
         periodic = ties.select("place.*").where("periodic > 0").selectExpr("id", "start", "start + periodic")
         with ExitStack() as scratch:
-            stretches = self._uncrowded(scratch.enter_context(store(self._stretches(ties))), scratch)
+            stretches = self._uncrowded(scratch.enter_context(store(_stretches(texts, ties))), scratch)
             different = stretches.groupBy("tie", "digest", "lead", "stretch").agg(F.count("*").alias("copies"))
             by_tie = different.repartition("tie").sortWithinPartitions("tie")
             parts = by_tie.mapInArrow(self._sampling.repeated_parts, "digest binary, first bigint, last bigint")
@@ -187,13 +189,6 @@ class SuffixIndex:
             self._levels[-2:] = [self._level(merged)]
             _release(older.table, newer.table)
 
-    def _stretches(self, ties: DataFrame) -> DataFrame:
-        wanted = ties.groupBy("place.id").agg(F.collect_set(F.struct("tie", "place")).alias("wanted"))
-        cut = "substring(text, INT(w.place.start) + 1, w.place.size) AS stretch"
-        fields = f"w.tie, w.place.start AS start, w.place.lead AS lead, {cut}"
-        fetched = union_all(self._texts).join(wanted, "id")
-        return fetched.selectExpr("id", f"inline(transform(wanted, w -> struct({fields})))").selectExpr("*", _DIGEST)
-
     def _uncrowded(self, stretches: DataFrame, scratch: ExitStack) -> DataFrame:
         """The same windows, in stretches of which no tie has more than ``crowd`` different ones."""
         settled, band = [], 1
@@ -220,6 +215,14 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("id"), raw_text().alias("text"))
 
 
+def _stretches(texts: DataFrame, ties: DataFrame) -> DataFrame:
+    wanted = ties.groupBy("place.id").agg(F.collect_set(F.struct("tie", "place")).alias("wanted"))
+    cut = "substring(text, INT(w.place.start) + 1, w.place.size) AS stretch"
+    fields = f"w.tie, w.place.start AS start, w.place.lead AS lead, {cut}"
+    fetched = texts.join(wanted, "id")
+    return fetched.selectExpr("id", f"inline(transform(wanted, w -> struct({fields})))").selectExpr("*", _DIGEST)
+
+
 def _merge_join(newer: _Level, older: _Level, how: str) -> DataFrame:
     new, old = newer.table.rows.selectExpr("head", "place AS new"), older.table.rows.selectExpr("head", "place AS old")
     return new.hint("merge").join(old, "head", how)
