@@ -5,9 +5,9 @@ the numbers of rows that go from each partition to each segment follow a multiva
 matrix is drawn first. Every partition then permutes its rows and deals them out by its line of the matrix, and every
 segment permutes what it receives.
 
-The partitions of a stored table are runs of its rows where they lie, so each row moves once. Computed rows have no fixed
-place, and are first gathered into partitions by a hash. Neither kind depends on how Spark splits its input, and all
-draws follow from the seed, so a task that is run again sends the same rows to the same places.
+The partitions of a stored table are runs of its rows where they lie, so each row moves once. Computed rows have no
+fixed place, and are first gathered into partitions by a hash. Neither kind depends on how Spark splits its input, and
+all draws follow from the seed, so a task that is run again sends the same rows to the same places.
 """
 
 from __future__ import annotations
