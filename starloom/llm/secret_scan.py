@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import let, unused_name, whole_text
-from starloom.llm.sieve import sifted
+from starloom.llm.sieve import divided, sifted
 from starloom.llm.steps import append_step, store
 from starloom.operators.joins import splittable
 from starloom.sources.files import FileSystem
@@ -114,13 +114,16 @@ class SecretLedger:
         """Apply to each distinct ``text`` the rules that it has not met. Copies collapse before they are shuffled.
 
         Only hashes are compared with the ledger, so the texts that it knows stay, all but a few, where they are read.
+        The first scan, to which everything is new, likewise leaves in place the texts that have no copy.
         """
         blobs = versions.select(_blob().alias("blob"), whole_text().alias("text"))
         if self._is_written():
             with store(self._missing_rules(blobs.select("blob").distinct())) as due:
                 self._record(sifted(blobs, due, "blob").dropDuplicates(["blob"]).join(due, "blob"))
         else:
-            self._record(blobs.dropDuplicates(["blob"]).withColumn("rules", self._versions))
+            with store(blobs.groupBy("blob").count().where("count > 1")) as repeated:
+                doubtful, single = divided(blobs, repeated, "blob")
+                self._record(single.union(doubtful.dropDuplicates(["blob"])).withColumn("rules", self._versions))
 
     def _is_written(self) -> bool:
         files = FileSystem(self._spark, self._path)

@@ -13,10 +13,15 @@ _BITS_PER_KEY = 32
 
 
 def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` is in ``wanted`` and some of the others, without a shuffle. An exact join must follow.
+    """All rows whose ``key`` is in ``wanted`` and some of the others, without a shuffle. An exact join must follow."""
+    return divided(rows, wanted, key)[0]
+
+
+def divided(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in ``wanted``, and the rest, whose key surely is not. Neither part is shuffled.
 
     The wanted keys are hashed into a bitmap, which is broadcast. It lets at most one in 32 other keys through, and more
-    once it has reached its greatest size. ``wanted`` is read twice.
+    once it has reached its greatest size. ``wanted`` is read twice, and ``rows`` once for each part that is used.
     """
     pages = min(1 << (wanted.count() * _BITS_PER_KEY // _PAGE_BITS).bit_length(), MAX_PAGES)
     page = F.shiftright(F.xxhash64(key), 32).bitwiseAND(pages - 1)
@@ -25,4 +30,5 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     sieve = wanted.groupBy(page.alias(number)).agg(F.bitmap_construct_agg(bit).alias(bitmap))
     byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10).cast("int")
     is_set = F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1
-    return rows.join(F.broadcast(sieve), (page == F.col(number)) & is_set, "left_semi")
+    hit = (page == F.col(number)) & is_set
+    return rows.join(F.broadcast(sieve), hit, "left_semi"), rows.join(F.broadcast(sieve), hit, "left_anti")

@@ -1,6 +1,6 @@
 import pytest
 
-from starloom.llm.sieve import sifted
+from starloom.llm.sieve import divided, sifted
 from tests.helpers import executed_plan
 from tests.llm.texts import with_clashes
 
@@ -13,6 +13,14 @@ def test_every_wanted_row_passes_and_few_others(spark, monkeypatch, max_pages, m
     assert passed >= set(range(0, 100_000, 20)) and len(passed) - 5_000 < most_others
 
 
+@pytest.mark.parametrize("wanted", [0, 30_000])
+def test_every_row_is_in_exactly_one_part(spark, monkeypatch, wanted):
+    monkeypatch.setattr("starloom.llm.sieve.MAX_PAGES", 1)
+    parts = divided(spark.range(50_000), spark.range(wanted), "id")
+    doubtful, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(doubtful + others) == list(range(50_000)) and min(others) >= wanted
+
+
 def test_odd_rows_pass_without_a_shuffle(spark):
     rows = with_clashes(spark.createDataFrame([(None,), ("a",), ("a",), ("b",)], "key string"), "bitmap")
     wanted = spark.createDataFrame([(None,), ("a",), ("a",)], "key string")
