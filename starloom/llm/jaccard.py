@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.corpus import one_row_per_id, raw_text
 from starloom.llm.set_overlap import TILE_KEY, Similarity
-from starloom.llm.sieve import sifted
+from starloom.llm.sieve import divided, sifted
 from starloom.llm.steps import store
 from starloom.operators.graph import connected_components
 from starloom.operators.joins import lookup
@@ -65,10 +65,14 @@ class JaccardJoin:
             return self._links(sets, spanning=False), membership
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """One row of the smallest id of each component, and the rows without an id, with all their columns."""
+        """One row of the smallest id of each component, and the rows without an id, with all their columns.
+
+        The rows that stay, all but a few, bypass the join that removes the others.
+        """
         named = one_row_per_id(docs)
-        losers = self._components(named).where("doc_id <> component_id").select("doc_id")
-        return docs.where("doc_id IS NULL").unionByName(named.join(losers, "doc_id", "left_anti"))
+        losers = store(self._components(named).where("doc_id <> component_id").select("doc_id")).rows
+        doubtful, safe = divided(named, losers, F.col("doc_id").cast("bigint"))
+        return docs.where("doc_id IS NULL").union(safe).unionByName(doubtful.join(losers, "doc_id", "left_anti"))
 
     def _components(self, docs: DataFrame) -> DataFrame:
         with self._distinct_sets(docs) as (sets, membership):

@@ -147,16 +147,28 @@ class SecretLedger:
         columns, such as a path and a revision, pass through, repeated rows too; one named like ``output`` is replaced.
         """
         self.update(versions)
+        return self._with_secrets(versions, output)
+
+    def redact(self, versions: DataFrame, mask: str = "[SECRET]") -> DataFrame:
+        """The same rows and columns, with ``mask`` in place of each run of secret characters. Null texts stay null.
+
+        Clean texts, all but a few, bypass the join with the findings.
+        """
+        self.update(versions)
+        key, secrets = unused_name(versions, "blob"), unused_name(versions, "secrets")
+        parts = divided(versions.withColumn(key, _blob()), self._leaks().select(F.col("blob").alias(key)), key)
+        doubtful, clean = (part.drop(key) for part in parts)
+        masked = F.when(F.size(secrets) > 0, _masked(whole_text(), F.col(secrets), mask)).otherwise(F.col("text"))
+        return clean.union(self._with_secrets(doubtful, secrets).withColumn("text", masked).drop(secrets))
+
+    def _with_secrets(self, versions: DataFrame, output: str) -> DataFrame:
         key, found = unused_name(versions, "blob"), unused_name(versions, "found")
         known = splittable(self._secrets_by_blob().toDF(key, found), key)
         joined = versions.withColumn(key, _blob()).join(known, key, "left")
         return joined.withColumn(output, F.coalesce(found, F.array().cast(_SECRETS))).drop(key, found)
 
-    def redact(self, versions: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-        """The same rows and columns, with ``mask`` in place of each run of secret characters. Null texts stay null."""
-        secrets = unused_name(versions, "secrets")
-        masked = F.when(F.size(secrets) > 0, _masked(whole_text(), F.col(secrets), mask)).otherwise(F.col("text"))
-        return self.scan(versions, secrets).withColumn("text", masked).drop(secrets)
+    def _leaks(self) -> DataFrame:
+        return self.entries().where("size(findings) > 0")
 
     def _secrets_by_blob(self) -> DataFrame:
         """What the present rules found; the findings of other versions of them are ignored."""
@@ -173,7 +185,7 @@ class SecretLedger:
             let(F.sort_array(F.filter(ranked, lambda hit: hit.rank > 0)), _without_repeats),
             lambda hit: F.struct(F.element_at(kinds, hit.rank), hit.start, hit.end),
         )
-        return self.entries().where("size(findings) > 0").groupBy("blob").agg(secrets.cast(_SECRETS))
+        return self._leaks().groupBy("blob").agg(secrets.cast(_SECRETS))
 
 
 def _blob() -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import unused_name
@@ -17,11 +17,12 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return divided(rows, wanted, key)[0]
 
 
-def divided(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def divided(rows: DataFrame, wanted: DataFrame, key: str | Column) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be in ``wanted``, and the rest, whose key surely is not. Neither part is shuffled.
 
     The wanted keys are hashed into a bitmap, which is broadcast. It lets at most one in 32 other keys through, and more
     once it has reached its greatest size. ``wanted`` is read twice, and ``rows`` once for each part that is used.
+    The key must have the same type in both.
     """
     pages = min(1 << (wanted.count() * _BITS_PER_KEY // _PAGE_BITS).bit_length(), MAX_PAGES)
     page = F.shiftright(F.xxhash64(key), 32).bitwiseAND(pages - 1)

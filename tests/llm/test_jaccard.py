@@ -89,6 +89,13 @@ def test_odd_rows_the_exact_threshold_and_long_texts(spark):
     assert initials == [(0, "a"), (1, "a"), (3, "k"), (4, "z"), (5, "0")]
 
 
+def test_rows_that_the_sieve_takes_for_copies_stay(spark, monkeypatch):
+    monkeypatch.setattr("starloom.llm.sieve.MAX_PAGES", 1)
+    docs = spark.range(6000).selectExpr("STRING(id % 2000) AS text", "INT(id) AS doc_id")
+    kept = JaccardJoin().deduplicate(docs)
+    assert kept.dtypes == docs.dtypes and sorted(row.doc_id for row in kept.collect()) == list(range(2000))
+
+
 def test_empty_table(spark):
     assert JaccardJoin().components(documents(spark, [])).collect() == []
 
