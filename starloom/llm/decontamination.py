@@ -1,11 +1,12 @@
 """Finding benchmark items inside documents, also when their case, punctuation or a few words have changed.
 
-Every item-sized window of every document gets a SimHash, and a multi-index search returns all item fingerprints within
-a Hamming radius. Each such candidate is verified by the exact weighted Jaccard similarity of the shingles of the item
-and of the passage. Words weigh by their length, which keeps function words from making unrelated passages look alike.
+A passage is a window of as many words as the item, cut short where it overhangs an end of the text. It is judged by the
+weighted Jaccard similarity of its shingles and those of the item. Words weigh by their length, which keeps function
+words from making unrelated passages look alike.
 
-A copy with the same words has distance 0 and is always found. An edited one is found if some window stays within the
-radius. The documents are never shuffled: the benchmark goes to them, in parts of a bounded size.
+Every passage that reaches the threshold is found. It must hold at least that share of the weight of the item's
+shingles, so an inverted index of them rules out all other places, and the windows that remain are compared exactly.
+The documents are never shuffled: the benchmark goes to them, in parts of a bounded size.
 
 A benchmark has ``item_id`` and ``text``. Items without words match nothing, and repeated items count once.
 """
@@ -13,7 +14,7 @@ A benchmark has ``item_id`` and ``text``. Items without words match nothing, and
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,26 +22,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import ranges
+from starloom.llm.arrays import Ragged, changes, offsets_of, ranges
 from starloom.llm.corpus import map_texts, whole_text
-from starloom.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, window_fingerprints
 from starloom.llm.steps import in_steps
 from starloom.llm.words import hash_runs, plain_words
 
+_MAX_WORD_WEIGHT = 7
+_HITS_AT_ONCE = 2**19
+
 
 @dataclass(frozen=True)
 class Matching:
     """A passage matches an item if the similarity of their ``shingle_words``-word shingles reaches ``threshold``.
 
-    Items whose lengths are within a factor of ``size_step`` share a window size, that of the shortest; the longer ones
-    are indexed by all their windows of that size. With 1, every length up to 1,024 words has its own size. One pass
-    over the documents searches for about ``part_bytes`` of the benchmark, which bounds what a task holds.
+    One pass over the documents searches for about ``part_bytes`` of the benchmark, which bounds what a task holds.
     """
 
     threshold: float = 0.6
     shingle_words: int = 3
-    radius: int = 7
-    size_step: float = 1.25
     part_bytes: int = 8 * 2**20
 
 
@@ -86,69 +85,125 @@ class _WeightedWords:
     def __init__(self, texts: pa.Array):
         words = plain_words(texts)
         self.hashes, self.offsets = words.hashes()
-        self.weights = np.minimum(words.lengths, MAX_WEIGHT)
-
-    def shingles(self, start: int, end: int, size: int) -> dict[int, int]:
-        """The distinct shingles of a passage of at least ``size`` words, each with the weight of its words."""
-        weights = np.convolve(self.weights[start:end], np.ones(size, dtype=np.int64), "valid")
-        return dict(zip(hash_runs(self.hashes[start:end], size).tolist(), weights.tolist(), strict=True))
+        self._weight_before = offsets_of(np.minimum(words.lengths, _MAX_WORD_WEIGHT))
+
+    def weights(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """The weight of the ``size`` words from each start on."""
+        return self._weight_before[starts + size] - self._weight_before[starts]
+
+
+class _ShingleIndex:
+    """The items that are compared by shingles of ``size`` words, listed under those shingles."""
+
+    def __init__(self, words: _WeightedWords, members: np.ndarray, size: int, threshold: float):
+        self._members, self._size, self._threshold = members, size, threshold
+        self._spans = np.diff(words.offsets)[members] - size + 1
+        places = ranges(words.offsets[members], self._spans)
+        hashes = hash_runs(words.hashes, size)[places]
+        self._known, firsts, shingles = np.unique(hashes, return_index=True, return_inverse=True)
+        sets = Ragged(shingles, offsets_of(self._spans)).sorted_sets()
+        self._wanted = Ragged(self._known[sets.values], sets.offsets)
+
+        # Wording that many items share would hit them all at once. So an item is not listed under its commonest
+        # shingles, up to half the weight that a match needs, and the search takes those as present everywhere.
+        sharers, items, begins = np.bincount(sets.values), sets.owners, sets.offsets[:-1]
+        shingles = sets.values[np.lexsort((-sharers[sets.values], items))]
+        weights = words.weights(places[firsts[shingles]], size)
+        before = offsets_of(weights)
+        self._totals = np.diff(before[sets.offsets])
+        unlisted = (sharers[shingles] > 1) & (before[1:] - before[begins[items]] <= threshold / 2 * self._totals[items])
+        self._unlisted_weights = np.add.reduceat(weights * unlisted, begins)
+        self._entries = np.sort((shingles * len(members) + items)[~unlisted])
+
+        # A table of the leading bits spares most shingles of a text the binary search.
+        bits = max((4 * len(self._known)).bit_length(), 18)
+        self._shift, self._filled = 64 - bits, np.zeros(2**bits, dtype=bool)
+        self._filled[self._known >> self._shift] = True
+
+    def passages(self, words: _WeightedWords) -> Iterator[tuple[int, int, int, float]]:
+        """For each text and item that match, those two and the first word and similarity of the best passage."""
+        hashes, best = hash_runs(words.hashes, self._size), {}
+        for places, items in self._hits(*self._known_shingles(hashes), 0, len(self._members)):
+            for text, item, low, high in self._stretches(words, places, items):
+                _, so_far = best.get((text, item), (0, 0.0))
+                if so_far < 1:
+                    first_word, similarity = self._best_passage(words, hashes, text, item, low, high)
+                    if similarity > so_far and similarity >= self._threshold:
+                        best[text, item] = first_word, similarity
+        return ((text, self._members[item], *passage) for (text, item), passage in best.items())
+
+    def _known_shingles(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the hashes that some item has too, and their numbers in the index."""
+        places = np.flatnonzero(self._filled.take((hashes >> self._shift).view(np.int64)))
+        shingles = np.searchsorted(self._known, hashes[places])
+        known = self._known.take(shingles, mode="clip") == hashes[places]
+        return places[known], shingles[known]
+
+    def _hits(self, places: np.ndarray, shingles: np.ndarray, low: int, high: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each place with each item in ``range(low, high)`` that is listed there, in batches of whole items."""
+        begins, ends = (np.searchsorted(self._entries, shingles * len(self._members) + item) for item in (low, high))
+        counts = ends - begins
+        if counts.sum() > _HITS_AT_ONCE and high - low > 1:
+            middle, listed = (low + high) // 2, counts > 0
+            yield from self._hits(places[listed], shingles[listed], low, middle)
+            yield from self._hits(places[listed], shingles[listed], middle, high)
+        else:
+            yield np.repeat(places, counts), self._entries[ranges(begins, counts)] % len(self._members)
+
+    def _stretches(self, words: _WeightedWords, places: np.ndarray, items: np.ndarray) -> list[list[int]]:
+        """Text, item, and first and last start of each run of windows that may match, in the order of the words."""
+        keys = np.sort(items * len(words.hashes) + places)
+        items, places = np.divmod(keys, len(words.hashes))
+        texts = np.searchsorted(words.offsets, places, "right") - 1
+        reach = np.minimum(self._spans[items], words.offsets[texts + 1] - self._size + 1 - places)
+        before = offsets_of(words.weights(places, self._size))
+        # A window has no more in common with the item than the one that begins at its first hit.
+        most = before[np.searchsorted(keys, keys + reach)] - before[:-1] + self._unlisted_weights[items]
+        enough = (reach > 0) & (most / self._totals[items] >= self._threshold)
+        texts, items, highs = texts[enough], items[enough], places[enough]
+        lows = highs - self._spans[items] + 1
+        opens = changes(texts) | changes(items) | (lows > np.roll(highs, 1))
+        return np.column_stack([texts[opens], items[opens], lows[opens], highs[np.roll(opens, -1)]]).tolist()
+
+    def _best_passage(
+        self, words: _WeightedWords, hashes: np.ndarray, text: int, item: int, low: int, high: int
+    ) -> tuple[int, float]:
+        """The first word and similarity of the best of the windows that start from ``low`` to ``high``."""
+        span, first, end = self._spans[item], words.offsets[text], words.offsets[text + 1] - self._size + 1
+        places = np.arange(max(low, first), min(high + span, end))
+        places = places[hashes[places].argsort(kind="stable")]
+        # Each place counts for the windows in which it is the first with its shingle.
+        earlier = np.where(changes(hashes[places]), low - 1, np.roll(places, 1))
+        since, until = np.maximum(earlier, places - span) + 1 - low, places + 1 - low
+
+        def by_window(weights: np.ndarray) -> np.ndarray:
+            count = high - low + 1
+            return np.cumsum(np.bincount(since, weights, count)[:count] - np.bincount(until, weights, count)[:count])
+
+        weights = words.weights(places, self._size)
+        common = by_window(weights * np.isin(hashes[places], self._wanted.row(item)))
+        similarities = common / (self._totals[item] + by_window(weights) - common)
+        best = similarities.argmax()
+        return int(max(low + best - first, 0)), float(similarities[best])
 
 
 class ItemIndex:
-    """One part of a benchmark, ready to be searched for inside a task."""
+    """One part of a benchmark, ready to be searched for inside a task. An item shorter than a shingle is one."""
 
     def __init__(self, items: pa.Table, matching: Matching):
-        self._matching = matching
         self._ids = items["item_id"].combine_chunks()
-        self._words = words = _WeightedWords(items["text"].combine_chunks())
-        self._lengths = lengths = np.diff(words.offsets)
-        sizes = []
-        for length in np.unique(np.minimum(lengths[lengths > 0], MAX_WINDOW)).tolist():
-            if not sizes or length > matching.size_step * sizes[-1]:
-                sizes.append(length)
-        self._by_size = {}
-        for number, size in enumerate(sizes):
-            members = np.flatnonzero(np.searchsorted(sizes, lengths, "right") == number + 1)
-            counts = lengths[members] - size + 1
-            item, shift = np.repeat(members, counts), ranges(0, counts)
-            [fingerprints] = window_fingerprints(words.hashes, words.weights, [size])
-            self._by_size[size] = HammingIndex(fingerprints[words.offsets[item] + shift], matching.radius), item, shift
-
-    def _candidates(self, words: _WeightedWords) -> dict[tuple[int, int], set[int]]:
-        """By text and item, the words at which the item would begin if a window near one of its own were that one."""
-        found = defaultdict(set)
-        sizes = list(self._by_size)
-        for size, probes in zip(sizes, window_fingerprints(words.hashes, words.weights, sizes), strict=True):
-            index, item, shift = self._by_size[size]
-            for windows, entries in index.search(probes):
-                texts = np.searchsorted(words.offsets, windows, "right") - 1
-                rows = np.column_stack([texts, item[entries], windows - shift[entries]])
-                for text, number, start in rows[windows + size <= words.offsets[texts + 1]].tolist():
-                    found[text, number].add(start)
-        return found
-
-    def _best_passage(self, words: _WeightedWords, text: int, item: int, starts: set[int]) -> tuple[int, float]:
-        length, first, last = self._lengths[item], words.offsets[text], words.offsets[text + 1]
-        size = min(self._matching.shingle_words, length)
-        wanted = self._words.shingles(self._words.offsets[item], self._words.offsets[item + 1], size)
-        best = (0, 0.0)
-        for start in sorted(starts):
-            begin, end = max(start, first), min(start + length, last)
-            if end - begin < size or best[1] == 1:
-                continue
-            present = words.shingles(begin, end, size)
-            common = sum(wanted[shingle] for shingle in wanted.keys() & present.keys())
-            similarity = common / (sum(wanted.values()) + sum(present.values()) - common)
-            if similarity > best[1]:
-                best = (int(begin - first), similarity)
-        return best
+        words = _WeightedWords(items["text"].combine_chunks())
+        sizes = np.minimum(np.diff(words.offsets), matching.shingle_words)
+        self._indexes = [
+            _ShingleIndex(words, np.flatnonzero(sizes == size), size, matching.threshold)
+            for size in np.unique(sizes[sizes > 0]).tolist()
+        ]
 
     def matches(self, texts: pa.Array) -> pa.ListArray:
         words = _WeightedWords(texts)
         found = [[] for _ in range(len(texts))]
-        for (text, item), starts in self._candidates(words).items():
-            first_word, similarity = self._best_passage(words, text, item, starts)
-            if similarity >= self._matching.threshold:
+        for index in self._indexes:
+            for text, item, first_word, similarity in index.passages(words):
                 found[text].append((self._ids[item].as_py(), first_word, similarity))
         fields = [("item_id", self._ids.type), ("first_word", pa.int64()), ("similarity", pa.float64())]
         return pa.array(found, pa.list_(pa.struct(fields)))

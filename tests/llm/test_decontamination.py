@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starloom.llm.decontamination import Matching, mark_matches, remove_contaminated
+from starloom.llm.decontamination import ItemIndex, Matching, mark_matches, remove_contaminated
 from starloom.llm.simhash import HammingIndex, window_fingerprints
 from tests.helpers import executed_plan
 from tests.llm.texts import by_id, documents, edited, prose, with_clashes
@@ -22,6 +23,26 @@ def similarity(a, b):
     return weigh(first & second) / weigh(first | second)
 
 
+def scanned(text, items, threshold):
+    """The matches that trying every item at every place gives, also where it overhangs the text."""
+    words, found = text.split(), []
+    for number, wanted in enumerate(map(str.split, items)):
+        spans = [(max(start, 0), start + len(wanted)) for start in range(1 - len(wanted), len(words))]
+        value, first = max((similarity(wanted, words[begin:end]), -begin) for begin, end in spans)
+        if value >= threshold:
+            found.append((number, -first, value))
+    return found
+
+
+def assert_equals_scan(spark, texts, items, matching):
+    found = by_id(mark_matches(documents(spark, texts), benchmark(spark, items), matching))
+    expected = [scanned(text, items, matching.threshold) for text in texts]
+    assert any(expected) and not all(expected)
+    assert [list(map(tuple, found[number].matches)) for number in range(len(texts))] == expected
+    kept = by_id(remove_contaminated(documents(spark, texts), benchmark(spark, items), matching))
+    assert set(kept) == {number for number, matches in enumerate(expected) if not matches}
+
+
 def test_fingerprints_equal_brute_force():
     random = np.random.default_rng(0)
     hashes, weights = random.integers(0, 2**64, 9000, dtype=np.uint64), random.integers(1, 8, 9000)
@@ -42,7 +63,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     assert found == set(map(tuple, np.argwhere(np.bitwise_count(probes[:, None] ^ listed) <= radius))) != set()
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(size_step=1, part_bytes=8000)])
+@pytest.mark.parametrize("matching", [Matching(), Matching(part_bytes=8000)])
 def test_every_copy_is_found_and_nothing_else(spark, matching):
     restyled = [item.upper().replace(" ", ",\n") for item in ITEMS]
     texts = [f"{prose(number, number)} “{item}” {prose(number % 3, -number)}" for number, item in enumerate(restyled)]
@@ -65,6 +86,39 @@ def test_most_edited_copies_are_found_with_their_exact_similarity(spark):
         assert item == row.doc_id and value == pytest.approx(similarity(wanted, passage))
 
 
+def test_edited_and_shortened_copies_equal_brute_force(spark):
+    # The items and their damaged copies are made up for the test.
+    items, texts = [prose(size, f"item{size}") for size in (15, 22, 30, 41, 59)], []
+    for number, item in enumerate(items):
+        words = item.split()
+        cut = len(words) // 5
+        reshaped = [words[cut:], words[:-cut], words[: -2 * cut], words[:7] + words[9:], [*words[:7], "x", *words[7:]]]
+        for copy in [*(edited(item, edits, number) for edits in range(1, 6)), *map(" ".join, reshaped)]:
+            before, after = prose(30, len(texts)), prose(30, len(texts) + 1)
+            texts += [copy, f"{before} {copy}", f"{copy} {after}", f"{before} {copy} {after}"]
+        texts.append(f"{edited(item, 2, number)} {prose(200, number)} {edited(item, 1, number)}")
+    assert_equals_scan(spark, texts, items, Matching())
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
+def test_repetitive_texts_and_overlapping_items_equal_brute_force(spark, threshold):
+    random = np.random.default_rng(0)
+    items, texts = (
+        [" ".join(random.choice(["a", "bcd", "efghijkl"], size)) for size in sizes]
+        for sizes in (range(3, 27, 2), range(0, 120, 2))
+    )
+    assert_equals_scan(spark, texts, items, Matching(threshold=threshold))
+
+
+def test_no_match_is_lost_between_batches_of_hits(monkeypatch):
+    monkeypatch.setattr("starloom.llm.decontamination._HITS_AT_ONCE", 5)
+    items = [f"{prose(20, 'shared')} {prose(number, number)}" for number in range(1, 14)]
+    texts = [f"{prose(10, 'before')} {item} {prose(10, 'after')}" for item in items]
+    index = ItemIndex(pa.table({"item_id": range(len(items)), "text": items}), Matching())
+    found = [[tuple(match.values()) for match in matches] for matches in index.matches(pa.array(texts)).to_pylist()]
+    assert found == [scanned(text, items, 0.6) for text in texts]
+
+
 def test_odd_rows_and_items(spark):
     items = benchmark(spark, [None, "", "?!", "two words", ITEMS[0], ITEMS[0]], doc_id=[1, 2, 3, None, 5, 5])
     texts = [None, "", "Two words", f"{prose(150_000, 1)} {ITEMS[0]} {ITEMS[0]}", "clean", "clean"]
