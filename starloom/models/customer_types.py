@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.reports.common import fact_totals
 from starloom.sources.dataset import Dataset
-from starloom.sources.literals import array_of
 from starloom.sources.scratch import materialize
 
 # Each trait is text with few values; a missing attribute is a value of its own.
@@ -25,24 +24,11 @@ _TRAITS = {
 SMOOTHING = 10
 
 
-def naive_bayes_left_out(groups: DataFrame, traits: Sequence[str], max_labels: int = 100) -> DataFrame:
-    """Predicts a label for each group of ``members`` that agree in their traits and ``label``, which may be empty.
-
-    Naive Bayes is nothing but counts, so taking one from the counts of a member's own label gives exactly the model
-    trained without that member's label. Every member is thus predicted out of sample, with no refitting.
-    Labels are free text, so only the ``max_labels`` commonest are classes that can be predicted.
-    """
-    labelled = groups.where("label <> ''").withColumnRenamed("label", "candidate")
-    sizes = labelled.groupBy("candidate").agg(F.sum("members").alias("size"))
-    commonest = sizes.orderBy(F.desc("size"), "candidate").take(max_labels)
-    candidates = array_of([row.asDict() for row in commonest], sizes.schema)
+def _with_evidence(cases: DataFrame, groups: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """Scores each ``candidate`` label for the traits beside it, with ``own`` of its ``size`` members left out."""
+    labelled = groups.withColumnRenamed("label", "candidate")
     everyone = groups.agg(F.sum("members")).scalar()
-    scored = (
-        groups.select(*traits, "label", F.inline(candidates))
-        .withColumn("own", F.expr("int(label = candidate)"))
-        .where("size > own")
-        .withColumn("evidence", F.expr("ln(size - own)"))
-    )
+    scored = cases.where("size > own").withColumn("evidence", F.expr("ln(size - own)"))
     for trait in traits:
         together = labelled.groupBy(trait, "candidate").agg(F.sum("members").alias("together"))
         usual = groups.groupBy(trait).agg(F.sum("members").alias("usual"))
@@ -54,6 +40,26 @@ def naive_bayes_left_out(groups: DataFrame, traits: Sequence[str], max_labels: i
             .withColumn("evidence", F.expr(f"evidence + ln({likelihood})"))
             .drop("together", "usual")
         )
+    return scored
+
+
+def naive_bayes_left_out(groups: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """Predicts a label for each group of ``members`` that agree in their traits and ``label``, which may be empty.
+
+    Naive Bayes is nothing but counts, so taking one from the counts of a member's own label gives exactly the model
+    trained without that member's label. Every member is thus predicted out of sample, with no refitting.
+    Every label is a class. All but a group's own score alike for equal traits, so its own label only has to compete
+    with the best two for those traits, and the work grows with the labels and not with their square.
+    """
+    labelled = groups.where("label <> ''").withColumn("candidate", F.col("label"))
+    sizes = labelled.groupBy("candidate").agg(F.sum("members").alias("size"))
+    own = _with_evidence(lookup(labelled, sizes, "candidate").withColumn("own", F.lit(1)), groups, traits)
+    pairs = groups.select(*traits).distinct().crossJoin(sizes).withColumn("own", F.lit(0))
+    place = F.row_number().over(Window.partitionBy(*traits).orderBy(F.desc("evidence"), "candidate"))
+    leaders = _with_evidence(pairs, groups, traits).withColumn("place", place).where("place <= 2")
+    rivals = groups.join(leaders, list(traits)).where("candidate <> label")
+    columns = [*traits, "label", "candidate", "evidence"]
+    scored = own.select(*columns).union(rivals.select(*columns))
     return scored.groupBy(*traits, "label").agg(F.expr("min(struct(-evidence, candidate)).candidate AS predicted"))
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from starloom.models import churn, forecast, recommendations
-from starloom.models.customer_types import infer_customer_type
+from starloom.models.customer_types import SMOOTHING, infer_customer_type, naive_bayes_left_out
 from starloom.models.segments import segment_tenants
 from starloom.reports.engagement import approx_active_users, approx_duration_percentiles
 from starloom.reports.features import feature_flow_rank
@@ -135,6 +135,31 @@ def test_a_tenant_is_never_predicted_from_its_own_label(spark, tmp_path, labels,
     assert [row.predicted_type for row in rows] == predicted
 
 
+def test_the_rarest_of_many_customer_types_is_predicted(spark, tmp_path):
+    labels = [f"type{n:03}" for n in range(130) for _ in range(3 if n < 100 else 2)]
+    tenants = [
+        dict(tenant_sk=n, tenant_id=f"{n:03}", plan=label, region=label, customer_type=label)
+        for n, label in enumerate(labels)
+    ]
+    rows = infer_customer_type(spark, write_dataset(tmp_path, dim_tenant=tenants)).orderBy("tenant_id").collect()
+    assert [row.predicted_type for row in rows] == labels
+
+
+def test_left_out_predictions_equal_a_model_refitted_for_each_member(spark):
+    random, traits = np.random.default_rng(0), ["plan", "region"]
+    values = dict(plan=list("abcd"), region=list("uvwxyz"), label=["", *map(str, range(12))])
+    members = pd.DataFrame({name: random.choice(choices, 80) for name, choices in values.items()})
+    expected = set()
+    for number, member in members.iterrows():
+        usual, evidence = (members[traits] == member[traits]).mean(), {}
+        for label, peers in members.drop(number).query("label != ''").groupby("label"):
+            together = (peers[traits] == member[traits]).sum()
+            evidence[label] = len(peers) * ((together + SMOOTHING * usual) / (len(peers) + SMOOTHING)).prod()
+        expected.add((*member, max(evidence, key=evidence.get)))
+    groups = spark.createDataFrame(members.value_counts().reset_index(name="members"))
+    assert rows_of(naive_bayes_left_out(groups, traits)) == bag(expected)
+
+
 def test_the_forecast_is_close_to_the_week_that_followed(spark, sample_dirs):
     week = table_of(forecast.forecast_feature_usage(spark, sample_dirs["sf0.1"]))
     _, actual = run_sql(
