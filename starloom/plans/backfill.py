@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom import tables
 from starloom.errors import WriteConflict
 from starloom.functions.dates import in_date_range
+from starloom.functions.ids import packed
 from starloom.operators.dedup import with_keys
 from starloom.operators.unions import union_all
 from starloom.plans import quarantine, runs
@@ -71,11 +72,11 @@ def _write_star_schema(draft: Draft, exports: Staged, batch_runs: Sequence[Run])
     concurrently(
         draft.spark,
         lambda: write_tenants(draft, members, batch_runs[-1]),
-        lambda: write_user_history(draft, accepted_sightings(exports.users, exports.tenants)),
+        lambda: _write_users(draft, exports, batch_runs),
     )
     with temporarily_materialized(Dimensions.of_release(draft).attach_keys(exports.usage.where(VALID))) as keyed:
         qualifying = keyed.where(RESOLVED)
-        events = qualifying.select("batch_date", "usage_id").distinct()
+        events = packed(qualifying.select("batch_date", "usage_id")).distinct()
         concurrently(
             draft.spark,
             lambda: write_facts(draft, qualifying),
@@ -84,6 +85,15 @@ def _write_star_schema(draft: Draft, exports: Staged, batch_runs: Sequence[Run])
         )
 
 
+def _write_users(draft: Draft, exports: Staged, batch_runs: Sequence[Run]) -> None:
+    with temporarily_materialized(accepted_sightings(exports.users, exports.tenants)) as sightings:
+        concurrently(
+            draft.spark,
+            lambda: write_user_history(draft, sightings),
+            lambda: _audit(draft, batch_runs, {runs.USERS_MERGED: sightings}),
+        )
+
+
 def _check_rules(draft: Draft, exports: Staged, batch_runs: Sequence[Run]) -> None:
     days = [run.batch_date for run in batch_runs]
     without_tenant = with_tenant_pending(exports.users, exports.tenants).where("tenant_pending")
@@ -104,7 +114,6 @@ def _staging_measures(exports: Staged) -> dict[runs.Metric, DataFrame]:
         runs.STAGED_USERS: exports.users,
         runs.STAGED_USAGE: exports.usage,
         runs.TENANTS_UPSERTED: with_keys(exports.tenants, ["tenant_id"]).select("batch_date", "tenant_id").distinct(),
-        runs.USERS_MERGED: accepted_sightings(exports.users, exports.tenants),
     }
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import StarloomError
+from starloom.functions.ids import packed
 from starloom.operators.unions import union_all
 from starloom.plans.load import STAR_SCHEMA, Load, newest_load
 from starloom.sources.dataset import Dataset
@@ -65,8 +66,8 @@ def preview_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for table, key in ((DIM_TENANT, "tenant_sk"), (DIM_USER, "user_sk"), (FACT_USAGE, "usage_id")):
         values = F.struct(*[name for name in table.columns if name not in (key, "updated_at")])
-        old = before.read(table).select(key, values.alias("old"))
-        compared = after.read(table).select(key, values.alias("new")).join(old, key, "left")
+        old = packed(before.read(table)).select(key, values.alias("old"))
+        compared = packed(after.read(table)).select(key, values.alias("new")).join(old, key, "left")
         counts.append(
             compared.selectExpr(
                 f"'{table.name}' AS table_name",

@@ -14,6 +14,7 @@ from starloom.plans.progress import take_changed_partitions
 from starloom.plans.usage import Dimensions
 from starloom.sources.dataset import Dataset
 from starloom.sources.files import FileSystem
+from starloom.sources.scratch import temporarily_materialized
 from starloom.sources.warehouse import Release, Warehouse, clustered
 from starloom.tables import BIGINT, BOOLEAN, FACT_USAGE, INT, TEXT, TIMESTAMP, Table, schema_of
 
@@ -97,6 +98,7 @@ def refresh_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_rollup(warehouse)
     before = warehouse.read(DAILY_ROLLUP).selectExpr("date_id", "tenant_sk", "usage_events AS events_before")
     with warehouse.changes() as draft:
-        write_facts(draft, Dimensions.of_release(draft).qualifying(data["feature_usage"]))
+        with temporarily_materialized(Dimensions.of_release(draft).qualifying(data["feature_usage"])) as qualifying:
+            write_facts(draft, qualifying)
     refresh_rollup(warehouse)
     return warehouse.read(DAILY_ROLLUP).join(before, ["date_id", "tenant_sk"], "left").fillna(0, ["events_before"])

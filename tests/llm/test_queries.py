@@ -51,12 +51,22 @@ def test_query_matches_its_sql(spark, sample_dirs, query, statement):
 
 def test_secret_spans(spark, folder, texts):
     for doc_id, row in by_id(queries.secret_spans(spark, folder)).items():
-        spans = test_secret_scan.brute_force(texts[doc_id])
+        spans = test_secret_scan.brute_force(texts[doc_id], whole_match=True)
         kinds, listed = Counter(kind for kind, _, _ in spans), [":".join(map(str, span)) for span in spans]
         assert row[1:5] == (kinds["assign"], kinds["access"], kinds["hex"], sha256(",".join(listed)))
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long_enough(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ["😀 Token = 'madeup12'", "password=madeup1", f"secret:{test_secret_scan.HEX}"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.secret_spans(spark, str(tmp_path)))
+    expected = [(1, 0, 0, "assign:2:19"), (0, 0, 0, ""), (1, 0, 1, "assign:0:39,hex:7:39")]
+    for doc_id, (*counts, spans) in enumerate(expected):
+        assert found[doc_id][1:] == (*counts, sha256(spans), spans)
+
+
 def test_shuffled_shards(spark, folder, texts):
     found = by_id(queries.shuffled_shards(spark, folder))
     expected = {doc_id: (len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()}
