@@ -143,6 +143,18 @@ def test_the_landing_stream_takes_empty_and_later_files_and_keeps_no_scratch(spa
     assert set(scratch.iterdir()) == before
 
 
+def test_the_landing_stream_takes_a_backlog_of_thousands_of_files_in_one_batch(warehouse, tmp_path):
+    root = str(tmp_path / "landing")
+    for site in range(50):
+        deliver(root, f"site{site}", day(1), USAGE.path, f"h\n,,,,,{site}\n")
+        for number in range(41):
+            deliver(root, f"site{site}", day(1), f"notes/{number}.txt", "ignored")
+    stream = start_landing_ingest(warehouse, root)
+    stream.awaitTermination()
+    assert {progress.batchId for progress in stream.recentProgress if progress.numInputRows} == {0}
+    assert rows_of(warehouse.read(USAGE.table), "site", "duration_sec") == bag((f"site{n}", n) for n in range(50))
+
+
 def test_user_history_rewrites_only_the_days_whose_versions_change(spark, warehouse):
     def revise(number, **roles):
         rows = [dict(user_id=user, role=role, batch_date=day(number)) for user, role in roles.items()]
