@@ -4,7 +4,7 @@ import datetime as dt
 import hashlib
 import uuid
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -91,6 +91,22 @@ def settings(spark, overrides):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffling_under(spark, limit):
+    """Fail if a ``with`` block of a local session writes ``limit`` bytes of shuffle files or more."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before, total = files(), 0
+    yield
+    for file in files() - before:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    assert total < limit, f"{total} bytes were shuffled"
+
+
 def executed_plan(result):
     """The physical plan as text; after an action on ``result`` it shows what adaptive execution decided."""
     return result._jdf.queryExecution().executedPlan().toString()
