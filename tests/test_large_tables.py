@@ -60,3 +60,12 @@ def test_events_without_a_rival_are_shuffled_only_to_be_remembered(spark, wareho
     with shuffling_under(spark, 60 * ROWS), record_breakers(draft, news.union(late), LOADED_EVENTS) as winners:
         assert_same_rows(winners.collect(), news.select(*FACT_USAGE.columns).collect())
     assert draft.read(LOADED_EVENTS).count() == ROWS
+
+
+def test_facts_that_arrive_again_are_compared_compactly_and_not_written(spark, warehouse, events):
+    with warehouse.changes() as draft:
+        draft.append(FACT_USAGE, events)
+    draft = warehouse.draft()
+    with shuffling_under(spark, 75 * ROWS):
+        assert upsert_rows(draft, FACT_USAGE, events, ["usage_id"]) == ROWS
+    assert not draft.has_changes()
