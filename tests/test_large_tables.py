@@ -69,3 +69,11 @@ def test_facts_that_arrive_again_are_compared_compactly_and_not_written(spark, w
     with shuffling_under(spark, 75 * ROWS):
         assert upsert_rows(draft, FACT_USAGE, events, ["usage_id"]) == ROWS
     assert not draft.has_changes()
+
+
+def test_events_without_a_copy_become_facts_where_they_lie(spark, events):
+    usage = events.union(events.where("duration_sec < 50").withColumn("used_at", F.expr("used_at + INTERVAL 1 HOUR")))
+    expected = fact_rows(usage).collect()
+    with shuffling_under(spark, 20 * ROWS), materialized_facts(usage) as facts:
+        assert_same_rows(facts.collect(), expected)
+        assert set(events.inputFiles()) <= set(facts.inputFiles())
