@@ -51,6 +51,16 @@ def test_rows_that_stay_in_a_rewritten_partition_are_not_shuffled(spark, warehou
     assert_same_rows(draft.read(FACT_USAGE).collect(), facts.where("duration_sec >= 7").collect())
 
 
+def test_a_partition_with_adopted_and_filed_rows_keeps_both_when_some_move(warehouse, events, tmp_path):
+    facts, draft = events.select(*FACT_USAGE.columns), warehouse.draft()
+    facts.where("duration_sec % 3 = 0").write.parquet(str(tmp_path / "adopted"))
+    draft.adopt(FACT_USAGE, str(tmp_path / "adopted"))
+    draft.append(FACT_USAGE, facts.where("duration_sec % 3 = 1"))
+    moved = facts.withColumn("date_id", F.expr("IF(duration_sec % 100 = 0, 20260309, date_id)"))
+    upsert_rows(draft, FACT_USAGE, moved.where("date_id = 20260309 OR duration_sec % 3 = 2"), ["usage_id"])
+    assert_same_rows(draft.read(FACT_USAGE).collect(), moved.collect())
+
+
 def test_events_without_a_rival_are_shuffled_only_to_be_remembered(spark, warehouse, events):
     draft = warehouse.draft()
     draft.append(LOADED_EVENTS, events.where("date_id < 20260303"))
