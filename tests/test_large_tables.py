@@ -72,6 +72,16 @@ def test_events_without_a_rival_are_shuffled_only_to_be_remembered(spark, wareho
     assert draft.read(LOADED_EVENTS).count() == ROWS
 
 
+def test_unique_keys_are_checked_by_their_hashes_and_a_collision_is_no_violation(spark, warehouse, events, monkeypatch):
+    def repeats(rows):
+        return {each.check_name: each.violations for each in check_written(warehouse.latest(), FACT_USAGE, rows)}
+
+    with shuffling_under(spark, 20 * ROWS):
+        assert repeats(events)["unique"] == 0
+    monkeypatch.setattr("starloom.plans.constraints._hash", lambda key: "0L")
+    assert repeats(events.union(events.where("duration_sec < 3")))["unique"] == 3
+
+
 def test_facts_that_arrive_again_are_compared_compactly_and_not_written(spark, warehouse, events):
     with warehouse.changes() as draft:
         draft.append(FACT_USAGE, events)
