@@ -97,3 +97,12 @@ def test_events_without_a_copy_become_facts_where_they_lie(spark, events):
     with shuffling_under(spark, 20 * ROWS), materialized_facts(usage) as facts:
         assert_same_rows(facts.collect(), expected)
         assert set(events.inputFiles()) <= set(facts.inputFiles())
+
+
+def test_packed_ids_stay_distinct_and_come_back_as_they_were(spark):
+    lookalikes = ["61616161-6161-6161-6161-616161616161", "a" * 16, "a" * 15, "\0" + "a" * 15, "\0" + "a" * 16]
+    ids = [None, "", uid(1), uid(1).upper(), uid(1) + "\n", uid(1).replace("-", ""), "é" * 8, *lookalikes]
+    compact = packed(frame(spark, "fact_usage", *[dict(usage_id=each) for each in ids]).select("usage_id"))
+    values = {None if value is None else bytes(value) for (value,) in compact.collect()}
+    assert len(values) == len(ids) and bytes.fromhex(uid(1).replace("-", "")) in values
+    assert rows_of(unpacked(compact, ["usage_id"])) == bag(zip(ids))
