@@ -106,3 +106,11 @@ def test_packed_ids_stay_distinct_and_come_back_as_they_were(spark):
     values = {None if value is None else bytes(value) for (value,) in compact.collect()}
     assert len(values) == len(ids) and bytes.fromhex(uid(1).replace("-", "")) in values
     assert rows_of(unpacked(compact, ["usage_id"])) == bag(zip(ids))
+
+
+def test_an_upsert_of_new_keys_leaves_the_stored_rows_out_of_its_shuffle(spark, warehouse, events):
+    facts, draft = events.select(*FACT_USAGE.columns), warehouse.draft()
+    draft.append(FACT_USAGE, facts.where("date_id < 20260304"))
+    with shuffling_under(spark, 20 * ROWS):
+        upsert_rows(draft, FACT_USAGE, facts.where("date_id = 20260304"), ["usage_id"])
+    assert_same_rows(draft.read(FACT_USAGE).collect(), facts.collect())
