@@ -114,3 +114,20 @@ def test_an_upsert_of_new_keys_leaves_the_stored_rows_out_of_its_shuffle(spark,
     with shuffling_under(spark, 20 * ROWS):
         upsert_rows(draft, FACT_USAGE, facts.where("date_id = 20260304"), ["usage_id"])
     assert_same_rows(draft.read(FACT_USAGE).collect(), facts.collect())
+
+
+def test_usage_meets_large_dimensions_with_packed_ids(spark, events):
+    first = events.first()
+    dimensions = Dimensions(
+        frame(spark, "dim_tenant", dict(tenant_id=first.tenant_id, tenant_sk=1)),
+        frame(spark, "dim_user", dict(user_id=first.user_id, user_sk=1, valid_from=day(1))),
+        F.broadcast(frame(spark, "dim_feature", dict(feature_id="search", feature_sk=1))),
+    )
+    with shuffling_under(spark, 170 * ROWS):
+        keyed = dimensions.attach_keys(events.drop("tenant_sk", "user_sk", "feature_sk", "date_id")).collect()
+    assert len(keyed) == ROWS and [row.asDict() for row in keyed if row.user_sk or row.tenant_sk] == [first.asDict()]
+
+
+def test_a_large_backfill_meets_its_specification(spark, awkward_dir):
+    columns, expected = run_sql(awkward_dir, specifications()["backfill_warehouse"])
+    assert_same_rows(backfill_warehouse(spark, awkward_dir).select(*columns).collect(), expected)
