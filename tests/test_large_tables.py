@@ -131,3 +131,9 @@ def test_usage_meets_large_dimensions_with_packed_ids(spark, events):
 def test_a_large_backfill_meets_its_specification(spark, awkward_dir):
     columns, expected = run_sql(awkward_dir, specifications()["backfill_warehouse"])
     assert_same_rows(backfill_warehouse(spark, awkward_dir).select(*columns).collect(), expected)
+
+
+def test_only_rows_that_may_have_a_copy_are_shuffled_to_be_ranked(spark, events):
+    usage = events.union(events.where("duration_sec < 3"))
+    with shuffling_under(spark, 20 * ROWS):
+        assert rows_of(losing_copies(usage, ["usage_id"]), "duration_sec", "rn") == bag([(0, 2), (1, 2), (2, 2)])
