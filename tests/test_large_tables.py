@@ -137,3 +137,10 @@ def test_only_rows_that_may_have_a_copy_are_shuffled_to_be_ranked(spark, events)
     usage = events.union(events.where("duration_sec < 3"))
     with shuffling_under(spark, 20 * ROWS):
         assert rows_of(losing_copies(usage, ["usage_id"]), "duration_sec", "rn") == bag([(0, 2), (1, 2), (2, 2)])
+
+
+def test_a_large_stream_of_facts_meets_its_specification(spark, awkward_dir):
+    columns, expected = run_sql(awkward_dir, specifications()["stream_fact_upsert"])
+    facts = stream_fact_upsert(spark, awkward_dir)
+    assert_same_rows(facts.select(*columns).collect(), expected)
+    assert {file.split(".")[-2] for file in facts.inputFiles() if "write=" in file} == {"zstd"}
