@@ -144,3 +144,12 @@ def test_a_large_stream_of_facts_meets_its_specification(spark, awkward_dir):
     facts = stream_fact_upsert(spark, awkward_dir)
     assert_same_rows(facts.select(*columns).collect(), expected)
     assert {file.split(".")[-2] for file in facts.inputFiles() if "write=" in file} == {"zstd"}
+
+
+def test_new_rows_of_busy_days_are_written_in_place_and_stragglers_share_a_file(spark, warehouse, events):
+    days = F.expr("IF(duration_sec % 1000 = 0, 20260309, 20260301 + duration_sec % 2)")
+    facts, draft = events.select(*FACT_USAGE.columns).withColumn("date_id", days), warehouse.draft()
+    with shuffling_under(spark, 10 * ROWS):
+        upsert_rows(draft, FACT_USAGE, facts, ["usage_id"])
+    assert_same_rows(draft.read(FACT_USAGE).collect(), facts.collect())
+    assert len(draft.read(FACT_USAGE, [20260309]).inputFiles()) == 1
