@@ -14,7 +14,7 @@ from starloom.plans.usage import Dimensions
 from starloom.sources.scratch import materialize
 from starloom.specifications import specifications
 from starloom.streaming.facts import stream_fact_upsert
-from starloom.tables import FACT_USAGE
+from starloom.tables import DIM_TENANT, DIM_USER, FACT_USAGE
 from tests.helpers import assert_same_rows, bag, day, frame, rows_of, run_sql, settings, shuffling_under, uid
 
 ROWS = 40_000
@@ -153,3 +153,13 @@ def test_new_rows_of_busy_days_are_written_in_place_and_stragglers_share_a_file(
         upsert_rows(draft, FACT_USAGE, facts, ["usage_id"])
     assert_same_rows(draft.read(FACT_USAGE).collect(), facts.collect())
     assert len(draft.read(FACT_USAGE, [20260309]).inputFiles()) == 1
+
+
+def test_foreign_keys_are_looked_up_once_per_value_and_counted_per_row(spark, warehouse, events):
+    draft = warehouse.draft()
+    draft.append(DIM_TENANT, frame(spark, "dim_tenant", dict(tenant_sk=1)))
+    draft.append(DIM_USER, frame(spark, "dim_user", dict(user_sk=1), dict(user_sk=1)))
+    facts = events.withColumn("user_sk", F.expr("bigint(nullif(duration_sec % 4, 0))"))
+    with shuffling_under(spark, 20 * ROWS):
+        found = {each.check_name: each.violations for each in check_written(draft, FACT_USAGE, facts)}
+    assert found == dict(not_null=ROWS // 4, unique=0, tenant_fk=0, user_fk=ROWS // 2, feature_fk=ROWS, date_fk=ROWS)
