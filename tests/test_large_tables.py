@@ -15,7 +15,18 @@ from starloom.sources.scratch import materialize
 from starloom.specifications import specifications
 from starloom.streaming.facts import stream_fact_upsert
 from starloom.tables import DIM_TENANT, DIM_USER, FACT_USAGE
-from tests.helpers import assert_same_rows, bag, day, frame, rows_of, run_sql, settings, shuffling_under, uid
+from tests.helpers import (
+    assert_same_rows,
+    bag,
+    day,
+    executed_plan,
+    frame,
+    rows_of,
+    run_sql,
+    settings,
+    shuffling_under,
+    uid,
+)
 
 ROWS = 40_000
 
@@ -163,3 +174,20 @@ def test_foreign_keys_are_looked_up_once_per_value_and_counted_per_row(spark, wa
     with shuffling_under(spark, 20 * ROWS):
         found = {each.check_name: each.violations for each in check_written(draft, FACT_USAGE, facts)}
     assert found == dict(not_null=ROWS // 4, unique=0, tenant_fk=0, user_fk=ROWS // 2, feature_fk=ROWS, date_fk=ROWS)
+
+
+def test_usage_is_shuffled_for_its_tenants_only_if_those_are_many(spark, events, monkeypatch):
+    dimensions = Dimensions(
+        events.selectExpr("tenant_id", "bigint(duration_sec) AS tenant_sk"),
+        frame(spark, "dim_user", dict(user_id=events.first().user_id, user_sk=1, valid_from=day(1))),
+        F.broadcast(frame(spark, "dim_feature", dict(feature_id="search", feature_sk=1))),
+    )
+    usage = events.drop("tenant_sk", "user_sk", "feature_sk", "date_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        with shuffling_under(spark, 100 * ROWS):
+            keyed = dimensions.attach_keys(usage).collect()
+        monkeypatch.setattr("starloom.operators.joins.MAX_BROADCAST_KEYS", ROWS - 1)
+        of_many = dimensions.attach_keys(usage)
+        assert_same_rows(of_many.collect(), keyed)
+    assert "SortMergeJoin [tenant_id" in executed_plan(of_many)
+    assert len(keyed) == ROWS and all(row.tenant_sk == row.duration_sec for row in keyed)
