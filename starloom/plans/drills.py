@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from starloom.errors import StarloomError
 from starloom.functions.ids import packed
+from starloom.operators.sieve import Sieve, key_hashes
 from starloom.operators.unions import union_all
 from starloom.plans.load import STAR_SCHEMA, Load, newest_load
+from starloom.session import looks_small
 from starloom.sources.dataset import Dataset
 from starloom.sources.run_log import run_log
 from starloom.sources.warehouse import Draft, Release
-from starloom.tables import DIM_TENANT, DIM_USER, FACT_USAGE
+from starloom.tables import DIM_TENANT, DIM_USER, FACT_USAGE, Table
 
 
 class RehearsedFailure(StarloomError):
@@ -56,6 +58,24 @@ def run_outcome(before: Release, after: Release) -> DataFrame:
     )
 
 
+def table_changes(before: Release, after: Release, table: Table, key: str) -> DataFrame:
+    """How many rows were inserted, altered and left unchanged. Most inserted rows are counted where they lie."""
+    stored, rows = before.read(table), after.read(table)
+    doubtful, inserted = rows, rows.limit(0)
+    if not looks_small(rows):
+        doubtful, inserted = Sieve.of(key_hashes(stored, [key])).divide(rows, [key])
+    values = F.struct(*[name for name in table.columns if name not in (key, "updated_at")])
+    old = packed(stored).select(key, values.alias("old"))
+    compared = packed(doubtful).select(key, values.alias("new")).join(old, key, "left")
+    verdicts = compared.selectExpr("old = new AS is_same").union(inserted.selectExpr("boolean(NULL)"))
+    return verdicts.selectExpr(
+        f"'{table.name}' AS table_name",
+        "count_if(is_same IS NULL) AS inserted",
+        "count_if(NOT is_same) AS altered",
+        "count_if(is_same) AS unchanged",
+    )
+
+
 def preview_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tenants, user versions and facts the next load would insert, really alter, or leave as they are."""
     data = Dataset(spark, data_dir)
@@ -63,20 +83,8 @@ def preview_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     before = warehouse.latest()
     newest_load(data).run(warehouse)
     after = warehouse.latest()
-    counts = []
-    for table, key in ((DIM_TENANT, "tenant_sk"), (DIM_USER, "user_sk"), (FACT_USAGE, "usage_id")):
-        values = F.struct(*[name for name in table.columns if name not in (key, "updated_at")])
-        old = packed(before.read(table)).select(key, values.alias("old"))
-        compared = packed(after.read(table)).select(key, values.alias("new")).join(old, key, "left")
-        counts.append(
-            compared.selectExpr(
-                f"'{table.name}' AS table_name",
-                "count_if(old IS NULL) AS inserted",
-                "count_if(old <> new) AS altered",
-                "count_if(old = new) AS unchanged",
-            )
-        )
-    return union_all(counts)
+    keys = {DIM_TENANT: "tenant_sk", DIM_USER: "user_sk", FACT_USAGE: "usage_id"}
+    return union_all(table_changes(before, after, table, key) for table, key in keys.items())
 
 
 def rerun_load_next_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from starloom.operators.merge import swap_rows, upsert_rows
 from starloom.operators.ranking import losing_copies
 from starloom.plans.backfill import backfill_warehouse
 from starloom.plans.constraints import check_written
+from starloom.plans.drills import table_changes
 from starloom.plans.facts import fact_rows, materialized_facts, record_breakers
 from starloom.plans.load import LOADED_EVENTS
 from starloom.plans.usage import Dimensions
@@ -191,3 +192,12 @@ def test_usage_is_shuffled_for_its_tenants_only_if_those_are_many(spark, events,
         assert_same_rows(of_many.collect(), keyed)
     assert "SortMergeJoin [tenant_id" in executed_plan(of_many)
     assert len(keyed) == ROWS and all(row.tenant_sk == row.duration_sec for row in keyed)
+
+
+def test_a_preview_counts_inserted_facts_without_shuffling_them(spark, warehouse, events):
+    before, after = warehouse.draft(), warehouse.draft()
+    before.append(FACT_USAGE, events.where("duration_sec < 100"))
+    after.append(FACT_USAGE, events.withColumn("user_sk", F.expr("IF(duration_sec < 7, NULL, user_sk)")))
+    with shuffling_under(spark, 5 * ROWS):
+        changes = rows_of(table_changes(before, after, FACT_USAGE, "usage_id"))
+    assert changes == bag([(FACT_USAGE.name, ROWS - 100, 7, 93)])
