@@ -201,3 +201,13 @@ def test_a_preview_counts_inserted_facts_without_shuffling_them(spark, warehouse
     with shuffling_under(spark, 5 * ROWS):
         changes = rows_of(table_changes(before, after, FACT_USAGE, "usage_id"))
     assert changes == bag([(FACT_USAGE.name, ROWS - 100, 7, 93)])
+
+
+def test_adopted_rows_that_lie_together_are_rewritten_without_a_shuffle(spark, warehouse, events, tmp_path):
+    facts, draft = events.select(*FACT_USAGE.columns), warehouse.draft()
+    facts.repartition(2, "date_id").write.parquet(str(tmp_path / "adopted"))
+    draft.adopt(FACT_USAGE, str(tmp_path / "adopted"))
+    outgoing = facts.where("duration_sec < 8").select("usage_id")
+    with shuffling_under(spark, 2 * ROWS):
+        swap_rows(draft, FACT_USAGE, outgoing, range(20260301, 20260305), facts.where("duration_sec = 7"))
+    assert_same_rows(draft.read(FACT_USAGE).collect(), facts.where("duration_sec >= 7").collect())
