@@ -10,7 +10,7 @@ from starloom.plans.backfill import backfill_warehouse
 from starloom.plans.constraints import check_written
 from starloom.plans.drills import table_changes
 from starloom.plans.facts import fact_rows, materialized_facts, record_breakers
-from starloom.plans.load import LOADED_EVENTS
+from starloom.plans.load import LOADED_EVENTS, described_facts
 from starloom.plans.usage import Dimensions
 from starloom.sources.scratch import materialize
 from starloom.specifications import specifications
@@ -211,3 +211,13 @@ def test_adopted_rows_that_lie_together_are_rewritten_without_a_shuffle(spark, w
     with shuffling_under(spark, 2 * ROWS):
         swap_rows(draft, FACT_USAGE, outgoing, range(20260301, 20260305), facts.where("duration_sec = 7"))
     assert_same_rows(draft.read(FACT_USAGE).collect(), facts.where("duration_sec >= 7").collect())
+
+
+def test_facts_get_their_tenant_ids_without_a_second_shuffle(spark, warehouse, events):
+    draft = warehouse.draft()
+    draft.append(FACT_USAGE, events)
+    draft.append(DIM_TENANT, frame(spark, "dim_tenant", dict(tenant_sk=1, tenant_id=uid("tenant"))))
+    draft.append(DIM_USER, frame(spark, "dim_user", dict(user_sk=1, user_id=uid("user"))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), shuffling_under(spark, 50 * ROWS):
+        described = described_facts(draft).collect()
+    assert bag(row[1:3] for row in described) == {(uid("tenant"), uid("user")): ROWS}
