@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.ids import packed, unpacked
 from starloom.operators.merge import swap_rows, upsert_rows
 from starloom.operators.ranking import losing_copies
+from starloom.operators.sieve import possible_copies
 from starloom.plans.backfill import backfill_warehouse
 from starloom.plans.constraints import check_written
 from starloom.plans.drills import table_changes
@@ -221,3 +222,9 @@ def test_facts_get_their_tenant_ids_without_a_second_shuffle(spark, warehouse, e
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), shuffling_under(spark, 50 * ROWS):
         described = described_facts(draft).collect()
     assert bag(row[1:3] for row in described) == {(uid("tenant"), uid("user")): ROWS}
+
+
+def test_few_single_events_are_taken_for_copies(events):
+    passed = possible_copies(events.union(events.where("duration_sec < 4000")), ["usage_id"])
+    copies, others = passed.selectExpr("count_if(duration_sec < 4000)", "count_if(duration_sec >= 4000)").first()
+    assert copies == 8000 and others < ROWS // 40
