@@ -228,3 +228,10 @@ def test_few_single_events_are_taken_for_copies(events):
     passed = possible_copies(events.union(events.where("duration_sec < 4000")), ["usage_id"])
     copies, others = passed.selectExpr("count_if(duration_sec < 4000)", "count_if(duration_sec >= 4000)").first()
     assert copies == 8000 and others < ROWS // 40
+
+
+def test_the_events_of_a_busy_day_are_remembered_without_a_shuffle(spark, warehouse, events):
+    usage, draft = events.withColumn("date_id", F.expr("20260301 + duration_sec % 2")), warehouse.draft()
+    with shuffling_under(spark, 20 * ROWS), record_breakers(draft, usage, LOADED_EVENTS) as winners:
+        assert winners.count() == ROWS
+    assert_same_rows(draft.read(LOADED_EVENTS).collect(), usage.select(*LOADED_EVENTS.columns).collect())
