@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom import tables
-from starloom.plans.ingest import INGEST_RUNS
+from starloom.plans.ingest import INGEST_RUNS, INGESTED_FILES
 from starloom.plans.load import STAR_SCHEMA
+from starloom.sources import task_files
 from starloom.sources.dataset import COLUMNS, Dataset
 from starloom.sources.landing import USAGE, USERS
 from starloom.sources.scratch import shared_folder
@@ -155,6 +156,24 @@ def test_the_landing_stream_takes_a_backlog_of_thousands_of_files_in_one_batch(w
     assert rows_of(warehouse.read(USAGE.table), "site", "duration_sec") == bag((f"site{n}", n) for n in range(50))
 
 
+def test_all_steps_of_a_landing_batch_share_one_listing(spark, warehouse, tmp_path, monkeypatch):
+    root, list_files, listed = str(tmp_path / "landing"), task_files.list_files, spark.sparkContext.accumulator(0)
+
+    def counted(location, batches):
+        for batch in list_files(location, batches):
+            listed.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(task_files, "list_files", counted)
+    for site in "abc":
+        deliver(root, site, day(1), USAGE.path, "h\n,,,,,1\n")
+        deliver(root, site, day(1), "old/copies/stray.csv", "")
+    start_landing_ingest(warehouse, root).awaitTermination()
+    assert listed.value == 6
+    assert rows_of(warehouse.read(INGESTED_FILES), "status") == {("loaded",): 3, ("ignored",): 3}
+    assert len(list(Path(root).glob("*/manifests/*/*.json"))) == 3
+
+
 def test_user_history_rewrites_only_the_days_whose_versions_change(spark, warehouse):
     def revise(number, **roles):
         rows = [dict(user_id=user, role=role, batch_date=day(number)) for user, role in roles.items()]
