@@ -1,5 +1,9 @@
 """File contents pass through Python in small batches, however many files a task has."""
 
+import tracemalloc
+
+import pyarrow as pa
+
 from starloom.sources import task_files
 from starloom.sources.stores import FileStore
 
@@ -17,3 +21,24 @@ def test_files_are_written_in_batches_of_bounded_size(spark, tmp_path, monkeypat
     FileStore(spark, str(tmp_path)).write(objects, tasks=1)
     assert oversized.value == 0
     assert [file.stat().st_size for file in (tmp_path / "site").iterdir()] == [100_000] * 200
+
+
+def test_listing_a_site_takes_no_more_memory_as_its_history_grows(tmp_path):
+    def peak_bytes(site, days):
+        missing = {f"{site}/archive/batch_date={day}/run_id=r/{name}.csv" for day in range(days) for name in range(100)}
+        for key in missing:
+            (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / key).touch()
+        prefixes = [pa.record_batch({"prefix": [site]})]
+        tracemalloc.start()
+        try:
+            for batch in task_files.list_files(f"file:{tmp_path}", prefixes):
+                for key in batch["object_key"].to_pylist():
+                    missing.remove(key)
+            assert not missing
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    young, old = peak_bytes("young", 50), peak_bytes("old", 200)
+    assert old < 1.5 * young
